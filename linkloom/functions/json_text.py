@@ -4,6 +4,7 @@ On its own, ``from_json`` ignores text after the first value and turns numbers i
 Here a document is valid only as a whole, and a field of the wrong type is null.
 """
 
+from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
@@ -12,22 +13,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, IntegralType, NumericType, StructType
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_OPENS_A_MEMBER = r'\A\s*\{\s*"'
 
 
-def json_object(text: Column) -> Column:
-    """The members of ``text`` as a map to variants; null unless it is exactly one JSON object.
+def json_members(text: Column, names: Sequence[str]) -> Column:
+    """A struct of these members as variants; null unless ``text`` is one non-empty JSON object.
 
     The text is parsed as the first element of an array. The second is a marker that the text
     cannot forge, and it arrives in that place only if nothing follows the object.
     """
     marker = F.md5(text)
-    wrapped = F.concat(F.lit("["), text, F.lit(',{"'), marker, F.lit('":0}]'))
-    parsed = F.from_json(wrapped, "array<map<string,variant>>", _STANDARD_JSON)
+    wrapped = F.concat(F.lit("["), text, F.lit(',{"_marker":"'), marker, F.lit('"}]'))
+    members = ", ".join(f"{name}: variant" for name in names)
+    parsed = F.from_json(wrapped, f"array<struct<{members}, _marker: string>>", _STANDARD_JSON)
 
     def first_if_whole(elements: Column) -> Column:
-        return F.when(F.map_contains_key(F.get(elements, 1), marker), F.get(elements, 0))
+        return F.when(F.get(elements, 1)["_marker"] == marker, F.get(elements, 0))
 
-    return F.transform(F.array(parsed), first_if_whole)[0]
+    return F.when(text.rlike(_OPENS_A_MEMBER), F.transform(F.array(parsed), first_if_whole)[0])
 
 
 def typed_value(value: Column, declared: DataType) -> Column:

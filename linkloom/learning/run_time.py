@@ -4,7 +4,7 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import FeatureHasher, SQLTransformer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, Interaction, SQLTransformer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,10 +16,11 @@ from linkloom.plans.scratch import materialize
 PLAN_COLUMNS = ("total_lines", "num_iterations", "strategy", "num_workers", "worker_type")
 
 # Time is a product of size, iterations and machine effects, so the model is linear in logarithms.
-# Fixed start-up time flattens the curve for small loads; the soft floors let it bend there.
+# Start-up time flattens the curve for small loads and hides the machines there. The soft floors let
+# the curve bend, and every kind of machine and strategy gets a slope of its own.
 _LOAD = "double(total_lines) * num_iterations / num_workers"
 _NUMERIC_FEATURES = {
-    "log_lines": "log(total_lines)",
+    "log_load": f"log({_LOAD})",
     "log_iterations": "log(num_iterations)",
     "log_workers": "log(num_workers)",
     **{f"floor_{power}": f"log({_LOAD} + 1e{power})" for power in range(5, 10)},
@@ -74,8 +75,9 @@ def _pipeline() -> Pipeline:
             FeatureHasher(
                 inputCols=["strategy", "worker_type"], outputCol="kinds", numFeatures=_CATEGORY_SLOTS
             ),
-            VectorAssembler(inputCols=[*_NUMERIC_FEATURES, "kinds"], outputCol="features"),
-            LinearRegression(solver="normal", regParam=1e-3),
+            Interaction(inputCols=["kinds", "log_load"], outputCol="slopes"),
+            VectorAssembler(inputCols=[*_NUMERIC_FEATURES, "kinds", "slopes"], outputCol="x"),
+            LinearRegression(featuresCol="x", solver="normal", regParam=1e-3),
         ]
     )
 

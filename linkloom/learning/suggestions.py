@@ -68,6 +68,7 @@ def _offers(graph: Graph, k: int) -> DataFrame:
         .unionByName(reverse(graph.edges).withColumn("links_back", F.lit(True)), True)
         .groupBy("src", "dst")
         .agg(*(F.max(name).alias(name) for name in ("hidden", "place", "votes", "members", "links_back")))
+        .where("place IS NOT NULL OR votes IS NOT NULL OR links_back")
         .where("src != dst AND hidden IS NOT FALSE")
         .fillna({"hidden": False, "votes": 0, "members": 1, "links_back": False})
     )

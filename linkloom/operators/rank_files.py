@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkloom.functions.csv_text import csv_fields, unquote
+from linkloom.functions.evaluation import once
 from linkloom.functions.numbers import parse_number
 from linkloom.functions.paths import ConfigRule, run_group
 from linkloom.plans.ordering import BLOCK, line_block
@@ -26,7 +27,7 @@ def parse_rank_lines(lines: DataFrame, config: ConfigRule = run_group) -> DataFr
     fits = (F.col("layout") != REJECTED) & (F.size("fields") == F.col("width"))
     return (
         csv_lines.join(layouts, ["path", BLOCK])
-        .withColumn("fields", F.explode(F.array(csv_fields(F.col("value")))))
+        .withColumn("fields", once(csv_fields(F.col("value"))))
         .withColumns({name: unquote(F.get("fields", f"{name}_field")) for name in ("node", "rank")})
         .withColumn("rank", parse_number(F.col("rank")))
         .select(

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.functions.json_text import json_object, typed_value
+from linkloom.functions.evaluation import once
+from linkloom.functions.json_text import json_members, typed_value
 from linkloom.functions.paths import ConfigRule, file_name, run_group
 from linkloom.plans.scratch import materialize
 from linkloom.plans.skew import HotKeys
@@ -42,12 +43,13 @@ def parse_run_files(files: DataFrame, config: ConfigRule = run_group) -> DataFra
     and leaves the others intact. Files to which ``config`` gives no name are left out.
     """
     members = F.col("members")
-    fields = (typed_value(members[field.name], field.dataType).alias(field.name) for field in RUN_RECORD)
+    fields = (typed_value(members[f.name], f.dataType).alias(f.name) for f in RUN_RECORD)
+    parsed = json_members(F.col("content"), RUN_RECORD.names)
     return (
         files.withColumn("config", config(F.col("path")))
         .where(F.col("path").endswith(".json") & F.col("config").isNotNull())
-        .withColumn("members", F.explode(F.array(json_object(F.col("content")))))
-        .select("path", "config", "content", F.expr("size(members) > 0 IS TRUE AS is_run"), *fields)
+        .withColumn("members", once(parsed))
+        .select("path", "config", "content", members.isNotNull().alias("is_run"), *fields)
     )
 
 

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linkloom.functions.evaluation import once
 from linkloom.functions.numbers import total
 from linkloom.functions.triples import (
     LINK_PREDICATE,
@@ -32,8 +33,7 @@ def parse_triples(lines: DataFrame, anchored: bool = False) -> DataFrame:
     The search also finds indented and commented-out triples; the column ``anchored`` tells
     whether the triple opens its line. The argument ``anchored`` accepts only those.
     """
-    # Filters cannot move below a generator, so each line is matched once, not once per filter.
-    matched = lines.withColumn("_triple", F.explode(F.array(first_triple(F.col("value"), anchored))))
+    matched = lines.withColumn("_triple", once(first_triple(F.col("value"), anchored)))
     triple = F.col("_triple")
     terms = {name: bracketed_term(triple, number) for number, name in enumerate(TERMS, start=1)}
     opens_line = (triple != "") & F.col("value").startswith(triple)

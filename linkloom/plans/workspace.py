@@ -74,7 +74,7 @@ class Workspace:
         self._cached.append(rows.persist())
         return rows
 
-    def store(self, rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, Figures]:
+    def store(self, rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, Figures]:
         """Write ``rows`` of any session as a table of this one, measuring them on the way."""
         path = f"{self._folder.path}/{next(self._table_numbers)}"
         _, figures = measured(rows, lambda table: table.write.parquet(path), aggregates)
@@ -85,7 +85,7 @@ class Workspace:
         return materialize(rows, self.owner)
 
 
-def checkpoint(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, Figures]:
+def checkpoint(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, Figures]:
     """Cut the lineage of ``rows`` but keep their layout, measuring them on the way."""
     return measured(rows, lambda table: table.checkpoint(), aggregates)
 

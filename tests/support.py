@@ -59,7 +59,7 @@ def query_tables(folder: str, sql: str) -> pa.Table:
     connection = duckdb.connect()
     for name in SCHEMAS:
         connection.read_parquet(table_path(folder, name)).create_view(name)
-    return connection.execute(sql).to_arrow_table()
+    return connection.sql(sql).to_arrow_table()
 
 
 def sql_rows(folder: str, sql: str) -> list[tuple]:
@@ -67,6 +67,11 @@ def sql_rows(folder: str, sql: str) -> list[tuple]:
     return _plain_rows(query_tables(folder, sql))
 
 
+def link_graph(scale: str) -> set[tuple[str, str]]:
+    """The edges of the shared table of link mentions."""
+    return set(sql_rows(data_dir(scale), "FROM link_pairs WHERE src <> '' AND dst <> ''"))
+
+
 def assert_matches_sql(result: DataFrame, folder: str, sql: str) -> None:
     """Equal column names, types and rows, with doubles equal up to float noise."""
     actual, expected = result.toArrow(), query_tables(folder, sql)
@@ -130,9 +135,9 @@ def _plain(value):
 
 
 def _sort_key(row: tuple) -> tuple:
-    exact = [(value is None, value) for value in row if not isinstance(value, float | tuple | None)]
+    exact = [value for value in row if not isinstance(value, float | tuple | None)]
     rest = [f"{value:.6e}" if isinstance(value, float) else repr(value) for value in row]
-    return [(type(value).__name__, value) for _, value in exact], rest
+    return [(type(value).__name__, value) for value in exact], rest
 
 
 def _close(one, other) -> bool:
