@@ -54,7 +54,7 @@ def _conforms(value: Column, declared: DataType) -> Column:
     elif isinstance(declared, IntegralType):
         fits = kind == "BIGINT"
     elif isinstance(declared, NumericType):
-        fits = kind.rlike(r"\A(BIGINT|DECIMAL|DOUBLE)")
+        fits = F.substring_index(kind, "(", 1).isin("BIGINT", "DECIMAL", "DOUBLE")
     else:
         fits = kind == declared.simpleString().upper()
     return value.isNull() | F.is_variant_null(value) | fits

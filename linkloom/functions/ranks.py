@@ -8,6 +8,7 @@ DAMPING = 0.85
 INITIAL_RANK = 1.0
 ITERATIONS = 10
 
+# Scores that agree to this many decimals are tied.
 TIE_DECIMALS = 9
 
 
@@ -26,4 +27,5 @@ def damp(mass: Column, damping: float = DAMPING, base: Column | float | None = N
 
 def best_first(score: Column | str = "rank", name: str = "node") -> list[Column]:
     """Sort keys by falling score, then name. Float noise in the score decides no tie."""
-    return [F.round(score, TIE_DECIMALS).desc(), F.asc(name)]
+    score = F.col(score) if isinstance(score, str) else score
+    return [F.rint(score * 10**TIE_DECIMALS).desc(), F.asc(name)]

@@ -12,15 +12,31 @@ TRIPLE_PATTERN = r"<([^>]+)>\s+<([^>]+)>\s+<([^>]+)>"
 CONTINUATION_PATTERN = r"\A\s+<([^>]+)>\s+<([^>]+)>\s*[;.]\s*\z"
 
 
+def split_terms(text: Column) -> Column:
+    """The text cut after each of its first three terms; every piece keeps its opening bracket."""
+    return F.split(text, ">", 4)
+
+
+def opens_plainly(pieces: Column) -> Column:
+    """Whether ``split_terms`` shows three terms, single spaces apart, at the very start.
+
+    Those are then the line's first triple. Nearly all lines are like this and need no search.
+    """
+    is_plain = F.size(pieces) == 4
+    for number, opening in enumerate(("<", " <", " <")):
+        piece = F.get(pieces, number)
+        is_plain &= piece.startswith(opening) & (piece != opening)
+    return is_plain
+
+
 def first_triple(line: Column, anchored: bool = False) -> Column:
     """The text of the line's first triple, or ``''``; if ``anchored``, it must open the line."""
     return F.regexp_extract(line, rf"\A{TRIPLE_PATTERN}" if anchored else TRIPLE_PATTERN, 0)
 
 
-def bracketed_term(terms: Column, number: int) -> Column:
-    """Term ``number``, from 1, of a matched run of ``<...>`` terms, without its brackets."""
-    piece = F.substring_index(F.substring_index(terms, ">", number), ">", -1)
-    return F.substr(piece, F.instr(piece, "<") + 1)
+def term(pieces: Column, number: int) -> Column:
+    """Term ``number``, from 0, of ``split_terms`` without its brackets; ``''`` if there is none."""
+    return F.coalesce(F.get(F.split(F.get(pieces, number), "<", 2), 1), F.lit(""))
 
 
 def local_name(iri: Column | str) -> Column:
@@ -34,8 +50,8 @@ def subject_of(line: Column) -> Column:
 
 
 def is_blank(line: Column) -> Column:
-    """Whether the line is empty or only white space."""
-    return ~line.rlike(r"\S")
+    """Whether the line is empty or only white space; the first character mostly settles it."""
+    return ~line.startswith("<") & ~line.rlike(r"\S")
 
 
 def is_comment(line: Column) -> Column:

@@ -42,7 +42,8 @@ class LinkTable:
 
     def edges(self) -> DataFrame:
         """``src, dst, last_change_id`` of the links that exist now."""
-        return self.states().where("present").selectExpr("src", "dst", "change_id AS last_change_id")
+        present = self.states().where("present")
+        return present.selectExpr("src", "dst", "change_id AS last_change_id")
 
     def invalid_changes(self) -> DataFrame:
         """The changes that were set aside, each once."""

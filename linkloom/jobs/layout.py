@@ -24,7 +24,8 @@ def encode_job(edges: DataFrame, output_path: str) -> DataFrame:
 def vertex_cut_job(edges: DataFrame, output_path: str, shards: int = 16) -> DataFrame:
     """Replace ``edges/`` by a balanced folder per shard and ``shards/`` by their sizes."""
     placed = replace_table(balanced_vertex_cut(edges, shards), f"{output_path}/edges", "shard")
-    sizes = sorted(replace_table(placement_report(placed, shards), f"{output_path}/shards").collect())
+    report = replace_table(placement_report(placed, shards), f"{output_path}/shards")
+    sizes = sorted(report.collect())
     log.info("edges per shard: %s", [size.edges for size in sizes])
     log.info("mean copies per node: %s", sizes[0].replication)
     return placed

@@ -32,7 +32,9 @@ def edge_load_job(
     return edges, counts
 
 
-def quarantine_job(lines: DataFrame, output_path: str, predicate: str = LINK_PREDICATE) -> DataFrame:
+def quarantine_job(
+    lines: DataFrame, output_path: str, predicate: str = LINK_PREDICATE
+) -> DataFrame:
     """Replace ``output_path`` by the lines that give no link, in one folder per ``reason``.
 
     Fails unless the stored and the kept lines add up to an independent count of the input.

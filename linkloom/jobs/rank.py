@@ -16,6 +16,7 @@ from linkloom.functions.triples import LINK_PREDICATE
 from linkloom.operators import triples
 from linkloom.operators.graph import Graph
 from linkloom.operators.pagerank import RankLoop, top_k
+from linkloom.plans.parallel import run_together
 from linkloom.plans.workspace import Workspace
 from linkloom.sources.dumps import read_lines
 from linkloom.sources.rankings import read_written_ranks, write_ranks, write_top_ranks
@@ -78,8 +79,11 @@ def rank_job(
             loop = RankLoop.planned(workspace.publish(edges), options.damping)
         ranks, iteration_times = loop.run_timed(options.iterations)
 
-    write_ranks(ranks, f"{output_path}/{RANKS}", options.single_file)
-    write_top_ranks(ranks, f"{output_path}/{TOP_RANKS}")
+    run_together(
+        spark,
+        lambda: write_ranks(ranks, f"{output_path}/{RANKS}", options.single_file),
+        lambda: write_top_ranks(ranks, f"{output_path}/{TOP_RANKS}"),
+    )
     facts = {
         "input_path": input_path,
         "output_path": output_path,

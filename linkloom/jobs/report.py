@@ -1,6 +1,8 @@
 """The report job: from a folder of run records and rankings to tables that compare setups."""
 
 import logging
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,6 +10,7 @@ from pyspark.sql import functions as F
 from linkloom.errors import EmptyInput
 from linkloom.functions.paths import ConfigRule, run_group
 from linkloom.operators import rank_files, rank_stats, run_records, run_stats
+from linkloom.plans.parallel import run_together
 from linkloom.plans.scratch import materialize, measured
 from linkloom.sources.results import read_rank_lines, read_run_files
 from linkloom.sources.tables import replace_table
@@ -25,71 +28,82 @@ def report_job(
     Broken files are listed and skipped. Without any valid run, ``EmptyInput`` is raised and
     nothing is written. Rank files are optional; without them their tables are empty.
     """
-    tables = report_runs(read_run_files(spark, results_path), output_path, config)
-    return tables | report_ranks(read_rank_lines(spark, results_path), output_path, config)
+    records, valid = _parse_records(read_run_files(spark, results_path), config)
+    if not valid:
+        raise EmptyInput("valid runs", f"no JSON file under {results_path} holds a run record")
+    lines = read_rank_lines(spark, results_path)
+    on_runs, on_ranks = run_together(
+        spark,
+        lambda: _report_runs(records, output_path),
+        lambda: _report_ranks(lines, output_path, config),
+    )
+    return on_runs | on_ranks
 
 
-def report_runs(files: DataFrame, output_path: str, config: ConfigRule = run_group) -> Tables:
-    """The timing half of the report, from ``path, content`` files."""
-    parsed, counts = measured(
-        run_records.parse_run_files(files, config).drop("content"),
-        materialize,
-        {"runs": F.count_if("is_run"), "files": F.count("*")},
-    )
-    if not counts["runs"]:
-        raise EmptyInput("valid runs", f"{counts['files']} JSON files were read")
-    log.info("%d runs; %d broken records skipped", counts["runs"], counts["files"] - counts["runs"])
-
-    runs = run_records.valid_runs(parsed)
-    summary = replace_table(run_stats.run_summary(runs), f"{output_path}/summary")
-    others = {
-        "summary_text": run_stats.format_summary(summary),
-        "runtime_box_stats": run_stats.runtime_box_stats(runs),
-        "iteration_stats": run_stats.iteration_stats(runs),
-        "metric_comparison": run_stats.compare_metrics(runs),
-        "skipped_records": run_records.skipped_run_files(parsed),
-    }
-    return {"summary": summary} | _write_all(others, output_path)
-
-
-def report_ranks(
-    lines: DataFrame, output_path: str, config: ConfigRule = run_group, distributions: bool = True
-) -> Tables:
-    """The rank half of the report, from ``path, pos, value`` lines; ``distributions`` is optional."""
-    ranks, files = load_rank_files(lines, output_path, config)
-    tables = {"top_pages": rank_stats.top_pages(ranks)}
-    if distributions:
-        distribution = rank_stats.rank_distribution(ranks)
-        tables["rank_histogram"] = distribution.histogram(rank_stats.HISTOGRAM_BINS)
-        tables["rank_box_stats"] = distribution.box_stats()
-    return {"rank_files": files} | _write_all(tables, output_path)
+def top_pages_job(lines: DataFrame, output_path: str, config: ConfigRule = run_group) -> DataFrame:
+    """Write only the report's ``top_pages`` and ``rank_files``, and return the former."""
+    ranks, _ = load_rank_files(lines, output_path, config)
+    return replace_table(rank_stats.top_pages(ranks), f"{output_path}/top_pages")
 
 
-def load_run_records(files: DataFrame, output_path: str, config: ConfigRule = run_group) -> DataFrame:
+def load_run_records(
+    files: DataFrame, output_path: str, config: ConfigRule = run_group
+) -> DataFrame:
     """The typed runs among ``files``; the others are listed in the table ``skipped_records``."""
-    parsed, counts = measured(
-        run_records.parse_run_files(files, config).drop("content"),
-        materialize,
-        {"skipped": F.expr("count_if(NOT is_run)")},
-    )
-    replace_table(run_records.skipped_run_files(parsed), f"{output_path}/skipped_records")
-    log.info("%d broken records skipped, listed under %s", counts["skipped"], output_path)
-    return run_records.valid_runs(parsed)
+    records, _ = _parse_records(files, config)
+    replace_table(run_records.skipped_run_files(records), f"{output_path}/skipped_records")
+    return run_records.valid_runs(records)
 
 
 def load_rank_files(
     lines: DataFrame, output_path: str, config: ConfigRule = run_group
 ) -> tuple[DataFrame, DataFrame]:
-    """The pooled rank rows, and the written table ``rank_files`` of what each file gave and lost."""
-    parsed, counts = measured(
-        rank_files.parse_rank_lines(lines, config),
-        materialize,
-        {"skipped": F.expr("count_if(NOT is_good AND NOT is_header)")},
-    )
+    """The pooled rank rows, and the table ``rank_files`` of what each file gave and lost."""
+    skipped = {"skipped": F.expr("count_if(NOT is_good AND NOT is_header)")}
+    parsed, counts = measured(rank_files.parse_rank_lines(lines, config), materialize, skipped)
     files = replace_table(rank_files.validate_rank_files(parsed), f"{output_path}/rank_files")
-    log.info("%d unusable rank lines skipped, listed by file under %s", counts["skipped"], output_path)
+    log.info("%d unusable rank lines skipped; see rank_files", counts["skipped"])
     return rank_files.rank_rows(parsed), files
 
 
-def _write_all(tables: Tables, output_path: str) -> Tables:
-    return {name: replace_table(rows, f"{output_path}/{name}") for name, rows in tables.items()}
+def _parse_records(files: DataFrame, config: ConfigRule) -> tuple[DataFrame, int]:
+    records, counts = measured(
+        run_records.parse_run_files(files, config).drop("content"),
+        materialize,
+        {"valid": F.count_if("is_run"), "broken": F.count_if(~F.col("is_run"))},
+    )
+    log.info("%d runs read, %d broken; see skipped_records", counts["valid"], counts["broken"])
+    return records, counts["valid"]
+
+
+def _report_runs(records: DataFrame, output_path: str) -> Tables:
+    runs = run_records.valid_runs(records)
+    return _write_all(
+        runs.sparkSession,
+        output_path,
+        summary=lambda: run_stats.run_summary(runs),
+        summary_text=lambda: run_stats.format_summary(run_stats.run_summary(runs)),
+        runtime_box_stats=lambda: run_stats.runtime_box_stats(runs),
+        iteration_stats=lambda: run_stats.iteration_stats(runs),
+        metric_comparison=lambda: run_stats.compare_metrics(runs),
+        skipped_records=lambda: run_records.skipped_run_files(records),
+    )
+
+
+def _report_ranks(lines: DataFrame, output_path: str, config: ConfigRule) -> Tables:
+    ranks, files = load_rank_files(lines, output_path, config)
+    distribution = rank_stats.rank_distribution(ranks)
+    return {"rank_files": files} | _write_all(
+        ranks.sparkSession,
+        output_path,
+        top_pages=lambda: rank_stats.top_pages(ranks),
+        rank_histogram=lambda: distribution.histogram(rank_stats.HISTOGRAM_BINS),
+        rank_box_stats=distribution.box_stats,
+    )
+
+
+def _write_all(spark: SparkSession, output_path: str, **tables: Callable[[], DataFrame]) -> Tables:
+    def write(name: str) -> DataFrame:
+        return replace_table(tables[name](), f"{output_path}/{name}")
+
+    return dict(zip(tables, run_together(spark, *(partial(write, name) for name in tables))))

@@ -57,7 +57,8 @@ def resumable_rank_job(
             state = progress.read([done])
         if done < iterations:
             return RankProgress(found, done, None)
-        return RankProgress(found, done, replace_table(loop.finish(state), f"{output_path}/{RANKS}"))
+        ranks = replace_table(loop.finish(state), f"{output_path}/{RANKS}")
+        return RankProgress(found, done, ranks)
 
 
 def _claim_folder(graph: Graph, output_path: str, iterations: int, damping: float) -> None:

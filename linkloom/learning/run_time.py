@@ -43,11 +43,12 @@ def learn_run_time(runs: DataFrame, launches: DataFrame, model_path: str) -> Run
 
     Without a training run nothing is saved and the predictions are null.
     """
-    measured = runs.where("total_time_seconds > 0 AND total_lines > 0 AND num_iterations > 0")
-    records = measured.selectExpr(
-        "path", "output_path", "total_lines", "num_iterations", "total_time_seconds AS actual_seconds"
+    records = runs.withColumnRenamed("total_time_seconds", "actual_seconds").select(
+        "path", "output_path", "total_lines", "num_iterations", "actual_seconds"
     )
-    examples = materialize(attach_launches(records, launches).withColumn("role", role("output_path")))
+    usable = records.where("actual_seconds > 0 AND total_lines > 0 AND num_iterations > 0")
+    launched = attach_launches(usable, launches)
+    examples = materialize(launched.withColumn("role", role("output_path")))
     training = examples.where(F.col("role") == TRAIN)
     if training.isEmpty():
         predicted = examples.withColumn("predicted_seconds", F.lit(None).cast("double"))
@@ -59,7 +60,8 @@ def learn_run_time(runs: DataFrame, launches: DataFrame, model_path: str) -> Run
     miss = F.abs(F.col("predicted_seconds") / F.col("actual_seconds") - 1)
     error = predicted.where(F.col("role") == TEST).agg(F.percentile_approx(miss, 0.5)).first()[0]
     log.info("median relative error on the test runs: %s", error)
-    return RunTimeFit(predicted.select("path", "role", "actual_seconds", "predicted_seconds"), error)
+    predictions = predicted.select("path", "role", "actual_seconds", "predicted_seconds")
+    return RunTimeFit(predictions, error)
 
 
 def predict_run_time(planned: DataFrame, model_path: str) -> DataFrame:
@@ -69,12 +71,13 @@ def predict_run_time(planned: DataFrame, model_path: str) -> DataFrame:
 
 def _pipeline() -> Pipeline:
     numbers = ", ".join(f"{sql} AS {name}" for name, sql in _NUMERIC_FEATURES.items())
+    categories = ["strategy", "worker_type"]
     return Pipeline(
         stages=[
             SQLTransformer(statement=f"SELECT *, {numbers} FROM __THIS__"),
-            FeatureHasher(
-                inputCols=["strategy", "worker_type"], outputCol="kinds", numFeatures=_CATEGORY_SLOTS
-            ),
+            FeatureHasher(inputCols=categories, outputCol="hashed", numFeatures=_CATEGORY_SLOTS),
+            # Interaction needs named slots, which only the assembler provides.
+            VectorAssembler(inputCols=["hashed"], outputCol="kinds"),
             Interaction(inputCols=["kinds", "log_load"], outputCol="slopes"),
             VectorAssembler(inputCols=[*_NUMERIC_FEATURES, "kinds", "slopes"], outputCol="x"),
             LinearRegression(featuresCol="x", solver="normal", regParam=1e-3),
@@ -83,4 +86,5 @@ def _pipeline() -> Pipeline:
 
 
 def _predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
-    return model.transform(rows).select(*rows.columns, F.exp("prediction").alias("predicted_seconds"))
+    seconds = F.exp("prediction").alias("predicted_seconds")
+    return model.transform(rows).select(*rows.columns, seconds)

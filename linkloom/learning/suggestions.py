@@ -17,22 +17,23 @@ from linkloom.functions.hashing import hash_below
 from linkloom.learning.holdout import split_edges
 from linkloom.operators.communities import vote_on_labels
 from linkloom.operators.graph import Graph, open_graph, reverse
-from linkloom.plans.ordering import group_leaders, number_rows
-from linkloom.plans.skew import lookup
+from linkloom.plans.ordering import SortKeys, group_leaders, number_rows
+from linkloom.plans.scratch import checkpoint
+from linkloom.plans.skew import explode_range, lookup
 
 SUGGESTIONS = 10
 FAVOURITES_PER_COMMUNITY = 20
 
+# A hidden edge must not count towards the degrees from which it is to be predicted.
 FEATURES = {
-    "popularity": "log1p(dst_in_degree - int(hidden))",
-    "activity": "log1p(src_out_degree - int(hidden))",
+    "popularity": "log1p(in_degree - int(hidden))",
+    "activity": "log1p(out_degree - int(hidden))",
     "links_back": "double(links_back)",
     "community_votes": "log1p(votes)",
     "community_share": "sqrt(votes / members)",
 }
 
-_VOTING_ITERATIONS = 6
-_PLACES_PER_ROW = 10_000
+_VOTING_ITERATIONS = 5
 
 log = logging.getLogger(__name__)
 
@@ -50,10 +51,10 @@ def learn_link_suggestions(edges: DataFrame, k: int = SUGGESTIONS) -> LinkSugges
     """Suggest up to ``k`` new targets for each source of a training edge, and score the result."""
     training, held_out = split_edges(edges)
     with open_graph(training) as graph:
-        offers, _ = graph.workspace.store(_offers(graph, k))
-        unlinked = offers.where("NOT hidden").withColumn("score", _fit_score(offers))
-        by_model = _best(graph, unlinked, [F.desc("score"), "dst"], k)
-        by_popularity = _best(graph, unlinked.dropna(subset="place"), ["place"], k)
+        offers = graph.workspace.publish(_describe(graph, _offers(graph, k)))
+    unlinked = offers.where("NOT hidden").withColumn("score", _fit_score(offers))
+    by_model = _best(unlinked, [F.desc("score"), "dst"], k)
+    by_popularity = _best(unlinked.dropna(subset="place"), ["place"], k)
     hits = [found.join(held_out, ["src", "dst"]).count() for found in (by_model, by_popularity)]
     log.info("suggestions hit %d held-out links; the most linked pages hit %d", *hits)
     return LinkSuggestions(by_model, *hits)
@@ -61,67 +62,69 @@ def learn_link_suggestions(edges: DataFrame, k: int = SUGGESTIONS) -> LinkSugges
 
 def _offers(graph: Graph, k: int) -> DataFrame:
     """Each offered pair with its evidence. Of the graph's own edges only the ``hidden`` stay."""
-    edges = graph.edges.withColumn("hidden", hash_below(10, "src", "dst") == 0)
-    evidence = (
-        edges.unionByName(_popular_pages(graph, k), allowMissingColumns=True)
-        .unionByName(_community_favourites(graph, edges.where("NOT hidden")), allowMissingColumns=True)
-        .unionByName(reverse(graph.edges).withColumn("links_back", F.lit(True)), True)
-        .groupBy("src", "dst")
-        .agg(*(F.max(name).alias(name) for name in ("hidden", "place", "votes", "members", "links_back")))
+    evidence = edges = graph.edges.withColumn("hidden", hash_below(10, "src", "dst") == 0)
+    for offered in (
+        _popular_pages(graph, k),
+        _community_favourites(graph, edges.where("NOT hidden")),
+        reverse(graph.edges).withColumn("links_back", F.lit(True)),
+    ):
+        evidence = evidence.unionByName(offered, allowMissingColumns=True)
+    facts = (F.max(name).alias(name) for name in evidence.drop("src", "dst").columns)
+    offers = (
+        evidence.groupBy("src", "dst")
+        .agg(*facts)
         .where("place IS NOT NULL OR votes IS NOT NULL OR links_back")
         .where("src != dst AND hidden IS NOT FALSE")
         .fillna({"hidden": False, "votes": 0, "members": 1, "links_back": False})
     )
-    evidence, _ = graph.workspace.store(evidence)
-    sources = graph.nodes.where("out_degree > 0").selectExpr("id AS src", "out_degree AS src_out_degree")
-    targets = graph.nodes.selectExpr("id AS dst", "in_degree AS dst_in_degree")
-    return graph.all_hubs.join(lookup(evidence, targets, ["dst"]), sources, ["src"], by=["dst"])
+    return graph.workspace.store(offers)[0]
 
 
 def _popular_pages(graph: Graph, k: int) -> DataFrame:
     """For each source, so many of the most linked pages that at least ``k`` are new to it."""
     places = number_rows(graph.nodes, [F.desc("in_degree"), "node"], "place")
-    needed = f"least(out_degree + {k + 1}, {graph.num_nodes})"
-    wanted = (
-        graph.nodes.where("out_degree > 0")
-        .selectExpr("id AS src", "out_degree", f"explode(sequence(1L, {needed}, {_PLACES_PER_ROW}L)) AS first")
-        .repartition("src", "first")
-        .selectExpr("src", f"explode(sequence(first, least(first + {_PLACES_PER_ROW - 1}, {needed}))) AS place")
-    )
-    return lookup(wanted, places.selectExpr("place", "id AS dst"), ["place"])
+    sources = graph.nodes.where("out_degree > 0").selectExpr("id AS src", "out_degree")
+    wanted = explode_range(sources, "place", f"out_degree + {k + 1}", ["src"]).drop("out_degree")
+    return lookup(wanted, places.selectExpr("place - 1 AS place", "id AS dst"), ["place"])
 
 
 def _community_favourites(graph: Graph, visible: DataFrame) -> DataFrame:
     """For each page, the targets that most ``members`` of its community link to, with ``votes``."""
-    known = graph.derive(visible.select("src", "dst"))
-    labels = vote_on_labels(known, known.nodes.selectExpr("id", "id AS label"), _VOTING_ITERATIONS)
-    labels = labels.checkpoint()
-    votes = known.forward.send(labels).groupBy("label", "dst").agg(F.count("*").alias("votes"))
+    labels = graph.nodes.selectExpr("id", "id AS label")
+    labels = vote_on_labels(graph.undirected(visible), labels, _VOTING_ITERATIONS).checkpoint()
+    votes = graph.attach(visible, "src", labels).groupBy("src_label", "dst").count()
+    votes = votes.toDF("label", "dst", "votes")
     favourites = group_leaders(votes, ["label"], [F.desc("votes"), "dst"], FAVOURITES_PER_COMMUNITY)
     sized = favourites.join(labels.groupBy("label").agg(F.count("*").alias("members")), "label")
     offered = lookup(labels, sized, ["label"], max_rows=graph.num_nodes)
     return offered.selectExpr("id AS src", "dst", "votes", "members")
 
 
+def _describe(graph: Graph, offers: DataFrame) -> DataFrame:
+    """The offers to pages that have out-links, by name, with ``out_degree`` and ``in_degree``."""
+    targets = graph.nodes.selectExpr("id AS dst", "node AS target", "in_degree")
+    sources = graph.nodes.where("out_degree > 0").selectExpr("id AS src", "node", "out_degree")
+    joined = graph.all_hubs.join(lookup(offers, targets, ["dst"]), sources, ["src"], by=["dst"])
+    return joined.withColumns({"src": F.col("node"), "dst": F.col("target")}).drop("node", "target")
+
+
 def _fit_score(offers: DataFrame) -> Column:
     """The learned log-odds that an offer is a link; popularity if there is nothing to learn from.
 
     Offers with nearly equal features are fitted as one weighted row.
     """
     rounded = (F.expr(f"rint(({sql}) * 10) / 10 AS {name}") for name, sql in FEATURES.items())
-    examples = offers.groupBy(F.expr("double(hidden) AS label"), *rounded).count().checkpoint()
-    if examples.select("label").distinct().count() < 2:
+    examples, figures = checkpoint(
+        offers.groupBy(F.expr("double(hidden) AS label"), *rounded).count(),
+        has_both_labels=F.min("label") < F.max("label"),
+    )
+    if not figures["has_both_labels"]:
         return F.expr(FEATURES["popularity"])
     vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(examples)
     model = LogisticRegression(weightCol="count", regParam=1e-5, maxIter=30).fit(vectors)
-    terms = (F.expr(sql) * float(weight) for sql, weight in zip(FEATURES.values(), model.coefficients))
-    return sum(terms, F.lit(model.intercept))
+    weights = zip(FEATURES.values(), model.coefficients.toArray().tolist())
+    return sum((F.expr(sql) * weight for sql, weight in weights), F.lit(model.intercept))
 
 
-def _best(graph: Graph, offers: DataFrame, order: list[Column | str], k: int) -> DataFrame:
-    best = group_leaders(offers, ["src"], order, k).select("src", "position", "dst", "score")
-    named = best.checkpoint()
-    for end in ("src", "dst"):
-        names = graph.nodes.selectExpr(f"id AS {end}", "node")
-        named = lookup(named, names, [end]).withColumn(end, F.col("node")).drop("node")
-    return graph.workspace.publish(named.select(*best.columns))
+def _best(offers: DataFrame, order: SortKeys, k: int) -> DataFrame:
+    return group_leaders(offers, ["src"], order, k).select("src", "position", "dst", "score")

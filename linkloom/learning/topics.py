@@ -46,7 +46,8 @@ def learn_page_topics(edges: DataFrame, labels: DataFrame, iterations: int = 4)
         commonest = sizes.agg(F.min(F.struct(-F.col("count"), "topic"))["topic"]).first()[0]
 
         neighbours = graph.undirected()
-        seeds = lookup(train.join(neighbours.nodes, "id"), sizes, ["topic"], max_rows=graph.num_nodes)
+        seeds = lookup(train, sizes, ["topic"], max_rows=graph.num_nodes)
+        seeds = seeds.join(neighbours.nodes, "id")
         seeds = seeds.withColumn("weight", F.expr("sqrt(out_degree / count)"))
         strongest = F.min(F.struct(-F.round("rank", 12), "topic"))["topic"].alias("strongest")
         guesses = personalized_ranks(neighbours, seeds, iterations).groupBy("id").agg(strongest)
@@ -57,6 +58,7 @@ def learn_page_topics(edges: DataFrame, labels: DataFrame, iterations: int = 4)
             "topic",
         )
     hits = (F.col("topic") == guess for guess in (F.col("predicted_topic"), F.lit(commonest)))
-    scores = judged.where(F.col("role") == TEST).agg(*(F.avg(hit.cast("int")) for hit in hits)).first()
+    tested = judged.where(F.col("role") == TEST)
+    scores = tested.agg(*(F.avg(hit.cast("int")) for hit in hits)).first()
     log.info("test accuracy %s; always answering the commonest topic gives %s", *scores)
     return PageTopics(judged.drop("topic"), *scores)

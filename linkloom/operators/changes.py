@@ -6,15 +6,18 @@ exists. That rule depends neither on the order of arrival nor on repeats.
 
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkloom.operators.edges import has_both_names
-from linkloom.plans.ordering import Blocks
+from linkloom.plans.ordering import BLOCK, BORROWED, Blocks
+from linkloom.plans.scratch import materialize
 
 LINK_KEY = ["src", "dst"]
 CHANGE_ORDER = ["changed_at", "change_id"]
-LINK_STATE_SCHEMA = "src string, dst string, present boolean, change_id bigint, changed_at timestamp"
+LINK_STATE_SCHEMA = (
+    "src string, dst string, present boolean, change_id bigint, changed_at timestamp"
+)
 
 
 def is_valid_change() -> Column:
@@ -49,20 +52,28 @@ def link_history(edges: DataFrame, changes: DataFrame) -> DataFrame:
     A null start means that it is in ``edges``, a null end that it still exists. Adding a present
     link or removing an absent one does nothing. Only edited links are sorted, in bounded blocks.
     """
-    edits, initial = change_states(changes), initial_states(edges)
-    edited = edits.select(*LINK_KEY).distinct()
-    events = edits.unionByName(initial.join(edited, LINK_KEY, "semi")).distinct()
-
-    present = F.col("present")
-    timeline = Blocks.by_range(events, LINK_KEY, CHANGE_ORDER)
-    timeline = timeline.carry_forward("was_present", present, include_own=False)
-    flips = timeline.rows.where(present != F.coalesce("was_present", F.lit(False)))
-    numbered = replace(timeline, rows=flips).running_sum("period", present.cast("int")).rows
-    periods = numbered.groupBy(*LINK_KEY, F.col("period").cast("int").alias("period")).agg(
-        F.max(F.when(present, F.col("changed_at"))).alias("valid_from"),
-        F.max(F.when(~present, F.col("changed_at"))).alias("valid_to"),
+    edits, present = change_states(changes), F.col("present")
+    edited = edits.select(*LINK_KEY, F.lit(True).alias("edited")).distinct()
+    initial = materialize(edges.join(edited, LINK_KEY, "left"))
+    events = edits.distinct().unionByName(initial_states(initial.where("edited")))
+
+    timeline = Blocks.by_sorting(events, LINK_KEY, CHANGE_ORDER)
+    in_block = Window.partitionBy(*LINK_KEY, BLOCK).orderBy(*CHANGE_ORDER)
+    flips = (
+        timeline.with_predecessor(F.lit(True))
+        .withColumn("was_present", F.lag(present, default=False).over(in_block))
+        .where(~F.col(BORROWED) & (present != F.col("was_present")))
     )
-    untouched = initial.join(edited, LINK_KEY, "anti").select(*LINK_KEY, F.lit(1).alias("period"))
+    periods = (
+        replace(timeline, rows=flips)
+        .numbered("flip")
+        .groupBy(*LINK_KEY, F.expr("int((flip + 1) div 2) AS period"))
+        .agg(
+            F.max(F.when(present, F.col("changed_at"))).alias("valid_from"),
+            F.max(F.when(~present, F.col("changed_at"))).alias("valid_to"),
+        )
+    )
+    untouched = initial.where("edited IS NULL").select(*LINK_KEY, F.lit(1).alias("period"))
     return periods.unionByName(untouched, allowMissingColumns=True)
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkloom.plans.scratch import materialize
-from linkloom.plans.skew import broadcast_if_small, lookup
+from linkloom.plans.skew import lookup
 
 BASELINE_STRATEGY = "df"
 
@@ -59,11 +59,11 @@ def cluster_cost(launches: DataFrame, prices: DataFrame) -> DataFrame:
     Figures are null where the lifetime, the worker count or a price is unknown or impossible.
     """
     rate = F.struct("vcpus", F.expr("price_per_hour + vcpus * fee_per_vcpu_hour AS hourly"))
-    rates = broadcast_if_small(prices.select("machine_type", "cloud_region", rate.alias("rate")))
     priced = launches
     for role in ("master", "worker"):
-        offer = rates.toDF(f"{role}_type", "cloud_region", role)
-        priced = priced.join(offer, [f"{role}_type", "cloud_region"], "left")
+        keys = [f"{role}_type", "cloud_region"]
+        rates = prices.select("machine_type", "cloud_region", rate).toDF(*keys, role)
+        priced = lookup(priced, rates, keys, "left")
 
     micros = F.unix_micros("stopped_at") - F.unix_micros("started_at")
     hours = F.when(micros >= 0, micros / _MICROS_PER_HOUR)

@@ -1,11 +1,9 @@
-"""How densely pages are linked around a page or a link: triangles, shared targets and cores."""
+"""How densely pages are linked around a page or a link: triangles and shared targets."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.functions.numbers import total
-from linkloom.operators.graph import Graph, open_graph, receiver
-from linkloom.plans.workspace import checkpoint
+from linkloom.operators.graph import Graph, open_graph
 
 
 def node_triangles(edges: DataFrame) -> DataFrame:
@@ -76,29 +74,6 @@ def link_neighbour_overlap(edges: DataFrame) -> DataFrame:
         )
 
 
-def core_numbers(edges: DataFrame) -> DataFrame:
-    """``node, degree, core``: the largest k for which the page is in a k-core, ignoring direction.
-
-    Estimates start at the degree and fall to the h-index of the neighbours' estimates until none
-    moves (Montresor, De Pellegrini and Miorandi, 2011). A node is handed counts per distinct
-    estimate, of which there are at most 2 * sqrt(edges), never a row per neighbour.
-    """
-    offer = F.expr("IF(src = dst, 0, core) AS offer")
-    at_least = F.sum("count").over(Window.partitionBy("id").orderBy(F.desc("offer")))
-    target, support = receiver(), F.least("offer", at_least).alias("support")
-    h_index, summed = F.max("support").alias("core"), total("core")
-    with open_graph(edges) as graph:
-        neighbours = graph.undirected()
-        degrees = neighbours.nodes.selectExpr("id", "out_degree - 1 AS degree")
-        state = degrees.withColumnRenamed("degree", "core")
-        before, after = None, {"sum": neighbours.num_edges - neighbours.num_nodes}
-        while after != before:
-            offers = neighbours.forward.send(state).groupBy(target, offer).count()
-            lowered = offers.select("id", support).groupBy("id").agg(h_index)
-            before, (state, after) = after, checkpoint(lowered, sum=summed)
-        return graph.publish(degrees.join(state, "id"), "degree", F.col("core").cast("int"))
-
-
 def _unordered(one: Column | str, other: Column | str) -> tuple[Column, Column]:
     return F.least(one, other).alias("low"), F.greatest(one, other).alias("high")
 

@@ -1,35 +1,22 @@
-"""Communities of closely linked pages. Direction, repeats and self-loops are ignored."""
-
-import logging
-from dataclasses import dataclass
+"""Communities by label propagation. Direction, repeats and self-loops are ignored."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.functions.hashing import hash_fraction
-from linkloom.functions.numbers import total
-from linkloom.operators.components import name_groups
-from linkloom.operators.graph import Arcs, Graph, open_graph, receiver
+from linkloom.operators.graph import Graph, open_graph, receiver
 from linkloom.plans.skew import lookup
-from linkloom.plans.workspace import checkpoint, repeat
+from linkloom.plans.workspace import repeat
 
 FULL_VOTE = 1_000_000
 
-# If all nodes moved at once, neighbours would keep swapping communities.
-_MOVING_SHARE = 0.7
-_MAX_MOVES_PER_LEVEL = 8
-_RESTLESS_SHARE = 0.02
-_MIN_MODULARITY_GAIN = 1e-3
-
-log = logging.getLogger(__name__)
-
 
 def label_communities(edges: DataFrame, iterations: int = 10) -> DataFrame:
     """``node, community, size`` by repeatable voting; a community bears the name that won it."""
     with open_graph(edges) as graph:
-        in_name_order = graph.nodes.sort("node").withColumn("label", F.monotonically_increasing_id())
-        names, _ = graph.workspace.store(in_name_order.select("id", "node", "label"))
-        labels = vote_on_labels(graph, names.select("id", "label"), iterations).checkpoint()
+        by_name = graph.nodes.select("id", "node").sort("node")
+        by_name = by_name.withColumn("label", F.monotonically_increasing_id())
+        names, _ = graph.workspace.store(by_name)
+        labels = vote_on_labels(graph.undirected(), names.drop("node"), iterations).checkpoint()
         communities = (
             labels.groupBy("label")
             .agg(F.count("*").alias("size"))
@@ -39,13 +26,12 @@ def label_communities(edges: DataFrame, iterations: int = 10) -> DataFrame:
         return graph.publish(described, "community", "size")
 
 
-def vote_on_labels(graph: Graph, labels: DataFrame, iterations: int) -> DataFrame:
-    """Let all nodes repeatedly take the ``label`` that weighs most among them and their neighbours.
+def vote_on_labels(neighbours: Graph, labels: DataFrame, iterations: int) -> DataFrame:
+    """Let the nodes of an undirected graph repeatedly take the ``label`` that weighs most nearby.
 
     A vote weighs less the more neighbours the voter has, so hubs do not swallow the graph. Ties go
     to the smallest label. Both the tally and the choice are pre-aggregated before their shuffles.
     """
-    neighbours = graph.undirected()
     vote = F.floor(FULL_VOTE / F.sqrt(F.greatest(F.col("out_degree") - 1, F.lit(1))))
     voters = neighbours.nodes.select("id", vote.alias("vote"))
     target, tally = receiver(), F.sum("vote").alias("votes")
@@ -56,112 +42,3 @@ def vote_on_labels(graph: Graph, labels: DataFrame, iterations: int) -> DataFram
         return votes.groupBy(target, "label").agg(tally).groupBy("id").agg(winner)
 
     return repeat(step, labels, iterations)
-
-
-def modularity_communities(edges: DataFrame) -> DataFrame:
-    """``node, community, size`` and the ``modularity`` of the whole partition, by parallel Louvain.
-
-    Nodes move to the neighbouring community that raises modularity most. Then each community
-    becomes one node of a smaller graph, and so on while that pays (Blondel et al., 2008). At the
-    end single pages may move once more. A community goes by its smallest name; reruns agree.
-    """
-    with open_graph(edges) as graph:
-        pages = graph.undirected()
-        finest = level = _Level.of(pages, pages.edges.withColumn("weight", F.expr("bigint(src != dst)")))
-        labels = level.singletons()
-        while level.graph.num_edges > level.graph.num_nodes:
-            moved = level.move_nodes(level.singletons())
-            coarser = level.merge(moved)
-            gain = coarser.modularity - level.modularity
-            if gain > 0:
-                renamed = moved.selectExpr("id AS label", "label AS merged")
-                merged = lookup(labels, renamed, ["label"], max_rows=graph.num_nodes)
-                labels = _sized_for(graph, merged.selectExpr("id", "merged AS label"))
-                level = coarser
-            if gain < _MIN_MODULARITY_GAIN:
-                break
-        if level is not finest:
-            refined = finest.move_nodes(labels)
-            refined_level = finest.merge(refined)
-            if refined_level.modularity > level.modularity:
-                labels, level = refined, refined_level
-        log.info("%d communities, modularity %.4f", level.graph.num_nodes, level.modularity)
-        graph.workspace.size_for(graph.num_edges)
-        communities = name_groups(graph, labels, "community")
-    return communities.withColumn("modularity", F.lit(level.modularity))
-
-
-def _sized_for(graph: Graph, rows: DataFrame) -> DataFrame:
-    graph.workspace.size_for(graph.num_edges)
-    return graph.workspace.store(rows)[0]
-
-
-@dataclass(frozen=True)
-class _Level:
-    """A symmetric weighted graph whose self-loops hold the weight inside each merged node."""
-
-    graph: Graph
-    edges: DataFrame
-    strengths: DataFrame
-    volume: int
-    modularity: float
-
-    @classmethod
-    def of(cls, graph: Graph, edges: DataFrame) -> "_Level":
-        per_node = edges.groupBy(F.col("src").alias("id")).agg(
-            F.sum("weight").alias("strength"), total("weight", F.expr("src = dst")).alias("inside")
-        )
-        strengths, sums = checkpoint(
-            per_node,
-            volume=total("strength"),
-            inside=total("inside"),
-            squares=total(F.pow("strength", 2)),
-        )
-        volume = max(sums["volume"], 1)
-        modularity = sums["inside"] / volume - sums["squares"] / volume**2
-        return cls(graph, edges, strengths.drop("inside"), volume, modularity)
-
-    def singletons(self) -> DataFrame:
-        return self.strengths.selectExpr("id", "id AS label")
-
-    def move_nodes(self, labels: DataFrame) -> DataFrame:
-        """Improve ``id, label`` until few nodes would still gain from another community."""
-        graph = self.graph
-        graph.workspace.size_for(graph.num_edges)
-        arcs = Arcs(graph.workspace, graph.attach(self.edges, "dst", self.strengths), graph.all_hubs)
-        option = (
-            F.expr("sum(IF(src = dst, 0, weight)) AS ties"),
-            F.expr("max(src = dst) AS is_own"),
-            F.expr("double(max(dst_strength)) AS strength"),
-            F.expr("max(volume) AS volume"),
-        )
-        gain = f"ties - strength * (volume - IF(is_own, strength, 0)) / {self.volume}"
-        choice = (
-            F.expr("max(IF(is_own, label, NULL)) AS current"),
-            F.expr(f"max(struct({gain}, is_own, label)).label AS best"),
-        )
-        for turn in range(_MAX_MOVES_PER_LEVEL):
-            members = labels.join(self.strengths, "id")
-            volumes = members.groupBy("label").agg(F.sum("strength").alias("volume"))
-            offers = lookup(labels, volumes, ["label"], max_rows=graph.num_nodes)
-            options = arcs.send(offers).groupBy(receiver(), "label").agg(*option)
-            may_move = hash_fraction("id", F.lit(str(turn))) < _MOVING_SHARE
-            label = F.when(may_move, F.col("best")).otherwise(F.col("current"))
-            chosen, figures = checkpoint(
-                options.groupBy("id").agg(*choice).withColumn("label", label),
-                restless=F.expr("count_if(best != current)"),
-            )
-            labels = chosen.select("id", "label")
-            if figures["restless"] <= _RESTLESS_SHARE * graph.num_nodes:
-                break
-        return graph.workspace.store(labels)[0]
-
-    def merge(self, labels: DataFrame) -> "_Level":
-        """The level in which each community of ``labels`` is one node."""
-        merged = (
-            self.graph.attach_both(self.edges, labels)
-            .groupBy(F.expr("src_label AS src"), F.expr("dst_label AS dst"))
-            .agg(F.sum("weight").alias("weight"))
-        )
-        coarser = self.graph.derive(merged)
-        return _Level.of(coarser, coarser.edges)

@@ -8,12 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.operators.graph import Arcs, Graph, open_graph, reverse
-from linkloom.operators.propagation import MinimumSpread
+from linkloom.operators.propagation import PLAIN_SWEEPS, MinimumSpread
 from linkloom.plans.skew import lookup
 
-# Link graphs mostly settle within this many sweeps; only deeper ones pay for shortcuts.
-PLAIN_SWEEPS = 4
-
 _OPPOSITE = {"ancestor": "descendant", "descendant": "ancestor"}
 
 
@@ -75,8 +72,8 @@ def _promote_best_linked(graph: Graph) -> Callable[[str], Column]:
     best, least = graph.nodes.agg(F.max_by("id", links), F.min("id")).first()
 
     def swap(name: str) -> Column:
-        column = F.col(name)
-        return F.when(column == best, least).when(column == least, best).otherwise(column).alias(name)
+        old = F.col(name)
+        return F.when(old == best, least).when(old == least, best).otherwise(old).alias(name)
 
     return swap
 
@@ -123,7 +120,7 @@ def _shortcut(
             .agg(F.min(name).alias("best"))
             .withColumnRenamed("at", name)
         )
-        improved = {"changed": F.col("changed") | (F.col("best") < F.col(name)), name: F.col("best")}
+        improved = {"changed": F.expr(f"changed OR best < {name}"), name: F.col("best")}
         jumped = lookup(state, reported, [name], max_rows=graph.num_nodes)
         state = jumped.withColumns(improved).drop("best")
     return graph.workspace.store(state)[0]

@@ -83,12 +83,13 @@ class Graph:
         self.workspace.size_for(figures["edges"])
         return Graph(self.workspace, stored, node_degrees(stored).withColumnRenamed("node", "id"))
 
-    def undirected(self) -> "Graph":
+    def undirected(self, edges: DataFrame | None = None) -> "Graph":
         """The graph with an edge each way between neighbours and a self-loop on every node.
 
-        A node then has ``out_degree - 1`` neighbours and receives what it sends.
+        A node then has ``out_degree - 1`` neighbours and receives what it sends. ``edges`` may
+        name a part of this graph's edges to use instead of all.
         """
-        ends = self.edges.select("src", "dst")
+        ends = (self.edges if edges is None else edges).select("src", "dst")
         return self.derive(ends.union(reverse(ends)).union(self.self_arcs()).distinct())
 
     def self_arcs(self) -> DataFrame:

@@ -38,7 +38,9 @@ def init_ranks(nodes: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     return known.withColumn("rank", usable_rank())
 
 
-def attach_source_rank(edges: DataFrame, ranks: DataFrame, hubs: HotKeys | None = None) -> DataFrame:
+def attach_source_rank(
+    edges: DataFrame, ranks: DataFrame, hubs: HotKeys | None = None
+) -> DataFrame:
     """Give each edge the ``out_degree`` and ``rank`` of its source, salting hub sources."""
     if hubs is None:
         hubs = HotKeys.from_sizes(ranks, ["node"], "out_degree")
@@ -91,7 +93,8 @@ def power_step(
     new_ranks = [update.alias(name) for name, update in updates.items()]
 
     def step(state: DataFrame) -> DataFrame:
-        received = graph.forward.send(state.select("id", *shares)).groupBy(target).agg(*sums)
+        senders = state.where("out_degree > 0").select("id", *shares)
+        received = graph.forward.send(senders).groupBy(target).agg(*sums)
         return nodes.join(received, "id", "left").select("id", "out_degree", *new_ranks)
 
     return step

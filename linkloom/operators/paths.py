@@ -1,6 +1,6 @@
-"""Shortest click paths: distances from the centre, and which pages the paths run through."""
+"""Shortest click paths from the centre of a wiki."""
 
-from functools import reduce
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,11 +8,8 @@ from pyspark.sql import functions as F
 from linkloom.functions.ranks import best_first
 from linkloom.operators.graph import Arcs, Graph, open_graph, receiver
 from linkloom.operators.pagerank import RankLoop
-from linkloom.operators.propagation import MinimumSpread
-from linkloom.plans.ordering import leaders
-
-# The searches of one pass share a 64-bit mask per node of the origins that have reached it.
-ORIGINS_PER_PASS = 64
+from linkloom.operators.propagation import PLAIN_SWEEPS, MinimumSpread
+from linkloom.plans.skew import HotKeys, lookup
 
 
 def hops_from_centre(edges: DataFrame) -> DataFrame:
@@ -31,68 +28,66 @@ def hops_from_centre(edges: DataFrame) -> DataFrame:
 
 
 def hop_counts(graph: Graph, origins: DataFrame) -> DataFrame:
-    """``id, hops`` for the nodes that can be reached from any ``id`` of ``origins``."""
-    arcs = Arcs(graph.workspace, graph.edges.union(graph.self_arcs()), graph.hubs("out_degree"))
-    spread = MinimumSpread(arcs, {"hops": F.expr("IF(src = dst, hops, hops + 1)")})
-    state, settled = origins.selectExpr("id", "0 AS hops", "true AS changed"), False
+    """``id, hops`` for the nodes that can be reached from any ``id`` of ``origins``.
+
+    The search is breadth-first. If it runs deep, it goes on in the part not yet reached, with
+    shortcuts that double in length, so that a long chain does not cost a pass per link.
+    """
+    spread = _distance_spread(graph, graph.hubs("out_degree"))
+    state = origins.selectExpr("id", "0 AS hops", "true AS changed")
+    for _ in range(PLAIN_SWEEPS):
+        state, settled = spread.sweep(state)
+        if settled:
+            return state.drop("changed")
+
+    unreached = graph.nodes.select("id").join(state, "id", "anti")
+    rest = graph.derive(graph.attach(graph.edges, "dst", unreached))
+    far = _search_deep(rest, rest.nodes.select("id").join(state, "id"))
+    graph.workspace.size_for(graph.num_edges)
+    return state.unionByName(far).groupBy("id").agg(F.min("hops").alias("hops")).checkpoint()
+
+
+def _search_deep(graph: Graph, state: DataFrame) -> DataFrame:
+    """Shortcuts are real paths and the edges stay, so the distances that settle are exact."""
+    shortcuts, settled = _doubling_shortcuts(graph), False
+    spread = _distance_spread(graph, graph.hubs("out_degree"))
     while not settled:
+        if (longer := next(shortcuts, None)) is not None:
+            hot = HotKeys.find(longer.select("src").union(graph.edges.select("src")), ["src"])
+            spread = _distance_spread(graph, hot, longer)
+            state = state.withColumn("changed", F.lit(True))
         state, settled = spread.sweep(state)
-    return state.drop("changed")
+    return state
 
 
-def approx_betweenness(edges: DataFrame, origins: int = 64, seed: int = 0) -> DataFrame:
-    """``node, betweenness``: an estimate of how many shortest click paths pass through each page.
+def _doubling_shortcuts(graph: Graph) -> Iterator[DataFrame]:
+    """Tables of ``src, dst, length``: for each edge, an ever longer path that ends with it.
 
-    Brandes's counting runs from ``origins`` pages drawn evenly among those with out-links, and is
-    scaled up to all of them (Brandes and Pich, 2007). The estimate is unbiased, and exact once
-    ``origins`` covers every such page. Tied paths between two pages share one unit.
+    Every edge picks one that leads into it, other than its own reverse; jumping along these picks
+    follows one-way and two-way chains alike.
     """
-    with open_graph(edges.select("src", "dst")) as graph:
-        drawn = min(origins, graph.num_sources)
-        order = [F.xxhash64("id", F.lit(seed)), "id"]
-        chosen, _ = graph.workspace.store(leaders(graph.nodes.where("out_degree > 0"), order, drawn))
-        credit = graph.nodes.select("id", F.lit(0.0).alias("credit"))
-        for first in range(1, drawn + 1, ORIGINS_PER_PASS):
-            starts = chosen.select("id", (F.col("position") - first).alias("origin"))
-            levels = _count_paths(graph, starts.where(F.col("origin").between(0, ORIGINS_PER_PASS - 1)))
-            shares = reduce(DataFrame.unionByName, _credit_paths(graph, levels), credit)
-            credit, _ = graph.workspace.store(shares.groupBy("id").agg(F.sum("credit").alias("credit")))
-        scale = graph.num_sources / max(drawn, 1)
-        return graph.publish(credit, (F.col("credit") * scale).alias("betweenness"))
-
-
-def _count_paths(graph: Graph, starts: DataFrame) -> list[DataFrame]:
-    """Per distance from 1, the ``id, origin`` pairs at that distance with their shortest ``paths``."""
-    bit = F.expr("shiftleft(1L, origin)")
-    frontier = starts.withColumn("paths", F.lit(1.0))
-    seen = starts.select("id", bit.alias("seen"))
-    levels = []
-    while True:
-        arrivals = graph.forward.send(frontier).groupBy(receiver(), "origin").agg(
-            F.sum("paths").alias("paths")
-        )
-        unseen = arrivals.join(seen, "id", "left").where("seen IS NULL OR getbit(seen, origin) = 0")
-        frontier, figures = graph.workspace.store(unseen.drop("seen"), pairs=F.count("*"))
-        if not figures["pairs"]:
-            return levels
-        levels.append(frontier)
-        marks = seen.union(frontier.select("id", bit))
-        seen = marks.groupBy("id").agg(F.bit_or("seen").alias("seen")).checkpoint()
-
-
-def _credit_paths(graph: Graph, levels: list[DataFrame]) -> list[DataFrame]:
-    """From the farthest level back: each node's share of the paths to the nodes behind it."""
-    credited: list[DataFrame] = []
-    for level in reversed(levels):
-        if not credited:
-            credited.append(level.withColumn("credit", F.lit(0.0)))
-            continue
-        per_path = credited[-1].selectExpr("id", "origin", "(1 + credit) / paths AS per_path")
-        owed = graph.backward.send(per_path).groupBy(receiver(), "origin").agg(
-            F.sum("per_path").alias("per_path")
-        )
-        settled = level.join(owed, ["id", "origin"], "left").selectExpr(
-            "id", "origin", "paths", "paths * coalesce(per_path, 0) AS credit"
-        )
-        credited.append(settled.checkpoint())
-    return [level.select("id", "credit") for level in credited]
+    entries = graph.edges.groupBy(receiver()).agg(F.min("src").alias("a"), F.max("src").alias("b"))
+    jumps = (
+        graph.attach(graph.edges, "src", entries)
+        .selectExpr("src", "dst", "IF(src_a = dst, src_b, src_a) AS far_src", "src AS far_dst")
+        .where("far_src != dst")
+    )
+    span = 1
+    while span < graph.num_nodes:
+        onward = jumps.selectExpr("src AS far_src", "dst AS far_dst", "(far_src, far_dst) AS next")
+        doubled = lookup(jumps, onward, ["far_src", "far_dst"], max_rows=graph.num_edges)
+        jumps, left = graph.workspace.store(doubled.select("src", "dst", "next.*"), n=F.count("*"))
+        if not left["n"]:
+            return
+        span *= 2
+        yield jumps.selectExpr("far_src AS src", "dst", f"{span + 1} AS length")
+
+
+def _distance_spread(
+    graph: Graph, hubs: HotKeys, shortcuts: DataFrame | None = None
+) -> MinimumSpread:
+    rows = graph.edges.withColumn("length", F.lit(1))
+    rows = rows.unionByName(graph.self_arcs().withColumn("length", F.lit(0)))
+    if shortcuts is not None:
+        rows = rows.unionByName(shortcuts)
+    return MinimumSpread(Arcs(graph.workspace, rows, hubs), {"hops": F.expr("hops + length")})

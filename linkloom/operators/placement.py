@@ -15,6 +15,8 @@ from linkloom.plans.scratch import materialize
 MAX_IMBALANCE = 1.25
 IMBALANCE_SLACK = 100
 
+# A node with more edges than this many shards hold unbalances its row and column in any draw.
+_EVENLY_PLACEABLE = 2
 _PLACED_BY_HAND = 256
 _MAX_ATTEMPTS = 8
 
@@ -25,7 +27,7 @@ def place_by_source(edges: DataFrame, shards: int) -> DataFrame:
 
 
 def shard_node_replication(edges: DataFrame, shards: int) -> DataFrame:
-    """Per shard of the placement by source: edges, nodes and ``mirrors`` of nodes at home elsewhere.
+    """Per shard, placing by source: edges, nodes and ``mirrors`` of nodes at home elsewhere.
 
     ``replication`` is the mean number of shards that hold a node, the same in every row.
     """
@@ -66,7 +68,9 @@ def balanced_vertex_cut(edges: DataFrame, shards: int = 16) -> DataFrame:
     if shards < 1 or side * side != shards:
         raise ValueError(f"the shard count must be a square, got {shards}")
     edges = materialize(edges.select("src", "dst"))
-    degrees = node_degrees(edges).selectExpr("xxhash64(node) AS key", "in_degree + out_degree AS degree")
+    degrees = node_degrees(edges).selectExpr(
+        "xxhash64(node) AS key", "in_degree + out_degree AS degree"
+    )
     hubs = degrees.sort(F.desc("degree"), "key").take(_PLACED_BY_HAND)
 
     attempts = []
@@ -76,7 +80,9 @@ def balanced_vertex_cut(edges: DataFrame, shards: int = 16) -> DataFrame:
         sizes = [row["count"] for row in placed.groupBy("shard").count().collect()]
         largest = max(sizes, default=0)
         attempts.append((largest, attempt, placed))
-        if largest <= IMBALANCE_SLACK + MAX_IMBALANCE * sum(sizes) / shards:
+        mean = sum(sizes) / shards
+        unavoidable = max((hub.degree - _EVENLY_PLACEABLE * mean for hub in hubs), default=0)
+        if largest <= IMBALANCE_SLACK + MAX_IMBALANCE * mean + max(unavoidable, 0):
             break
     return min(attempts)[-1]
 
@@ -137,9 +143,10 @@ def _shard_totals() -> tuple[Column, ...]:
 
 def _with_replication(per_shard: DataFrame, shards: int) -> DataFrame:
     every_shard = per_shard.sparkSession.range(shards).selectExpr("int(id) AS shard")
+    copies_per_node = F.expr("try_divide(sum(nodes) OVER (), sum(first_copies) OVER ())")
     return (
         every_shard.join(per_shard, "shard", "left")
         .fillna(0)
-        .withColumn("replication", F.expr("try_divide(sum(nodes) OVER (), sum(first_copies) OVER ())"))
+        .withColumn("replication", copies_per_node)
         .drop("first_copies")
     )

@@ -8,10 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.operators.graph import Arcs, receiver
-from linkloom.plans.workspace import checkpoint
+from linkloom.plans.scratch import checkpoint
 
 HOPS_PER_SWEEP = 4
 
+# Link graphs mostly settle within this many sweeps; only deeper ones pay for shortcuts.
+PLAIN_SWEEPS = 5
+
 
 class MinimumSpread:
     """Lets every node take, per state column, the least value that an arc ``offers`` it.

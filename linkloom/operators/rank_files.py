@@ -1,13 +1,13 @@
 """From the ``path, pos, value`` lines of CSV files with differing layouts to typed rank rows."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.functions.csv_text import csv_fields, unquote
 from linkloom.functions.evaluation import once
 from linkloom.functions.numbers import parse_number
 from linkloom.functions.paths import ConfigRule, run_group
-from linkloom.plans.ordering import BLOCK, line_block
+from linkloom.plans.skew import lookup
 
 HEADER = "header"
 HEADERLESS = "headerless"
@@ -21,25 +21,18 @@ def parse_rank_lines(lines: DataFrame, config: ConfigRule = run_group) -> DataFr
     number, is already data. Other files are rejected. A line ``is_good`` if it has as many fields
     as the first, a name and a finite rank. Files to which ``config`` gives no name are left out.
     """
-    csv_lines = lines.where(F.col("path").endswith(".csv")).withColumn(BLOCK, line_block())
-    layouts = _layouts(csv_lines).withColumn("config", config(F.col("path"))).dropna(subset="config")
+    csv_lines = lines.where(F.col("path").endswith(".csv"))
+    layouts = _layouts(csv_lines).withColumn("config", config(F.col("path")))
     is_header = (F.col("layout") == HEADER) & (F.col("pos") == F.col("first_pos"))
     fits = (F.col("layout") != REJECTED) & (F.size("fields") == F.col("width"))
+    is_good = fits & (F.col("row.node") != "") & F.col("row.rank").isNotNull()
     return (
-        csv_lines.join(layouts, ["path", BLOCK])
-        .withColumn("fields", once(csv_fields(F.col("value"))))
+        lookup(csv_lines, layouts.dropna(subset="config"), ["path"])
+        .withColumn("fields", csv_fields(F.col("value")))
         .withColumns({name: unquote(F.get("fields", f"{name}_field")) for name in ("node", "rank")})
-        .withColumn("rank", parse_number(F.col("rank")))
-        .select(
-            "path",
-            "pos",
-            "config",
-            "layout",
-            "node",
-            "rank",
-            is_header.alias("is_header"),
-            (fits & (F.col("node") != "") & F.col("rank").isNotNull()).alias("is_good"),
-        )
+        .withColumn("row", once(F.struct("node", parse_number(F.col("rank")).alias("rank"))))
+        .withColumns({"is_header": is_header, "is_good": is_good})
+        .select("path", "pos", "config", "layout", "row.*", "is_header", "is_good")
     )
 
 
@@ -57,12 +50,10 @@ def validate_rank_files(parsed: DataFrame) -> DataFrame:
 
 
 def _layouts(csv_lines: DataFrame) -> DataFrame:
-    """Each file's layout, once per block of lines, so that a long file is not one join key."""
-    first = F.min("first").over(Window.partitionBy("path"))
+    """What each file's first line says about the rest."""
     first_lines = (
-        csv_lines.groupBy("path", BLOCK)
+        csv_lines.groupBy("path")
         .agg(F.min(F.struct("pos", "value")).alias("first"))
-        .withColumn("first", first)
         .withColumn("names", F.transform(csv_fields(F.col("first.value")), unquote))
     )
     names = F.col("names")
@@ -76,7 +67,6 @@ def _layouts(csv_lines: DataFrame) -> DataFrame:
     )
     return first_lines.select(
         "path",
-        BLOCK,
         F.col("first.pos").alias("first_pos"),
         F.when(has_header, HEADER).when(is_data, HEADERLESS).otherwise(REJECTED).alias("layout"),
         F.size(names).alias("width"),

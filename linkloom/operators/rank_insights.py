@@ -79,9 +79,8 @@ def category_top_pages(edges: DataFrame, k: int = 3, prefix: str = CATEGORY_PREF
         ranks = graph.named(RankLoop.copartitioned(graph).state_after())
         linked = graph.forward.send(ranks.where(~is_category).select("id", "node", "rank"))
         categories = graph.nodes.where(is_category).select("id", "node")
-        members = graph.workspace.publish(
-            graph.attach(linked, "dst", categories).selectExpr("dst_node AS category", "node", "rank")
-        )
+        linked = graph.attach(linked, "dst", categories)
+        members = graph.workspace.publish(linked.selectExpr("dst_node AS category", "node", "rank"))
     totals = members.groupBy("category").agg(
         F.count("*").alias("members"), F.sum("rank").alias("total_rank")
     )

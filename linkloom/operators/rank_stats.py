@@ -21,13 +21,16 @@ QUANTILE_ACCURACY = 2000
 
 def pool_ranks(*tables: DataFrame) -> DataFrame:
     """The rank rows of several tables as one; equal rows all stay and so weigh more."""
-    return reduce(DataFrame.union, (rows.select("path", "config", "node", "rank") for rows in tables))
+    aligned = (rows.select("path", "config", "node", "rank") for rows in tables)
+    return reduce(DataFrame.union, aligned)
 
 
 def mean_rank(ranks: DataFrame) -> DataFrame:
     """Per ``config`` and ``node``: mean rank, rows and files. A file without it is not a zero."""
     return ranks.groupBy("config", "node").agg(
-        F.avg("rank").alias("rank"), F.count("*").alias("n"), F.count_distinct("path").alias("files")
+        F.avg("rank").alias("rank"),
+        F.count("*").alias("n"),
+        F.count_distinct("path").alias("files"),
     )
 
 

@@ -14,7 +14,8 @@ from linkloom.functions.numbers import total
 from linkloom.functions.ranks import DAMPING, INITIAL_RANK, ITERATIONS, base_rank, damp
 from linkloom.operators.graph import Graph, open_graph, receiver
 from linkloom.operators.pagerank import RankLoop, init_ranks, power_step, usable_rank
-from linkloom.plans.workspace import STEPS_PER_CHECKPOINT, checkpoint, repeat
+from linkloom.plans.scratch import checkpoint
+from linkloom.plans.workspace import STEPS_PER_CHECKPOINT, repeat
 
 TOPICS_PER_PASS = 16
 
@@ -128,10 +129,11 @@ def rank_by_topic(
 ) -> DataFrame:
     """``topic, node, rank`` above 0, with rank entering only at the ``node, topic`` labels."""
     with open_graph(edges) as graph:
-        known, _ = graph.workspace.store(labels.select("node", "topic").distinct())
-        seeds = graph.nodes.join(known.where("topic != ''"), "node").withColumn("weight", F.lit(1.0))
-        ranks = personalized_ranks(graph, seeds, iterations, damping)
-        return graph.workspace.publish(graph.nodes.join(ranks, "id").select("topic", "node", "rank"))
+        known = labels.where("topic != ''").select("node", "topic").distinct()
+        known, _ = graph.workspace.store(known.withColumn("weight", F.lit(1.0)))
+        ranks = personalized_ranks(graph, graph.nodes.join(known, "node"), iterations, damping)
+        named = graph.nodes.join(ranks, "id")
+        return graph.workspace.publish(named.select("topic", "node", "rank"))
 
 
 def personalized_ranks(
@@ -153,17 +155,20 @@ def personalized_ranks(
 def _rank_topics(
     graph: Graph, seeds: DataFrame, topics: Sequence[str], iterations: int, damping: float
 ) -> DataFrame:
-    lanes = {f"rank_{number}": F.lit(topic) for number, topic in enumerate(topics)}
-    weights = (
-        total("weight", F.col("topic") == topic).alias(f"seed_{lane}") for lane, topic in lanes.items()
-    )
+    """Topic number N has its seed weight in the column ``seed_N`` and its rank in ``rank_N``."""
+    weights, entries, results = [], {}, []
+    for number, topic in enumerate(topics):
+        seed, rank = f"seed_{number}", f"rank_{number}"
+        weights.append(total("weight", F.col("topic") == topic).alias(seed))
+        entries[rank] = F.coalesce(seed, F.lit(0.0))
+        results.append(F.struct(F.lit(topic).alias("topic"), F.col(rank).alias("rank")))
+    base = base_rank(damping)
+    updates = {rank: damp(F.col(rank), damping, entry * base) for rank, entry in entries.items()}
+
     seeded = seeds.where(F.col("topic").isin(topics)).groupBy("id").agg(*weights)
     nodes = graph.nodes.select("id", "out_degree").join(seeded, "id", "left").checkpoint()
-    entry = {lane: F.coalesce(f"seed_{lane}", F.lit(0.0)) for lane in lanes}
-    updates = {lane: damp(F.col(lane), damping, entry[lane] * base_rank(damping)) for lane in lanes}
-    state = repeat(power_step(graph, updates, nodes), nodes.withColumns(entry), iterations)
-    ranks = (F.struct(topic.alias("topic"), F.col(lane).alias("rank")) for lane, topic in lanes.items())
-    return state.checkpoint().select("id", F.inline(F.array(*ranks)))
+    state = repeat(power_step(graph, updates, nodes), nodes.withColumns(entries), iterations)
+    return state.checkpoint().select("id", F.inline(F.array(*results)))
 
 
 def hubs_and_authorities(edges: DataFrame, iterations: int = ITERATIONS) -> DataFrame:

@@ -7,7 +7,7 @@ from linkloom.functions.evaluation import once
 from linkloom.functions.json_text import json_members, typed_value
 from linkloom.functions.paths import ConfigRule, file_name, run_group
 from linkloom.plans.scratch import materialize
-from linkloom.plans.skew import HotKeys
+from linkloom.plans.skew import lookup
 from linkloom.sources.results import RUN_RECORD
 
 REQUIRED_FIELDS = (
@@ -32,8 +32,7 @@ def list_result_files(paths: DataFrame) -> DataFrame:
     )
     keys = ["kind", "config"]
     groups = files.groupBy(*keys).agg(F.count("*").alias("group_files"))
-    counted = HotKeys.from_sizes(groups, keys, "group_files").join(files, groups, keys)
-    return counted.select(*files.columns, "group_files")
+    return lookup(files, groups, keys).select(*files.columns, "group_files")
 
 
 def parse_run_files(files: DataFrame, config: ConfigRule = run_group) -> DataFrame:
@@ -65,7 +64,8 @@ def skipped_run_files(parsed: DataFrame) -> DataFrame:
 
 def duplicate_runs(parsed: DataFrame) -> DataFrame:
     """The runs whose text another file repeats exactly. Only digests are shuffled, not texts."""
-    runs = materialize(parsed.where("is_run").selectExpr("path", "config", "sha2(content, 256) AS digest"))
+    digest = F.sha2("content", 256).alias("digest")
+    runs = materialize(parsed.where("is_run").select("path", "config", digest))
     groups = (
         runs.groupBy("digest")
         .agg(
@@ -75,14 +75,14 @@ def duplicate_runs(parsed: DataFrame) -> DataFrame:
         )
         .where("copies > 1")
     )
-    hot = HotKeys.from_sizes(groups, ["digest"], "copies")
-    return hot.join(runs, groups, ["digest"]).drop("digest")
+    return lookup(runs, groups, ["digest"]).drop("digest")
 
 
 def audit_runs(parsed: DataFrame) -> DataFrame:
     """``path, problem`` for records that are unreadable, incomplete or at odds with themselves."""
     times = F.array_compact("iteration_times")
-    mean = F.try_divide(F.aggregate(times, F.lit(0.0), lambda sum_, time: sum_ + time), F.size(times))
+    summed = F.aggregate(times, F.lit(0.0), lambda so_far, time: so_far + time)
+    mean = F.try_divide(summed, F.size(times))
     checks = {
         "unreadable": ~F.col("is_run"),
         "missing_field": F.col("is_run") & F.greatest(*map(F.isnull, REQUIRED_FIELDS)),

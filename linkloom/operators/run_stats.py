@@ -54,7 +54,7 @@ def format_summary(summary: DataFrame) -> DataFrame:
 
 def compare_metrics(runs: DataFrame) -> DataFrame:
     """``config, metric, mean, std`` for bars with error marks; a missing value counts as 0."""
-    values = (F.coalesce(F.col(field).cast("double"), F.lit(0.0)).alias(field) for field in METRICS.values())
+    values = (F.coalesce(field, F.lit(0.0)).alias(field) for field in METRICS.values())
     return (
         runs.select("config", *values)
         .unpivot("config", None, "metric", "value")
@@ -64,7 +64,7 @@ def compare_metrics(runs: DataFrame) -> DataFrame:
 
 
 def iteration_stats(runs: DataFrame) -> DataFrame:
-    """Per ``config`` and ``iteration`` from 1: the spread of its time over the runs that have it."""
+    """Per ``config`` and ``iteration`` from 1: its time's spread over the runs that have it."""
     keys = ["config", "iteration"]
     times = runs.select("config", F.posexplode("iteration_times").alias("index", "seconds"))
     distribution = Distribution(times.withColumn("iteration", F.col("index") + 1), keys, "seconds")

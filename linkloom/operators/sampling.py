@@ -5,10 +5,12 @@ rate and shard count each shard holds exactly one percent of the hash range.
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linkloom.functions.evaluation import once
 from linkloom.functions.hashing import md5_bucket
 from linkloom.functions.numbers import total
 from linkloom.functions.ranks import best_first
@@ -35,7 +37,8 @@ def is_sampled(subject: Column, rate: float = SAMPLE_RATE) -> Column:
 
 def sample_by_subject(records: DataFrame, rate: float = SAMPLE_RATE) -> DataFrame:
     """Keep the lines whose ``subject`` is in the sample."""
-    return records.where(is_sampled(F.col("subject"), rate))
+    judged = records.withColumn("_sampled", is_sampled(F.col("subject"), rate))
+    return judged.withColumn("_sampled", once(F.col("_sampled"))).where("_sampled").drop("_sampled")
 
 
 def assign_shards(records: DataFrame, shards: int = SHARDS) -> DataFrame:
@@ -52,7 +55,7 @@ def sample_lines(
     dumps with one statement per line, and streams.
     """
     if multiline:
-        records = attach_subject(lines, lambda subject: is_sampled(subject, rate)).drop("record_pos")
+        records = attach_subject(lines, partial(is_sampled, rate=rate)).drop("record_pos")
     else:
         records = sample_by_subject(attach_own_subject(lines), rate)
     return assign_shards(records, shards)

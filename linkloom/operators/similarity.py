@@ -9,12 +9,12 @@ from linkloom.operators.graph import Graph, open_graph
 from linkloom.plans.ordering import number_rows
 from linkloom.plans.skew import HotKeys, lookup
 
-# Where both sides of a join repeat a key, its output grows with the square, so salting starts early.
+# Where both sides of a join repeat a key, its output is quadratic, so salting starts early.
 _CROWDED = 500
 
 
 def similar_pages(edges: DataFrame, threshold: float = 0.8, min_targets: int = 5) -> DataFrame:
-    """All pairs ``node_a < node_b`` whose sets of targets have a ``jaccard`` of ``threshold`` or more.
+    """All pairs ``node_a < node_b`` whose targets have a ``jaccard`` of ``threshold`` or more.
 
     Pages with equal targets are compared once, through one of them. Two others are compared only
     if they share one of their rarest targets, which similar pages must (prefix filtering; Xiao et
@@ -28,7 +28,8 @@ def similar_pages(edges: DataFrame, threshold: float = 0.8, min_targets: int = 5
         targets = _rarest_first(graph, models.select("id", "size"))
         candidates = _candidates(targets, Fraction(str(threshold)))
         similar = _jaccard(graph, candidates, targets).where(F.col("jaccard") >= threshold)
-        copies = models.where("copies > 1").selectExpr("id AS small", "id AS large", "1d AS jaccard")
+        copied = models.where("copies > 1")
+        copies = copied.selectExpr("id AS small", "id AS large", "1d AS jaccard")
         return graph.workspace.publish(_page_pairs(similar.unionByName(copies), members))
 
 
@@ -46,7 +47,9 @@ def _group_equal_pages(graph: Graph, min_targets: int) -> DataFrame:
         .checkpoint()
     )
     fingerprint = ["size", "first_hash", "second_hash"]
-    groups = sets.groupBy(*fingerprint).agg(F.min("id").alias("model"), F.count("*").alias("copies"))
+    groups = sets.groupBy(*fingerprint).agg(
+        F.min("id").alias("model"), F.count("*").alias("copies")
+    )
     return graph.workspace.store(lookup(sets, groups, fingerprint, max_rows=graph.num_sources))[0]
 
 

@@ -88,7 +88,8 @@ def approx_reach(edges: DataFrame, clicks: int = 3) -> DataFrame:
         rows = reverse(graph.edges.where("src != dst")).union(graph.self_arcs())
         arcs = Arcs(graph.workspace, rows, graph.hubs("in_degree"))
         state = rows.groupBy(receiver()).agg(
-            F.hll_sketch_agg("src", REACH_SKETCH_BITS).alias("sketch"), F.count("*").alias("reach_1")
+            F.hll_sketch_agg("src", REACH_SKETCH_BITS).alias("sketch"),
+            F.count("*").alias("reach_1"),
         )
         known = ["reach_1"]
         for distance in range(2, clicks + 1):

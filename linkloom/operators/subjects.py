@@ -5,14 +5,16 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linkloom.functions.evaluation import once
 from linkloom.functions.triples import (
     CONTINUATION_PATTERN,
-    bracketed_term,
     is_blank,
     is_comment,
+    split_terms,
     subject_of,
+    term,
 )
-from linkloom.plans.ordering import BLOCK, Blocks, line_block
+from linkloom.plans.ordering import BORROWED, Blocks
 
 
 def drop_comment_lines(lines: DataFrame) -> DataFrame:
@@ -27,21 +29,24 @@ def attach_subject(lines: DataFrame, wanted: Callable[[Column], Column] | None =
     or with the empty one, are dropped. So are the records of subjects that are not ``wanted``,
     and their text is then left out of the shuffle as far as it can be told from the line alone.
     """
-    subject = F.col("subject")
-    marked = drop_comment_lines(lines).withColumn("subject", subject_of(F.col("value")))
+    value, subject = F.col("value"), F.col("subject")
+    blocks = Blocks.by_position(drop_comment_lines(lines), ["file"], "pos")
+    marked = blocks.with_predecessor(value.startswith("<")).withColumn("subject", subject_of(value))
     if wanted is not None:
         marked = marked.withColumn("subject", F.when(~wanted(subject), "").otherwise(subject))
-    slim = marked.withColumns(
-        {"value": F.when(~subject.eqNullSafe(""), F.col("value")), BLOCK: line_block()}
-    )
-    opened = F.when(subject.isNotNull(), F.struct(subject, F.col("pos").alias("record_pos")))
-    carried = Blocks(slim, ["file"], ["pos"]).carry_forward("record", opened).rows
-    return carried.select(*lines.columns, "record.*").where(subject != "")
+    slim = marked.withColumn("value", F.when(~subject.eqNullSafe(""), value))
+    record = {
+        "subject": F.last(subject, ignorenulls=True).over(blocks.so_far),
+        "record_pos": F.max(F.when(subject.isNotNull(), F.col("pos"))).over(blocks.so_far),
+    }
+    own_lines = slim.withColumns(record).where(~F.col(BORROWED) & (subject != ""))
+    return own_lines.select(*lines.columns, *record)
 
 
 def attach_own_subject(lines: DataFrame) -> DataFrame:
     """Keep the lines that state their own ``subject``. This needs neither order nor a shuffle."""
-    return lines.withColumn("subject", subject_of(F.col("value"))).where(F.col("subject") != "")
+    marked = lines.withColumn("subject", once(subject_of(F.col("value"))))
+    return marked.where(F.col("subject") != "")
 
 
 def continuation_triples(lines: DataFrame) -> DataFrame:
@@ -55,7 +60,7 @@ def continuation_triples(lines: DataFrame) -> DataFrame:
             "file",
             "pos",
             F.col("subject").alias("src_full"),
-            bracketed_term(value, 1).alias("pred_full"),
-            bracketed_term(value, 2).alias("dst_full"),
+            term(split_terms(value), 0).alias("pred_full"),
+            term(split_terms(value), 1).alias("dst_full"),
         )
     )

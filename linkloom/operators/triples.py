@@ -9,11 +9,13 @@ from linkloom.functions.evaluation import once
 from linkloom.functions.numbers import total
 from linkloom.functions.triples import (
     LINK_PREDICATE,
-    bracketed_term,
     first_triple,
     is_blank,
     is_comment,
     local_name,
+    opens_plainly,
+    split_terms,
+    term,
 )
 from linkloom.operators.edges import distinct_edges, drop_empty_endpoints, has_both_names
 from linkloom.plans.ordering import group_leaders
@@ -33,11 +35,14 @@ def parse_triples(lines: DataFrame, anchored: bool = False) -> DataFrame:
     The search also finds indented and commented-out triples; the column ``anchored`` tells
     whether the triple opens its line. The argument ``anchored`` accepts only those.
     """
-    matched = lines.withColumn("_triple", once(first_triple(F.col("value"), anchored)))
-    triple = F.col("_triple")
-    terms = {name: bracketed_term(triple, number) for number, name in enumerate(TERMS, start=1)}
-    opens_line = (triple != "") & F.col("value").startswith(triple)
-    return matched.withColumns({**terms, "anchored": opens_line}).drop("_triple")
+    value, pieces = F.col("value"), F.col("_pieces")
+    searched = split_terms(first_triple(value, anchored))
+    matched = lines.withColumn("_pieces", split_terms(value)).withColumn(
+        "_pieces", once(F.when(opens_plainly(pieces), pieces).otherwise(searched))
+    )
+    terms = {name: term(pieces, number) for number, name in enumerate(TERMS)}
+    opens_line = (F.size(pieces) > 1) & value.startswith(F.array_join(pieces, ">"))
+    return matched.withColumns({**terms, "anchored": opens_line}).drop("_pieces")
 
 
 def valid_triples(triples: DataFrame) -> DataFrame:
@@ -59,8 +64,9 @@ def extract_links(
     lines: DataFrame, predicate: str = LINK_PREDICATE, anchored: bool = False
 ) -> DataFrame:
     """The lines that link two named pages, with ``src`` and ``dst`` added. Repeats stay."""
-    triples = filter_predicate(parse_triples(lines, anchored), predicate)
-    return drop_empty_endpoints(shorten_names(triples)).select(*lines.columns, "src", "dst")
+    links = shorten_names(filter_predicate(parse_triples(lines, anchored), predicate))
+    named = links.select(*lines.columns, once(F.struct("src", "dst")).alias("_link"))
+    return drop_empty_endpoints(named.select(*lines.columns, "_link.*"))
 
 
 def extract_edges(
@@ -158,9 +164,12 @@ def extract_uri_pairs(lines: DataFrame) -> DataFrame:
 
     This is the quick reading that takes any predicate and needs no closing bracket.
     """
-    pattern = r"\A\s*+(<\S*+)\s++\S++\s++(<\S*+)"
-    tokens = {"src": F.regexp_extract("value", pattern, 1), "dst": F.regexp_extract("value", pattern, 2)}
-    return lines.withColumns(tokens).where(F.col("src") != "").drop("value")
+    return (
+        lines.withColumn("_tokens", once(F.regexp_extract_all("value", F.lit(r"\S+"), 0)))
+        .withColumns({"src": F.get("_tokens", 0), "dst": F.get("_tokens", 2)})
+        .where(F.col("src").startswith("<") & F.col("dst").startswith("<"))
+        .drop("value", "_tokens")
+    )
 
 
 def distinct_predicates(triples: DataFrame, limit: int = 20) -> DataFrame:

@@ -1,5 +1,6 @@
 """Ranks estimated from random walks (Avrachenkov et al., 2007)."""
 
+from functools import reduce
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -8,11 +9,11 @@ from pyspark.sql import functions as F
 from linkloom.functions.hashing import hash_below, hash_fraction
 from linkloom.functions.numbers import total
 from linkloom.functions.ranks import DAMPING, base_rank
-from linkloom.operators.graph import open_graph, receiver
+from linkloom.operators.graph import Graph, open_graph
 from linkloom.plans.ordering import number_rows
-from linkloom.plans.workspace import STEPS_PER_CHECKPOINT, checkpoint
-
-WALKERS_PER_ROW = 100_000
+from linkloom.plans.scratch import checkpoint
+from linkloom.plans.skew import explode_range
+from linkloom.plans.workspace import STEPS_PER_CHECKPOINT
 
 
 def rank_by_walks(
@@ -22,47 +23,59 @@ def rank_by_walks(
 
     A walk goes on with probability ``damping``, along an out-edge chosen evenly. The expected rank
     is the converged PageRank, and the relative error is smallest for the most central pages. Draws
-    are hashes, so reruns and retried tasks agree. Walkers on one page travel as a count, and a
-    crowded page's draws are spread over tasks.
+    are hashes, so reruns and retried tasks agree. The walkers on one page travel as a count, and
+    pages without walkers leave the loop at each checkpoint.
     """
     with open_graph(edges.select("src", "dst")) as graph:
-        workspace = graph.workspace
-        # Exit 0 of every node leads back to it and carries its visits so far, but no walker.
-        numbered = number_rows(graph.edges, ["dst"], "exit", ["src"]).unionByName(
-            graph.self_arcs().withColumn("exit", F.lit(0))
-        )
-        exits = graph.attach(numbered, "dst", graph.nodes.select("id", "out_degree"))
-        exits = workspace.keep(workspace.lay_out(exits, "src", "exit"))
+        walk = _Walk(graph, damping, seed)
+        state = graph.nodes.selectExpr("id", "out_degree", f"{walks}L AS walkers")
+        visits = [state.selectExpr("id", "walkers AS visits")]
+        alive = walks * graph.num_nodes
+        while alive:
+            state = state.where("walkers > 0 AND out_degree > 0").withColumn("visits", F.lit(0))
+            for _ in range(STEPS_PER_CHECKPOINT):
+                state = walk.step(state, alive)
+            state, figures = checkpoint(state, walkers=total("walkers"))
+            alive = figures["walkers"]
+            visits.append(state.select("id", "visits"))
+        counted = reduce(DataFrame.union, visits).groupBy("id").agg(F.sum("visits").alias("visits"))
+        rank = F.col("visits") * (base_rank(damping) / walks)
+        return graph.publish(counted, "visits", rank.alias("rank"))
+
+
+class _Walk:
+    """Moves walkers through the numbered exits of their pages.
+
+    Exit 0 leads back to the page. Only its walker 0, which stands for no walk, takes it, to carry
+    the visits counted so far.
+    """
+
+    def __init__(self, graph: Graph, damping: float, seed: int):
+        onward = number_rows(graph.edges, ["dst"], "exit", ["src"])
+        exits = onward.unionByName(graph.self_arcs().withColumn("exit", F.lit(0)))
+        exits = graph.attach(exits, "dst", graph.nodes.select("id", "out_degree"))
+        self._exits = graph.workspace.keep(graph.workspace.lay_out(exits, "src", "exit"))
+        self._turns = (f"{seed}/{turn}" for turn in count())
 
-        first = F.expr(f"explode(sequence(0L, IF(out_degree > 0, walkers, 0), {WALKERS_PER_ROW}L))")
-        last = f"least(first + {WALKERS_PER_ROW} - 1, IF(out_degree > 0, walkers, 0))"
-        walker = F.expr(f"explode(sequence(first, {last}))")
         draw = ("id", "walker", "turn")
-        way_out = F.when(F.col("walker") == 0, 0).when(
-            hash_fraction(*draw) < damping, 1 + hash_below(F.col("out_degree"), *draw, F.lit("exit"))
-        )
-        route = (F.col("id").alias("src"), way_out.alias("exit"))
-        leaving = (
+        chosen = 1 + hash_below(F.col("out_degree"), *draw, F.lit("exit"))
+        taken = F.when(F.col("walker") == 0, 0).when(hash_fraction(*draw) < damping, chosen)
+        self._route = (F.col("id").alias("src"), taken.alias("exit"))
+
+    def step(self, state: DataFrame, alive: int) -> DataFrame:
+        pages = state.withColumn("turn", F.lit(next(self._turns)))
+        crowd = "1 + IF(out_degree > 0, walkers, 0)"
+        walkers = explode_range(pages, "walker", crowd, ["id"], max_rows=alive)
+        leaving = walkers.groupBy(*self._route).agg(
             F.expr("count_if(walker > 0) AS walkers"),
             F.expr("sum(IF(walker > 0, 1, visits)) AS visits"),
         )
-        arriving = (
-            F.max("dst_out_degree").alias("out_degree"),
-            F.sum("walkers").alias("walkers"),
-            F.sum("visits").alias("visits"),
+        return (
+            self._exits.join(leaving, ["src", "exit"])
+            .groupBy(F.expr("dst AS id"))
+            .agg(
+                F.expr("max(dst_out_degree) AS out_degree"),
+                F.expr("sum(walkers) AS walkers"),
+                F.expr("sum(visits) AS visits"),
+            )
         )
-
-        state = graph.nodes.selectExpr("id", "out_degree", f"{walks}L AS walkers", f"{walks}L AS visits")
-        alive = {"walkers": walks * graph.num_nodes}
-        for turn in count(1):
-            crowds = state.withColumns({"turn": F.lit(f"{seed}/{turn}"), "first": first})
-            if alive["walkers"] > WALKERS_PER_ROW:
-                crowds = crowds.repartition("id", "first")
-            moves = crowds.withColumn("walker", walker).groupBy(*route).agg(*leaving)
-            state = exits.join(moves, ["src", "exit"]).groupBy(receiver()).agg(*arriving)
-            if turn % STEPS_PER_CHECKPOINT == 0:
-                state, alive = checkpoint(state, walkers=total("walkers"))
-                if not alive["walkers"]:
-                    break
-        rank = F.col("visits") * (base_rank(damping) / walks)
-        return graph.publish(state, "visits", rank.alias("rank"))

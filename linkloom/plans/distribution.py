@@ -1,7 +1,7 @@
 """Exact quantiles, box plots and histograms per group, for groups of any size.
 
 Spark's ``percentile`` gathers a group's distinct values in one task. Here they stay spread over
-range partitions, and only the few blocks that hold a wanted place are sorted.
+sorted blocks, and only the few blocks that hold a wanted place are looked into.
 """
 
 from collections.abc import Mapping, Sequence
@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkloom.plans.ordering import BLOCK, Blocks
+from linkloom.plans.skew import lookup
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
@@ -30,11 +31,11 @@ class Distribution:
             .groupBy(*keys, F.col(column).alias("value"))
             .agg(F.count("*").alias("times"))
         )
-        self._blocks = Blocks.by_range(counts, keys, ["value"])
+        self._counts = Blocks.by_sorting(counts, keys, ["value"]).rows
 
     def moments(self) -> DataFrame:
         """Per group: the count ``n``, ``mean``, ``least`` and ``greatest``."""
-        return self._blocks.rows.groupBy(*self._keys).agg(
+        return self._counts.groupBy(*self._keys).agg(
             *_count_and_mean(), F.min("value").alias("least"), F.max("value").alias("greatest")
         )
 
@@ -54,17 +55,17 @@ class Distribution:
             return below + (above - below) * (place - F.floor(place))
 
         group = Window.partitionBy(*keys)
-        needed = (holds(side(place), "size") for place in places.values() for side in (F.floor, F.ceil))
+        around = (side(place) for place in places.values() for side in (F.floor, F.ceil))
         wanted_blocks = (
-            self._blocks.rows.groupBy(*keys, BLOCK)
+            self._counts.groupBy(*keys, BLOCK)
             .agg(F.sum("times").alias("size"))
             .withColumn("before", F.sum("size").over(group.orderBy(BLOCK)) - F.col("size"))
             .withColumn("n", F.sum("size").over(group))
-            .where(reduce(or_, needed))
+            .where(reduce(or_, (holds(place, "size") for place in around)))
         )
         in_block = F.sum("times").over(Window.partitionBy(*keys, BLOCK).orderBy("value"))
         return (
-            self._blocks.rows.join(wanted_blocks, [*keys, BLOCK])
+            self._counts.join(wanted_blocks, [*keys, BLOCK])
             .withColumn("before", F.col("before") + in_block - F.col("times"))
             .groupBy(*keys, "n")
             .agg(*(interpolated(place).alias(name) for name, place in places.items()))
@@ -78,7 +79,7 @@ class Distribution:
         is_outlier = (q1 - value > reach) | (value - q3 > reach)
         inlier = F.when(~is_outlier, value)
         return (
-            self._blocks.attach(self.quantiles(QUARTILES))
+            lookup(self._counts, self.quantiles(QUARTILES), self._keys)
             .groupBy(*self._keys, *QUARTILES)
             .agg(
                 *_count_and_mean(),
@@ -119,7 +120,7 @@ class Distribution:
             .otherwise(index)
         )
         counts = (
-            self._blocks.attach(ranges)
+            lookup(self._counts, ranges, self._keys)
             .withColumn("index", F.floor(F.try_divide(value - F.col("start"), width)))
             .groupBy(*self._keys, F.least(corrected, F.lit(bins - 1)).cast("int").alias("index"))
             .agg(F.sum("times").alias("n"))

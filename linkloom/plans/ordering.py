@@ -4,20 +4,23 @@ A plain window puts each group into one task. Here a group is cut into consecuti
 block is worked on by itself, and only one summary row per block is ordered across the group.
 """
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Sequence
+from dataclasses import dataclass
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from linkloom.plans.scratch import materialize
+from linkloom.plans.skew import lookup
 
 BLOCK = "_block"
+BORROWED = "_borrowed"
 SEQUENCE = "_sequence"
-LINES_PER_BLOCK = 16_384
+ROWS_PER_BLOCK = 16_384
 
-_CARRIED = "_carried"
+# One row per file split; broadcasting that many is still far cheaper than shuffling the files.
+_MAX_SPLIT_TABLE_BYTES = 256 << 20
 
 SortKeys = Sequence[Column | str]
 
@@ -46,30 +49,24 @@ def group_leaders(
 
 def number_rows(rows: DataFrame, order: SortKeys, name: str, keys: Sequence[str] = ()) -> DataFrame:
     """Number all rows, or those of each group, from 1 without gaps, with one parallel sort."""
-    stamped = rows.orderBy(*keys, *order).withColumns(
-        {BLOCK: F.spark_partition_id(), SEQUENCE: F.monotonically_increasing_id()}
-    )
-    return number_stamped_rows(stamped, name, keys)
+    stored = _sort_into_blocks(rows, keys, order)
+    shifts = _block_shifts(stored, keys)
+    joined = stored.join(shifts, [*keys, BLOCK]) if keys else lookup(stored, shifts, [BLOCK])
+    return _shifted(joined, name)
 
 
-def number_stamped_rows(rows: DataFrame, name: str, keys: Sequence[str] = ()) -> DataFrame:
-    """Number rows that carry a sortable ``BLOCK`` and a ``SEQUENCE`` without gaps inside it.
+def number_scanned_rows(
+    scan: DataFrame, split: Column, name: str, keys: Sequence[str] = ()
+) -> DataFrame:
+    """Number the rows of a file scan as they stand in the files; ``split`` orders the splits.
 
-    The stamps depend on how tasks were cut, so they are stored before they are read twice.
+    How a scan is cut into tasks can change, so the rows are stored before they are read twice.
     """
-    stored = materialize(rows)
-    sizes = stored.groupBy(*keys, BLOCK).agg(
-        F.count("*").alias("size"), F.max(SEQUENCE).alias("last")
-    )
-    shift = F.sum("size").over(_rows_until(keys, [BLOCK], 0)) - F.col("last")
-    shifts = sizes.select(*keys, BLOCK, shift.alias("_shift"))
-    numbered = stored.join(shifts, [*keys, BLOCK]).withColumn(name, F.col(SEQUENCE) + F.col("_shift"))
-    return numbered.drop(BLOCK, SEQUENCE, "_shift")
-
-
-def line_block(pos: str = "pos") -> Column:
-    """The block of a text line, known from its place in the file without any shuffle."""
-    return F.floor(F.col(pos) / LINES_PER_BLOCK)
+    stamps = {BLOCK: split, SEQUENCE: F.monotonically_increasing_id()}
+    stored = materialize(scan.withColumns(stamps))
+    shifts = _block_shifts(stored, keys)
+    joined = lookup(stored, shifts, [*keys, BLOCK], broadcast_bytes=_MAX_SPLIT_TABLE_BYTES)
+    return _shifted(joined, name)
 
 
 @dataclass(frozen=True)
@@ -81,45 +78,63 @@ class Blocks:
     order: Sequence[str]
 
     @classmethod
-    def by_range(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Self:
-        """Cut at the borders of a range partitioning, which suits any spread of values."""
-        ranged = rows.repartitionByRange(*keys, *order).withColumn(BLOCK, F.spark_partition_id())
-        return cls(materialize(ranged), keys, order)
-
-    def running_sum(self, name: str, value: Column) -> Self:
-        """Add the sum of ``value`` over the group's rows up to and including each row."""
-        return replace(self, rows=self._scan(name, value, F.sum, 0))
-
-    def carry_forward(self, name: str, value: Column, include_own: bool = True) -> Self:
-        """Add the latest non-null ``value`` of the group at each row, or strictly before it."""
-        rows = self.rows.withColumn(name, value)
-        placed = F.when(F.col(name).isNotNull(), F.struct(*self.order, name))
-        scanned = replace(self, rows=rows)._scan(name, placed, F.max, 0 if include_own else -1)
-        return replace(self, rows=scanned.withColumn(name, F.col(name)[name]))
-
-    def attach(self, per_group: DataFrame) -> DataFrame:
-        """Join one row per group to all its rows, block by block rather than in one task."""
-        per_block = self.rows.select(*self.keys, BLOCK).distinct().join(per_group, list(self.keys))
-        return self.rows.join(per_block, [*self.keys, BLOCK])
-
-    def _scan(
-        self, name: str, value: Column, aggregate: Callable[[str], Column], until: int
-    ) -> DataFrame:
-        """Run ``aggregate`` in every block, after an extra row that stands for earlier blocks."""
-        rows = self.rows.withColumns({name: value, _CARRIED: F.lit(False)})
-        earlier_blocks = aggregate(name).over(_rows_until(self.keys, [BLOCK], -1))
-        carried = (
-            rows.groupBy(*self.keys, BLOCK)
-            .agg(aggregate(name).alias(name))
-            .withColumns({name: earlier_blocks, _CARRIED: F.lit(True)})
-        )
-        in_block = _rows_until([*self.keys, BLOCK], [F.desc(_CARRIED), *self.order], until)
-        return (
-            rows.unionByName(carried, allowMissingColumns=True)
-            .withColumn(name, aggregate(name).over(in_block))
-            .where(~F.col(_CARRIED))
-            .drop(_CARRIED)
+    def by_sorting(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Self:
+        """Cut after a parallel sort, which suits any spread of values."""
+        return cls(_sort_into_blocks(rows, keys, order).drop(SEQUENCE), keys, order)
+
+    @classmethod
+    def by_position(cls, rows: DataFrame, keys: Sequence[str], position: str) -> Self:
+        """Cut by a whole-numbered ``position`` such as a line number, without any shuffle."""
+        return cls(rows.withColumn(BLOCK, _block_of(position)), keys, [position])
+
+    @property
+    def so_far(self) -> WindowSpec:
+        """The window from the start of a row's block up to the row."""
+        return _rows_until([*self.keys, BLOCK], self.order, 0)
+
+    def with_predecessor(self, condition: Column) -> DataFrame:
+        """The rows, plus in each block a ``BORROWED`` copy of the last earlier one that qualifies.
+
+        A window over one block then sees all that it needs of the blocks before.
+        """
+        rest = [c for c in self.rows.columns if c not in (*self.keys, BLOCK, *self.order)]
+        borrowed = (
+            self.rows.groupBy(*self.keys, BLOCK)
+            .agg(F.max(F.when(condition, F.struct(*self.order, *rest))).alias("row"))
+            .withColumn("row", F.max("row").over(_rows_until(self.keys, [BLOCK], -1)))
+            .where(F.col("row").isNotNull())
+            .select(*self.keys, BLOCK, "row.*", F.lit(True).alias(BORROWED))
         )
+        return self.rows.withColumn(BORROWED, F.lit(False)).unionByName(borrowed)
+
+    def numbered(self, name: str) -> DataFrame:
+        """The rows with their number in the group, from 1."""
+        sizes = self.rows.groupBy(*self.keys, BLOCK).agg(F.count("*").alias("_shift"))
+        earlier = F.sum("_shift").over(_rows_until(self.keys, [BLOCK], 0)) - F.col("_shift")
+        joined = self.rows.join(sizes.withColumn("_shift", earlier), [*self.keys, BLOCK])
+        return _shifted(joined.withColumn(SEQUENCE, F.row_number().over(self.so_far)), name)
+
+
+def _sort_into_blocks(rows: DataFrame, keys: Sequence[str], order: SortKeys) -> DataFrame:
+    in_order = rows.sort(*keys, *order).withColumn(SEQUENCE, F.monotonically_increasing_id())
+    return materialize(in_order).withColumn(BLOCK, _block_of(SEQUENCE))
+
+
+def _block_of(position: str) -> Column:
+    return F.expr(f"{position} div {ROWS_PER_BLOCK}")
+
+
+def _block_shifts(stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """What to add to ``SEQUENCE``, which has no gaps inside a block, to get a row's number."""
+    sizes = stored.groupBy(*keys, BLOCK).agg(
+        F.count("*").alias("size"), F.max(SEQUENCE).alias("last")
+    )
+    shift = F.sum("size").over(_rows_until(keys, [BLOCK], 0)) - F.col("last")
+    return sizes.select(*keys, BLOCK, shift.alias("_shift"))
+
+
+def _shifted(rows: DataFrame, name: str) -> DataFrame:
+    return rows.withColumn(name, F.col(SEQUENCE) + F.col("_shift")).drop(BLOCK, SEQUENCE, "_shift")
 
 
 def _rows_until(keys: Sequence[str], order: SortKeys, last: int) -> WindowSpec:

@@ -64,6 +64,12 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
     return reader.read.schema(rows.schema).parquet(path)
 
 
+def checkpoint(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, Figures]:
+    """Cut the lineage of ``rows`` with a reliable checkpoint, measuring them on the way."""
+    checkpoint_root(rows.sparkSession)
+    return measured(rows, lambda table: table.checkpoint(), aggregates)
+
+
 def measured(
     rows: DataFrame, action: Callable[[DataFrame], Any], aggregates: dict[str, Column]
 ) -> tuple[Any, Figures]:

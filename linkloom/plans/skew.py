@@ -7,13 +7,18 @@ from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
 from linkloom.functions.hashing import hash_below
+from linkloom.functions.numbers import total
+from linkloom.plans.scratch import checkpoint
 
 SALT = "_salt"
 HOT_KEY_ROWS = 20_000
 MAX_HOT_KEYS = 4096
-MAX_BROADCAST_ROWS = 100_000
+MAX_BROADCAST_BYTES = 16 << 20
+
+_SIGHTINGS_PER_HOT_KEY = 200
 
 
 @dataclass(frozen=True)
@@ -32,8 +37,11 @@ class HotKeys:
 
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str], threshold: int | None = None) -> Self:
-        """Count ``rows`` by key and pick the keys with more than ``threshold`` of them."""
-        sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
+        """Pick the keys with more than about ``threshold`` rows, estimating their sizes."""
+        threshold = threshold or HOT_KEY_ROWS
+        rate = min(1.0, _SIGHTINGS_PER_HOT_KEY / threshold)
+        sightings = rows.select(*keys).sample(rate, seed=0).groupBy(*keys)
+        sizes = sightings.agg((F.count("*") / rate).alias("_rows"))
         return cls.from_sizes(sizes, keys, "_rows", threshold)
 
     @classmethod
@@ -47,7 +55,7 @@ class HotKeys:
         if not heaviest:
             return cls()
         partitions = int(sizes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        slices = min(4 * math.ceil(heaviest[0][size] / threshold), 4 * partitions)
+        slices = 8 * min(math.ceil(heaviest[0][size] / threshold), partitions)
         return cls(tuple(row[0] for row in heaviest), slices)
 
     def split(self, rows: DataFrame, keys: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
@@ -87,13 +95,37 @@ def lookup(
     keys: Sequence[str],
     how: str = "inner",
     max_rows: int | None = None,
+    broadcast_bytes: int = MAX_BROADCAST_BYTES,
 ) -> DataFrame:
-    """Join after one pass over the keys of ``many``, which finds those that need salting.
+    """Join ``many`` rows, however unevenly keyed, with a table that has ``few`` rows per key.
 
-    That pass is saved if ``many`` is known to have ``max_rows`` too few for any key to be hot.
+    ``few`` is computed and weighed first, and broadcast if it is within ``broadcast_bytes``. If it
+    is larger, or the session has broadcasts turned off, the hot keys of ``many`` are salted.
+    Neither is needed if ``many`` is known to have ``max_rows`` too few to matter.
     """
-    is_small = max_rows is not None and max_rows <= HOT_KEY_ROWS
-    return (HotKeys() if is_small else HotKeys.find(many, keys)).join(many, few, keys, how)
+    if _is_small(max_rows):
+        return many.join(few, list(keys), how)
+    if few.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold") != "-1":
+        few, size = checkpoint(few, bytes=total(sum(map(_bytes_of, few.schema))))
+        if size["bytes"] <= broadcast_bytes:
+            return many.join(F.broadcast(few), list(keys), how)
+    return HotKeys.find(many, keys).join(many, few, keys, how)
+
+
+def explode_range(
+    rows: DataFrame, name: str, length: str, keys: Sequence[str], max_rows: int | None = None
+) -> DataFrame:
+    """Repeat each row with ``name`` from 0 up to but excluding the positive SQL value ``length``.
+
+    Long ranges are cut into pieces that are shuffled, by the rows' ``keys``, before they unfold.
+    That is not needed if the result is known to have ``max_rows`` too few to matter.
+    """
+    pieces = rows.withColumn("_last", F.expr(f"bigint({length}) - 1"))
+    pieces = pieces.selectExpr("*", f"explode(sequence(0L, _last, {HOT_KEY_ROWS}L)) AS _first")
+    if not _is_small(max_rows):
+        pieces = pieces.repartition(*keys, "_first")
+    numbers = f"explode(sequence(_first, least(_first + {HOT_KEY_ROWS - 1}, _last))) AS {name}"
+    return pieces.selectExpr(*rows.columns, numbers)
 
 
 def hot_key_threshold(rows: int, partitions: int) -> int:
@@ -101,7 +133,16 @@ def hot_key_threshold(rows: int, partitions: int) -> int:
     return max(HOT_KEY_ROWS, rows // (2 * partitions))
 
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Mark a narrow table for broadcast if a count shows it small; else leave it to a shuffle."""
-    is_small = rows.limit(MAX_BROADCAST_ROWS + 1).count() <= MAX_BROADCAST_ROWS
-    return F.broadcast(rows) if is_small else rows
+def _is_small(max_rows: int | None) -> bool:
+    """Whether even one task would be done with all rows sooner than a search for hot keys."""
+    return max_rows is not None and max_rows <= 5 * HOT_KEY_ROWS
+
+
+def _bytes_of(field: StructField) -> Column:
+    if isinstance(field.dataType, StringType | BinaryType):
+        content = F.octet_length(field.name)
+    elif isinstance(field.dataType, AtomicType):
+        content = F.lit(0)
+    else:
+        content = F.octet_length(F.to_json(field.name))
+    return F.coalesce(content.cast("bigint"), F.lit(0)) + 8

@@ -85,11 +85,6 @@ class Workspace:
         return materialize(rows, self.owner)
 
 
-def checkpoint(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, Figures]:
-    """Cut the lineage of ``rows`` but keep their layout, measuring them on the way."""
-    return measured(rows, lambda table: table.checkpoint(), aggregates)
-
-
 def repeat(step: Step, state: DataFrame, times: int) -> DataFrame:
     """Apply ``step`` ``times`` times, so that a lost executor costs only the last few steps."""
     if times < 0:

@@ -79,7 +79,8 @@ def validate_dump_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return triples.validate_input(dump_lines(spark, data_dir), WIKI_LINK, by=["file"])
 
 
-VALIDATE_DUMP_FILES_SQL = f"WITH {sql.dump_graph()} SELECT file, {_STATUS} FROM triples GROUP BY file"
+VALIDATE_DUMP_FILES_SQL = f"""WITH {sql.dump_graph()}
+SELECT file, {_STATUS} FROM triples GROUP BY file"""
 
 
 def predicate_census(spark: SparkSession, data_dir: str) -> DataFrame:

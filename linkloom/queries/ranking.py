@@ -36,7 +36,7 @@ PAGERANK_SQL = f"WITH {_LINK_RANKS} SELECT node, rank FROM ranks"
 
 
 def pagerank_copartitioned(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same ranks, with the graph partitioned once and kept in place."""
+    """Every page's rank after ten iterations, with the graph partitioned once and kept in place."""
     return ranking.pagerank_copartitioned(link_edges(spark, data_dir))
 
 
@@ -56,7 +56,7 @@ FROM ranks_0 JOIN ranks USING (node)"""
 
 
 def rank_job_resume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A ranking done in two starts, four iterations and then the rest, as on short-lived machines."""
+    """A ranking in two starts, four iterations and then the rest, as on short-lived machines."""
     output = scratch_path(spark, "ranking")
     resumable_rank_job(link_edges(spark, data_dir), output, stop_after=4)
     progress = resumable_rank_job(link_edges(spark, data_dir), output)
@@ -105,8 +105,9 @@ def rank_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
 
 _SIZE = "(SELECT count(*) FROM degrees)"
 _LOST = "(SELECT sum(if(out_degree = 0, rank, 0)) FROM {previous} JOIN degrees USING (node))"
+_REDISTRIBUTED = f"0.15::DOUBLE / {_SIZE} + 0.85 * (mass + {_LOST} / {_SIZE})"
 RANK_NORMALIZED_SQL = f"""WITH {sql.LINK_EDGES}, {sql.degrees()},
-{sql.ranking(start=f"1 / {_SIZE}", update=f"0.15::DOUBLE / {_SIZE} + 0.85 * (mass + {_LOST} / {_SIZE})")}
+{sql.ranking(start=f"1 / {_SIZE}", update=_REDISTRIBUTED)}
 SELECT node, rank FROM ranks"""
 
 
@@ -117,7 +118,8 @@ def rank_weighted(spark: SparkSession, data_dir: str) -> DataFrame:
 
 RANK_WEIGHTED_SQL = f"""
 WITH edges AS (
-    SELECT src, dst, count(*) AS mentions FROM link_pairs WHERE src <> '' AND dst <> '' GROUP BY ALL),
+    SELECT src, dst, count(*) AS mentions
+    FROM link_pairs WHERE src <> '' AND dst <> '' GROUP BY ALL),
 {sql.ranking(weight="mentions")}
 SELECT node, rank FROM ranks"""
 

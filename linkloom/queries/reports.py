@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linkloom.jobs.report import load_rank_files, load_run_records, report_ranks
+from linkloom.jobs.report import load_rank_files, load_run_records, top_pages_job
 from linkloom.operators import clusters, rank_files, rank_stats, run_records, run_stats
 from linkloom.plans.scratch import scratch_path
 from linkloom.queries import sql_parts as sql
@@ -68,7 +68,7 @@ RUN_SUMMARY_SQL = f"WITH {sql.RUNS}, {sql.RUN_SUMMARY} SELECT * FROM summary"
 
 
 def format_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """That summary as ``mean ± std`` text."""
+    """Each configuration's summary as ``mean ± std`` text."""
     return run_stats.format_summary(run_summary(spark, data_dir))
 
 
@@ -154,7 +154,7 @@ FROM rank_rows GROUP BY config, node"""
 def report_top_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each configuration's 20 best pages by mean rank, as read back from the report."""
     lines = read_table(spark, data_dir, "rank_lines")
-    return report_ranks(lines, scratch_path(spark, "report"), distributions=False)["top_pages"]
+    return top_pages_job(lines, scratch_path(spark, "report"))
 
 
 REPORT_TOP_PAGES_SQL = f"""
@@ -216,7 +216,8 @@ def cluster_scaling(spark: SparkSession, data_dir: str) -> DataFrame:
 CLUSTER_SCALING_SQL = f"""WITH {sql.RUNS},
 launches AS (
     SELECT * FROM cluster_launches
-    QUALIFY row_number() OVER (PARTITION BY output_path ORDER BY started_at DESC, launch_id DESC) = 1),
+    QUALIFY row_number()
+        OVER (PARTITION BY output_path ORDER BY started_at DESC, launch_id DESC) = 1),
 means AS (
     SELECT input_path, strategy, num_workers, count(*) AS runs,
            avg(total_time_seconds) AS mean_seconds

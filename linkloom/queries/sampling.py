@@ -33,7 +33,8 @@ def write_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 WRITE_SHARDS_SQL = f"""WITH {sql.RECORDS}
-SELECT shard, row_number() OVER (PARTITION BY shard ORDER BY file, pos) AS line, value FROM records"""
+SELECT shard, row_number() OVER (PARTITION BY shard ORDER BY file, pos) AS line, value
+FROM records"""
 
 
 def sample_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,13 +87,15 @@ def sample_rank_fidelity(spark: SparkSession, data_dir: str) -> DataFrame:
 SAMPLE_RANK_FIDELITY_SQL = f"""WITH {sql.RECORDS}, {sql.dump_graph()}, {sql.ranking()},
 percents(p) AS (VALUES (10), (25), (50)),
 sampled AS (
-    SELECT DISTINCT p, src, dst FROM links JOIN records USING (file, pos) JOIN percents ON bucket < p),
+    SELECT DISTINCT p, src, dst
+    FROM links JOIN records USING (file, pos) JOIN percents ON bucket < p),
 {sql.ranking("sampled", "parts", graph="p")},
 compared AS (
     SELECT s.graph AS p, ln(s.rank) AS x, ln(w.rank) AS y, s.place <= 100 AND w.place <= 100 AS top
     FROM (SELECT *, row_number() OVER (PARTITION BY graph ORDER BY {sql.BEST_FIRST}) AS place
           FROM parts) s
-    JOIN (SELECT *, row_number() OVER (ORDER BY {sql.BEST_FIRST}) AS place FROM ranks) w USING (node))
+    JOIN (SELECT *, row_number() OVER (ORDER BY {sql.BEST_FIRST}) AS place
+          FROM ranks) w USING (node))
 SELECT p AS "percent", count(x) AS nodes, (count(*) FILTER (top))::INTEGER AS top100_shared,
        CASE WHEN least(stddev_pop(x), stddev_pop(y)) > 1e-12 THEN corr(x, y) END AS correlation
 FROM percents LEFT JOIN compared USING (p) GROUP BY p"""

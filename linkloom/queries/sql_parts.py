@@ -1,4 +1,4 @@
-"""Common table expressions, in DuckDB's SQL, from which the queries' ``_SQL`` constants are made."""
+"""Common table expressions, in DuckDB's SQL, that the queries' ``_SQL`` constants share."""
 
 from linkloom.sources.tables import WIKI_LINK, WIKI_REDIRECT
 
@@ -10,7 +10,7 @@ BEST_FIRST = "round(rank, 9) DESC, node"
 
 def md5_mod(key: str, modulus: int) -> str:
     """The 128-bit MD5 of ``key`` modulo ``modulus``."""
-    high, low = (f"('0x' || substr(md5({key}), {start}, 16))::UBIGINT::UHUGEINT" for start in (1, 17))
+    high, low = (f"('0x' || substr(md5({key}), {at}, 16))::UBIGINT::UHUGEINT" for at in (1, 17))
     return f"((({high} << 64::UHUGEINT) + {low}) % {modulus}::UHUGEINT)::INTEGER"
 
 
@@ -209,7 +209,8 @@ changes AS MATERIALIZED (
     FROM link_changes WHERE op IN ('add', 'remove') AND src <> '' AND dst <> ''),
 last_changes AS (
     SELECT * FROM changes
-    QUALIFY row_number() OVER (PARTITION BY src, dst ORDER BY changed_at DESC, change_id DESC) = 1)"""
+    QUALIFY row_number()
+        OVER (PARTITION BY src, dst ORDER BY changed_at DESC, change_id DESC) = 1)"""
 
 EDITED_EDGES = """
 edited_edges AS MATERIALIZED (

@@ -59,7 +59,8 @@ def sample_by_subject(spark: SparkSession, data_dir: str) -> DataFrame:
     return sampling.sample_by_subject(records).select("file", "pos", "subject")
 
 
-SAMPLE_BY_SUBJECT_SQL = f"WITH {sql.RECORDS} SELECT file, pos, subject FROM records WHERE bucket < 10"
+SAMPLE_BY_SUBJECT_SQL = f"""WITH {sql.RECORDS}
+SELECT file, pos, subject FROM records WHERE bucket < 10"""
 
 
 def assign_shards(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +83,7 @@ SELECT file, pos, src_full, dst_full FROM triples WHERE pred_full = '{WIKI_LINK}
 
 
 def local_name(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Those triples with their ends shortened to page names, which may be empty."""
+    """The link triples with their ends shortened to page names, which may be empty."""
     return triples.shorten_names(filter_predicate(spark, data_dir)).drop("src_full", "dst_full")
 
 
@@ -99,7 +100,7 @@ DROP_EMPTY_ENDPOINTS_SQL = "SELECT src, dst FROM link_pairs WHERE src <> '' AND
 
 
 def distinct_edges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The edges that those mentions amount to."""
+    """The distinct edges that the link mentions amount to."""
     return link_edges(spark, data_dir)
 
 
@@ -148,7 +149,7 @@ SUM_CONTRIBUTIONS_SQL = f"WITH {_FIRST_STEP} SELECT * FROM received"
 
 
 def restore_unlinked_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same for all pages, with 0 for those that nothing links to."""
+    """What every page receives in the first iteration, 0 if nothing links to it."""
     received = sum_contributions(spark, data_dir)
     return pagerank.restore_unlinked_nodes(vertices(spark, data_dir), received)
 
@@ -213,4 +214,5 @@ UNION ALL SELECT 'stored_ranks', 'stored', node, rank FROM stored"""
 
 
 def _stored_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "stored_ranks").where((F.col("node") != "") & is_finite("rank"))
+    stored = read_table(spark, data_dir, "stored_ranks")
+    return stored.where((F.col("node") != "") & is_finite("rank"))

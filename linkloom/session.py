@@ -28,8 +28,7 @@ def build_session(name: str, settings: Mapping[str, str] | None = None) -> Spark
 def private_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
     """A sibling of ``spark`` with its SQL settings plus ``settings``; ``spark`` stays as it is."""
     session = spark.newSession()
-    defaults = session.conf.getAll
-    inherited = {key: value for key, value in spark.conf.getAll.items() if defaults.get(key) != value}
+    inherited = dict(spark.conf.getAll.items() - session.conf.getAll.items())
     # A session with a class loader of its own would compile all generated code anew.
     shared_code = {"spark.sql.artifact.isolation.enabled": "false"}
     for key, value in {**inherited, **shared_code, **settings}.items():

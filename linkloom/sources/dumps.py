@@ -9,8 +9,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkloom.plans.ordering import BLOCK, SEQUENCE, number_stamped_rows
-from linkloom.sources.filesystem import child_names, scanned_path, written_order
+from linkloom.plans.ordering import number_scanned_rows
+from linkloom.sources.filesystem import FILE_URL, child_names, unescaped, written_order
 from linkloom.sources.tables import SCHEMAS, empty_table
 
 MAX_SHARD_FILE_BYTES = 1 << 30
@@ -31,13 +31,10 @@ def read_ordered_lines(spark: SparkSession, path: str, names: str | None = None)
     """
     if _is_table(path):
         return spark.read.schema(SCHEMAS["dump_lines"]).parquet(path)
-    stamped = spark.read.text(path, recursiveFileLookup=True, pathGlobFilter=names).select(
-        scanned_path().alias("file"),
-        F.col("_metadata.file_block_start").alias(BLOCK),
-        F.monotonically_increasing_id().alias(SEQUENCE),
-        "value",
-    )
-    return number_stamped_rows(stamped, "pos", ["file"]).select("file", "pos", "value")
+    lines = spark.read.text(path, recursiveFileLookup=True, pathGlobFilter=names)
+    scan, split = lines.withColumn("file", F.col(FILE_URL)), F.col("_metadata.file_block_start")
+    numbered = number_scanned_rows(scan, split, "pos", ["file"])
+    return numbered.select(unescaped("file").alias("file"), "pos", "value")
 
 
 def write_shards(
@@ -66,9 +63,9 @@ def read_shards(spark: SparkSession, path: str) -> DataFrame:
     """``shard, line, value`` from written shards, with each line's number in its shard."""
     if not shard_folders(spark, path):
         return empty_table(spark, "shard int, line bigint, value string")
-    stamps = {BLOCK: written_order(), SEQUENCE: F.monotonically_increasing_id()}
-    stamped = spark.read.schema("value string, shard int").text(path).withColumns(stamps)
-    return number_stamped_rows(stamped, "line", ["shard"]).select("shard", "line", "value")
+    scan = spark.read.schema("value string, shard int").text(path)
+    numbered = number_scanned_rows(scan, written_order(), "line", ["shard"])
+    return numbered.select("shard", "line", "value")
 
 
 def shard_folders(spark: SparkSession, path: str) -> dict[int, str]:

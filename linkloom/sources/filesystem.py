@@ -5,6 +5,8 @@ from typing import Any
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+FILE_URL = "_metadata.file_path"
+
 
 def resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
     """The Hadoop file system that serves ``path``, and the path as that file system takes it."""
@@ -26,9 +28,10 @@ def is_committed(spark: SparkSession, folder: str) -> bool:
     return filesystem.exists(marker)
 
 
-def scanned_path() -> Column:
-    """The full path of the file that a row was read from, without URL escapes."""
-    return F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+def unescaped(url: str) -> Column:
+    """The path in a column of file URLs, with its percent escapes undone."""
+    decoded = F.url_decode(F.replace(url, F.lit("+"), F.lit("%2B")))
+    return F.when(F.col(url).contains("%"), decoded).otherwise(F.col(url))
 
 
 def written_order() -> Column:

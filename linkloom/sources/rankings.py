@@ -1,10 +1,9 @@
 """Rankings as CSV with the header ``node,rank``, highest rank first, names kept exactly."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from linkloom.functions.ranks import best_first
-from linkloom.plans.ordering import BLOCK, SEQUENCE, SortKeys, number_stamped_rows
+from linkloom.plans.ordering import SortKeys, number_scanned_rows
 from linkloom.sources.filesystem import written_order
 
 RANKS_SCHEMA = "node string, rank double"
@@ -46,10 +45,7 @@ def read_written_ranks(spark: SparkSession, path: str) -> DataFrame:
 
 def read_ranks_in_order(spark: SparkSession, path: str) -> DataFrame:
     """Written ranks with the ``position``, from 1, at which the files list them."""
-    stamped = read_written_ranks(spark, path).withColumns(
-        {BLOCK: written_order(), SEQUENCE: F.monotonically_increasing_id()}
-    )
-    return number_stamped_rows(stamped, "position")
+    return number_scanned_rows(read_written_ranks(spark, path), written_order(), "position")
 
 
 def _write_csv(rows: DataFrame, path: str) -> None:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, LongType, StringType, StructType
 
 from linkloom.sources.dumps import read_ordered_lines
-from linkloom.sources.filesystem import scanned_path
+from linkloom.sources.filesystem import FILE_URL, unescaped
 
 # The fields of a run record, in the order in which they are written.
 RUN_RECORD = (
@@ -48,7 +48,7 @@ def read_run_files(spark: SparkSession, folder: str) -> DataFrame:
     files = spark.read.text(
         folder, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.json"
     )
-    return files.select(scanned_path().alias("path"), F.col("value").alias("content"))
+    return files.select(unescaped(FILE_URL).alias("path"), F.col("value").alias("content"))
 
 
 def read_rank_lines(spark: SparkSession, folder: str) -> DataFrame:

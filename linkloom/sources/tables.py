@@ -43,7 +43,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """A table without rows, which the optimizer knows to be empty."""
-    nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in StructType.fromDDL(schema))
+    fields = StructType.fromDDL(schema)
+    nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in fields)
     return spark.range(1).select(*nulls).limit(0)
 
 

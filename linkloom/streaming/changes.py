@@ -91,7 +91,7 @@ class TrendingTargets(StreamJob):
         super().__init__(spark, output_path)
         self._k = k
         gains = "window_start timestamp, dst string, gain bigint"
-        lists = "window_start timestamp, top array<struct<position: int, dst: string, gain: bigint>>"
+        lists = "window_start timestamp, top array<struct<position int, dst string, gain bigint>>"
         self._gains = KeyedTable(spark, f"{output_path}/gains", gains, ["window_start", "dst"])
         self._lists = KeyedTable(spark, f"{output_path}/windows", lists, ["window_start"])
 

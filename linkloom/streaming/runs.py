@@ -12,7 +12,7 @@ _TIME_COLUMNS = ("total_mean", "total_std", "total_min", "total_max")
 
 
 class RunSummary(StreamJob):
-    """Keeps each configuration's run count and total-time statistics; broken records are skipped."""
+    """Keeps each configuration's run count and total-time statistics, skipping broken records."""
 
     input_schema = SCHEMAS["run_files"]
 

@@ -32,7 +32,7 @@ def spark(tmp_path_factory):
 def as_if_huge(spark, monkeypatch):
     """Make a few rows take the paths of large data: salted keys, many blocks, no broadcasts."""
     monkeypatch.setattr(skew, "HOT_KEY_ROWS", 2)
-    monkeypatch.setattr(ordering, "LINES_PER_BLOCK", 3)
+    monkeypatch.setattr(ordering, "ROWS_PER_BLOCK", 3)
     changed = {
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.autoBroadcastJoinThreshold": "-1",

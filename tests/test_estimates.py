@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from linkloom.jobs.load import sketch_job
-from linkloom.operators import paths, similarity, sketches, walks
+from linkloom.operators import betweenness, similarity, sketches, walks
 from linkloom.queries import estimates, reports
 from linkloom.queries import sql_parts as sql
 from tests import brute_force
@@ -72,10 +72,9 @@ def test_walks_estimate_the_converged_ranks(spark):
     assert sum(errors.values()) <= 0.15 * sum(exact.values())
 
 
-def test_walks_do_not_depend_on_how_crowds_are_split(spark, monkeypatch, request):
+def test_walks_do_not_depend_on_how_crowds_are_split(spark, request):
     edges = edge_table(spark, brute_force.hub_graph())
     whole = rows_of(walks.rank_by_walks(edges, damping=0.3))
-    monkeypatch.setattr(walks, "WALKERS_PER_ROW", 4)
     request.getfixturevalue("as_if_huge")
     assert rows_of(walks.rank_by_walks(edges.repartition(3), damping=0.3)) == whole
 
@@ -113,8 +112,8 @@ def test_similar_pages_are_exactly_the_similar_pairs(spark, as_if_huge, monkeypa
 
 def test_betweenness_from_all_origins_is_exact(spark, as_if_huge):
     edges = brute_force.hub_graph(4) | {(f"extra{number}", "p1") for number in range(20)}
-    assert len({src for src, _ in edges}) > paths.ORIGINS_PER_PASS
-    found = paths.approx_betweenness(edge_table(spark, edges), origins=1000)
+    assert len({src for src, _ in edges}) > betweenness.ORIGINS_PER_PASS
+    found = betweenness.approx_betweenness(edge_table(spark, edges), origins=1000)
     assert by_key(found) == pytest.approx(brute_force.betweenness(edges))
 
 

@@ -5,7 +5,16 @@ from itertools import combinations, pairwise, permutations
 
 import pytest
 
-from linkloom.operators import cohesion, communities, components, paths, propagation, rank_insights
+from linkloom.operators import (
+    cohesion,
+    communities,
+    components,
+    cores,
+    modularity,
+    paths,
+    propagation,
+    rank_insights,
+)
 from linkloom.operators import edges as edge_tables
 from linkloom.queries import graph as graph_queries
 from linkloom.queries.catalog import named_queries
@@ -97,11 +106,30 @@ def test_hops_have_no_limit(spark, as_if_huge):
     assert by_key(paths.hops_from_centre(edge_table(spark, edges))) == expected_hops(edges)
 
 
+@pytest.mark.parametrize("two_way", [False, True])
+def test_a_long_chain_is_searched_in_few_sweeps(spark, sweeps, two_way):
+    chain = ["home", *(f"n{number}" for number in range(400))]
+    edges = {*pairwise(chain), *pairwise(chain[::-1] if two_way else []), ("home", "home")}
+    edges |= {(f"fan{number}", "home") for number in range(30)}
+    assert by_key(paths.hops_from_centre(edge_table(spark, edges))) == expected_hops(edges)
+    assert len(sweeps) < 15
+
+
+def expected_cores(edges):
+    neighbours, found = brute_force.neighbours_of(edges), brute_force.core_numbers(edges)
+    return {node: (len(neighbours[node]), core) for node, core in found.items()}
+
+
 def test_core_numbers(case):
     edges, run = case
-    neighbours, cores = brute_force.neighbours_of(edges), brute_force.core_numbers(edges)
-    expected = {node: (len(neighbours[node]), core) for node, core in cores.items()}
-    assert by_key(run(cohesion.core_numbers)) == expected
+    assert by_key(run(cores.core_numbers)) == expected_cores(edges)
+
+
+def test_cores_settle_the_same_when_only_affected_nodes_are_revisited(spark, monkeypatch):
+    monkeypatch.setattr(cores, "SPARSE_FROM_EDGES", 0)
+    monkeypatch.setattr(cores, "SPARSE_BELOW_DROP", 100)
+    edges = brute_force.odd_graph()
+    assert by_key(cores.core_numbers(edge_table(spark, edges))) == expected_cores(edges)
 
 
 def test_node_triangles(case):
@@ -122,7 +150,7 @@ def test_link_neighbour_overlap(case):
     assert_same_rows(rows_of(run(cohesion.link_neighbour_overlap)), expected)
 
 
-@pytest.mark.parametrize("find", [communities.label_communities, communities.modularity_communities])
+@pytest.mark.parametrize("find", [communities.label_communities, modularity.modularity_communities])
 def test_communities_recover_a_ring_of_cliques(spark, as_if_huge, find):
     cliques = [[f"{letter}{number}" for number in range(6)] for letter in "abcdef"]
     edges = {edge for clique in cliques for edge in permutations(clique, 2)}

@@ -78,8 +78,7 @@ def test_suggestions_beat_popularity(spark):
     assert len({(row[0], row[2]) for row in rows} & held_out) >= 1.5 * len(baseline & held_out)
 
 
-def test_a_page_that_links_to_nearly_all_still_gets_suggestions(spark, as_if_huge, monkeypatch):
-    monkeypatch.setattr(suggestions, "_PLACES_PER_ROW", 7)
+def test_a_page_that_links_to_nearly_all_still_gets_suggestions(spark, as_if_huge):
     edges = brute_force.hub_graph()
     result = suggestions.learn_link_suggestions(edge_table(spark, edges))
     rows, (training, held_out) = rows_of(result.suggestions), split(edges)

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from linkloom.errors import MissingCheckpointFolder
 from linkloom.plans.distribution import Distribution
-from linkloom.plans.ordering import BLOCK, Blocks, group_leaders, leaders, number_rows
+from linkloom.plans.ordering import BLOCK, BORROWED, Blocks, group_leaders, leaders, number_rows
 from linkloom.plans.scratch import checkpoint_root, materialize
-from linkloom.plans.skew import SALT, HotKeys, broadcast_if_small, lookup
+from linkloom.plans.skew import SALT, HotKeys, lookup
 from linkloom.plans.workspace import Workspace
 from tests.support import assert_same_rows, by_key, physical_plan, rows_of, settings, table
 
@@ -57,10 +57,12 @@ def test_a_hot_key_is_cut_into_small_slices(spark):
     assert len(hot.hashes) == 1 and largest < 5_000
 
 
-def test_only_a_small_table_is_broadcast(spark, as_if_huge):
-    for size, expected in ((10, True), (200_000, False)):
-        joined = spark.range(5).join(broadcast_if_small(spark.range(size)), "id")
-        assert ("Broadcast" in physical_plan(joined)) == expected
+@pytest.mark.parametrize(("width", "is_broadcast"), [(10, True), (2000, False)])
+def test_only_a_light_table_is_broadcast(spark, width, is_broadcast):
+    few = spark.range(50).selectExpr("id", f"array(repeat('x', {width})) AS texts")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}):
+        joined = lookup(spark.range(5), few, ["id"], broadcast_bytes=50_000)
+        assert ("Broadcast" in physical_plan(joined)) == is_broadcast and joined.count() == 5
 
 
 def test_rows_are_numbered_without_gaps_across_partitions(spark, as_if_huge):
@@ -80,20 +82,17 @@ def test_leaders_are_cut_before_any_shuffle(spark):
     assert by_key(many.select("id", "position")) == {row: row // 2 + 1 for row in range(4000)}
 
 
-def test_running_aggregates_cross_block_borders(spark, as_if_huge):
+def test_blocks_see_what_came_before_them(spark, as_if_huge):
     values = [7 if place in (3, 4) else 9 if place == 90 else None for place in range(100)]
-    rows = [("long", place, value) for place, value in enumerate(values)] + [("short", 0, None)]
-    blocks = Blocks.by_range(table(spark, rows, "key string, at int, x int"), ["key"], ["at"])
-    scanned = (
-        blocks.running_sum("sum", F.coalesce("x", F.lit(0)))
-        .carry_forward("latest", F.col("x"))
-        .carry_forward("earlier", F.col("x"), include_own=False)
-    )
-    sums = accumulate(value or 0 for value in values)
-    latest = list(accumulate(values, lambda so_far, value: value or so_far))
-    expected = [("long", at, *rest) for at, rest in enumerate(zip(sums, latest, [None, *latest]))]
-    assert blocks.rows.select(BLOCK).distinct().count() > 2
-    assert rows_of(scanned.rows.drop("x", BLOCK)) == [*expected, ("short", 0, 0, None, None)]
+    rows = [("long", place, value) for place, value in enumerate(values)] + [("short", 100, None)]
+    blocks = Blocks.by_sorting(table(spark, rows, "key string, at int, x int"), ["key"], ["at"])
+    assert blocks.rows.select(BLOCK).distinct().count() > 30
+
+    latest = F.last("x", ignorenulls=True).over(blocks.so_far)
+    carried = blocks.with_predecessor(F.isnotnull("x")).withColumn("x", latest)
+    expected = [*accumulate(values, lambda so_far, value: value or so_far), None]
+    assert by_key(carried.where(~F.col(BORROWED)).select("at", "x")) == dict(enumerate(expected))
+    assert by_key(blocks.numbered("n").select("at", "n")) == {at: at % 100 + 1 for at in range(101)}
 
 
 @pytest.fixture
