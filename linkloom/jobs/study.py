@@ -47,13 +47,17 @@ def study_job(
     left out of the report.
     """
     folder = _sample_one_shard(spark, input_path, output_path, rate, shards, shard)
+    working = dict(setups)
     for run in range(1, repeats + 1):
-        for name, options in setups.items():
+        for name, options in list(working.items()):
             try:
                 rank_job(spark, folder, f"{output_path}/runs/{name}/run_{run}", options)
             except EmptyInput as empty:
-                log.warning("run %d of %s wrote nothing: %s", run, name, empty)
-    return report_job(spark, output_path, f"{output_path}/report", folder_group)
+                del working[name]
+                if not working:
+                    raise
+                log.warning("%s is left out: %s", name, empty)
+    return report_job(spark, f"{output_path}/runs", f"{output_path}/report", folder_group)
 
 
 def _sample_one_shard(

@@ -36,33 +36,40 @@ def core_numbers(edges: DataFrame) -> DataFrame:
 
 
 def _settle_sparsely(neighbours: Graph, state: DataFrame) -> DataFrame:
-    """Recompute only the nodes that have just seen a neighbour fall below their own estimate."""
-    workspace, fallen = neighbours.workspace, state
+    """Recompute a node only once more of its neighbours have fallen than it had to ``spare``."""
+    state = state.withColumn("spare", F.lit(-1))
     while True:
-        alarms = neighbours.forward.send(fallen).groupBy(receiver()).agg(F.min("core").alias("low"))
-        affected = state.join(alarms, "id").where("low < core").select("id")
-        asked = neighbours.attach(neighbours.forward.send(affected), "dst", state)
+        doubtful = neighbours.forward.send(state.where("spare < 0").select("id"))
+        asked = neighbours.attach(doubtful, "dst", state.select("id", "core"))
         offers = asked.selectExpr("src AS id", "IF(src = dst, 0, dst_core) AS offer")
-        updated = state.join(_h_index(offers).toDF("id", "lowered"), "id", "left").selectExpr(
-            "id", "least(core, lowered) AS core", "lowered < core AS fell"
+        recomputed = _h_index(offers).toDF("id", "new_core", "new_spare")
+        updated = state.join(recomputed, "id", "left").selectExpr(
+            "id",
+            "coalesce(new_core, core) AS core",
+            "coalesce(new_spare, spare) AS spare",
+            "new_core < core AS fell",
         )
-        stored, figures = workspace.store(updated, fell=F.count_if("fell"))
-        state, fallen = stored.drop("fell"), stored.where("fell")
+        stored, figures = neighbours.workspace.store(updated, fell=F.count_if("fell"))
         if not figures["fell"]:
-            return state
+            return stored
+        losses = neighbours.forward.send(stored.where("fell")).groupBy(receiver()).count()
+        state = stored.join(losses, "id", "left").selectExpr(
+            "id", "core", "spare - coalesce(count, 0) AS spare"
+        )
 
 
 def _h_index(offers: DataFrame) -> DataFrame:
-    """Per ``id``, the largest k such that k of its offers are at least k.
+    """Per ``id``, the largest ``core`` that as many offers reach, and the ``spare`` ones that do.
 
     The window sees a count per distinct offer, of which there are at most 2 * sqrt(edges), and
     never a row per neighbour.
     """
-    at_least = "sum(count) OVER (PARTITION BY id ORDER BY offer DESC ROWS UNBOUNDED PRECEDING)"
+    reaching = "sum(count) OVER (PARTITION BY id ORDER BY offer DESC ROWS UNBOUNDED PRECEDING)"
     return (
         offers.groupBy("id", "offer")
         .count()
-        .selectExpr("id", f"least(offer, {at_least}) AS support")
+        .selectExpr("id", "offer", f"{reaching} AS reaching")
         .groupBy("id")
-        .agg(F.expr("max(support) AS core"))
+        .agg(F.expr("max(struct(least(offer, reaching) AS core, reaching)) AS best"))
+        .selectExpr("id", "best.core", "best.reaching - best.core AS spare")
     )

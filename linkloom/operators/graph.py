@@ -143,11 +143,14 @@ class Graph:
 
 
 @contextmanager
-def open_graph(edges: DataFrame) -> Iterator[Graph]:
-    """Lay out distinct ``edges`` for the ``with`` block. Names may be of any comparable type."""
+def open_graph(edges: DataFrame, *attributes: str) -> Iterator[Graph]:
+    """Lay out distinct ``edges``, with these further columns, for the ``with`` block.
+
+    Names may be of any type that can be grouped by, such as structs.
+    """
     with Workspace(edges.sparkSession) as workspace:
-        stored, figures = workspace.store(edges, edges=F.count("*"))
-        workspace.size_for(figures["edges"])
+        stored, figures = workspace.store(edges.select("src", "dst", *attributes), n=F.count("*"))
+        workspace.size_for(figures["n"])
         yield Graph.from_names(workspace, stored)
 
 

@@ -87,13 +87,13 @@ def power_step(
     under the rank column's own name. With an edge ``weight``, ``out_degree`` must be its sum.
     """
     nodes = graph.nodes if nodes is None else nodes
-    target = receiver()
+    target, has_links = receiver(), F.col("out_degree") > 0
     shares = [F.try_divide(name, "out_degree").alias(name) for name in updates]
     sums = [F.sum(name if weight is None else F.col(name) * weight).alias(name) for name in updates]
     new_ranks = [update.alias(name) for name, update in updates.items()]
 
     def step(state: DataFrame) -> DataFrame:
-        senders = state.where("out_degree > 0").select("id", *shares)
+        senders = state.where(has_links).select("id", *shares)
         received = graph.forward.send(senders).groupBy(target).agg(*sums)
         return nodes.join(received, "id", "left").select("id", "out_degree", *new_ranks)
 
@@ -169,6 +169,15 @@ def pagerank_by_group(
     return pagerank_copartitioned(edges.select(*ends), iterations, damping).select("node.*", "rank")
 
 
+def most_central(
+    edges: DataFrame, k: int, iterations: int = ITERATIONS, damping: float = DAMPING
+) -> DataFrame:
+    """``position, node, rank`` of the ``k`` best pages; the other ranks are never stored."""
+    with open_graph(edges) as graph:
+        ranks = graph.named(RankLoop.copartitioned(graph, damping).state_after(iterations))
+        return graph.workspace.publish(top_k(ranks.select("node", "rank"), k))
+
+
 def sort_ranks(ranks: DataFrame) -> DataFrame:
     """All pages from the highest rank down; equal ranks go by name."""
     return ranks.sort(*best_first())

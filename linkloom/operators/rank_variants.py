@@ -91,7 +91,7 @@ def rank_weighted(
     edges: DataFrame, iterations: int = ITERATIONS, damping: float = DAMPING
 ) -> DataFrame:
     """``node, rank`` where a page divides its rank by the positive ``weight`` of its edges."""
-    with open_graph(edges) as graph:
+    with open_graph(edges, "weight") as graph:
         outflow = graph.edges.groupBy(F.col("src").alias("id")).agg(
             F.sum("weight").alias("out_degree")
         )

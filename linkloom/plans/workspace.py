@@ -26,6 +26,8 @@ _LOOP_SETTINGS = {
     "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
     # Join keys are never null, and deriving that along a chain of joins is slow.
     "spark.sql.constraintPropagation.enabled": "false",
+    # A runtime filter would compute a loop's state twice, to thin out edges that never move.
+    "spark.sql.optimizer.runtime.bloomFilter.enabled": "false",
 }
 
 Step = Callable[[DataFrame], DataFrame]

@@ -21,7 +21,7 @@ _LINK_RANKS = f"{sql.LINK_EDGES}, {sql.degrees()}, {sql.ranking()}"
 
 def top_ranked_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 100 most central pages of the dump."""
-    return ranking.top_k(ranking.pagerank_copartitioned(dump_edges(spark, data_dir)), 100)
+    return ranking.most_central(dump_edges(spark, data_dir), 100)
 
 
 TOP_RANKED_PAGES_SQL = f"WITH {sql.dump_graph()}, {sql.ranking()} {sql.top_ranks(100)}"

@@ -1,7 +1,9 @@
 """Spark sessions: the one the command line starts, and private ones for loops and streams."""
 
 from collections.abc import Mapping
+from contextlib import suppress
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 RECOMMENDED_SETTINGS = {
@@ -28,9 +30,12 @@ def build_session(name: str, settings: Mapping[str, str] | None = None) -> Spark
 def private_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
     """A sibling of ``spark`` with its SQL settings plus ``settings``; ``spark`` stays as it is."""
     session = spark.newSession()
-    inherited = dict(spark.conf.getAll.items() - session.conf.getAll.items())
+    for key, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        # A second builder can leave application settings in a session, where they have no effect.
+        with suppress(AnalysisException):
+            session.conf.set(key, value)
     # A session with a class loader of its own would compile all generated code anew.
-    shared_code = {"spark.sql.artifact.isolation.enabled": "false"}
-    for key, value in {**inherited, **shared_code, **settings}.items():
+    session.conf.set("spark.sql.artifact.isolation.enabled", "false")
+    for key, value in settings.items():
         session.conf.set(key, value)
     return session

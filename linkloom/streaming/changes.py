@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from linkloom.functions.numbers import utc_floor
 from linkloom.jobs.changes import LinkTable
 from linkloom.operators.changes import is_valid_change
-from linkloom.operators.pagerank import pagerank_copartitioned, top_k
+from linkloom.operators.pagerank import most_central
 from linkloom.plans.ordering import group_leaders
 from linkloom.sources.batches import BatchFolders, KeyedTable
 from linkloom.sources.tables import SCHEMAS
@@ -51,7 +51,8 @@ class LinkActivity(StreamJob):
         Streams cannot count distinct values directly, and this keeps no set of pages in one row.
         """
         is_change = F.col("is_change")
-        is_late = F.col("logged_at") - F.col("changed_at") > F.lit(LATE_AFTER)
+        delay = F.unix_micros("logged_at") - F.unix_micros("changed_at")
+        is_late = delay > LATE_AFTER // timedelta(microseconds=1)
         change = F.struct("change_id", "op", is_late.alias("is_late"))
         return (
             arrivals.where(is_valid_change())
@@ -138,8 +139,7 @@ class RankRefresh(StreamJob):
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
         self.table.merge(rows, batch)
-        ranks = pagerank_copartitioned(self.table.edges().select("src", "dst"))
-        self._publications.write(batch, top_k(ranks, self._k))
+        self._publications.write(batch, most_central(self.table.edges(), self._k))
 
     def result(self) -> DataFrame:
         return self._publications.read_last()

@@ -8,7 +8,12 @@ from itertools import pairwise
 
 Edges = Iterable[tuple[str, str]]
 
-ODD_NAMES = ["NA", "null", " a", "a ", "A", "é", "é", "￮", "😀", 'q"t', "b\\s", "x,y"]
+ODD_NAMES = [
+    *("NA", "null", " a", "a ", "A"),
+    *("\N{LATIN SMALL LETTER E WITH ACUTE}", "e\N{COMBINING ACUTE ACCENT}"),
+    *("\N{HALFWIDTH WHITE CIRCLE}", "\N{GRINNING FACE}"),
+    *('q"t', "b\\s", "x,y"),
+]
 
 
 def md5_mod(key: str, modulus: int) -> int:
@@ -16,14 +21,15 @@ def md5_mod(key: str, modulus: int) -> int:
 
 
 def odd_graph(seed: int = 0, size: int = 40, links: int = 70) -> set[tuple[str, str]]:
-    """Random links between awkward names, with a ring, a trap, a chain, an island and self-loops."""
+    """Random links between awkward names, with a ring, a chain, an island and self-loops."""
     draw = random.Random(seed)
     names = ODD_NAMES + [f"p{number}" for number in range(size)]
     edges = {(draw.choice(names), draw.choice(names)) for _ in range(links)}
     edges |= {(dst, src) for src, dst in draw.sample(sorted(edges), links // 8)}
     edges |= set(pairwise(["p0", "r1", "r2", "r3", "r1"]))
     edges |= set(pairwise(["p1", "c1", "c2", "c3", "c4", "c5"]))
-    return edges | {("alone", "alone"), ("i1", "i2"), ("p2", "p2"), ("p3", "sink"), ("sink", "sink")}
+    edges |= {(name, name) for name in ("alone", "p2", "sink")}
+    return edges | {("i1", "i2"), ("p3", "sink")}
 
 
 def hub_graph(seed: int = 0) -> set[tuple[str, str]]:

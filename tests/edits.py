@@ -9,9 +9,9 @@ BASE = {("a", "b"), ("b", "b"), ("c", "a"), ("still", "there")}
 
 def feed(size: int = 240) -> list[tuple]:
     """Edits in no order, with one hot link, equal times, repeats and invalid rows."""
-    draw, rows = random.Random(7), []
+    draw, rows, targets = random.Random(7), [], [*"abcde", "", None]
     for number in range(size):
-        link = ("a", "b") if number % 3 == 0 else (draw.choice("abcd"), draw.choice([*"abcde", "", None]))
+        link = ("a", "b") if number % 3 == 0 else (draw.choice("abcd"), draw.choice(targets))
         changed = START + timedelta(minutes=90 * draw.randrange(30))
         logged = changed + timedelta(seconds=draw.choice([1, 600, 601, 200_000]))
         op = draw.choice(["add", "remove"] * 5 + ["ADD", None])

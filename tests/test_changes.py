@@ -30,7 +30,7 @@ def test_history_equals_a_replay(spark, as_if_huge):
             spans.append([time, None])
         elif op == "remove" and is_present:
             spans[-1][1] = time
-    expected = [(*link, n, *span) for link, spans in periods.items() for n, span in enumerate(spans, 1)]
+    expected = [(*link, n, *span) for link in periods for n, span in enumerate(periods[link], 1)]
     history = changes.link_history(edge_table(spark, edits.BASE), change_table(spark, edits.feed()))
     assert_same_rows(rows_of(history), expected)
 

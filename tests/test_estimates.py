@@ -66,7 +66,8 @@ def test_walks_estimate_the_converged_ranks(spark):
     exact = brute_force.pagerank(link_graph("sf0.001"), 200)
     found = by_key(estimates.approx_rank_by_walks(spark, data_dir("sf0.001")))
     assert found.keys() == exact.keys()
-    assert all(visits >= 10 and rank == pytest.approx(0.015 * visits) for visits, rank in found.values())
+    for visits, rank in found.values():
+        assert visits >= 10 and rank == pytest.approx(0.015 * visits)
     errors = {node: abs(found[node][1] - rank) for node, rank in exact.items()}
     assert np.mean([errors[node] <= 0.4 * math.sqrt(rank) for node, rank in exact.items()]) >= 0.99
     assert sum(errors.values()) <= 0.15 * sum(exact.values())

@@ -42,13 +42,14 @@ def test_local_name(spark):
 
 
 def test_subject_of(spark):
-    cases = {"<a> <p>": "a", "<<a>>\t<p>": "a", "<> <p>": "", " <a>": None, "<a>\xa0<p>": "a>\xa0<p"}
-    check(spark, subject_of, cases)
+    cases = {"<a> <p>": "a", "<<a>>\t<p>": "a", "<> <p>": "", " <a>": None}
+    check(spark, subject_of, cases | {"<a>\xa0<p>": "a>\xa0<p"})
 
 
 def test_parse_number_takes_only_finite_decimals(spark):
     numbers = {"1": 1.0, "-1.": -1.0, "+.5": 0.5, "3.0E+01": 30.0, "0047": 47.0}
-    others = ["", " 1", "1 ", "1 ", "NaN", "Infinity", "1e999", "1d", "0x1p3", ".", "n/a", "٣"]
+    padded = [" 1", "1 ", "1\N{LINE SEPARATOR}"]
+    others = [*padded, "", "NaN", "Infinity", "1e999", "1d", "0x1p3", ".", "n/a", "٣"]
     check(spark, parse_number, numbers | dict.fromkeys(others))
 
 

@@ -28,9 +28,10 @@ def case(request, spark):
     if request.param == "link table":
         folder, queries = data_dir("sf0.001"), named_queries()
         return link_graph("sf0.001"), lambda operator: queries[operator.__name__](spark, folder)
+    edges = brute_force.odd_graph(1, 20, 110)
     if request.param == "hubs":
         request.getfixturevalue("as_if_huge")
-    edges = brute_force.odd_graph(1, 20, 110) if request.param == "odd" else brute_force.hub_graph(2)
+        edges = brute_force.hub_graph(2)
     return edges, lambda operator: operator(edge_table(spark, edges))
 
 
@@ -81,7 +82,8 @@ def test_rank_traps(case):
     for group in set(map(frozenset, brute_force.strong_groups(edges).values())):
         links = Counter((src in group, dst in group) for src, dst in edges)
         if links[True, True] and not links[True, False]:
-            expected.append((min(group), len(group), links[False, True], sum(map(ranks.get, group))))
+            total_rank = sum(map(ranks.get, group))
+            expected.append((min(group), len(group), links[False, True], total_rank))
     assert expected
     assert_same_rows(rows_of(run(rank_insights.rank_traps)), expected)
 
@@ -89,9 +91,8 @@ def test_rank_traps(case):
 def expected_hops(edges):
     targets = brute_force.targets_of(edges)
     hops = brute_force.distances(targets, brute_force.best_first(brute_force.pagerank(edges))[0])
-    parents = {
-        dst: src for src, dst in sorted(edges, reverse=True) if hops.get(src, -2) + 1 == hops.get(dst)
-    }
+    nearer = [(src, dst) for src, dst in edges if src in hops and hops[src] + 1 == hops[dst]]
+    parents = {dst: src for src, dst in sorted(nearer, reverse=True)}
     return {node: (hops.get(node), parents.get(node)) for node in targets}
 
 
@@ -166,9 +167,12 @@ def test_modularity_is_reported_truly_and_beats_voting(spark):
     edges, folder = link_graph("sf0.001"), data_dir("sf0.001")
     found = graph_queries.modularity_communities(spark, folder)
     voted = graph_queries.label_communities(spark, folder)
-    scores = [brute_force.modularity(edges, by_key(r.select("node", "community"))) for r in (found, voted)]
-    assert found.first().modularity == pytest.approx(scores[0])
-    assert scores[0] > max(scores[1], 0.3)
+    achieved, by_voting = (
+        brute_force.modularity(edges, by_key(result.select("node", "community")))
+        for result in (found, voted)
+    )
+    assert found.first().modularity == pytest.approx(achieved)
+    assert achieved > max(by_voting, 0.3)
 
 
 def test_graph_counts_take_raw_mentions(spark):
@@ -190,4 +194,5 @@ def test_adjacency_chunks_join_up_to_the_whole_list(spark, as_if_huge):
     for src, _, outlinks in rows_of(edge_tables.adjacency_chunks(edge_table(spark, edges), 4)):
         assert len(outlinks) <= 4
         joined[src] = [*joined.get(src, ()), *outlinks]
-    assert joined == {src: sorted(dsts) for src, dsts in brute_force.targets_of(edges).items() if dsts}
+    targets = brute_force.targets_of(edges)
+    assert joined == {src: sorted(dsts) for src, dsts in targets.items() if dsts}

@@ -41,7 +41,8 @@ def command(name: str, source, output, *more: str) -> int:
 def test_the_ranking_job_writes_and_replaces_its_outputs(spark, dump, tmp_path):
     output = tmp_path / "out"
     for iterations, strategy in ((1, "planned"), (3, "copartitioned")):
-        assert command("rank", dump, output, f"--iterations={iterations}", f"--strategy={strategy}") == 0
+        flags = f"--iterations={iterations}", f"--strategy={strategy}"
+        assert command("rank", dump, output, *flags) == 0
         expected = brute_force.pagerank(EDGES, iterations)
         order = brute_force.best_first(expected)
         assert csv_ranks(output / "ranks") == pytest.approx(expected)
@@ -80,7 +81,8 @@ def test_an_empty_stage_is_named_and_nothing_is_written(spark, tmp_path, text, s
 def test_the_mean_time_is_taken_before_rounding(spark):
     ranks = table(spark, [("a", 0.12345678)], "node string, rank double")
     record = run_record({}, [0.014, 0.014, 0.024], 1.234, ranks).first()
-    assert record.iteration_times == [0.01, 0.01, 0.02] and record.avg_iteration_time_seconds == 0.02
+    assert record.iteration_times == [0.01, 0.01, 0.02]
+    assert record.avg_iteration_time_seconds == 0.02
     assert record.total_time_seconds == 1.23 and record.top_10 == [("a", 0.123457)]
     assert run_record({}, [], 0.0, ranks).first().avg_iteration_time_seconds is None
 

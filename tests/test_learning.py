@@ -88,8 +88,10 @@ def test_a_page_that_links_to_nearly_all_still_gets_suggestions(spark, as_if_hug
 
 def test_embeddings_bring_unseen_links_close(spark, tmp_path):
     training, held_out = split(link_graph("sf0.01"))
-    result = embeddings.learn_node_embeddings(inputs.link_edges(spark, data_dir("sf0.01")), str(tmp_path))
-    vectors = {node: np.array(vector) for node, vector in rows_of(spark.read.parquet(str(tmp_path)))}
+    edges = inputs.link_edges(spark, data_dir("sf0.01"))
+    result = embeddings.learn_node_embeddings(edges, str(tmp_path))
+    written = rows_of(spark.read.parquet(str(tmp_path)))
+    vectors = {node: np.array(vector) for node, vector in written}
     assert vectors.keys() == brute_force.nodes_of(training)
     assert all(len(v) == 32 and abs(np.linalg.norm(v) - 1) < 1e-9 for v in vectors.values())
     draw, names = random.Random(0), sorted(vectors)
@@ -109,7 +111,8 @@ def test_run_times_are_predicted_and_the_model_is_reusable(spark, tmp_path):
     assert fit.test_error == pytest.approx(statistics.median(errors), abs=0.005)
 
     plans = [(2, 10**8, 10, "df", "lean-2"), (6, 10**8, 10, "df", "lean-2"), (1, 1, 1, None, "new")]
-    schema = "num_workers int, total_lines long, num_iterations int, strategy string, worker_type string"
+    sizes = "num_workers int, total_lines bigint, num_iterations int"
+    schema = f"{sizes}, strategy string, worker_type string"
     planned = run_time.predict_run_time(table(spark, plans, schema), model)
     seconds = by_key(planned.select("num_workers", "predicted_seconds"))
     assert 0 < seconds[1] < seconds[6] < seconds[2]

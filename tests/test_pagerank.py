@@ -25,7 +25,8 @@ both_strategies = pytest.mark.parametrize(
 @pytest.mark.parametrize("iterations", HAND_RANKS)
 def test_ranks_by_hand(spark, rank, iterations):
     expected = dict(zip("ABCDEF", HAND_RANKS[iterations]))
-    assert by_key(rank(edge_table(spark, HAND_GRAPH), iterations)) == pytest.approx(expected, abs=1e-9)
+    ranks = rank(edge_table(spark, HAND_GRAPH), iterations)
+    assert by_key(ranks) == pytest.approx(expected, abs=1e-9)
 
 
 @both_strategies
@@ -35,7 +36,9 @@ def test_salting_hubs_changes_no_rank(spark, as_if_huge, rank):
     assert by_key(rank(edge_table(spark, edges), 7, 0.5)) == pytest.approx(expected, rel=1e-12)
 
 
-@pytest.mark.parametrize(("edges", "shuffles"), [(brute_force.odd_graph(), 1), (brute_force.hub_graph(), 2)])
+@pytest.mark.parametrize(
+    ("edges", "shuffles"), [(brute_force.odd_graph(), 1), (brute_force.hub_graph(), 2)]
+)
 def test_an_iteration_never_shuffles_the_graph(spark, as_if_huge, edges, shuffles):
     with graphs.open_graph(edge_table(spark, edges)) as graph:
         assert bool(graph.hubs("out_degree")) == (shuffles == 2)
@@ -86,7 +89,8 @@ def test_converged_ranks_keep_their_promised_accuracy(spark):
 
 def test_converged_ranks_of_the_link_table(spark):
     ranks = queries.rank_until_converged(spark, data_dir("sf0.001"))
-    assert by_key(ranks) == pytest.approx(brute_force.pagerank(link_graph("sf0.001"), 300), rel=5e-4)
+    exact = brute_force.pagerank(link_graph("sf0.001"), 300)
+    assert by_key(ranks) == pytest.approx(exact, rel=5e-4)
 
 
 def test_too_few_iterations_are_an_error(spark):
@@ -117,8 +121,8 @@ def test_topics_are_ranked_in_several_passes(spark, as_if_huge, monkeypatch):
 
 
 def test_only_dead_ends_lose_rank(spark):
-    previous = 6
-    for _, rank_sum, _, _, lost in rows_of(rank_insights.convergence_trace(edge_table(spark, HAND_GRAPH), 4)):
+    trace, previous = rank_insights.convergence_trace(edge_table(spark, HAND_GRAPH), 4), 6
+    for _, rank_sum, _, _, lost in rows_of(trace):
         assert rank_sum == pytest.approx(0.15 * 6 + 0.85 * (previous - lost))
         previous = rank_sum
     assert previous < 5

@@ -5,6 +5,7 @@ from types import SimpleNamespace
 
 import numpy as np
 import pytest
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from linkloom.errors import MissingCheckpointFolder
@@ -13,6 +14,7 @@ from linkloom.plans.ordering import BLOCK, BORROWED, Blocks, group_leaders, lead
 from linkloom.plans.scratch import checkpoint_root, materialize
 from linkloom.plans.skew import SALT, HotKeys, lookup
 from linkloom.plans.workspace import Workspace
+from linkloom.session import private_session
 from tests.support import assert_same_rows, by_key, physical_plan, rows_of, settings, table
 
 
@@ -42,6 +44,12 @@ def test_a_workspace_leaves_only_what_it_published(spark):
     assert not folder.exists() and not stored.storageLevel.useMemory
 
 
+def test_a_private_session_tolerates_settings_left_by_a_second_builder(spark):
+    SparkSession.builder.config("spark.executor.memory", "3g").getOrCreate()
+    assert private_session(spark, {"fs.example.key": "x"}).conf.get("fs.example.key") == "x"
+    assert spark.conf.get("fs.example.key", None) is None
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 def test_a_salted_join_equals_a_plain_one(spark, as_if_huge, how):
     keys = [1] * 40 + [None] * 10 + [2] * 9 + [3, 4]

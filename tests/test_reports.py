@@ -11,8 +11,8 @@ from tests.support import by_key, line_table, rows_of, table
 
 
 def parse(spark, files: dict):
-    texts = [(path, json.dumps(body) if isinstance(body, dict) else body) for path, body in files.items()]
-    return run_records.parse_run_files(table(spark, texts, SCHEMAS["run_files"]))
+    texts = (json.dumps(body) if isinstance(body, dict) else body for body in files.values())
+    return run_records.parse_run_files(table(spark, zip(files, texts), SCHEMAS["run_files"]))
 
 
 def runs_of(spark, files: dict):
@@ -20,8 +20,10 @@ def runs_of(spark, files: dict):
 
 
 def test_only_one_whole_non_empty_object_is_a_run(spark):
-    good = ['{"note": 1}', ' \n{"num_nodes": null}\n', '{"a": 1, "a": 2}', '{"a": {"b": 1, "b": 2}}']
-    bad = [None, "", "{}", "[]", '[{"a": 1}]', "7", "null", '"{}"', '{"a": 1', "{'a': 1}", '{"a": NaN}']
+    repeated_keys = ['{"a": 1, "a": 2}', '{"a": {"b": 1, "b": 2}}']
+    good = ['{"note": 1}', ' \n{"num_nodes": null}\n', *repeated_keys]
+    malformed = ['{"a": 1', "{'a': 1}", '{"a": NaN}']
+    bad = [None, "", "{}", "[]", '[{"a": 1}]', "7", "null", '"{}"', *malformed]
     trailing = ['{"a": 1} x', '{"a": 1}{"a": 1}', '{"a": 1},{"a": 1}', '{"a": 1}]', '{"a": 1}}']
     parsed = parse(spark, {f"{n}.json": text for n, text in enumerate(good + bad + trailing)})
     expected = dict.fromkeys(good, True) | dict.fromkeys(bad + trailing, False)
@@ -56,15 +58,15 @@ def test_a_field_of_another_type_is_null_and_spares_the_rest(spark):
 
 
 def test_the_summary_uses_the_population_deviation(spark):
-    times = [85.91, 74.28, 74.28]
-    files = {f"m{n}.json": {"total_time_seconds": time, "num_links": n} for n, time in enumerate(times)}
+    times = enumerate([85.91, 74.28, 74.28])
+    files = {f"m{n}.json": {"total_time_seconds": time, "num_links": n} for n, time in times}
     text = run_stats.format_summary(run_stats.run_summary(runs_of(spark, files)))
     assert rows_of(text) == [("m", 3, None, "1 ± 1", "78.16 ± 5.48", None, "74.28", "85.91")]
 
 
 def test_missing_values_count_as_zero_only_in_the_comparison(spark):
-    files = {"m1.json": {"num_nodes": 10, "iteration_times": [1, 2]}, "m2.json": {"iteration_times": [3]}}
-    runs = runs_of(spark, files)
+    longer, shorter = {"num_nodes": 10, "iteration_times": [1, 2]}, {"iteration_times": [3]}
+    runs = runs_of(spark, {"m1.json": longer, "m2.json": shorter})
     assert by_key(run_stats.compare_metrics(runs).drop("config"))["num_nodes"] == (5.0, 5.0)
     assert rows_of(run_stats.iteration_stats(runs)) == [
         ("m", 1, 2, 2.0, 1.0, 3.0, 1.5, 2.5),
@@ -96,8 +98,9 @@ def test_copies_must_be_equal_to_the_character(spark, as_if_huge):
 
 
 def test_rank_files_of_every_layout(spark, as_if_huge):
+    bad_lines = ["a,b,3", ",4", "c,NaN", "", "node,rank"]
     files = {
-        "usual1.csv": ["node,rank", "NA,1", '"a,""b""","2e0"', "a,b,3", ",4", "c,NaN", "", "node,rank"],
+        "usual1.csv": ["node,rank", "NA,1", '"a,""b""","2e0"', *bad_lines],
         "usual2.csv": ['rank,"node",rank', "5, d\\,x", "6,NA,"],
         "bare.csv": ["node,7", "node,7"],
         "capitals.csv": ["Node,Rank", "a,1"],
@@ -122,24 +125,29 @@ def test_rank_files_of_every_layout(spark, as_if_huge):
     assert rows_of(rank_stats.run_agreement(ranks)) == [("usual", 2, 3, 1, 1, 5.0)]
 
 
-def launch(number, output="out", strategy="df", workers=2, worker_type="small", start=0, minutes=90):
+def launch(number, output="out", strategy="df", workers=2, machine="small", start=0, minutes=90):
     started = datetime(2025, 3, 1, start, tzinfo=UTC)
     stopped = None if minutes is None else started + timedelta(minutes=minutes)
-    return number, output, strategy, workers, worker_type, "large", "here", started, stopped
+    return number, output, strategy, workers, machine, "large", "here", started, stopped
 
 
 def test_cost_is_null_unless_everything_is_known(spark):
-    prices = [("small", "here", 2, 0.1, 0.01), ("large", "here", 8, 1.0, 0.01), ("rare", "there", 1, 1.0, 1.0)]
+    prices = [
+        ("small", "here", 2, 0.1, 0.01),
+        ("large", "here", 8, 1.0, 0.01),
+        ("rare", "there", 1, 1.0, 1.0),
+    ]
     launches = [
         launch(1),
         launch(2, workers=0),
-        launch(3, workers=0, worker_type="rare"),
+        launch(3, workers=0, machine="rare"),
         launch(4, workers=-1),
         launch(5, minutes=-1),
         launch(6, minutes=None),
     ]
-    tables = table(spark, launches, SCHEMAS["cluster_launches"]), table(spark, prices, SCHEMAS["machine_prices"])
-    assert by_key(clusters.cluster_cost(*tables)) == {
+    launched = table(spark, launches, SCHEMAS["cluster_launches"])
+    costs = clusters.cluster_cost(launched, table(spark, prices, SCHEMAS["machine_prices"]))
+    assert by_key(costs) == {
         1: pytest.approx((1.5, 18, 1.98)),
         2: pytest.approx((1.5, 12, 1.62)),
         3: (1.5, None, None),
@@ -152,8 +160,8 @@ def test_cost_is_null_unless_everything_is_known(spark):
 def test_scaling_goes_by_the_last_launch(spark, as_if_huge):
     seconds = {"a": 100, "b": 40, "c": 80, "d": 1}
     files = {
-        f"{output}{copy}.json": {"input_path": "in", "output_path": output, "total_time_seconds": time}
-        for output, time in seconds.items()
+        f"{out}{copy}.json": {"input_path": "in", "output_path": out, "total_time_seconds": time}
+        for out, time in seconds.items()
         for copy in range(3)
     }
     launches = [
@@ -164,8 +172,8 @@ def test_scaling_goes_by_the_last_launch(spark, as_if_huge):
         launch(5, "d"),
         launch(6, "d", workers=None),
     ]
-    scaling = clusters.cluster_scaling(runs_of(spark, files), table(spark, launches, SCHEMAS["cluster_launches"]))
-    assert rows_of(scaling) == [
+    launched = table(spark, launches, SCHEMAS["cluster_launches"])
+    assert rows_of(clusters.cluster_scaling(runs_of(spark, files), launched)) == [
         ("in", "df", 2, 3, 100.0, 1.0, 1.0, 1.0),
         ("in", "df", 8, 3, 40.0, 2.5, 0.625, 1.0),
         ("in", "rdd", 8, 3, 80.0, 1.0, 1.0, 2.0),

@@ -104,11 +104,11 @@ def assert_balanced(placed, edges):
 
 @pytest.mark.parametrize(("sources", "targets"), [(1, 1), (0, 5), (4, 4)])
 def test_vertex_cut_stays_even_beside_hubs(spark, sources, targets):
-    eighths = [
-        [("out" if n < sources else f"a{i}", "in" if 7 - n < targets else f"b{i}") for i in range(4000)]
-        for n in range(8)
-    ]
-    edges = {(f"{src}/{n}", f"{dst}/{n}") for n, part in enumerate(eighths) for src, dst in part}
+    edges = {
+        (f"a{eighth}/{'hub' if eighth < sources else n}", f"b{eighth}/{'hub' if to_hub else n}")
+        for eighth, to_hub in enumerate([False] * (8 - targets) + [True] * targets)
+        for n in range(4000)
+    }
     assert_balanced(rows_of(placement.balanced_vertex_cut(edge_table(spark, edges))), edges)
 
 

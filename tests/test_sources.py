@@ -28,8 +28,8 @@ def test_lines_come_from_a_file_a_folder_or_a_glob(spark, tmp_path):
     (tmp_path / "deep").mkdir()
     (tmp_path / "a.ttl").write_bytes(b"one\r\n\r\nthree")
     (tmp_path / "deep" / "b.ttl").write_text("four\n")
-    sizes = [dumps.read_lines(spark, f"{tmp_path}/{end}").count() for end in ("a.ttl", "", "*/*.ttl")]
-    assert sizes == [3, 4, 1]
+    for end, lines in {"a.ttl": 3, "": 4, "*/*.ttl": 1}.items():
+        assert dumps.read_lines(spark, f"{tmp_path}/{end}").count() == lines
     numbered = dumps.read_ordered_lines(spark, str(tmp_path)).select("value", "pos")
     assert by_key(numbered) == {"one": 1, "": 2, "three": 3, "four": 1}
 
@@ -48,9 +48,11 @@ def test_shards_are_single_files_until_they_grow_large(spark, tmp_path):
 
 
 def test_names_survive_the_csv_round_trip(spark, as_if_huge, tmp_path):
-    names = [*ODD_NAMES, "node", "#x", " ", '"', '""', '\\"', "a\nb", "a\r\nb", "﻿a", "\x00", "\t"]
+    controls = ["a\nb", "a\r\nb", "\N{BYTE ORDER MARK}a", "\x00", "\t"]
+    names = [*ODD_NAMES, *controls, "node", "#x", " ", '"', '""', '\\"']
     ranks = [(name, 1 / (1 + n) ** 7) for n, name in enumerate([*names, "long" * 20_000])]
-    rankings.write_ranks(table(spark, ranks, rankings.RANKS_SCHEMA), str(tmp_path), order=[F.desc("rank")])
+    ranking = table(spark, ranks, rankings.RANKS_SCHEMA)
+    rankings.write_ranks(ranking, str(tmp_path), order=[F.desc("rank")])
     assert len(parts(tmp_path)) > 1
     read = rankings.read_ranks_in_order(spark, str(tmp_path))
     assert by_key(read) == {name: (rank, n) for n, (name, rank) in enumerate(ranks, 1)}
@@ -62,7 +64,7 @@ def test_names_survive_the_csv_round_trip(spark, as_if_huge, tmp_path):
 
 
 def test_single_file_exports(spark, as_if_huge, tmp_path):
-    ranks = spark.range(300).selectExpr("concat('p', 1000 + id) AS node", "double(id div 2) AS rank")
+    ranks = spark.range(300).selectExpr("'p' || (1000 + id) AS node", "double(id div 2) AS rank")
     rankings.write_ranks(ranks, str(tmp_path / "all"), single_file=True)
     rankings.write_top_ranks(ranks, str(tmp_path / "top"))
     (everything,), (top,) = parts(tmp_path / "all"), parts(tmp_path / "top")
@@ -76,7 +78,8 @@ def test_result_files_are_found_at_any_depth(spark, tmp_path):
     for name in ("a/b/run1.json", "a/run2.JSON", "ranks.csv", "a/ranks.csv.bak"):
         (tmp_path / name).write_text("first\nsecond\n")
     assert results.read_paths(spark, str(tmp_path)).count() == 4
-    assert rows_of(results.read_run_files(spark, str(tmp_path)).drop("path")) == [("first\nsecond\n",)]
+    records = results.read_run_files(spark, str(tmp_path)).drop("path")
+    assert rows_of(records) == [("first\nsecond\n",)]
     lines = results.read_rank_lines(spark, str(tmp_path)).drop("path")
     assert rows_of(lines) == [(1, "first"), (2, "second")]
 

@@ -46,7 +46,8 @@ def follow(spark, tmp_path):
 
 
 def test_each_edge_is_stored_once(follow):
-    lines = [f"<x/{n % 4}> <L> <y/{n % 10}> ." for n in range(30)] + ["#", "<a> <p> <b>", "<a/> <L> <b>"]
+    lines = [f"<x/{n % 4}> <L> <y/{n % 10}> ." for n in range(30)]
+    lines += ["#", "<a> <p> <b>", "<a/> <L> <b>"]
     job = follow(EdgeExtraction, [(line,) for line in lines], "L")
     assert rows_of(job.result()) == sorted({(str(n % 4), str(n % 10)) for n in range(30)})
     assert rows_of(job.batch_counts()) == [(11, 10, 10, 0), (11, 11, 10, 1), (11, 11, 11, 2)]
@@ -65,8 +66,8 @@ def test_sampled_lines_are_stored_once(follow):
 
 
 def test_the_run_summary_stays_current(follow):
-    times = [1, 3, None, 3, 1]
-    files = [(f"m{n}.json", json.dumps({"total_time_seconds": time})) for n, time in enumerate(times)]
+    times = enumerate([1, 3, None, 3, 1])
+    files = [(f"m{n}.json", json.dumps({"total_time_seconds": time})) for n, time in times]
     # The cut record is made up for the test.
     job = follow(RunSummary, [*files, ("m7.json", '{"total'), ("other.json", '{"a": 1}')])
     expected = [("m", 5, 2.0, 1.0, 1.0, 3.0), ("other", 1, None, None, None, None)]
@@ -114,5 +115,6 @@ def test_trending_lists_follow_removals_too(follow):
 def test_the_last_publication_ranks_the_final_graph(spark, follow):
     job = follow(RankRefresh, edits.feed(), edge_table(spark, edits.BASE), 4)
     ranks = brute_force.pagerank(edits.final_edges(edits.feed()))
-    expected = [(n, node, ranks[node]) for n, node in enumerate(brute_force.best_first(ranks)[:4], 1)]
+    best = brute_force.best_first(ranks)[:4]
+    expected = [(position, node, ranks[node]) for position, node in enumerate(best, 1)]
     assert_same_rows(rows_of(job.result()), expected)

@@ -95,4 +95,5 @@ def test_redirects_end_at_a_page_or_nowhere(spark, as_if_huge):
 def test_redirected_edges_merge_and_keep_new_self_loops(spark, as_if_huge):
     resolved = resolve_redirects(edge_table(spark, [("old", "new"), ("loop", "loop")]))
     edges = edge_table(spark, [("a", "old"), ("a", "new"), ("new", "old"), ("loop", "old")])
-    assert rows_of(apply_redirects(edges, resolved)) == [("a", "new"), ("loop", "new"), ("new", "new")]
+    rewired = apply_redirects(edges, resolved)
+    assert rows_of(rewired) == [("a", "new"), ("loop", "new"), ("new", "new")]
