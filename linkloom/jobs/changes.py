@@ -30,7 +30,8 @@ class LinkTable:
     def merge(self, changes: DataFrame, batch: int | None = None) -> None:
         """Apply the valid ``changes`` and set the others aside.
 
-        A stream passes its ``batch`` number, from 0, so that a replay is not even written.
+        A stream passes its ``batch`` number, from 0, so that a replay is not even written. A table
+        that a stream feeds must take no other merges, as they would use up its numbers.
         """
         number = max(self._states.next_number(), 1) if batch is None else batch + 1
         self._invalid.upsert(changes.where(~edits.is_valid_change()), batch)

@@ -1,9 +1,12 @@
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from linkloom.plans import ordering, skew
+from linkloom.plans.scratch import materialize
+from linkloom.queries.catalog import named_queries
 from linkloom.session import build_session
-
-pytest.register_assert_rewrite("tests.support")
+from tests.support import data_dir, physical_plan, settings
 
 # Tests run many tiny jobs, which finish before an optimising compiler would pay off.
 QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
@@ -35,12 +38,30 @@ def as_if_huge(spark, monkeypatch):
     """Make a few rows take the paths of large data: salted keys, many blocks, no broadcasts."""
     monkeypatch.setattr(skew, "HOT_KEY_ROWS", 2)
     monkeypatch.setattr(ordering, "ROWS_PER_BLOCK", 3)
-    changed = {
+    large_data = {
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
     }
-    for key, value in changed.items():
-        spark.conf.set(key, value)
-    yield
-    for key in changed:
-        spark.conf.unset(key)
+    with settings(spark, large_data):
+        yield
+
+
+@pytest.fixture(scope="session")
+def answers(request, spark):
+    """Runs the queries that the selected tests are marked with, side by side in one session."""
+
+    def compute(name: str, scale: str):
+        result = named_queries()[name](spark, data_dir(scale))
+        for slow_operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython"):
+            assert slow_operator not in physical_plan(result)
+        return materialize(result)
+
+    marks = (mark.args for item in request.session.items for mark in item.iter_markers("query"))
+    with ThreadPoolExecutor(6) as pool:
+        return {wanted: pool.submit(compute, *wanted) for wanted in dict.fromkeys(marks)}
+
+
+@pytest.fixture
+def answer(request, answers):
+    """The result of the query named by the test's ``query`` mark."""
+    return answers[request.node.get_closest_marker("query").args].result()

@@ -3,14 +3,13 @@
 import inspect
 import math
 import os
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from types import ModuleType
 
 import duckdb
 import pyarrow as pa
-import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -89,14 +88,14 @@ def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None
     assert len(actual) == len(expected)
 
 
-def queries_with_sql(*modules: ModuleType) -> list:
-    """Test parameters for each function that has a ``_SQL`` constant of its name."""
-    return [
-        pytest.param(function, getattr(module, f"{name.upper()}_SQL"), id=name)
+def queries_with_sql(*modules: ModuleType) -> dict[Callable, str]:
+    """Each function that has a ``_SQL`` constant of its name, with that SQL."""
+    return {
+        function: getattr(module, f"{name.upper()}_SQL")
         for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if hasattr(module, f"{name.upper()}_SQL")
-    ]
+    }
 
 
 def physical_plan(result: DataFrame) -> str:

@@ -8,13 +8,14 @@ import pytest
 
 from linkloom.jobs.load import sketch_job
 from linkloom.operators import betweenness, similarity, sketches, walks
-from linkloom.queries import estimates, reports
+from linkloom.queries import reports
 from linkloom.queries import sql_parts as sql
 from tests import brute_force
 from tests.support import by_key, data_dir, edge_table, line_table, link_graph, rows_of, sql_rows
 
 
-def test_graph_counts_are_within_five_percent(spark):
+@pytest.mark.query("approx_graph_counts", "sf0.01")
+def test_graph_counts_are_within_five_percent(answer):
     exact = sql_rows(
         data_dir("sf0.01"),
         f"""WITH {sql.dump_graph()}
@@ -24,7 +25,7 @@ def test_graph_counts_are_within_five_percent(spark):
         LEFT JOIN (SELECT *, unnest([src, dst]) AS node FROM links) USING (file)
         GROUP BY ROLLUP (file)""",
     )
-    found = by_key(estimates.approx_graph_counts(spark, data_dir("sf0.01")).drop("scope"))
+    found = by_key(answer.drop("scope"))
     assert len(found) == len(exact)
     for file, lines, *counts in exact:
         assert found[file][0] == lines
@@ -42,11 +43,12 @@ def test_a_new_file_is_counted_without_the_others(spark, tmp_path):
     ]
 
 
-def test_quantiles_are_within_half_a_percent(spark):
+@pytest.mark.query("approx_rank_quantiles", "sf0.1")
+def test_quantiles_are_within_half_a_percent(answer):
     pooled = defaultdict(list)
     for _, _, config, _, rank in sql_rows(data_dir("sf0.1"), reports.READ_RANK_FILES_SQL):
         pooled[config].append(rank)
-    found = rows_of(estimates.approx_rank_quantiles(spark, data_dir("sf0.1")))
+    found = rows_of(answer)
     assert len(found) == 5 * len(pooled)
     for config, percent, n, rank in found:
         values = np.array(pooled[config])
@@ -62,9 +64,10 @@ def test_frequent_targets_outlast_a_flood_of_rare_ones(spark):
     assert found == {"early": (500, 50_000), "spread": (510, 50_000)}
 
 
-def test_walks_estimate_the_converged_ranks(spark):
+@pytest.mark.query("approx_rank_by_walks", "sf0.001")
+def test_walks_estimate_the_converged_ranks(answer):
     exact = brute_force.pagerank(link_graph("sf0.001"), 200)
-    found = by_key(estimates.approx_rank_by_walks(spark, data_dir("sf0.001")))
+    found = by_key(answer)
     assert found.keys() == exact.keys()
     for visits, rank in found.values():
         assert visits >= 10 and rank == pytest.approx(0.015 * visits)
@@ -80,9 +83,10 @@ def test_walks_do_not_depend_on_how_crowds_are_split(spark, request):
     assert rows_of(walks.rank_by_walks(edges.repartition(3), damping=0.3)) == whole
 
 
-def test_reach_is_close_for_nearly_all_pages(spark):
+@pytest.mark.query("approx_reach", "sf0.01")
+def test_reach_is_close_for_nearly_all_pages(answer):
     targets = brute_force.targets_of(link_graph("sf0.01"))
-    found = by_key(estimates.approx_reach(spark, data_dir("sf0.01")))
+    found = by_key(answer)
     assert found.keys() == targets.keys() and all(a <= b <= c for a, b, c in found.values())
     within = {node: {node} for node in targets}
     for clicks, tolerance, share in ((0, 0, 1), (1, 0.2, 0.95), (2, 0.2, 0.95)):
@@ -118,8 +122,9 @@ def test_betweenness_from_all_origins_is_exact(spark, as_if_huge):
     assert by_key(found) == pytest.approx(brute_force.betweenness(edges))
 
 
-def test_sampled_betweenness_finds_the_crossroads(spark):
+@pytest.mark.query("approx_betweenness", "sf0.001")
+def test_sampled_betweenness_finds_the_crossroads(answer):
     exact = brute_force.betweenness(link_graph("sf0.001"))
-    found = by_key(estimates.approx_betweenness(spark, data_dir("sf0.001")))
+    found = by_key(answer)
     assert np.corrcoef(list(exact.values()), [found[node] for node in exact])[0, 1] > 0.9
     assert sum(found.values()) == pytest.approx(sum(exact.values()), rel=0.15)

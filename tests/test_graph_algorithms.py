@@ -16,18 +16,32 @@ from linkloom.operators import (
     rank_insights,
 )
 from linkloom.operators import edges as edge_tables
-from linkloom.queries import graph as graph_queries
-from linkloom.queries.catalog import named_queries
+from linkloom.queries.graph import LABEL_COMMUNITIES_SQL
 from tests import brute_force
-from tests.support import assert_same_rows, by_key, data_dir, edge_table, link_graph, rows_of, table
+from tests.support import (
+    assert_same_rows,
+    by_key,
+    data_dir,
+    edge_table,
+    link_graph,
+    rows_of,
+    sql_rows,
+    table,
+)
+
 
+def on_every_graph(query: str):
+    """Run a test with each ``case``; the link table goes through the ready-made ``query``."""
+    link_table = pytest.param("link table", marks=pytest.mark.query(query, "sf0.001"))
+    return pytest.mark.parametrize("case", ["odd", "hubs", link_table], indirect=True)
 
-@pytest.fixture(params=["odd", "hubs", "link table"])
+
+@pytest.fixture
 def case(request, spark):
-    """A graph, and a function that applies an operator to it."""
+    """A graph, and a function that gives an operator's result on it."""
     if request.param == "link table":
-        folder, queries = data_dir("sf0.001"), named_queries()
-        return link_graph("sf0.001"), lambda operator: queries[operator.__name__](spark, folder)
+        answer = request.getfixturevalue("answer")
+        return link_graph("sf0.001"), lambda _: answer
     edges = brute_force.odd_graph(1, 20, 110)
     if request.param == "hubs":
         request.getfixturevalue("as_if_huge")
@@ -52,11 +66,13 @@ def described(groups):
     return {node: (min(group), len(group)) for node, group in groups.items()}
 
 
+@on_every_graph("weak_components")
 def test_weak_components(case):
     edges, run = case
     assert by_key(run(components.weak_components)) == described(brute_force.weak_groups(edges))
 
 
+@on_every_graph("strong_components")
 def test_strong_components(case):
     edges, run = case
     assert by_key(run(components.strong_components)) == described(brute_force.strong_groups(edges))
@@ -76,6 +92,7 @@ def test_a_long_ring_is_closed_in_few_sweeps(spark, sweeps):
     assert len(sweeps) < 20
 
 
+@on_every_graph("rank_traps")
 def test_rank_traps(case):
     edges, run = case
     ranks, expected = brute_force.pagerank(edges), []
@@ -96,6 +113,7 @@ def expected_hops(edges):
     return {node: (hops.get(node), parents.get(node)) for node in targets}
 
 
+@on_every_graph("hops_from_centre")
 def test_hops_from_centre(case):
     edges, run = case
     assert by_key(run(paths.hops_from_centre)) == expected_hops(edges)
@@ -121,6 +139,7 @@ def expected_cores(edges):
     return {node: (len(neighbours[node]), core) for node, core in found.items()}
 
 
+@on_every_graph("core_numbers")
 def test_core_numbers(case):
     edges, run = case
     assert by_key(run(cores.core_numbers)) == expected_cores(edges)
@@ -133,6 +152,7 @@ def test_cores_settle_the_same_when_only_affected_nodes_are_revisited(spark, mon
     assert by_key(cores.core_numbers(edge_table(spark, edges))) == expected_cores(edges)
 
 
+@on_every_graph("node_triangles")
 def test_node_triangles(case):
     edges, run = case
     neighbours, expected = brute_force.neighbours_of(edges), []
@@ -142,6 +162,7 @@ def test_node_triangles(case):
     assert_same_rows(rows_of(run(cohesion.node_triangles)), expected)
 
 
+@on_every_graph("link_neighbour_overlap")
 def test_link_neighbour_overlap(case):
     edges, run = case
     targets, expected = brute_force.targets_of(edges), []
@@ -163,16 +184,13 @@ def test_communities_recover_a_ring_of_cliques(spark, as_if_huge, find):
         assert name in clique and size == 6
 
 
-def test_modularity_is_reported_truly_and_beats_voting(spark):
-    edges, folder = link_graph("sf0.001"), data_dir("sf0.001")
-    found = graph_queries.modularity_communities(spark, folder)
-    voted = graph_queries.label_communities(spark, folder)
-    achieved, by_voting = (
-        brute_force.modularity(edges, by_key(result.select("node", "community")))
-        for result in (found, voted)
-    )
-    assert found.first().modularity == pytest.approx(achieved)
-    assert achieved > max(by_voting, 0.3)
+@pytest.mark.query("modularity_communities", "sf0.001")
+def test_modularity_is_reported_truly_and_beats_voting(answer):
+    edges = link_graph("sf0.001")
+    voted = {row[0]: row[1] for row in sql_rows(data_dir("sf0.001"), LABEL_COMMUNITIES_SQL)}
+    achieved = brute_force.modularity(edges, by_key(answer.select("node", "community")))
+    assert answer.first().modularity == pytest.approx(achieved)
+    assert achieved > max(brute_force.modularity(edges, voted), 0.3)
 
 
 def test_graph_counts_take_raw_mentions(spark):

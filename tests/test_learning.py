@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from linkloom.learning import embeddings, run_time, suggestions, topics
-from linkloom.queries import estimates, inputs
+from linkloom.queries import inputs
 from linkloom.sources.tables import read_table
 from tests import brute_force
 from tests.support import by_key, data_dir, edge_table, link_graph, rows_of, sql_rows, table
@@ -19,11 +19,12 @@ def split(edges):
     return {(src, dst) for src, dst in edges - held_out if src != dst}, held_out
 
 
-def test_topics_beat_the_commonest_topic(spark):
+@pytest.mark.query("learn_page_topics", "sf0.01")
+def test_topics_beat_the_commonest_topic(answer):
     folder = data_dir("sf0.01")
     single = "SELECT node, min(topic) FROM page_topics WHERE topic <> '' GROUP BY node"
     labels = dict(sql_rows(folder, f"{single} HAVING count(DISTINCT topic) = 1"))
-    found = by_key(estimates.learn_page_topics(spark, folder))
+    found = by_key(answer)
     assert found.keys() == brute_force.nodes_of(link_graph("sf0.01"))
     by_role = defaultdict(list)
     for node, (role, _) in found.items():
@@ -64,9 +65,10 @@ def assert_valid_suggestions(rows, training):
         assert np.isfinite(scores).all() and list(scores) == sorted(scores, reverse=True)
 
 
-def test_suggestions_beat_popularity(spark):
+@pytest.mark.query("learn_link_suggestions", "sf0.01")
+def test_suggestions_beat_popularity(answer):
     training, held_out = split(link_graph("sf0.01"))
-    rows = rows_of(estimates.learn_link_suggestions(spark, data_dir("sf0.01")))
+    rows = rows_of(answer)
     assert_valid_suggestions(rows, training)
     popular = [dst for dst, _ in Counter(dst for _, dst in training).most_common()]
     baseline = {

@@ -5,9 +5,8 @@ from linkloom.errors import NotConverged
 from linkloom.operators import graph as graphs
 from linkloom.operators import pagerank, rank_insights, rank_variants
 from linkloom.operators.edges import weighted_edges
-from linkloom.queries import ranking as queries
 from tests import brute_force
-from tests.support import by_key, data_dir, edge_table, link_graph, physical_plan, rows_of, table
+from tests.support import by_key, edge_table, link_graph, physical_plan, rows_of, table
 
 HAND_GRAPH = [tuple(pair) for pair in ("AB", "AC", "BC", "CA", "CF", "DC", "EE")]
 HAND_RANKS = {
@@ -87,10 +86,10 @@ def test_converged_ranks_keep_their_promised_accuracy(spark):
     assert by_key(result.ranks) == pytest.approx(exact, rel=result.error_bound)
 
 
-def test_converged_ranks_of_the_link_table(spark):
-    ranks = queries.rank_until_converged(spark, data_dir("sf0.001"))
+@pytest.mark.query("rank_until_converged", "sf0.001")
+def test_converged_ranks_of_the_link_table(answer):
     exact = brute_force.pagerank(link_graph("sf0.001"), 300)
-    assert by_key(ranks) == pytest.approx(exact, rel=5e-4)
+    assert by_key(answer) == pytest.approx(exact, rel=5e-4)
 
 
 def test_too_few_iterations_are_an_error(spark):

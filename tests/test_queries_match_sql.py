@@ -3,12 +3,14 @@
 import pytest
 
 from linkloom.queries.catalog import MODULES
-from tests.support import assert_matches_sql, data_dir, physical_plan, queries_with_sql
+from tests.support import assert_matches_sql, data_dir, queries_with_sql
 
+CASES = [
+    pytest.param(sql, id=query.__name__, marks=pytest.mark.query(query.__name__, "sf0.001"))
+    for query, sql in queries_with_sql(*MODULES).items()
+]
 
-@pytest.mark.parametrize(("query", "sql"), queries_with_sql(*MODULES))
-def test_query_matches_its_sql(spark, query, sql):
-    result = query(spark, data_dir("sf0.001"))
-    assert_matches_sql(result, data_dir("sf0.001"), sql)
-    for slow_operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython"):
-        assert slow_operator not in physical_plan(result)
+
+@pytest.mark.parametrize("sql", CASES)
+def test_query_matches_its_sql(answer, sql):
+    assert_matches_sql(answer, data_dir("sf0.001"), sql)

@@ -8,9 +8,8 @@ import pytest
 
 from linkloom.operators import placement, sampling
 from linkloom.operators.subjects import attach_subject, continuation_triples
-from linkloom.queries import sampling as queries
 from tests import brute_force
-from tests.support import data_dir, edge_table, line_table, link_graph, physical_plan, rows_of
+from tests.support import edge_table, line_table, link_graph, physical_plan, rows_of
 
 RECORDS = [
     "@prefix ex: <http://example.org/> .",
@@ -119,6 +118,6 @@ def test_vertex_cut_of_a_clique_is_even_and_repeatable(spark):
     assert placed == rows_of(placement.balanced_vertex_cut(edge_table(spark, edges).repartition(5)))
 
 
-def test_vertex_cut_of_the_link_table(spark):
-    placed = queries.balanced_vertex_cut(spark, data_dir("sf0.01"))
-    assert_balanced(rows_of(placed), link_graph("sf0.01"))
+@pytest.mark.query("balanced_vertex_cut", "sf0.01")
+def test_vertex_cut_of_the_link_table(answer):
+    assert_balanced(rows_of(answer), link_graph("sf0.01"))
