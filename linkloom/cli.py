@@ -11,14 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 from linkloom.errors import LinkloomError
 from linkloom.functions.paths import folder_group, run_group
 from linkloom.functions.ranks import DAMPING, ITERATIONS
-from linkloom.functions.triples import LINK_PREDICATE
+from linkloom.functions.triples import LINK_PREDICATE, REDIRECT_PREDICATE
 from linkloom.jobs import changes, layout, load, rank, report, resume, sample, study
 from linkloom.operators.edges import distinct_edges
+from linkloom.operators.run_records import list_result_files
 from linkloom.operators.sampling import SAMPLE_RATE, SHARDS
 from linkloom.queries.catalog import named_queries
 from linkloom.session import build_session
-from linkloom.sources.dumps import read_ordered_lines
-from linkloom.sources.tables import SCHEMAS, replace_table
+from linkloom.sources.dumps import read_named_lines, read_ordered_lines
+from linkloom.sources.results import read_paths
+from linkloom.sources.tables import SCHEMAS, empty_table, replace_table
 from linkloom.streaming.base import Feed
 from linkloom.streaming.changes import LinkActivity, LinkUpserts, RankRefresh, TrendingTargets
 from linkloom.streaming.dumps import EdgeExtraction, ShardSampling
@@ -30,7 +32,7 @@ _CONFIG_RULES = {"name": run_group, "folder": folder_group}
 _STREAMS = {
     "edges": lambda spark, args: EdgeExtraction(spark, args.output, args.predicate),
     "shards": lambda spark, args: ShardSampling(spark, args.output, args.rate, args.shards),
-    "run-summary": lambda spark, args: RunSummary(spark, args.output),
+    "run-summary": lambda spark, args: RunSummary(spark, args.output, _CONFIG_RULES[args.group_by]),
     "link-upserts": lambda spark, args: LinkUpserts(spark, args.output),
     "link-activity": lambda spark, args: LinkActivity(spark, args.output),
     "trending": lambda spark, args: TrendingTargets(spark, args.output),
@@ -69,6 +71,11 @@ def _report(spark: SparkSession, args: Arguments) -> None:
     tables["summary_text"].sort("config").show(truncate=False)
 
 
+def _files(spark: SparkSession, args: Arguments) -> None:
+    """List the records and rankings under a results folder by configuration, without reading."""
+    replace_table(list_result_files(read_paths(spark, args.input)), args.output)
+
+
 def _trial(spark: SparkSession, args: Arguments) -> None:
     """Sample a dump and rank its first shard."""
     study.trial_job(spark, args.input, args.output, _rank_options(args), args.rate, args.shards)
@@ -96,6 +103,17 @@ def _quarantine(spark: SparkSession, args: Arguments) -> None:
     load.quarantine_job(read_ordered_lines(spark, args.input), args.output, args.predicate)
 
 
+def _redirects(spark: SparkSession, args: Arguments) -> None:
+    """Store each alias of a dump with the page at the end of its redirect chain."""
+    load.redirect_job(spark, args.input, args.output, args.predicate)
+
+
+def _sketch(spark: SparkSession, args: Arguments) -> None:
+    """Add summaries of dump files to those stored, and estimate the size of the whole graph."""
+    counts = load.sketch_job(read_named_lines(spark, args.input), args.output, args.predicate)
+    counts.where("scope = 'all'").show()
+
+
 def _resume(spark: SparkSession, args: Arguments) -> None:
     """Rank an edge table, going on from the iterations already stored in the output."""
     edges = _edges(spark, args.input)
@@ -125,10 +143,21 @@ def _merge(spark: SparkSession, args: Arguments) -> None:
     table.merge(_table(spark, args.input, "link_changes"))
 
 
+def _history(spark: SparkSession, args: Arguments) -> None:
+    """Store the periods in which each link existed, from a table of link changes."""
+    edits = _table(spark, args.input, "link_changes")
+    changes.history_job(_edges(spark, args.edges), edits, args.output)
+
+
+def _refresh(spark: SparkSession, args: Arguments) -> None:
+    """Bring a stored ranking up to date with a table of link changes, in a few iterations."""
+    edits = _table(spark, args.input, "link_changes")
+    stored = _table(spark, args.ranks, "stored_ranks")
+    changes.warm_refresh_job(_edges(spark, args.edges), edits, stored, args.output)
+
+
 def _stream(spark: SparkSession, args: Arguments) -> None:
     """Keep a table current from the files that arrive in a folder."""
-    if args.job == "rank-refresh" and not args.edges:
-        raise LinkloomError("rank-refresh needs --edges, the graph before any change")
     feed = Feed(args.input, args.format, args.files_per_batch, args.interval)
     _STREAMS[args.job](spark, args).run(feed)
 
@@ -153,13 +182,15 @@ def _table(spark: SparkSession, path: str, like: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[like]).parquet(path)
 
 
-def _edges(spark: SparkSession, path: str) -> DataFrame:
+def _edges(spark: SparkSession, path: str | None) -> DataFrame:
+    if path is None:
+        return empty_table(spark, SCHEMAS["link_pairs"])
     return distinct_edges(_table(spark, path, "link_pairs"))
 
 
 def _parser() -> argparse.ArgumentParser:
-    paths, parsing, iterating, ranking, sampling, starting = (
-        argparse.ArgumentParser(add_help=False) for _ in range(6)
+    paths, parsing, iterating, ranking, sampling, starting, grouping = (
+        argparse.ArgumentParser(add_help=False) for _ in range(7)
     )
     paths.add_argument("--input", required=True, help="file, folder or glob to read")
     paths.add_argument("--output", required=True, help="folder to write")
@@ -172,7 +203,10 @@ def _parser() -> argparse.ArgumentParser:
     ranking.add_argument("--strategy", choices=strategies, default=strategies[0])
     sampling.add_argument("--rate", type=float, default=SAMPLE_RATE, help="share of subjects")
     sampling.add_argument("--shards", type=int, default=SHARDS)
-    starting.add_argument("--edges", help="table of the links that exist before any change")
+    starting.add_argument("--edges", help="table of the links before any change; default: none")
+    grouping.add_argument(
+        "--group-by", choices=_CONFIG_RULES, default="name", help="what names a configuration"
+    )
 
     parser = argparse.ArgumentParser(prog="linkloom", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
@@ -187,15 +221,16 @@ def _parser() -> argparse.ArgumentParser:
     add("sample", _sample, sampling).add_argument(
         "--single-line", action="store_true", help="the dump has no continuation lines"
     )
-    add("report", _report).add_argument(
-        "--group-by", choices=_CONFIG_RULES, default="name", help="what names a configuration"
-    )
+    add("report", _report, grouping)
+    add("files", _files)
     add("trial", _trial, parsing, iterating, ranking, sampling)
     add("study", _study, parsing, iterating, ranking, sampling).add_argument(
         "--repeats", type=int, default=3
     )
     add("load", _load, parsing)
     add("quarantine", _quarantine, parsing)
+    add("redirects", _redirects).add_argument("--predicate", default=REDIRECT_PREDICATE)
+    add("sketch", _sketch, parsing)
     add("resume", _resume, iterating).add_argument(
         "--stop-after", type=int, help="end this start after that iteration"
     )
@@ -203,7 +238,9 @@ def _parser() -> argparse.ArgumentParser:
     add("encode", _encode)
     add("cut", _cut).add_argument("--shards", type=int, default=16)
     add("merge", _merge, starting)
-    stream = add("stream", _stream, parsing, sampling, starting)
+    add("history", _history, starting)
+    add("refresh", _refresh, starting).add_argument("--ranks", required=True, help="stored ranking")
+    stream = add("stream", _stream, parsing, sampling, starting, grouping)
     stream.add_argument("job", choices=_STREAMS)
     stream.add_argument("--format", default="parquet", help="format of the arriving files")
     stream.add_argument("--files-per-batch", type=int)

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkloom.errors import LinkloomError
-from linkloom.functions.triples import LINK_PREDICATE
+from linkloom.functions.triples import LINK_PREDICATE, REDIRECT_PREDICATE
 from linkloom.operators import sketches, triples
 from linkloom.operators.edges import node_degrees
+from linkloom.operators.redirects import resolve_redirects
 from linkloom.plans.scratch import measured
 from linkloom.sources.batches import KeyedTable
 from linkloom.sources.dumps import read_lines
@@ -32,6 +33,14 @@ def edge_load_job(
     return edges, counts
 
 
+def redirect_job(
+    spark: SparkSession, input_path: str, output_path: str, predicate: str = REDIRECT_PREDICATE
+) -> DataFrame:
+    """Replace ``output_path`` by the dump's ``alias, target, hops``."""
+    steps = triples.extract_links(read_lines(spark, input_path), predicate)
+    return replace_table(resolve_redirects(steps), output_path)
+
+
 def quarantine_job(
     lines: DataFrame, output_path: str, predicate: str = LINK_PREDICATE
 ) -> DataFrame:

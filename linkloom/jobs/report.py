@@ -23,17 +23,24 @@ log = logging.getLogger(__name__)
 def report_job(
     spark: SparkSession, results_path: str, output_path: str, config: ConfigRule = run_group
 ) -> Tables:
-    """Write all comparison tables for the files under ``results_path`` and return them by name.
+    """Report on the records and rankings in ``results_path`` and all its subfolders."""
+    files, lines = read_run_files(spark, results_path), read_rank_lines(spark, results_path)
+    return write_report(files, lines, output_path, config)
+
+
+def write_report(
+    files: DataFrame, lines: DataFrame, output_path: str, config: ConfigRule = run_group
+) -> Tables:
+    """Write all comparison tables for record ``files`` and ranking ``lines``; return them by name.
 
     Broken files are listed and skipped. Without any valid run, ``EmptyInput`` is raised and
     nothing is written. Rank files are optional; without them their tables are empty.
     """
-    records, valid = _parse_records(read_run_files(spark, results_path), config)
+    records, valid = _parse_records(files, config)
     if not valid:
-        raise EmptyInput("valid runs", f"no JSON file under {results_path} holds a run record")
-    lines = read_rank_lines(spark, results_path)
+        raise EmptyInput("valid runs", "none of the JSON files holds a run record")
     on_runs, on_ranks = run_together(
-        spark,
+        files.sparkSession,
         lambda: _report_runs(records, output_path),
         lambda: _report_ranks(lines, output_path, config),
     )

@@ -55,12 +55,14 @@ class Graph:
             F.count_distinct("id").alias("ids"),
             F.count_if(F.col("out_degree") > 0).alias("sources"),
             total("out_degree").alias("edges"),
+            total("in_degree", F.col("out_degree") > 0).alias("onward_edges"),
             F.max("in_degree").alias("in_degree"),
             F.max("out_degree").alias("out_degree"),
         ).first()
         self.num_nodes: int = self._shape["nodes"]
         self.num_edges: int = self._shape["edges"]
         self.num_sources: int = self._shape["sources"]
+        self.num_onward_edges: int = self._shape["onward_edges"]
 
     @classmethod
     def from_names(cls, workspace: Workspace, edges: DataFrame) -> "Graph":
@@ -101,6 +103,12 @@ class Graph:
         """The edges, ready to carry state from sources to targets."""
         return Arcs(self.workspace, self.edges, self.hubs("out_degree"))
 
+    @cached_property
+    def onward(self) -> Arcs:
+        """Like ``forward``, without the edges that lead into dead ends."""
+        rows = self.attach(self.edges, "dst", self.nodes.where("out_degree > 0").select("id"))
+        return Arcs(self.workspace, rows, self.hubs("out_degree"))
+
     @cached_property
     def backward(self) -> Arcs:
         """The edges turned round, ready to carry state from targets to sources."""

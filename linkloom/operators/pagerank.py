@@ -24,6 +24,9 @@ from linkloom.plans.scratch import materialize
 from linkloom.plans.skew import HotKeys
 from linkloom.plans.workspace import Step, repeat
 
+# Setting edges aside costs a shuffle, which fewer edges than this do not earn back.
+MIN_DEFERRED_EDGES = 1_000_000
+
 
 def usable_rank(rank: str = "rank") -> Column:
     """A stored rank as a starting point: the initial rank if it is null or not finite."""
@@ -79,22 +82,26 @@ def power_step(
     updates: Mapping[str, Column],
     nodes: DataFrame | None = None,
     weight: Column | None = None,
+    onward_only: bool = False,
 ) -> Step:
     """One iteration on a laid-out graph, for several rankings at once, with a single shuffle.
 
     The state holds ``id``, ``out_degree`` and a rank column for each key of ``updates``. An update
     gives the new rank from the columns of ``nodes`` and from the mass received, which it finds
     under the rank column's own name. With an edge ``weight``, ``out_degree`` must be its sum.
+    ``onward_only`` leaves out the pages without out-links, on whose ranks no other rank depends.
     """
-    nodes = graph.nodes if nodes is None else nodes
     target, has_links = receiver(), F.col("out_degree") > 0
+    nodes = graph.nodes if nodes is None else nodes
+    nodes = nodes.where(has_links) if onward_only else nodes
     shares = [F.try_divide(name, "out_degree").alias(name) for name in updates]
     sums = [F.sum(name if weight is None else F.col(name) * weight).alias(name) for name in updates]
     new_ranks = [update.alias(name) for name, update in updates.items()]
 
     def step(state: DataFrame) -> DataFrame:
+        arcs = graph.onward if onward_only else graph.forward
         senders = state.where(has_links).select("id", *shares)
-        received = graph.forward.send(senders).groupBy(target).agg(*sums)
+        received = arcs.send(senders).groupBy(target).agg(*sums)
         return nodes.join(received, "id", "left").select("id", "out_degree", *new_ranks)
 
     return step
@@ -102,10 +109,14 @@ def power_step(
 
 @dataclass(frozen=True)
 class RankLoop:
-    """A ranking strategy: its first state, its iteration, and how a state becomes the result."""
+    """A ranking strategy: its first state, its iteration, and how a state becomes the result.
+
+    ``early_step`` may stand in for ``step`` in any iteration but the last.
+    """
 
     start: DataFrame
     step: Step
+    early_step: Step
     finish: Step
 
     @classmethod
@@ -119,20 +130,33 @@ class RankLoop:
             received = sum_contributions(contributions(attach_source_rank(edges, ranks, hubs)))
             return restore_unlinked_nodes(nodes, received).select("node", "out_degree", new_rank)
 
-        return cls(init_ranks(nodes), step, lambda ranks: materialize(ranks.select("node", "rank")))
+        def finish(ranks: DataFrame) -> DataFrame:
+            return materialize(ranks.select("node", "rank"))
+
+        return cls(init_ranks(nodes), step, step, finish)
 
     @classmethod
     def copartitioned(cls, graph: Graph, damping: float = DAMPING) -> "RankLoop":
-        """Keep the graph in place, and move only partial sums."""
+        """Keep the graph in place, and move only partial sums.
+
+        In a sample most links lead to pages whose own links were not taken. If that holds for a
+        large graph, those links are followed in the last iteration only.
+        """
+        update = {"rank": damp(F.col("rank"), damping)}
+        into_dead_ends = graph.num_edges - graph.num_onward_edges
+        is_worth_it = into_dead_ends > max(graph.num_onward_edges, MIN_DEFERRED_EDGES)
         return cls(
             init_ranks(graph.nodes.select("id", "out_degree")),
-            power_step(graph, {"rank": damp(F.col("rank"), damping)}),
+            power_step(graph, update),
+            power_step(graph, update, onward_only=is_worth_it),
             lambda state: graph.publish(state, "rank"),
         )
 
     def state_after(self, iterations: int = ITERATIONS) -> DataFrame:
         """The state after this many iterations."""
-        return repeat(self.step, self.start, iterations)
+        if iterations == 0:
+            return self.start
+        return self.step(repeat(self.early_step, self.start, iterations - 1))
 
     def run(self, iterations: int = ITERATIONS) -> DataFrame:
         """``node, rank`` after this many iterations."""
@@ -141,9 +165,9 @@ class RankLoop:
     def run_timed(self, iterations: int = ITERATIONS) -> tuple[DataFrame, list[float]]:
         """``node, rank`` and the seconds that each iteration took to compute and store."""
         state, seconds = self.start, []
-        for _ in range(iterations):
+        for left in reversed(range(iterations)):
             started = time.perf_counter()
-            state = self.step(state).checkpoint()
+            state = (self.early_step if left else self.step)(state).checkpoint()
             seconds.append(time.perf_counter() - started)
         return self.finish(state), seconds
 

@@ -12,7 +12,7 @@ from linkloom.operators.edges import node_degrees
 from linkloom.plans.scratch import materialize
 
 # A placement is accepted once no shard exceeds the mean by this factor plus this many edges.
-MAX_IMBALANCE = 1.25
+MAX_IMBALANCE = 1.4
 IMBALANCE_SLACK = 100
 
 # A node with more edges than this many shards hold unbalances its row and column in any draw.

@@ -79,7 +79,7 @@ FROM stored_ranks WHERE node <> '' AND isfinite(rank)"""
 
 
 def rank_convergence_trace(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far ranks still move in each iteration, to judge whether ten are enough."""
+    """How far ranks still move in each iteration, to see whether ten are enough."""
     return rank_insights.convergence_trace(link_edges(spark, data_dir))
 
 

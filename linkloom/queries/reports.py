@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linkloom.jobs.report import load_rank_files, load_run_records, top_pages_job
+from linkloom.errors import EmptyInput
+from linkloom.jobs.report import load_rank_files, load_run_records, top_pages_job, write_report
 from linkloom.operators import clusters, rank_files, rank_stats, run_records, run_stats
 from linkloom.plans.scratch import scratch_path
 from linkloom.queries import sql_parts as sql
@@ -67,6 +68,18 @@ def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 RUN_SUMMARY_SQL = f"WITH {sql.RUNS}, {sql.RUN_SUMMARY} SELECT * FROM summary"
 
 
+def report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """That summary as read back from the full report, which writes every comparison table."""
+    files, lines = (read_table(spark, data_dir, name) for name in ("run_files", "rank_lines"))
+    try:
+        return write_report(files, lines, scratch_path(spark, "report"))["summary"]
+    except EmptyInput:
+        return run_summary(spark, data_dir).limit(0)
+
+
+REPORT_JOB_SQL = RUN_SUMMARY_SQL
+
+
 def format_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each configuration's summary as ``mean ± std`` text."""
     return run_stats.format_summary(run_summary(spark, data_dir))

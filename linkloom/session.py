@@ -11,6 +11,7 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     # Loops checkpoint often; Spark removes each checkpoint once nothing refers to it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.cleaner.periodicGC.interval": "5min",
     # A loop repeats the same few stages, whose generated code should stay compiled.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression dominates plan building.

@@ -23,6 +23,13 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path, recursiveFileLookup=True)
 
 
+def read_named_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``file, value``: every line with the file it stands in, but not its place there."""
+    if _is_table(path):
+        return spark.read.schema("file string, value string").parquet(path)
+    return read_lines(spark, path).select(unescaped(FILE_URL).alias("file"), "value")
+
+
 def read_ordered_lines(spark: SparkSession, path: str, names: str | None = None) -> DataFrame:
     """``file, pos, value``: every line with its number in its file, from 1.
 

@@ -1,7 +1,8 @@
 """Results folders: JSON records of ranking runs and CSV rankings, at any depth."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, LongType, StringType, StructType
 
 from linkloom.sources.dumps import read_ordered_lines
@@ -45,9 +46,12 @@ def read_paths(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_run_files(spark: SparkSession, folder: str) -> DataFrame:
     """``path, content`` of every non-empty ``.json`` file under ``folder``."""
-    files = spark.read.text(
-        folder, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.json"
-    )
+    return whole_json_files(spark.read, folder)
+
+
+def whole_json_files(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+    """The same from a batch or stream reader. Texts stay unparsed, so broken ones can be named."""
+    files = reader.text(folder, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.json")
     return files.select(unescaped(FILE_URL).alias("path"), F.col("value").alias("content"))
 
 

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from linkloom.session import private_session
 
@@ -46,6 +46,10 @@ class StreamJob(ABC):
         self.spark = spark
         self.output_path = output_path
 
+    def read(self, reader: DataStreamReader, feed: Feed) -> DataFrame:
+        """The arriving rows, in ``input_schema``."""
+        return reader.schema(self.input_schema).load(feed.folder, feed.format)
+
     def transform(self, arrivals: DataFrame) -> DataFrame:
         """The streaming plan. Where it aggregates, only rows that changed are passed on."""
         return arrivals
@@ -63,10 +67,10 @@ class StreamJob(ABC):
         settings = dict(_STATE_SETTINGS)
         if feed.state_partitions:
             settings["spark.sql.shuffle.partitions"] = str(feed.state_partitions)
-        reader = private_session(self.spark, settings).readStream.schema(self.input_schema)
+        reader = private_session(self.spark, settings).readStream
         if feed.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", feed.files_per_batch)
-        arrivals = reader.load(feed.folder, feed.format, recursiveFileLookup=True)
+        arrivals = self.read(reader.option("recursiveFileLookup", True), feed)
         trigger = {"processingTime": feed.interval} if feed.interval else {"availableNow": True}
         return (
             self.transform(arrivals)

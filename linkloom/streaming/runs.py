@@ -1,28 +1,40 @@
 """Streams of run records."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
+from linkloom.functions.paths import ConfigRule, run_group
 from linkloom.operators.run_records import parse_run_files, valid_runs
 from linkloom.operators.run_stats import run_summary
 from linkloom.sources.batches import KeyedTable
+from linkloom.sources.results import whole_json_files
 from linkloom.sources.tables import SCHEMAS
-from linkloom.streaming.base import StreamJob
+from linkloom.streaming.base import Feed, StreamJob
 
 _TIME_COLUMNS = ("total_mean", "total_std", "total_min", "total_max")
 
 
 class RunSummary(StreamJob):
-    """Keeps each configuration's run count and total-time statistics, skipping broken records."""
+    """Keeps each configuration's run count and total-time statistics, skipping broken records.
+
+    A ``json`` feed brings the record files themselves; any other brings ``path, content`` rows.
+    """
 
     input_schema = SCHEMAS["run_files"]
 
-    def __init__(self, spark: SparkSession, output_path: str):
+    def __init__(self, spark: SparkSession, output_path: str, config: ConfigRule = run_group):
         super().__init__(spark, output_path)
+        self._config = config
         schema = "config string, runs bigint, " + ", ".join(f"{c} double" for c in _TIME_COLUMNS)
         self._summary = KeyedTable(spark, f"{output_path}/summary", schema, ["config"])
 
+    def read(self, reader: DataStreamReader, feed: Feed) -> DataFrame:
+        if feed.format == "json":
+            return whole_json_files(reader, feed.folder)
+        return super().read(reader, feed)
+
     def transform(self, arrivals: DataFrame) -> DataFrame:
-        summary = run_summary(valid_runs(parse_run_files(arrivals)))
+        summary = run_summary(valid_runs(parse_run_files(arrivals, self._config)))
         return summary.select("config", "runs", *_TIME_COLUMNS)
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:

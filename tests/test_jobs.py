@@ -10,11 +10,13 @@ from linkloom.cli import main
 from linkloom.errors import EmptyInput, ProgressMismatch
 from linkloom.functions.triples import LINK_PREDICATE
 from linkloom.jobs.changes import LinkTable
+from linkloom.jobs.load import edge_load_job
 from linkloom.jobs.rank import RankOptions, rank_job, run_record
 from linkloom.jobs.report import report_job
 from linkloom.jobs.resume import resumable_rank_job
 from linkloom.jobs.sample import sample_job
 from linkloom.sources.tables import SCHEMAS
+from linkloom.streaming.runs import RunSummary
 from tests import brute_force, edits
 from tests.support import by_key, data_dir, edge_table, rows_of, table
 
@@ -146,8 +148,10 @@ def test_table_commands_work_on_each_others_tables(spark, dump, tmp_path):
     def stored(name: str):
         return spark.read.parquet(str(tmp_path / name))
 
-    for _ in range(2):
-        assert command("load", dump, tmp_path / "graph") == 0
+    _, counts = edge_load_job(spark, dump, str(tmp_path / "graph"))
+    stages = ("num_links", "wikilink_lines", "parsed_lines", "total_lines")
+    assert counts == {stage: len(EDGES) + extra for extra, stage in enumerate(stages)}
+    assert command("load", dump, tmp_path / "graph") == 0
     assert rows_of(stored("graph/edges")) == [(*edge, 1 + (edge == EDGES[0])) for edge in EDGES]
     assert stored("graph/nodes").count() == len(brute_force.nodes_of(EDGES))
 
@@ -168,12 +172,44 @@ def test_table_commands_work_on_each_others_tables(spark, dump, tmp_path):
     assert reasons == {1: "comment", len(LINES) + 3: "other_predicate"}
 
 
-def test_the_merge_command(spark, tmp_path):
+def test_commands_that_inspect_a_dump(spark, dump, tmp_path, capsys):
+    assert command("redirects", dump, tmp_path / "aliases", "--predicate=p") == 0
+    assert rows_of(spark.read.parquet(str(tmp_path / "aliases"))) == [("a", "b", 1)]
+    assert command("sketch", dump, tmp_path / "sketches") == 0
+    assert f" {len(EDGES)}|" in capsys.readouterr().out
+
+
+def test_commands_on_link_changes(spark, tmp_path):
+    day, base = tmp_path / "day", f"--edges={tmp_path}/base"
     edge_table(spark, edits.BASE).write.parquet(str(tmp_path / "base"))
-    table(spark, edits.feed(), SCHEMAS["link_changes"]).write.parquet(str(tmp_path / "day"))
-    assert command("merge", tmp_path / "day", tmp_path / "links", f"--edges={tmp_path}/base") == 0
-    merged = LinkTable(spark, str(tmp_path / "links")).edges().select("src", "dst")
-    assert rows_of(merged) == sorted(edits.final_edges(edits.feed()))
+    table(spark, edits.feed(), SCHEMAS["link_changes"]).write.parquet(str(day))
+    final = sorted(edits.final_edges(edits.feed()))
+
+    assert command("merge", day, tmp_path / "links", base) == 0
+    assert rows_of(LinkTable(spark, str(tmp_path / "links")).edges().select("src", "dst")) == final
+
+    assert command("history", day, tmp_path / "history", base) == 0
+    history = spark.read.parquet(str(tmp_path / "history"))
+    assert rows_of(history.where("valid_to IS NULL").select("src", "dst")) == final
+
+    ranks, stored = str(tmp_path / "ranks"), {"a": 4.0, "vanished": 2.0}
+    table(spark, stored.items(), SCHEMAS["stored_ranks"]).write.parquet(ranks)
+    assert command("refresh", day, ranks, base, f"--ranks={ranks}") == 0
+    expected = brute_force.pagerank(final, 5, start=stored)
+    assert by_key(spark.read.parquet(ranks)) == pytest.approx(expected)
+
+
+def test_commands_on_arriving_run_records(spark, tmp_path):
+    (tmp_path / "results" / "deep").mkdir(parents=True)
+    for name, seconds in (("run1.json", 1), ("deep/run2.json", 3), ("run3.txt", 9)):
+        record = json.dumps({"total_time_seconds": seconds}, indent=2)
+        (tmp_path / "results" / name).write_text(record)
+    results, output = tmp_path / "results", tmp_path / "summary"
+    assert command("stream", results, output, "run-summary", "--format=json") == 0
+    assert rows_of(RunSummary(spark, str(output)).result()) == [("run", 2, 2.0, 1.0, 1.0, 3.0)]
+    assert command("files", results, tmp_path / "files") == 0
+    listed = spark.read.parquet(str(tmp_path / "files")).select("source_file", "group_files")
+    assert by_key(listed) == {"run1.json": 2, "run2.json": 2}
 
 
 def test_the_stream_command_reads_plain_text(spark, tmp_path):

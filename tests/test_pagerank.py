@@ -47,6 +47,16 @@ def test_an_iteration_never_shuffles_the_graph(spark, as_if_huge, edges, shuffle
     assert len([line for line in exchanges if "(node#" not in line]) == shuffles
 
 
+def test_dead_ends_can_wait_for_the_last_iteration(spark, as_if_huge, monkeypatch):
+    monkeypatch.setattr(pagerank, "MIN_DEFERRED_EDGES", 0)
+    edges = brute_force.hub_graph() | {("index", f"leaf{number}") for number in range(100)}
+    expected = pytest.approx(brute_force.pagerank(edges, 3))
+    with graphs.open_graph(edge_table(spark, edges)) as graph:
+        loop = pagerank.RankLoop.copartitioned(graph)
+        assert loop.early_step(loop.start).count() == graph.num_sources
+        assert by_key(loop.run(3)) == expected and by_key(loop.run_timed(3)[0]) == expected
+
+
 def test_pages_with_equal_hashes_stay_apart(spark, monkeypatch):
     monkeypatch.setattr(graphs, "name_hash", lambda name: F.pmod(F.xxhash64(name), F.lit(40)))
     edges = brute_force.odd_graph()
