@@ -17,10 +17,14 @@ _OPPOSITE = {"ancestor": "descendant", "descendant": "ancestor"}
 def weak_components(edges: DataFrame) -> DataFrame:
     """``node, component, size`` ignoring direction; a component goes by its smallest name."""
     with open_graph(edges) as graph:
-        rows = graph.edges.union(reverse(graph.edges)).union(graph.self_arcs())
-        arcs = Arcs(graph.workspace, rows, graph.all_hubs)
-        spread = MinimumSpread(arcs, {"label": F.col("label")})
-        return name_groups(graph, _least_ids(graph, spread, {"label": "label"}), "component")
+        return name_groups(graph, weak_labels(graph), "component")
+
+
+def weak_labels(graph: Graph) -> DataFrame:
+    """``id, label`` for every node, the label being the least id that it is connected with."""
+    rows = graph.edges.union(reverse(graph.edges)).union(graph.self_arcs())
+    spread = MinimumSpread(Arcs(graph.workspace, rows, graph.all_hubs), {"label": F.col("label")})
+    return _least_ids(graph, spread, {"label": "label"})
 
 
 def strong_components(edges: DataFrame) -> DataFrame:

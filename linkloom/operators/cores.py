@@ -1,16 +1,26 @@
-"""Core decomposition: how deep each page sits in the densely linked part of the graph."""
+"""Core decomposition: how deep each page sits in the densely linked part of the graph.
+
+The loop's state has per ``id`` an estimate ``core`` that is never too low, whether it just
+``fell``, and how many more neighbours reach it than it needs, as ``spare``.
+"""
+
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.functions.numbers import total
+from linkloom.operators.components import weak_labels
 from linkloom.operators.graph import Graph, open_graph, receiver
 from linkloom.plans.scratch import checkpoint
+from linkloom.plans.skew import lookup
 
 # Revisiting only the affected nodes takes more stages. That pays on a graph of this many edges,
-# once the estimates fall by less than this much per node in an iteration.
+# once less than this share of the estimates falls in an iteration.
 SPARSE_FROM_EDGES = 5_000_000
-SPARSE_BELOW_DROP = 0.05
+SPARSE_BELOW_SHARE = 0.05
+
+# A loop that still runs after this many iterations is probably unravelling long chains.
+ITERATIONS_PER_COLLAPSE = 50
 
 
 def core_numbers(edges: DataFrame) -> DataFrame:
@@ -22,47 +32,67 @@ def core_numbers(edges: DataFrame) -> DataFrame:
     with open_graph(edges) as graph:
         neighbours = graph.undirected()
         degrees = neighbours.nodes.selectExpr("id", "out_degree - 1 AS degree")
-        state = degrees.withColumnRenamed("degree", "core")
+        state, fallen = degrees.withColumnRenamed("degree", "core"), graph.num_nodes
         is_large = neighbours.num_edges >= SPARSE_FROM_EDGES
-        estimated = drop = neighbours.num_edges - neighbours.num_nodes
-        while drop > (SPARSE_BELOW_DROP * graph.num_nodes if is_large else 0):
-            sent = neighbours.forward.send(state)
-            offers = sent.selectExpr("dst AS id", "IF(src = dst, 0, core) AS offer")
-            state, figures = checkpoint(_h_index(offers), sum=total("core"))
-            estimated, drop = figures["sum"], estimated - figures["sum"]
-        if drop:
-            state = _settle_sparsely(neighbours, state)
-        return graph.publish(degrees.join(state, "id"), "degree", F.col("core").cast("int"))
-
-
-def _settle_sparsely(neighbours: Graph, state: DataFrame) -> DataFrame:
-    """Recompute a node only once more of its neighbours have fallen than it had to ``spare``."""
-    state = state.withColumn("spare", F.lit(-1))
-    while True:
-        doubtful = neighbours.forward.send(state.where("spare < 0").select("id"))
-        asked = neighbours.attach(doubtful, "dst", state.select("id", "core"))
-        offers = asked.selectExpr("src AS id", "IF(src = dst, 0, dst_core) AS offer")
-        recomputed = _h_index(offers).toDF("id", "new_core", "new_spare")
-        updated = state.join(recomputed, "id", "left").selectExpr(
-            "id",
-            "coalesce(new_core, core) AS core",
-            "coalesce(new_spare, spare) AS spare",
-            "new_core < core AS fell",
-        )
-        stored, figures = neighbours.workspace.store(updated, fell=F.count_if("fell"))
-        if not figures["fell"]:
-            return stored
-        losses = neighbours.forward.send(stored.where("fell")).groupBy(receiver()).count()
-        state = stored.join(losses, "id", "left").selectExpr(
-            "id", "core", "spare - coalesce(count, 0) AS spare"
-        )
+        for iteration in count(1):
+            if iteration % ITERATIONS_PER_COLLAPSE == 0:
+                state, fallen = _revisit_all(neighbours, _collapse_chains(neighbours, state))
+            elif is_large and fallen < SPARSE_BELOW_SHARE * graph.num_nodes:
+                state, fallen = _revisit_affected(neighbours, state)
+            else:
+                state, fallen = _revisit_all(neighbours, state)
+            if not fallen:
+                return graph.publish(degrees.join(state, "id"), "degree", F.col("core").cast("int"))
+
+
+def _revisit_all(neighbours: Graph, state: DataFrame) -> tuple[DataFrame, int]:
+    """Recompute every estimate; return the new state and how many fell."""
+    sent = neighbours.forward.send(state)
+    offers = sent.selectExpr("dst AS id", "IF(src = dst, -core, core) AS offer")
+    state, figures = checkpoint(_h_index(offers), fallen=F.count_if("fell"))
+    return state, figures["fallen"]
+
+
+def _revisit_affected(neighbours: Graph, state: DataFrame) -> tuple[DataFrame, int]:
+    """Recompute only the nodes that saw more neighbours fall than they had to spare."""
+    losses = neighbours.forward.send(state.where("fell")).groupBy(receiver()).count()
+    weakened = state.join(losses, "id", "left").selectExpr(
+        "id", "core", "spare - coalesce(count, 0) AS spare", "false AS fell"
+    )
+    doubtful = neighbours.forward.send(weakened.where("spare < 0").select("id"))
+    asked = neighbours.attach(doubtful, "dst", state.select("id", "core"))
+    offers = asked.selectExpr("src AS id", "IF(src = dst, -dst_core, dst_core) AS offer")
+    updated = weakened.where("spare >= 0").unionByName(_h_index(offers))
+    state, figures = neighbours.workspace.store(updated, fallen=F.count_if("fell"))
+    return state, figures["fallen"]
+
+
+def _collapse_chains(neighbours: Graph, state: DataFrame) -> DataFrame:
+    """Lower at once the estimates that would otherwise fall one after the other.
+
+    A node with nothing to spare falls as soon as a neighbour with the same estimate does. So in a
+    connected group of such nodes, all fall if one does.
+    """
+    before, _ = _revisit_all(neighbours, state)
+    after, _ = _revisit_all(neighbours, before)
+    tight = neighbours.attach_both(neighbours.edges, before.where("spare = 0"))
+    level = tight.where("src_core = dst_core AND src < dst")
+    chains = neighbours.derive(level.select("src", "dst"))
+    labels = weak_labels(chains)
+    doomed = labels.join(after.where("fell"), "id").select("label").distinct()
+    members = lookup(labels, doomed, ["label"], max_rows=chains.num_nodes)
+    neighbours.workspace.size_for(neighbours.num_edges)
+    lowered = after.join(members, "id", "left").selectExpr(
+        "id", "IF(label IS NULL OR fell, core, core - 1) AS core"
+    )
+    return neighbours.workspace.store(lowered)[0]
 
 
 def _h_index(offers: DataFrame) -> DataFrame:
-    """Per ``id``, the largest ``core`` that as many offers reach, and the ``spare`` ones that do.
+    """The state in which each ``core`` is the largest number that as many offers reach.
 
-    The window sees a count per distinct offer, of which there are at most 2 * sqrt(edges), and
-    never a row per neighbour.
+    A node's own old estimate comes negated, so that it supports nothing. The window sees a count
+    per distinct offer, of which there are at most 2 * sqrt(edges), never a row per neighbour.
     """
     reaching = "sum(count) OVER (PARTITION BY id ORDER BY offer DESC ROWS UNBOUNDED PRECEDING)"
     return (
@@ -70,6 +100,9 @@ def _h_index(offers: DataFrame) -> DataFrame:
         .count()
         .selectExpr("id", "offer", f"{reaching} AS reaching")
         .groupBy("id")
-        .agg(F.expr("max(struct(least(offer, reaching) AS core, reaching)) AS best"))
-        .selectExpr("id", "best.core", "best.reaching - best.core AS spare")
+        .agg(
+            F.expr("max(struct(least(offer, reaching) AS core, reaching)) AS new"),
+            F.expr("-min(offer) AS old"),
+        )
+        .selectExpr("id", "new.core", "new.reaching - new.core AS spare", "new.core < old AS fell")
     )

@@ -2,6 +2,7 @@
 
 from collections import Counter
 from itertools import combinations, pairwise, permutations
+from unittest.mock import Mock
 
 import pytest
 
@@ -147,11 +148,21 @@ def test_core_numbers(case):
 
 def test_cores_settle_the_same_when_only_affected_nodes_are_revisited(spark, monkeypatch):
     monkeypatch.setattr(cores, "SPARSE_FROM_EDGES", 0)
-    monkeypatch.setattr(cores, "SPARSE_BELOW_DROP", 100)
+    monkeypatch.setattr(cores, "SPARSE_BELOW_SHARE", 1)
     edges = brute_force.odd_graph()
     assert by_key(cores.core_numbers(edge_table(spark, edges))) == expected_cores(edges)
 
 
+def test_cores_of_long_chains_fall_at_once(spark, monkeypatch):
+    monkeypatch.setattr(cores, "ITERATIONS_PER_COLLAPSE", 2)
+    h_index = Mock(wraps=cores._h_index)
+    monkeypatch.setattr(cores, "_h_index", h_index)
+    tail, ring = ([f"{kind}{number}" for number in range(100)] for kind in ("tail", "ring"))
+    edges = {*combinations("abcd", 2), *pairwise(["a", *tail]), *pairwise(["b", *ring, "c"])}
+    assert by_key(cores.core_numbers(edge_table(spark, edges))) == expected_cores(edges)
+    assert h_index.call_count < 10
+
+
 @on_every_graph("node_triangles")
 def test_node_triangles(case):
     edges, run = case
