@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from linkloom.errors import EmptyInput
 from linkloom.functions.numbers import is_finite
-from linkloom.functions.ranks import DAMPING, ITERATIONS
+from linkloom.functions.ranks import DAMPING, ITERATIONS, base_rank
 from linkloom.functions.triples import LINK_PREDICATE
 from linkloom.operators import triples
 from linkloom.operators.graph import Graph
@@ -50,6 +50,8 @@ class RankOptions:
     single_file: bool = False
 
     def __post_init__(self) -> None:
+        """Reject bad values before a dump is read."""
+        base_rank(self.damping)
         if self.iterations < 0:
             raise ValueError(f"the number of iterations cannot be negative, got {self.iterations}")
 

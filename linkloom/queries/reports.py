@@ -69,7 +69,7 @@ RUN_SUMMARY_SQL = f"WITH {sql.RUNS}, {sql.RUN_SUMMARY} SELECT * FROM summary"
 
 
 def report_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """That summary as read back from the full report, which writes every comparison table."""
+    """The summary per configuration, from a report that also writes every comparison table."""
     files, lines = (read_table(spark, data_dir, name) for name in ("run_files", "rank_lines"))
     try:
         return write_report(files, lines, scratch_path(spark, "report"))["summary"]

@@ -4,7 +4,8 @@ from abc import ABC, abstractmethod
 from dataclasses import dataclass
 from typing import ClassVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from linkloom.session import private_session
@@ -18,6 +19,24 @@ _STATE_SETTINGS = {
 }
 
 
+def with_arrival(rows: DataFrame) -> DataFrame:
+    """Add ``arrived``. In a stream the current time is that of the batch, so it names the batch."""
+    return rows.withColumn("arrived", F.current_timestamp())
+
+
+def is_new() -> Column:
+    """Aggregate over rows ``with_arrival``: whether the whole group came in the current batch."""
+    return (F.min("arrived") == F.max("arrived")).alias("is_new")
+
+
+def first_sightings(rows: DataFrame) -> DataFrame:
+    """Each distinct row of a stream, in the batch that first brings it.
+
+    Unlike ``dropDuplicates``, this merges copies before the shuffle, however many there are.
+    """
+    return with_arrival(rows).groupBy(*rows.columns).agg(is_new()).where("is_new").drop("is_new")
+
+
 @dataclass(frozen=True)
 class Feed:
     """A folder into which complete files arrive, and how to follow it.

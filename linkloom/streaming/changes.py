@@ -12,7 +12,7 @@ from linkloom.operators.pagerank import most_central
 from linkloom.plans.ordering import group_leaders
 from linkloom.sources.batches import BatchFolders, KeyedTable
 from linkloom.sources.tables import SCHEMAS
-from linkloom.streaming.base import StreamJob
+from linkloom.streaming.base import StreamJob, first_sightings
 
 LATE_AFTER = timedelta(minutes=10)
 TREND_WINDOW = "24 hours"
@@ -50,30 +50,27 @@ class LinkActivity(StreamJob):
 
         Streams cannot count distinct values directly, and this keeps no set of pages in one row.
         """
-        is_change = F.col("is_change")
+        is_change, either_kind = F.col("is_change"), F.explode(F.lit([True, False]))
         delay = F.unix_micros("logged_at") - F.unix_micros("changed_at")
         is_late = delay > LATE_AFTER // timedelta(microseconds=1)
         change = F.struct("change_id", "op", is_late.alias("is_late"))
-        return (
-            arrivals.where(is_valid_change())
-            .withColumn("is_change", F.explode(F.lit([True, False])))
-            .select(
+        facts = arrivals.where(is_valid_change()).withColumn("is_change", either_kind)
+        return first_sightings(
+            facts.select(
                 utc_floor("changed_at", timedelta(hours=1)).alias("hour_start"),
                 F.when(is_change, change).alias("change"),
                 F.when(~is_change, F.col("src")).alias("page"),
             )
-            .dropDuplicates()
-            .groupBy("hour_start")
-            .agg(
-                F.count_if(F.col("change.op") == "add").alias("adds"),
-                F.count_if(F.col("change.op") == "remove").alias("removes"),
-                F.count("page").alias("pages"),
-                F.count_if("change.is_late").alias("late"),
-            )
         )
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
-        self._hours.upsert(rows, batch)
+        news = rows.groupBy("hour_start").agg(
+            F.count_if(F.col("change.op") == "add").alias("adds"),
+            F.count_if(F.col("change.op") == "remove").alias("removes"),
+            F.count("page").alias("pages"),
+            F.count_if("change.is_late").alias("late"),
+        )
+        self._hours.upsert(_added_to(self._hours.read(), news, ["hour_start"]), batch)
 
     def result(self) -> DataFrame:
         return self._hours.read()
@@ -97,19 +94,20 @@ class TrendingTargets(StreamJob):
         self._lists = KeyedTable(spark, f"{output_path}/windows", lists, ["window_start"])
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
-        return (
-            arrivals.where(is_valid_change())
-            .dropDuplicates(["change_id"])
-            .groupBy(F.window("changed_at", TREND_WINDOW, TREND_SLIDE), "dst")
+        return first_sightings(arrivals.where(is_valid_change()).drop("src", "logged_at"))
+
+    def write_batch(self, rows: DataFrame, batch: int) -> None:
+        news = (
+            rows.groupBy(F.window("changed_at", TREND_WINDOW, TREND_SLIDE), "dst")
             .agg(F.expr("sum(IF(op = 'add', 1, -1)) AS gain"))
             .selectExpr("window.start AS window_start", "dst", "gain")
         )
-
-    def write_batch(self, rows: DataFrame, batch: int) -> None:
-        self._gains.upsert(rows.sortWithinPartitions("window_start"), batch)
         micros = F.unix_micros("window_start")
-        span = rows.agg(F.min(micros), F.max(micros)).first()
+        span = news.agg(F.min(micros), F.max(micros)).first()
         touched = F.col("window_start").between(*(F.timestamp_micros(F.lit(end)) for end in span))
+        gains = _added_to(self._gains.read().where(touched), news, ["window_start", "dst"])
+        self._gains.upsert(gains.sortWithinPartitions("window_start"), batch)
+
         order = [F.desc("gain"), "dst"]
         best = group_leaders(self._gains.read().where(touched), ["window_start"], order, self._k)
         entry = F.when(F.col("gain") > 0, F.struct("position", "dst", "gain"))
@@ -143,3 +141,11 @@ class RankRefresh(StreamJob):
 
     def result(self) -> DataFrame:
         return self._publications.read_last()
+
+
+def _added_to(stored: DataFrame, news: DataFrame, keys: list[str]) -> DataFrame:
+    """For the keys in ``news``, its counts plus those already ``stored``."""
+    counts = [name for name in news.columns if name not in keys]
+    earlier = stored.select(*keys, F.struct(*counts).alias("earlier"))
+    sums = (F.expr(f"{name} + coalesce(earlier.{name}, 0) AS {name}") for name in counts)
+    return news.join(earlier, keys, "left").select(*keys, *sums)

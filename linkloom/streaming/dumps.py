@@ -9,7 +9,7 @@ from linkloom.operators.triples import classify_lines, line_counts
 from linkloom.sources.batches import BatchFolders
 from linkloom.sources.dumps import shard_folders
 from linkloom.sources.tables import SCHEMAS, empty_table
-from linkloom.streaming.base import StreamJob
+from linkloom.streaming.base import StreamJob, is_new, with_arrival
 
 
 class EdgeExtraction(StreamJob):
@@ -28,17 +28,12 @@ class EdgeExtraction(StreamJob):
         self._counts = BatchFolders(spark, f"{output_path}/counts", schema)
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
-        """One aggregate with a row per edge, and a row per batch and outcome to count lines.
-
-        In a stream the current time is that of the batch, and the same in a replay. An edge is
-        new if its first and its latest mention came in the same batch.
-        """
-        now = F.current_timestamp()
-        lines = classify_lines(arrivals, self._predicate).withColumns({"batch": now, "seen": now})
+        """One aggregate with a row per edge, and a row per batch and outcome to count lines."""
+        lines = with_arrival(classify_lines(arrivals, self._predicate))
+        lines = lines.withColumn("batch", F.col("arrived"))
         per_edge, per_batch = ["src", "dst"], ["batch", "outcome"]
-        return lines.groupingSets([per_edge, per_batch], *per_edge, *per_batch).agg(
-            F.count("*").alias("mentions"), (F.min("seen") == F.max("seen")).alias("is_new")
-        )
+        grouped = lines.groupingSets([per_edge, per_batch], *per_edge, *per_batch)
+        return grouped.agg(F.count("*").alias("mentions"), is_new())
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
         counts = (count.alias(name) for name, count in line_counts().items())
