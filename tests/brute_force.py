@@ -74,7 +74,7 @@ def best_first(ranks: dict[str, float]) -> list[str]:
 def distances(targets: dict[str, set[str]], origin: str) -> dict[str, int]:
     found, queue = {origin: 0}, [origin]
     for node in queue:
-        for target in targets[node] - found.keys():
+        for target in targets[node].difference(found):
             found[target] = found[node] + 1
             queue.append(target)
     return found
