@@ -104,7 +104,9 @@ class _TreeBuilder:
                 return
             self._make_room_in_table(tag)
         elif tag in BLOCKS:
-            if tag in ("li", "dd", "dt"):
+            if tag == "table":
+                self._close((tag,), self._innermost((*CELLS, "caption")))
+            elif tag in ("li", "dd", "dt"):
                 self._close(("li",) if tag == "li" else ("dd", "dt"), self._fences[-1][2])
             self._close(("p",), self._fences[-1][0])
             if tag in HEADINGS:
@@ -132,7 +134,8 @@ class _TreeBuilder:
         elif self._innermost((tag,)) > scope:
             # An inline element that ends inside a block: it takes in nothing after that block.
             depth = self._depths[tag].pop()
-            self._stack[depth] = Element("span", children=self._stack[depth - 1].children)
+            self._stack[depth] = Element("span")
+            self._attach(self._stack[depth], depth - 1)
 
     def _make_room_in_table(self, tag: str) -> None:
         """Close what cannot hold this part of a table, and open the parents that it implies."""
@@ -145,8 +148,8 @@ class _TreeBuilder:
                 self._open(implied)
         self._pop_to(depth + 1)
 
-    def _attach(self, child: Element | str) -> None:
-        parent = self._stack[-1]
+    def _attach(self, child: Element | str, depth: int = -1) -> None:
+        parent = self._stack[depth]
         if parent.tag in _TABLE_FRAME and (isinstance(child, str) or child.tag not in _TABLE_PARTS):
             # What stands in a table outside its cells is shown before the table.
             self._stack[self._depths["table"][-1] - 1].children.insert(-1, child)
