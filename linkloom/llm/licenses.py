@@ -146,7 +146,8 @@ def _matches(
     weight = np.append(0, np.cumsum(pattern.weights[places[order]]))
     first, last = np.searchsorted(spot, [spot - pattern.slack, spot + pattern.slack + 1])
     needed = pattern.min_coverage - 1 + pattern.weights[pattern.rare_places()].sum() - _ROUNDING
-    hopeful = is_new(spot) & (weight[last] - weight[first] >= needed)
+    hopeful = np.flatnonzero(is_new(spot) & (weight[last] - weight[first] >= needed))
+    votes = np.searchsorted(spot, spot[hopeful], "right") - hopeful
     file, start, spot = file[hopeful], start[hopeful], spot[hopeful]
 
     low, high = words.offsets[file], words.offsets[file + 1]
@@ -154,7 +155,7 @@ def _matches(
     # An edited notice matches at a few neighbouring starts, of which the best is reported.
     passed = np.flatnonzero(score)
     cluster = np.cumsum(np.diff(spot[passed], prepend=0) > 2 * pattern.slack)
-    best = passed[np.lexsort((-score[passed], cluster))][is_new(cluster)]
+    best = passed[np.lexsort((-votes[passed], -score[passed], cluster))][is_new(cluster)]
     start, end = np.clip([start, start + len(pattern.words)], low, high) - low
     return file[best], start[best], end[best], score[best]
 
