@@ -6,7 +6,7 @@ class LinkloomError(Exception):
 
 
 class MissingCheckpointFolder(LinkloomError):
-    """A cluster session names no shared folder for intermediate results."""
+    """A session names no shared folder for intermediate results."""
 
 
 class EmptyInput(LinkloomError):

@@ -2,7 +2,7 @@
 
 Names become 64-bit ids by a hash, which needs no join; the ids are checked and clashes repaired.
 Nodes are partitioned by id and edges by source, once. An iteration then joins node state to the
-edges in place and shuffles only pre-aggregated messages. The edges of hub pages are salted.
+edges in place and shuffles only pre-aggregated messages. The edges of hub pages are spread out.
 """
 
 from collections.abc import Iterator, Sequence
@@ -27,17 +27,42 @@ class Arcs:
     """Cached ``src, dst`` rows that stay with their senders while state flows along them."""
 
     def __init__(self, workspace: Workspace, rows: DataFrame, hubs: HotKeys):
-        self._hubs = hubs
-        self._keys = ["src", SALT] if hubs else ["src"]
-        spread = hubs.split(rows, ["src"], by=["dst"]) if hubs else rows
-        self._rows = workspace.keep(workspace.lay_out(spread, *self._keys))
+        self._workspace, self._rows, self.hubs = workspace, rows, hubs
 
     def send(self, state: DataFrame) -> DataFrame:
-        """Each arc together with the columns that ``state`` holds for its source's ``id``."""
+        """Each arc together with each row that ``state`` holds for its source's ``id``."""
         senders = state.withColumnRenamed("id", "src")
-        if self._hubs:
-            senders = self._hubs.replicate(senders, ["src"])
-        return self._rows.join(senders, self._keys).drop(SALT)
+        if not self.hubs:
+            return self._ordinary.join(senders, "src")
+        return self._salted.join(self.hubs.replicate(senders, ["src"]), ["src", SALT]).drop(SALT)
+
+    def send_in_place(self, state: DataFrame) -> DataFrame:
+        """The same for a state of one narrow row per id, which stays in place even beside hubs.
+
+        The rows of the hubs, ``MAX_HOT_KEYS`` at most, are broadcast to their arcs. That reads
+        ``state`` a second time, so with hubs it should be a stored one.
+        """
+        senders = state.withColumnRenamed("id", "src")
+        sent = self._ordinary.join(senders, "src")
+        if not self.hubs:
+            return sent
+        hub_rows = F.broadcast(senders.where(self.hubs.holds(["src"])))
+        return sent.unionByName(self._from_hubs.join(hub_rows, "src"))
+
+    @cached_property
+    def _ordinary(self) -> DataFrame:
+        return self._kept(self._rows.where(~self.hubs.holds(["src"])), "src")
+
+    @cached_property
+    def _from_hubs(self) -> DataFrame:
+        return self._kept(self._rows.where(self.hubs.holds(["src"])), "dst")
+
+    @cached_property
+    def _salted(self) -> DataFrame:
+        return self._kept(self.hubs.split(self._rows, ["src"], by=["dst"]), "src", SALT)
+
+    def _kept(self, rows: DataFrame, *keys: str) -> DataFrame:
+        return self._workspace.keep(self._workspace.lay_out(rows, *keys))
 
 
 class Graph:
@@ -55,14 +80,12 @@ class Graph:
             F.count_distinct("id").alias("ids"),
             F.count_if(F.col("out_degree") > 0).alias("sources"),
             total("out_degree").alias("edges"),
-            total("in_degree", F.col("out_degree") > 0).alias("onward_edges"),
             F.max("in_degree").alias("in_degree"),
             F.max("out_degree").alias("out_degree"),
         ).first()
         self.num_nodes: int = self._shape["nodes"]
         self.num_edges: int = self._shape["edges"]
         self.num_sources: int = self._shape["sources"]
-        self.num_onward_edges: int = self._shape["onward_edges"]
 
     @classmethod
     def from_names(cls, workspace: Workspace, edges: DataFrame) -> "Graph":
@@ -151,14 +174,15 @@ class Graph:
 
 
 @contextmanager
-def open_graph(edges: DataFrame, *attributes: str) -> Iterator[Graph]:
+def open_graph(edges: DataFrame, *attributes: str, messages: int = 1) -> Iterator[Graph]:
     """Lay out distinct ``edges``, with these further columns, for the ``with`` block.
 
-    Names may be of any type that can be grouped by, such as structs.
+    Names may be of any type that can be grouped by, such as structs. Partitions are sized for so
+    many ``messages`` along each edge at a time.
     """
     with Workspace(edges.sparkSession) as workspace:
         stored, figures = workspace.store(edges.select("src", "dst", *attributes), n=F.count("*"))
-        workspace.size_for(figures["n"])
+        workspace.size_for(figures["n"] * messages)
         yield Graph.from_names(workspace, stored)
 
 

@@ -20,13 +20,10 @@ from linkloom.functions.ranks import DAMPING, INITIAL_RANK, ITERATIONS, best_fir
 from linkloom.operators.edges import node_degrees
 from linkloom.operators.graph import Graph, open_graph, receiver
 from linkloom.plans.ordering import leaders
-from linkloom.plans.scratch import materialize
+from linkloom.plans.scratch import materialize, settled
 from linkloom.plans.skew import HotKeys
 from linkloom.plans.workspace import Step, repeat
 
-# Setting edges aside costs a shuffle, which fewer edges than this do not earn back.
-MIN_DEFERRED_EDGES = 1_000_000
-
 
 def usable_rank(rank: str = "rank") -> Column:
     """A stored rank as a starting point: the initial rank if it is null or not finite."""
@@ -100,8 +97,8 @@ def power_step(
 
     def step(state: DataFrame) -> DataFrame:
         arcs = graph.onward if onward_only else graph.forward
-        senders = state.where(has_links).select("id", *shares)
-        received = arcs.send(senders).groupBy(target).agg(*sums)
+        senders = (settled(state) if arcs.hubs else state).where(has_links).select("id", *shares)
+        received = arcs.send_in_place(senders).groupBy(target).agg(*sums)
         return nodes.join(received, "id", "left").select("id", "out_degree", *new_ranks)
 
     return step
@@ -111,7 +108,7 @@ def power_step(
 class RankLoop:
     """A ranking strategy: its first state, its iteration, and how a state becomes the result.
 
-    ``early_step`` may stand in for ``step`` in any iteration but the last.
+    ``early_step`` may stand in for ``step`` in any iteration that is neither the last nor timed.
     """
 
     start: DataFrame
@@ -136,19 +133,20 @@ class RankLoop:
         return cls(init_ranks(nodes), step, step, finish)
 
     @classmethod
-    def copartitioned(cls, graph: Graph, damping: float = DAMPING) -> "RankLoop":
+    def copartitioned(
+        cls, graph: Graph, damping: float = DAMPING, defer_dead_ends: bool = False
+    ) -> "RankLoop":
         """Keep the graph in place, and move only partial sums.
 
-        In a sample most links lead to pages whose own links were not taken. If that holds for a
-        large graph, those links are followed in the last iteration only.
+        In a sample most links lead to pages whose own links were not taken. At the price of one
+        more shuffle of the edges, ``defer_dead_ends`` follows those links in the last iteration
+        only. The ranks are the same.
         """
         update = {"rank": damp(F.col("rank"), damping)}
-        into_dead_ends = graph.num_edges - graph.num_onward_edges
-        is_worth_it = into_dead_ends > max(graph.num_onward_edges, MIN_DEFERRED_EDGES)
         return cls(
             init_ranks(graph.nodes.select("id", "out_degree")),
             power_step(graph, update),
-            power_step(graph, update, onward_only=is_worth_it),
+            power_step(graph, update, onward_only=defer_dead_ends),
             lambda state: graph.publish(state, "rank"),
         )
 
@@ -163,11 +161,11 @@ class RankLoop:
         return self.finish(self.state_after(iterations))
 
     def run_timed(self, iterations: int = ITERATIONS) -> tuple[DataFrame, list[float]]:
-        """``node, rank`` and the seconds that each iteration took to compute and store."""
+        """``node, rank`` and the seconds that each whole iteration took to compute and store."""
         state, seconds = self.start, []
-        for left in reversed(range(iterations)):
+        for _ in range(iterations):
             started = time.perf_counter()
-            state = (self.early_step if left else self.step)(state).checkpoint()
+            state = self.step(state).checkpoint()
             seconds.append(time.perf_counter() - started)
         return self.finish(state), seconds
 
@@ -178,11 +176,14 @@ def pagerank(edges: DataFrame, iterations: int = ITERATIONS, damping: float = DA
 
 
 def pagerank_copartitioned(
-    edges: DataFrame, iterations: int = ITERATIONS, damping: float = DAMPING
+    edges: DataFrame,
+    iterations: int = ITERATIONS,
+    damping: float = DAMPING,
+    defer_dead_ends: bool = False,
 ) -> DataFrame:
     """``node, rank`` for every page, with the graph partitioned once."""
     with open_graph(edges) as graph:
-        return RankLoop.copartitioned(graph, damping).run(iterations)
+        return RankLoop.copartitioned(graph, damping, defer_dead_ends).run(iterations)
 
 
 def pagerank_by_group(

@@ -1,8 +1,6 @@
 """Intermediate results in the cluster's shared checkpoint folder, safe from executor loss."""
 
-import atexit
-import shutil
-import tempfile
+import os
 import uuid
 from collections.abc import Callable
 from typing import Any
@@ -13,6 +11,7 @@ from linkloom.errors import MissingCheckpointFolder
 from linkloom.sources.filesystem import resolve
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+LOCAL_SCRATCH_VARIABLE = "LINKLOOM_SCRATCH"
 
 Figures = dict[str, Any]
 
@@ -20,17 +19,17 @@ Figures = dict[str, Any]
 def checkpoint_root(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which ``checkpoint()`` then uses as well.
 
-    Only a session on a single machine may leave it unset; it gets a temporary folder.
+    Only a session on a single machine may name one by ``LINKLOOM_SCRATCH`` instead.
     """
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if not root and context.master.startswith("local"):
+        root = os.environ.get(LOCAL_SCRATCH_VARIABLE)
     if not root:
-        if not context.master.startswith("local"):
-            raise MissingCheckpointFolder(
-                f"set {CHECKPOINT_SETTING} to a folder that all executors can reach"
-            )
-        root = tempfile.mkdtemp(prefix="linkloom-")
-        atexit.register(shutil.rmtree, root, ignore_errors=True)
+        raise MissingCheckpointFolder(
+            f"set {CHECKPOINT_SETTING} to a folder that all executors can reach"
+            f" (on a single machine, the environment variable {LOCAL_SCRATCH_VARIABLE} will do)"
+        )
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(root)
     return root.rstrip("/")
@@ -70,6 +69,24 @@ def checkpoint(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, Fig
     return measured(rows, lambda table: table.checkpoint(), aggregates)
 
 
+def settled(rows: DataFrame) -> DataFrame:
+    """``rows`` in a form that is cheap to read twice: checkpointed, unless they already are."""
+    if rows._jdf.queryExecution().logical().children().isEmpty():
+        return rows
+    return checkpoint(rows)[0]
+
+
+def pinned(rows: DataFrame) -> DataFrame:
+    """``rows`` cut into the same tasks whenever they are read, without storing them.
+
+    Spark otherwise cuts a scan anew for each query, by the cores that it has at the time. Pinned
+    rows keep their lineage, so a lost task is simply run again.
+    """
+    spark = rows.sparkSession
+    fixed = spark._jsparkSession.createDataFrame(rows._jdf.rdd(), rows._jdf.schema())
+    return DataFrame(fixed, spark)
+
+
 def measured(
     rows: DataFrame, action: Callable[[DataFrame], Any], aggregates: dict[str, Column]
 ) -> tuple[Any, Figures]:

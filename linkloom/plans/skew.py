@@ -1,8 +1,8 @@
 """Joins in which one key may hold a large share of all rows."""
 
 import math
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass, field
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
@@ -23,22 +23,22 @@ _SIGHTINGS_PER_HOT_KEY = 200
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The hashes of the heaviest keys of a table, and the number of slices to cut each into.
+    """The heaviest keys of a table by their hashes, each with the number of slices to cut it into.
 
     Salting changes where rows meet, never which rows meet, so a join is exact for any choice of
-    hot keys. A key beyond the ``MAX_HOT_KEYS`` heaviest holds under 0.025% of the rows.
+    hot keys. A key beyond the ``MAX_HOT_KEYS`` heaviest holds under 0.025% of the rows. Slices
+    follow each key's own size, so all keys together have at most a few dozen per partition.
     """
 
-    hashes: tuple[int, ...] = ()
-    slices: int = 1
+    slices: Mapping[int, int] = field(default_factory=dict)
 
     def __bool__(self) -> bool:
-        return bool(self.hashes)
+        return bool(self.slices)
 
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str], threshold: int | None = None) -> Self:
-        """Pick the keys with more than about ``threshold`` rows, estimating their sizes."""
-        threshold = threshold or HOT_KEY_ROWS
+        """Pick the keys that would unbalance a partition, or have over about ``threshold`` rows."""
+        threshold = threshold or hot_key_threshold(rows.count(), _partitions(rows))
         rate = min(1.0, _SIGHTINGS_PER_HOT_KEY / threshold)
         sightings = rows.select(*keys).sample(rate, seed=0).groupBy(*keys)
         sizes = sightings.agg((F.count("*") / rate).alias("_rows"))
@@ -48,24 +48,26 @@ class HotKeys:
     def from_sizes(
         cls, sizes: DataFrame, keys: Sequence[str], size: str, threshold: int | None = None
     ) -> Self:
-        """Pick from a table with one row per key those whose ``size`` exceeds ``threshold``."""
-        threshold = threshold or HOT_KEY_ROWS
+        """Pick such keys from a table that has a row for each key, with its ``size``."""
+        partitions = _partitions(sizes)
+        threshold = threshold or hot_key_threshold(sizes.agg(total(size)).first()[0], partitions)
         heavy = sizes.where(F.col(size) > threshold).select(F.xxhash64(*keys), size)
         heaviest = heavy.orderBy(F.desc(size)).limit(MAX_HOT_KEYS).collect()
-        if not heaviest:
-            return cls()
-        partitions = int(sizes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        slices = 8 * min(math.ceil(heaviest[0][size] / threshold), partitions)
-        return cls(tuple(row[0] for row in heaviest), slices)
+        shares = {key: min(rows / threshold, partitions) for key, rows in heaviest}
+        return cls({key: 8 << math.ceil(math.log2(share)) for key, share in shares.items()})
+
+    def holds(self, keys: Sequence[str]) -> Column:
+        """Whether a row's key is one of these."""
+        return _is_among(keys, self.slices) if self else F.lit(False)
 
     def split(self, rows: DataFrame, keys: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
         """Add a salt that spreads each hot key's rows by the columns ``by`` (default: all)."""
-        slice_of_row = hash_below(self.slices, *(by or rows.columns)).cast("int")
-        return rows.withColumn(SALT, F.when(self._holds(keys), slice_of_row).otherwise(0))
+        slice_of_row = hash_below(self._slices_of(keys), *(by or rows.columns)).cast("int")
+        return rows.withColumn(SALT, F.when(self.holds(keys), slice_of_row).otherwise(0))
 
     def replicate(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Repeat the rows of hot keys once per salt, to meet rows that were ``split``."""
-        last = F.when(self._holds(keys), self.slices - 1).otherwise(0)
+        last = F.when(self.holds(keys), self._slices_of(keys) - 1).otherwise(0)
         return rows.withColumn(SALT, F.explode(F.sequence(F.lit(0), last)))
 
     def join(
@@ -83,10 +85,13 @@ class HotKeys:
         joined = self.split(many, keys, by).join(self.replicate(few, keys), [*keys, SALT], how)
         return joined.drop(SALT)
 
-    def _holds(self, keys: Sequence[str]) -> Column:
-        if not self:
-            return F.lit(False)
-        return F.expr(f"xxhash64({', '.join(keys)}) IN ({', '.join(map(str, self.hashes))})")
+    def _slices_of(self, keys: Sequence[str]) -> Column:
+        """Slice counts are powers of two, so a few set lookups tell them all apart."""
+        slices = F.lit(1)
+        for count in set(self.slices.values()):
+            hashes = (key for key, own in self.slices.items() if own == count)
+            slices = F.when(_is_among(keys, hashes), count).otherwise(slices)
+        return slices
 
 
 def lookup(
@@ -96,12 +101,13 @@ def lookup(
     how: str = "inner",
     max_rows: int | None = None,
     broadcast_bytes: int = MAX_BROADCAST_BYTES,
+    by: Sequence[str] = (),
 ) -> DataFrame:
     """Join ``many`` rows, however unevenly keyed, with a table that has ``few`` rows per key.
 
     ``few`` is computed and weighed first, and broadcast if it is within ``broadcast_bytes``. If it
-    is larger, or the session has broadcasts turned off, the hot keys of ``many`` are salted.
-    Neither is needed if ``many`` is known to have ``max_rows`` too few to matter.
+    is larger, or the session has broadcasts turned off, the hot keys of ``many`` are salted ``by``
+    some or all columns. Neither is needed if ``many`` has ``max_rows`` too few to matter.
     """
     if _is_small(max_rows):
         return many.join(few, list(keys), how)
@@ -109,7 +115,7 @@ def lookup(
         few, size = checkpoint(few, bytes=total(sum(map(_bytes_of, few.schema))))
         if size["bytes"] <= broadcast_bytes:
             return many.join(F.broadcast(few), list(keys), how)
-    return HotKeys.find(many, keys).join(many, few, keys, how)
+    return HotKeys.find(many, keys).join(many, few, keys, how, by)
 
 
 def explode_range(
@@ -133,16 +139,24 @@ def hot_key_threshold(rows: int, partitions: int) -> int:
     return max(HOT_KEY_ROWS, rows // (2 * partitions))
 
 
+def _partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _is_among(keys: Sequence[str], hashes: Iterable[int]) -> Column:
+    return F.expr(f"xxhash64({', '.join(keys)}) IN ({', '.join(map(str, hashes))})")
+
+
 def _is_small(max_rows: int | None) -> bool:
     """Whether even one task would be done with all rows sooner than a search for hot keys."""
     return max_rows is not None and max_rows <= 5 * HOT_KEY_ROWS
 
 
-def _bytes_of(field: StructField) -> Column:
-    if isinstance(field.dataType, StringType | BinaryType):
-        content = F.octet_length(field.name)
-    elif isinstance(field.dataType, AtomicType):
+def _bytes_of(column: StructField) -> Column:
+    if isinstance(column.dataType, StringType | BinaryType):
+        content = F.octet_length(column.name)
+    elif isinstance(column.dataType, AtomicType):
         content = F.lit(0)
     else:
-        content = F.octet_length(F.to_json(field.name))
+        content = F.octet_length(F.to_json(column.name))
     return F.coalesce(content.cast("bigint"), F.lit(0)) + 8

@@ -1,3 +1,5 @@
+from dataclasses import replace
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -36,25 +38,27 @@ def test_salting_hubs_changes_no_rank(spark, as_if_huge, rank):
 
 
 @pytest.mark.parametrize(
-    ("edges", "shuffles"), [(brute_force.odd_graph(), 1), (brute_force.hub_graph(), 2)]
+    ("edges", "has_hub"), [(brute_force.odd_graph(), False), (brute_force.hub_graph(), True)]
 )
-def test_an_iteration_never_shuffles_the_graph(spark, as_if_huge, edges, shuffles):
+def test_an_iteration_shuffles_only_its_partial_sums(spark, as_if_huge, edges, has_hub):
     with graphs.open_graph(edge_table(spark, edges)) as graph:
-        assert bool(graph.hubs("out_degree")) == (shuffles == 2)
+        assert bool(graph.hubs("out_degree")) == has_hub
         loop = pagerank.RankLoop.copartitioned(graph)
         plan = physical_plan(loop.step(loop.state_after(1).checkpoint()))
     exchanges = [line for line in plan.splitlines() if "ENSURE_REQUIREMENTS" in line]
-    assert len([line for line in exchanges if "(node#" not in line]) == shuffles
+    assert len([line for line in exchanges if "(node#" not in line]) == 1
 
 
-def test_dead_ends_can_wait_for_the_last_iteration(spark, as_if_huge, monkeypatch):
-    monkeypatch.setattr(pagerank, "MIN_DEFERRED_EDGES", 0)
+def test_dead_ends_can_wait_for_the_last_iteration(spark, as_if_huge):
     edges = brute_force.hub_graph() | {("index", f"leaf{number}") for number in range(100)}
     expected = pytest.approx(brute_force.pagerank(edges, 3))
     with graphs.open_graph(edge_table(spark, edges)) as graph:
         loop = pagerank.RankLoop.copartitioned(graph)
+        assert loop.early_step(loop.start).count() == graph.num_nodes
+        loop = pagerank.RankLoop.copartitioned(graph, defer_dead_ends=True)
         assert loop.early_step(loop.start).count() == graph.num_sources
-        assert by_key(loop.run(3)) == expected and by_key(loop.run_timed(3)[0]) == expected
+        assert by_key(loop.run(3)) == expected
+        assert by_key(replace(loop, early_step=None).run_timed(3)[0]) == expected
 
 
 def test_pages_with_equal_hashes_stay_apart(spark, monkeypatch):
@@ -88,6 +92,13 @@ def test_float_noise_decides_no_tie(spark):
     assert rows_of(best.drop("rank")) == [(1, "z"), (2, "￮"), (3, "😀")]
 
 
+def test_a_sorted_ranking_is_in_order_across_partitions(spark, as_if_huge):
+    names = sorted(brute_force.nodes_of(brute_force.odd_graph()), reverse=True)
+    ranks = {name: number % 5 - number * 1e-13 for number, name in enumerate(names)}
+    in_order = pagerank.sort_ranks(table(spark, ranks.items(), "node string, rank double"))
+    assert [row.node for row in in_order.collect()] == brute_force.best_first(ranks)
+
+
 def test_converged_ranks_keep_their_promised_accuracy(spark):
     edges = brute_force.hub_graph() | {("home", "twin"), ("twin", "home")}
     result = rank_variants.rank_until_converged(edge_table(spark, edges), tolerance=1e-3)

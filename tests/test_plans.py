@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from linkloom.errors import MissingCheckpointFolder
 from linkloom.plans.distribution import Distribution
 from linkloom.plans.ordering import BLOCK, BORROWED, Blocks, group_leaders, leaders, number_rows
-from linkloom.plans.scratch import checkpoint_root, materialize
+from linkloom.plans.scratch import LOCAL_SCRATCH_VARIABLE, checkpoint_root, materialize
 from linkloom.plans.skew import SALT, HotKeys, lookup
 from linkloom.plans.workspace import Workspace
 from linkloom.session import private_session
@@ -23,10 +23,18 @@ def test_scratch_tables_lie_in_the_configured_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
-def test_a_cluster_never_falls_back_to_a_local_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+def test_a_cluster_never_falls_back_to_a_local_folder(monkeypatch):
+    def root_on(master: str) -> str:
+        context = SimpleNamespace(master=master, getCheckpointDir=lambda: None, setCheckpointDir=id)
+        return checkpoint_root(SimpleNamespace(sparkContext=context, conf={}))
+
+    monkeypatch.setenv(LOCAL_SCRATCH_VARIABLE, "/scratch")
+    assert root_on("local[2]") == "/scratch"
+    with pytest.raises(MissingCheckpointFolder):
+        root_on("yarn")
+    monkeypatch.delenv(LOCAL_SCRATCH_VARIABLE)
     with pytest.raises(MissingCheckpointFolder):
-        checkpoint_root(SimpleNamespace(sparkContext=context, conf={}))
+        root_on("local[2]")
 
 
 def test_a_workspace_leaves_only_what_it_published(spark):
@@ -62,7 +70,16 @@ def test_a_hot_key_is_cut_into_small_slices(spark):
     rows = spark.range(150_000).selectExpr("IF(id % 3 = 0, -1, id) AS key", "id")
     hot = HotKeys.find(rows, ["key"])
     largest = hot.split(rows, ["key"]).groupBy("key", SALT).count().agg(F.max("count")).first()[0]
-    assert len(hot.hashes) == 1 and largest < 5_000
+    assert len(hot.slices) == 1 and largest < 5_000
+
+
+def test_slices_follow_each_keys_own_size(spark):
+    sizes = spark.range(4096).selectExpr("id AS key", "IF(id = 0, 10000000000, 20001) AS size")
+    with settings(spark, {"spark.sql.shuffle.partitions": "20000"}):
+        scaled = HotKeys.from_sizes(sizes, ["key"], "size")
+        fixed = HotKeys.from_sizes(sizes, ["key"], "size", threshold=20_000)
+    assert (len(scaled.slices), len(fixed.slices)) == (1, 4096)
+    assert scaled.replicate(sizes, ["key"]).count() < fixed.replicate(sizes, ["key"]).count() < 4e5
 
 
 @pytest.mark.parametrize(("width", "is_broadcast"), [(10, True), (2000, False)])
