@@ -22,7 +22,6 @@ from linkloom.plans.scratch import checkpoint
 from linkloom.plans.skew import explode_range, lookup
 
 SUGGESTIONS = 10
-FAVOURITES_PER_COMMUNITY = 20
 
 # A hidden edge must not count towards the degrees from which it is to be predicted.
 FEATURES = {
@@ -65,7 +64,7 @@ def _offers(graph: Graph, k: int) -> DataFrame:
     evidence = edges = graph.edges.withColumn("hidden", hash_below(10, "src", "dst") == 0)
     for offered in (
         _popular_pages(graph, k),
-        _community_favourites(graph, edges.where("NOT hidden")),
+        _community_favourites(graph, edges.where("NOT hidden"), 2 * k),
         reverse(graph.edges).withColumn("links_back", F.lit(True)),
     ):
         evidence = evidence.unionByName(offered, allowMissingColumns=True)
@@ -88,15 +87,21 @@ def _popular_pages(graph: Graph, k: int) -> DataFrame:
     return lookup(wanted, places.selectExpr("place - 1 AS place", "id AS dst"), ["place"])
 
 
-def _community_favourites(graph: Graph, visible: DataFrame) -> DataFrame:
-    """For each page, the targets that most ``members`` of its community link to, with ``votes``."""
+def _community_favourites(graph: Graph, visible: DataFrame, k: int) -> DataFrame:
+    """For each source, the targets that most ``members`` of its community link to, with ``votes``.
+
+    They are so many that ``k`` are new to it, however many of them it links to already.
+    """
     labels = graph.nodes.selectExpr("id", "id AS label")
     labels = vote_on_labels(graph.undirected(visible), labels, _VOTING_ITERATIONS).checkpoint()
     votes = graph.attach(visible, "src", labels).groupBy("src_label", "dst").count()
     votes = votes.toDF("label", "dst", "votes")
-    favourites = group_leaders(votes, ["label"], [F.desc("votes"), "dst"], FAVOURITES_PER_COMMUNITY)
-    sized = favourites.join(labels.groupBy("label").agg(F.count("*").alias("members")), "label")
-    offered = lookup(labels, sized, ["label"], max_rows=graph.num_nodes)
+    favourites = number_rows(votes, [F.desc("votes"), "dst"], "place", ["label"])
+    sizes = labels.groupBy("label").agg(F.count("*").alias("members"))
+    sources = graph.nodes.where("out_degree > 0").select("id", "out_degree").join(labels, "id")
+    sources = lookup(sources, sizes, ["label"], max_rows=graph.num_nodes)
+    wanted = explode_range(sources, "place", f"out_degree + {k + 1}", ["id"])
+    offered = lookup(wanted, favourites.withColumn("place", F.col("place") - 1), ["label", "place"])
     return offered.selectExpr("id AS src", "dst", "votes", "members")
 
 

@@ -18,19 +18,23 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class PageTopics:
-    """``node, role, predicted_topic``, its test accuracy, and that of the commonest topic alone."""
+    """``node, role, predicted_topic``, its test accuracy, and that of the commonest topic alone.
+
+    ``unreached`` counts the pages that no label reached, which simply got the commonest topic.
+    """
 
     predictions: DataFrame
     accuracy: float | None
     baseline_accuracy: float | None
+    unreached: int
 
 
 def learn_page_topics(edges: DataFrame, labels: DataFrame, iterations: int = 4) -> PageTopics:
     """Spread the training labels over the undirected graph (Zhou et al., 2004).
 
     A page is labelled if ``node, topic`` gives it exactly one topic. Labels of frequent topics
-    weigh less, so that they do not drown the rare ones. A page that no label reaches gets the
-    commonest topic. Test labels are used for the score alone.
+    weigh less, so that they do not drown the rare ones. A page more than ``iterations`` links from
+    every label gets the commonest topic, and is counted. Test labels are used for the score alone.
     """
     single = (
         labels.where("topic != ''")
@@ -56,9 +60,12 @@ def learn_page_topics(edges: DataFrame, labels: DataFrame, iterations: int = 4)
             F.coalesce("role", F.lit(UNLABELLED)).alias("role"),
             F.coalesce("strongest", F.lit(commonest)).alias("predicted_topic"),
             "topic",
+            "strongest",
         )
     hits = (F.col("topic") == guess for guess in (F.col("predicted_topic"), F.lit(commonest)))
     tested = judged.where(F.col("role") == TEST)
     scores = tested.agg(*(F.avg(hit.cast("int")) for hit in hits)).first()
     log.info("test accuracy %s; always answering the commonest topic gives %s", *scores)
-    return PageTopics(judged.drop("topic"), *scores)
+    if unreached := judged.where("strongest IS NULL").count():
+        log.warning("%d pages lie over %d links from every label", unreached, iterations)
+    return PageTopics(judged.drop("topic", "strongest"), *scores, unreached)

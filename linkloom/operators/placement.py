@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from linkloom.errors import NotConverged
 from linkloom.functions.hashing import hash_below, md5_bucket
 from linkloom.functions.numbers import total
 from linkloom.operators.edges import node_degrees
@@ -17,8 +18,8 @@ IMBALANCE_SLACK = 100
 
 # A node with more edges than this many shards hold unbalances its row and column in any draw.
 _EVENLY_PLACEABLE = 2
-_PLACED_BY_HAND = 256
-_MAX_ATTEMPTS = 8
+# A node that is not among so many per shard has under an eighth of a shard's edges.
+_HUBS_PER_SHARD = 16
 
 
 def place_by_source(edges: DataFrame, shards: int) -> DataFrame:
@@ -56,13 +57,14 @@ def shard_link_traffic(edges: DataFrame, shards: int) -> DataFrame:
     return routes.join(traffic, ["src_shard", "dst_shard"], "left").fillna(0)
 
 
-def balanced_vertex_cut(edges: DataFrame, shards: int = 16) -> DataFrame:
+def balanced_vertex_cut(edges: DataFrame, shards: int = 16, draws: int = 8) -> DataFrame:
     """``src, dst, shard`` with even shards and at most ``2 * sqrt(shards) - 1`` copies of a node.
 
     The shards form a square grid in which each node has a cell. An edge goes where the row of one
     end crosses the column of the other, so a node stays within its row and column (Jain, Liao and
     Willke, 2013). Hubs get the emptiest cells, one by one, and all other nodes a hashed cell. The
-    result is measured and, if uneven, drawn again with another hash. Reruns agree.
+    result is measured and, if uneven, drawn again with another hash. If all ``draws`` break the
+    bound of ``MAX_IMBALANCE``, ``NotConverged`` is raised. Reruns agree.
     """
     side = math.isqrt(shards)
     if shards < 1 or side * side != shards:
@@ -71,20 +73,17 @@ def balanced_vertex_cut(edges: DataFrame, shards: int = 16) -> DataFrame:
     degrees = node_degrees(edges).selectExpr(
         "xxhash64(node) AS key", "in_degree + out_degree AS degree"
     )
-    hubs = degrees.sort(F.desc("degree"), "key").take(_PLACED_BY_HAND)
+    hubs = degrees.sort(F.desc("degree"), "key").take(_HUBS_PER_SHARD * shards)
 
-    attempts = []
-    for attempt in range(_MAX_ATTEMPTS):
-        cells = _hub_cells(hubs[: _PLACED_BY_HAND >> attempt], side)
-        placed = _place_on_grid(edges, cells, side, attempt)
+    for draw in range(draws):
+        placed = _place_on_grid(edges, _hub_cells(hubs[: len(hubs) >> draw], side), side, draw)
         sizes = [row["count"] for row in placed.groupBy("shard").count().collect()]
         largest = max(sizes, default=0)
-        attempts.append((largest, attempt, placed))
         mean = sum(sizes) / shards
         unavoidable = max((hub.degree - _EVENLY_PLACEABLE * mean for hub in hubs), default=0)
         if largest <= IMBALANCE_SLACK + MAX_IMBALANCE * mean + max(unavoidable, 0):
-            break
-    return min(attempts)[-1]
+            return placed
+    raise NotConverged(f"{draws} draws all left a shard above {MAX_IMBALANCE} times the mean")
 
 
 def _hub_cells(hubs: Sequence[Row], side: int) -> dict[int, int]:

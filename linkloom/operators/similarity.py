@@ -62,12 +62,17 @@ def _rarest_first(graph: Graph, models: DataFrame) -> DataFrame:
 
 
 def _candidates(targets: DataFrame, threshold: Fraction) -> DataFrame:
-    """Pairs of a smaller and a larger page that share a target early enough to be similar."""
+    """Pairs of a smaller and a larger page that share enough targets early on to be similar.
+
+    Up to the last target that their prefixes share, all common targets are known. Beyond it they
+    can share no more than either has left, which rules out most pairs before a set is looked at.
+    """
 
     def prefix(overlap: Fraction, name: str) -> DataFrame:
         remaining = F.col("size") - F.col("place") + 1
         kept = targets.where(_at_least(remaining, overlap, F.col("size")))
-        return kept.selectExpr("dst", f"src AS {name}", f"size AS {name}_size")
+        described = f"src AS {name}", f"size AS {name}_size", f"size - place AS {name}_left"
+        return kept.selectExpr("dst", *described)
 
     large, small = prefix(threshold, "large"), prefix(2 * threshold / (1 + threshold), "small")
     return (
@@ -75,8 +80,10 @@ def _candidates(targets: DataFrame, threshold: Fraction) -> DataFrame:
         .join(large, small, ["dst"])
         .where("array(small_size, small) < array(large_size, large)")
         .where(_at_least(F.col("small_size"), threshold, F.col("large_size")))
-        .selectExpr("small", "large", "small_size + large_size AS sizes")
-        .distinct()
+        .groupBy("small", "large", F.expr("small_size + large_size AS sizes"))
+        .agg(F.expr("count(*) + min(least(small_left, large_left)) AS most_shared"))
+        .where(_at_least(F.col("most_shared"), threshold / (1 + threshold), F.col("sizes")))
+        .drop("most_shared")
     )
 
 

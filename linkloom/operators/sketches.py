@@ -3,17 +3,22 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linkloom.functions.hashing import hash_below
 from linkloom.functions.numbers import total
 from linkloom.functions.triples import LINK_PREDICATE
 from linkloom.operators.edges import drop_empty_endpoints
 from linkloom.operators.graph import Arcs, open_graph, receiver, reverse
 from linkloom.operators.triples import classify_lines
-from linkloom.plans.scratch import materialize
+from linkloom.plans.scratch import checkpoint
 
 # HyperLogLog sizes as powers of two: standard errors of 0.8% per file and 4.6% per page.
 FILE_SKETCH_BITS = 14
 REACH_SKETCH_BITS = 9
 
+# A Count-Min sketch has so many rows, each with so many counters per target that may be frequent.
+_COUNTER_ROWS = 4
+_COUNTERS_PER_TARGET = 16
+
 FILE_SKETCH_SCHEMA = "file string, link_lines bigint, links binary, nodes binary"
 
 
@@ -62,20 +67,21 @@ def estimate_graph_counts(sketches: DataFrame) -> DataFrame:
 def frequent_targets(pairs: DataFrame, one_in: int = 1000) -> DataFrame:
     """``dst, mentions, total`` for the targets of at least one in ``one_in`` mentions.
 
-    A Misra-Gries summary of ``2 * one_in`` counters cannot lose such a target. A second pass
-    counts only those candidates, exactly. No row per page is ever shuffled.
+    A Count-Min sketch of fixed size never counts too few, so all counters of such a target are
+    heavy, and each of its rows has ``one_in`` heavy counters at most. A second pass counts only
+    the targets with none but heavy counters, exactly. No row per page is ever shuffled.
     """
     targets = drop_empty_endpoints(pairs).select("dst")
-    tasks = pairs.sparkSession.sparkContext.defaultParallelism
-    summary = targets.coalesce(tasks).freqItems(["dst"], 1 / (2 * one_in))
-    candidates = summary.select(F.explode("dst_freqItems").alias("candidate"))
-    counts = (
-        targets.join(F.broadcast(materialize(candidates)), F.expr("dst = candidate"), "left")
-        .groupBy(F.col("candidate").alias("dst"))
-        .agg(F.count("*").alias("mentions"))
-        .withColumn("total", F.expr("sum(mentions) OVER ()"))
-    )
-    return counts.where(F.col("dst").isNotNull() & (F.col("mentions") * one_in >= F.col("total")))
+    width = _COUNTERS_PER_TARGET * one_in
+    counters = [hash_below(width, F.lit(row), "dst") + row * width for row in range(_COUNTER_ROWS)]
+    sketch = targets.select(F.explode(F.array(*counters)).alias("counter")).groupBy("counter")
+    sketch, figures = checkpoint(sketch.count(), increments=total("count"))
+    mentions = figures["increments"] // _COUNTER_ROWS
+    is_frequent = F.col("count") * one_in >= mentions
+    heavy = [row.counter for row in sketch.where(is_frequent).collect()]
+    candidates = targets.where(F.least(*(counter.isin(heavy) for counter in counters)))
+    counts = candidates.groupBy("dst").count().where(is_frequent)
+    return counts.selectExpr("dst", "count AS mentions", f"{mentions}L AS total")
 
 
 def approx_reach(edges: DataFrame, clicks: int = 3) -> DataFrame:

@@ -116,6 +116,23 @@ def betweenness(edges: Edges) -> dict[str, float]:
     return scores
 
 
+def counted_betweenness(edges: Edges) -> dict[str, float]:
+    """The same by counting paths instead of listing them, for graphs that have too many."""
+    targets = targets_of(edges)
+    scores = dict.fromkeys(targets, 0.0)
+    for origin in targets:
+        distance = distances(targets, origin)
+        steps = [(a, b) for a, far in distance.items() for b in targets[a] if distance[b] > far]
+        paths, credit = Counter([origin]), defaultdict(float)
+        for src, dst in steps:
+            paths[dst] += paths[src]
+        for src, dst in reversed(steps):
+            credit[src] += paths[src] / paths[dst] * (1 + credit[dst])
+        for node in credit.keys() - {origin}:
+            scores[node] += credit[node]
+    return scores
+
+
 def modularity(edges: Edges, community: dict[str, str]) -> float:
     inside, volumes = 0, Counter()
     for node, others in neighbours_of(edges).items():

@@ -115,16 +115,28 @@ def test_similar_pages_are_exactly_the_similar_pairs(spark, as_if_huge, monkeypa
     assert rows_of(similarity.similar_pages(edges, threshold)) == expected
 
 
-def test_betweenness_from_all_origins_is_exact(spark, as_if_huge):
+def test_betweenness_from_all_origins_is_exact(spark, as_if_huge, monkeypatch):
+    monkeypatch.setattr(betweenness, "ORIGINS_PER_PASS", 70)
     edges = brute_force.hub_graph(4) | {(f"extra{number}", "p1") for number in range(20)}
     assert len({src for src, _ in edges}) > betweenness.ORIGINS_PER_PASS
-    found = betweenness.approx_betweenness(edge_table(spark, edges), origins=1000)
+    found = betweenness.approx_betweenness(edge_table(spark, edges), error=0)
     assert by_key(found) == pytest.approx(brute_force.betweenness(edges))
+    assert by_key(found) == pytest.approx(brute_force.counted_betweenness(edges))
 
 
-@pytest.mark.query("approx_betweenness", "sf0.001")
-def test_sampled_betweenness_finds_the_crossroads(answer):
-    exact = brute_force.betweenness(link_graph("sf0.001"))
-    found = by_key(answer)
-    assert np.corrcoef(list(exact.values()), [found[node] for node in exact])[0, 1] > 0.9
-    assert sum(found.values()) == pytest.approx(sum(exact.values()), rel=0.15)
+def test_origins_follow_the_stated_error():
+    assert [betweenness.origins_needed(n, 0.05, 0.95) for n in (0, 10, 10**9)] == [0, 10, 738]
+    assert betweenness.origins_needed(10**9, 0.01, 0.99) == 26_491
+
+
+@pytest.mark.query("approx_betweenness", "sf0.01")
+def test_sampled_betweenness_keeps_its_error_and_finds_the_crossroads(answer):
+    edges, found = link_graph("sf0.01"), by_key(answer)
+    exact = brute_force.counted_betweenness(edges)
+    most = len({src for src, _ in edges}) * len(exact)
+    assert found == pytest.approx(exact, abs=0.05 * most)
+    assert np.corrcoef(list(exact.values()), [found[node] for node in exact])[0, 1] > 0.99
+    assert sum(found.values()) == pytest.approx(sum(exact.values()), rel=0.05)
+    best = brute_force.best_first(exact)[:100]
+    assert len(set(best) & set(brute_force.best_first(found)[:100])) >= 85
+    assert np.median([abs(found[node] / exact[node] - 1) for node in best]) < 0.1

@@ -3,6 +3,7 @@
 import random
 import statistics
 from collections import Counter, defaultdict
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -52,6 +53,13 @@ def test_test_labels_change_no_prediction(spark, as_if_huge):
     assert {topic for _, topic in predict("other", [None, ""]).values()} == {None}
 
 
+def test_pages_beyond_the_reach_of_all_labels_are_counted(spark):
+    first = next(name for name in "abcdef" if brute_force.md5_mod(name, 5))
+    chain = edge_table(spark, pairwise([first, *"1234567"]))
+    labels = table(spark, [(first, "art")], "node string, topic string")
+    assert topics.learn_page_topics(chain, labels, iterations=4).unreached == 3
+
+
 def assert_valid_suggestions(rows, training):
     targets, lists = brute_force.targets_of(training), defaultdict(list)
     for src, *suggestion in rows:
