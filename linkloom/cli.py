@@ -4,21 +4,20 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from linkloom.errors import LinkloomError
-from linkloom.functions.paths import folder_group, run_group
+from linkloom.functions.paths import folder_group, result_group, run_group
 from linkloom.functions.ranks import DAMPING, ITERATIONS
 from linkloom.functions.triples import LINK_PREDICATE, REDIRECT_PREDICATE
-from linkloom.jobs import changes, layout, load, rank, report, resume, sample, study
+from linkloom.jobs import changes, compare, layout, load, rank, report, resume, sample, study
 from linkloom.operators.edges import distinct_edges
 from linkloom.operators.run_records import list_result_files
 from linkloom.operators.sampling import SAMPLE_RATE, SHARDS
 from linkloom.queries.catalog import named_queries
 from linkloom.session import build_session
-from linkloom.sources.dumps import read_named_lines, read_ordered_lines
+from linkloom.sources.dumps import Dump, LineTable, read_named_lines, read_ordered_lines
 from linkloom.sources.results import read_paths
 from linkloom.sources.tables import SCHEMAS, empty_table, replace_table
 from linkloom.streaming.base import Feed
@@ -28,7 +27,7 @@ from linkloom.streaming.runs import RunSummary
 
 Arguments = argparse.Namespace
 
-_CONFIG_RULES = {"name": run_group, "folder": folder_group}
+_CONFIG_RULES = {"auto": result_group, "name": run_group, "folder": folder_group}
 _STREAMS = {
     "edges": lambda spark, args: EdgeExtraction(spark, args.output, args.predicate),
     "shards": lambda spark, args: ShardSampling(spark, args.output, args.rate, args.shards),
@@ -57,12 +56,13 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _rank(spark: SparkSession, args: Arguments) -> None:
     """Rank the pages of a triple dump; write ranks/, top100/ and metadata.json."""
-    rank.rank_job(spark, args.input, args.output, _rank_options(args))
+    rank.rank_job(spark, _dump(args), args.output, _rank_options(args))
 
 
 def _sample(spark: SparkSession, args: Arguments) -> None:
     """Cut a dump into a repeatable sample of subjects, in text shards."""
-    sample.sample_job(spark, args.input, args.output, args.rate, args.shards, not args.single_line)
+    cut = args.rate, args.shards, not args.single_line, args.part_bytes
+    sample.sample_job(spark, _dump(args), args.output, *cut)
 
 
 def _report(spark: SparkSession, args: Arguments) -> None:
@@ -78,39 +78,42 @@ def _files(spark: SparkSession, args: Arguments) -> None:
 
 def _trial(spark: SparkSession, args: Arguments) -> None:
     """Sample a dump and rank its first shard."""
-    study.trial_job(spark, args.input, args.output, _rank_options(args), args.rate, args.shards)
+    study.trial_job(spark, _dump(args), args.output, _rank_options(args), args.rate, args.shards)
 
 
 def _study(spark: SparkSession, args: Arguments) -> None:
     """Time both ranking strategies on one shard of a dump, and report on the runs."""
-    setups = {
-        "copartitioned": replace(_rank_options(args), copartitioned=True),
-        "planned": replace(_rank_options(args), copartitioned=False),
-    }
+    setups = compare.both_strategies(_rank_options(args))
     tables = study.study_job(
-        spark, args.input, args.output, setups, args.repeats, args.rate, args.shards
+        spark, _dump(args), args.output, setups, args.repeats, args.rate, args.shards
     )
     tables["summary_text"].sort("config").show(truncate=False)
 
 
+def _compare(spark: SparkSession, args: Arguments) -> None:
+    """Rank a whole dump with both strategies, and set their costs side by side."""
+    runs = compare.compare_strategies_job(spark, _dump(args), args.output, _rank_options(args))
+    runs.drop("iteration_times").sort("strategy").show(truncate=False)
+
+
 def _load(spark: SparkSession, args: Arguments) -> None:
     """Store a dump's link graph as edge and node tables."""
-    load.edge_load_job(spark, args.input, args.output, args.predicate)
+    load.edge_load_job(spark, _dump(args), args.output, args.predicate)
 
 
 def _quarantine(spark: SparkSession, args: Arguments) -> None:
     """Store the dump lines that give no link, by reason."""
-    load.quarantine_job(read_ordered_lines(spark, args.input), args.output, args.predicate)
+    load.quarantine_job(read_ordered_lines(spark, _dump(args)), args.output, args.predicate)
 
 
 def _redirects(spark: SparkSession, args: Arguments) -> None:
     """Store each alias of a dump with the page at the end of its redirect chain."""
-    load.redirect_job(spark, args.input, args.output, args.predicate)
+    load.redirect_job(spark, _dump(args), args.output, args.predicate)
 
 
 def _sketch(spark: SparkSession, args: Arguments) -> None:
     """Add summaries of dump files to those stored, and estimate the size of the whole graph."""
-    counts = load.sketch_job(read_named_lines(spark, args.input), args.output, args.predicate)
+    counts = load.sketch_job(read_named_lines(spark, _dump(args)), args.output, args.predicate)
     counts.where("scope = 'all'").show()
 
 
@@ -167,6 +170,10 @@ def _query(spark: SparkSession, args: Arguments) -> None:
     replace_table(named_queries()[args.name](spark, args.input), args.output).show(truncate=False)
 
 
+def _dump(args: Arguments) -> Dump:
+    return LineTable(args.input) if args.format == "parquet" else args.input
+
+
 def _rank_options(args: Arguments) -> rank.RankOptions:
     return rank.RankOptions(
         iterations=args.iterations,
@@ -189,11 +196,12 @@ def _edges(spark: SparkSession, path: str | None) -> DataFrame:
 
 
 def _parser() -> argparse.ArgumentParser:
-    paths, parsing, iterating, ranking, sampling, starting, grouping = (
-        argparse.ArgumentParser(add_help=False) for _ in range(7)
+    paths, dump, parsing, iterating, ranking, sampling, starting, grouping = (
+        argparse.ArgumentParser(add_help=False) for _ in range(8)
     )
     paths.add_argument("--input", required=True, help="file, folder or glob to read")
     paths.add_argument("--output", required=True, help="folder to write")
+    dump.add_argument("--format", choices=("text", "parquet"), default="text", help="of the dump")
     parsing.add_argument("--predicate", default=LINK_PREDICATE, help="IRI that states a link")
     iterating.add_argument("--iterations", type=int, default=ITERATIONS)
     iterating.add_argument("--damping", type=float, default=DAMPING)
@@ -205,7 +213,7 @@ def _parser() -> argparse.ArgumentParser:
     sampling.add_argument("--shards", type=int, default=SHARDS)
     starting.add_argument("--edges", help="table of the links before any change; default: none")
     grouping.add_argument(
-        "--group-by", choices=_CONFIG_RULES, default="name", help="what names a configuration"
+        "--group-by", choices=_CONFIG_RULES, default="auto", help="what names a configuration"
     )
 
     parser = argparse.ArgumentParser(prog="linkloom", description=__doc__)
@@ -217,20 +225,21 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(run=run)
         return command
 
-    add("rank", _rank, parsing, iterating, ranking)
-    add("sample", _sample, sampling).add_argument(
-        "--single-line", action="store_true", help="the dump has no continuation lines"
-    )
+    add("rank", _rank, dump, parsing, iterating, ranking)
+    sampler = add("sample", _sample, dump, sampling)
+    sampler.add_argument("--single-line", action="store_true", help="no line continues another")
+    sampler.add_argument("--part-bytes", type=int, help="write a shard as parts of about this size")
     add("report", _report, grouping)
     add("files", _files)
-    add("trial", _trial, parsing, iterating, ranking, sampling)
-    add("study", _study, parsing, iterating, ranking, sampling).add_argument(
+    add("trial", _trial, dump, parsing, iterating, ranking, sampling)
+    add("study", _study, dump, parsing, iterating, ranking, sampling).add_argument(
         "--repeats", type=int, default=3
     )
-    add("load", _load, parsing)
-    add("quarantine", _quarantine, parsing)
-    add("redirects", _redirects).add_argument("--predicate", default=REDIRECT_PREDICATE)
-    add("sketch", _sketch, parsing)
+    add("compare", _compare, dump, parsing, iterating, ranking)
+    add("load", _load, dump, parsing)
+    add("quarantine", _quarantine, dump, parsing)
+    add("redirects", _redirects, dump).add_argument("--predicate", default=REDIRECT_PREDICATE)
+    add("sketch", _sketch, dump, parsing)
     add("resume", _resume, iterating).add_argument(
         "--stop-after", type=int, help="end this start after that iteration"
     )

@@ -21,10 +21,21 @@ def run_group(path: Column | str) -> Column:
     return F.regexp_replace(file_name(path), r"\d?\.[^.]*\z", "")
 
 
-def folder_group(path: Column | str) -> Column:
-    """``CONFIG`` for the record and full ranking that a ranking job wrote to ``CONFIG/RUN``.
+def run_folder(path: Column | str) -> Column:
+    """``CONFIG/RUN`` for the record and the full ranking that a ranking job wrote to that folder.
 
     Other files give null and stay out of a report; ``top100`` only repeats the full ranking.
     """
-    config = F.regexp_extract(path, r"([^/]+)/[^/]+/(?:metadata\.json|ranks)/[^/]+\z", 1)
-    return F.nullif(config, F.lit(""))
+    folder = F.regexp_extract(path, r"([^/]+/[^/]+)/(?:metadata\.json|ranks)/[^/]+\z", 1)
+    return F.nullif(folder, F.lit(""))
+
+
+def folder_group(path: Column | str) -> Column:
+    """The ``CONFIG`` of a ``run_folder``."""
+    return F.substring_index(run_folder(path), "/", 1)
+
+
+def result_group(path: Column | str) -> Column:
+    """``folder_group`` for a ranking job's own files, whose names say nothing; else ``run_group``."""
+    is_job_output = F.regexp_like(path, F.lit(r"/(metadata\.json|ranks|top100)/part-[^/]*\z"))
+    return F.when(is_job_output, folder_group(path)).otherwise(run_group(path))

@@ -27,15 +27,14 @@ class LinkTable:
         """Write the links that exist before any change. A repeated call changes nothing."""
         self._states.upsert(edits.initial_states(edges), 0)
 
-    def merge(self, changes: DataFrame, batch: int | None = None) -> None:
+    def merge(self, changes: DataFrame) -> None:
         """Apply the valid ``changes`` and set the others aside.
 
-        A stream passes its ``batch`` number, from 0, so that a replay is not even written. A table
-        that a stream feeds must take no other merges, as they would use up its numbers.
+        Changes that were merged before change nothing. So a stream may replay a batch, and streams
+        and single merges may take turns on one table.
         """
-        number = max(self._states.next_number(), 1) if batch is None else batch + 1
-        self._invalid.upsert(changes.where(~edits.is_valid_change()), batch)
-        self._states.upsert(edits.change_states(changes), number)
+        self._invalid.upsert(changes.where(~edits.is_valid_change()))
+        self._states.upsert(edits.change_states(changes), max(self._states.next_number(), 1))
 
     def states(self) -> DataFrame:
         """Every known link with ``present`` and the id and time of the change that decided it."""

@@ -12,32 +12,32 @@ from linkloom.operators.edges import node_degrees
 from linkloom.operators.redirects import resolve_redirects
 from linkloom.plans.scratch import measured
 from linkloom.sources.batches import KeyedTable
-from linkloom.sources.dumps import read_lines
+from linkloom.sources.dumps import Dump, read_lines
 from linkloom.sources.tables import replace_table
 
 log = logging.getLogger(__name__)
 
 
 def edge_load_job(
-    spark: SparkSession, input_path: str, output_path: str, predicate: str = LINK_PREDICATE
+    spark: SparkSession, dump: Dump, output_path: str, predicate: str = LINK_PREDICATE
 ) -> tuple[DataFrame, dict[str, int]]:
     """Replace ``edges/`` and ``nodes/``; return the edges and the lines left after each stage."""
 
     def write_edges(tally: DataFrame) -> DataFrame:
         return replace_table(triples.tallied_edges(tally), f"{output_path}/edges")
 
-    tally = triples.tally_lines(read_lines(spark, input_path), predicate)
+    tally = triples.tally_lines(read_lines(spark, dump), predicate)
     edges, counts = measured(tally, write_edges, triples.stage_counts())
     replace_table(node_degrees(edges), f"{output_path}/nodes")
-    log.info("loaded %s: %s", input_path, counts)
+    log.info("loaded %s: %s", dump, counts)
     return edges, counts
 
 
 def redirect_job(
-    spark: SparkSession, input_path: str, output_path: str, predicate: str = REDIRECT_PREDICATE
+    spark: SparkSession, dump: Dump, output_path: str, predicate: str = REDIRECT_PREDICATE
 ) -> DataFrame:
     """Replace ``output_path`` by the dump's ``alias, target, hops``."""
-    steps = triples.extract_links(read_lines(spark, input_path), predicate)
+    steps = triples.extract_links(read_lines(spark, dump), predicate)
     return replace_table(resolve_redirects(steps), output_path)
 
 

@@ -18,7 +18,7 @@ from linkloom.operators.graph import Graph
 from linkloom.operators.pagerank import RankLoop, top_k
 from linkloom.plans.parallel import run_together
 from linkloom.plans.workspace import Workspace
-from linkloom.sources.dumps import read_lines
+from linkloom.sources.dumps import Dump, read_lines
 from linkloom.sources.rankings import read_written_ranks, write_ranks, write_top_ranks
 from linkloom.sources.results import RUN_RECORD, read_run_record, write_run_record
 
@@ -28,6 +28,7 @@ TOP_RANKS = "top100"
 RECORD = "metadata.json"
 
 TOP_RECORDED = 10
+PREDICATES_SHOWN = 20
 TIME_DECIMALS = 2
 RANK_DECIMALS = 6
 
@@ -57,19 +58,19 @@ class RankOptions:
 
 
 def rank_job(
-    spark: SparkSession, input_path: str, output_path: str, options: RankOptions = RankOptions()
+    spark: SparkSession, dump: Dump, output_path: str, options: RankOptions = RankOptions()
 ) -> Row:
-    """Rank the pages of the text under ``input_path``, replace the outputs and return the record.
+    """Rank the pages of a ``dump``, replace the outputs and return the record.
 
     The dump is scanned once. If it gives no edge, ``EmptyInput`` names the first empty stage and
     nothing is written. Recorded times cover the work itself, not just the building of plans.
     """
     started = time.perf_counter()
-    lines = read_lines(spark, input_path)
+    lines = read_lines(spark, dump)
     with Workspace(spark) as workspace:
         tally = triples.tally_lines(lines, options.predicate, options.anchored)
         tally, counts = workspace.store(tally, **triples.stage_counts())
-        log.info("read %s: %s", input_path, counts)
+        log.info("read %s: %s", dump, counts)
         _require_edges(counts, lines, options)
 
         workspace.size_for(counts["num_links"])
@@ -87,7 +88,7 @@ def rank_job(
         lambda: write_top_ranks(ranks, f"{output_path}/{TOP_RANKS}"),
     )
     facts = {
-        "input_path": input_path,
+        "input_path": str(dump),
         "output_path": output_path,
         "num_nodes": graph.num_nodes,
         "nodes_with_outlinks": graph.num_sources,
@@ -142,7 +143,7 @@ def _require_edges(counts: Mapping[str, int], lines: DataFrame, options: RankOpt
         raise EmptyInput("triples", f"{counts['total_lines']} lines, such as {examples}")
     if not counts["wikilink_lines"]:
         present = triples.distinct_predicates(triples.parse_triples(lines, options.anchored))
-        names = [row.pred_full for row in present.collect()]
-        raise EmptyInput("links", f"no triple has {options.predicate}; some have {names}")
+        commonest = dict(present.take(PREDICATES_SHOWN))
+        raise EmptyInput("links", f"no triple has {options.predicate}; most have {commonest}")
     if not counts["num_links"]:
         raise EmptyInput("edges", f"all {counts['wikilink_lines']} links lack a page name")

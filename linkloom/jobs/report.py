@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkloom.errors import EmptyInput
-from linkloom.functions.paths import ConfigRule, run_group
+from linkloom.functions.paths import ConfigRule, result_group, run_group
 from linkloom.operators import rank_files, rank_stats, run_records, run_stats
 from linkloom.plans.parallel import run_together
 from linkloom.plans.scratch import materialize, measured
-from linkloom.sources.results import read_rank_lines, read_run_files
+from linkloom.sources.results import read_paths, read_rank_lines, read_run_files
 from linkloom.sources.tables import replace_table
 
 Tables = dict[str, DataFrame]
@@ -21,20 +21,25 @@ log = logging.getLogger(__name__)
 
 
 def report_job(
-    spark: SparkSession, results_path: str, output_path: str, config: ConfigRule = run_group
+    spark: SparkSession, results_path: str, output_path: str, config: ConfigRule = result_group
 ) -> Tables:
     """Report on the records and rankings in ``results_path`` and all its subfolders."""
     files, lines = read_run_files(spark, results_path), read_rank_lines(spark, results_path)
-    return write_report(files, lines, output_path, config)
+    return write_report(files, lines, output_path, config, read_paths(spark, results_path, "*.csv"))
 
 
 def write_report(
-    files: DataFrame, lines: DataFrame, output_path: str, config: ConfigRule = run_group
+    files: DataFrame,
+    lines: DataFrame,
+    output_path: str,
+    config: ConfigRule = run_group,
+    rank_paths: DataFrame | None = None,
 ) -> Tables:
     """Write all comparison tables for record ``files`` and ranking ``lines``; return them by name.
 
-    Broken files are listed and skipped. Without any valid run, ``EmptyInput`` is raised and
-    nothing is written. Rank files are optional; without them their tables are empty.
+    Broken files are listed and skipped, as are those of ``rank_paths`` that have no line. Without
+    any valid run, ``EmptyInput`` is raised and nothing is written. Rank files are optional;
+    without them their tables are empty.
     """
     records, valid = _parse_records(files, config)
     if not valid:
@@ -42,11 +47,40 @@ def write_report(
     on_runs, on_ranks = run_together(
         files.sparkSession,
         lambda: _report_runs(records, output_path),
-        lambda: _report_ranks(lines, output_path, config),
+        lambda: _report_ranks(lines, output_path, config, rank_paths),
     )
     return on_runs | on_ranks
 
 
+def report_overview(report: Tables, config: ConfigRule = result_group) -> DataFrame:
+    """A written report at a glance: per ``kind`` of file and ``config``, files and main figures."""
+    of_path = config(F.col("path")).alias("config")
+    means = ["nodes_mean", "links_mean", "total_mean", "total_std", "iteration_mean"]
+    records = (
+        report["skipped_records"]
+        .groupBy(of_path)
+        .agg(F.count("*").alias("skipped"))
+        .join(report["summary"], "config", "full")
+        .fillna(0, ["runs", "skipped"])
+        .selectExpr("'json' AS kind", "config", "runs + skipped AS files", "skipped", *means)
+    )
+    is_skipped = F.col("layout").isin(rank_files.REJECTED, rank_files.EMPTY)
+    best = report["top_pages"].where("position = 1")
+    medians = report["rank_box_stats"].selectExpr("config", "median AS rank_median")
+    rankings = (
+        report["rank_files"]
+        .groupBy(F.lit("csv").alias("kind"), of_path)
+        .agg(
+            F.count("*").alias("files"),
+            F.count_if(is_skipped).alias("skipped"),
+            F.sum("good_rows").alias("rank_rows"),
+        )
+        .join(medians, "config", "left")
+        .join(best.selectExpr("config", "node AS top_node", "rank AS top_rank"), "config", "left")
+    )
+    return records.unionByName(rankings, allowMissingColumns=True)
+
+
 def top_pages_job(lines: DataFrame, output_path: str, config: ConfigRule = run_group) -> DataFrame:
     """Write only the report's ``top_pages`` and ``rank_files``, and return the former."""
     ranks, _ = load_rank_files(lines, output_path, config)
@@ -63,12 +97,17 @@ def load_run_records(
 
 
 def load_rank_files(
-    lines: DataFrame, output_path: str, config: ConfigRule = run_group
+    lines: DataFrame,
+    output_path: str,
+    config: ConfigRule = run_group,
+    paths: DataFrame | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """The pooled rank rows, and the table ``rank_files`` of what each file gave and lost."""
     skipped = {"skipped": F.expr("count_if(NOT is_good AND NOT is_header)")}
     parsed, counts = measured(rank_files.parse_rank_lines(lines, config), materialize, skipped)
-    files = replace_table(rank_files.validate_rank_files(parsed), f"{output_path}/rank_files")
+    named = None if paths is None else paths.where(config(F.col("path")).isNotNull())
+    verdicts = rank_files.validate_rank_files(parsed, named)
+    files = replace_table(verdicts, f"{output_path}/rank_files")
     log.info("%d unusable rank lines skipped; see rank_files", counts["skipped"])
     return rank_files.rank_rows(parsed), files
 
@@ -84,7 +123,7 @@ def _parse_records(files: DataFrame, config: ConfigRule) -> tuple[DataFrame, int
 
 
 def _report_runs(records: DataFrame, output_path: str) -> Tables:
-    runs = run_records.valid_runs(records)
+    runs = run_records.measured_runs(records)
     return _write_all(
         runs.sparkSession,
         output_path,
@@ -97,8 +136,10 @@ def _report_runs(records: DataFrame, output_path: str) -> Tables:
     )
 
 
-def _report_ranks(lines: DataFrame, output_path: str, config: ConfigRule) -> Tables:
-    ranks, files = load_rank_files(lines, output_path, config)
+def _report_ranks(
+    lines: DataFrame, output_path: str, config: ConfigRule, paths: DataFrame | None
+) -> Tables:
+    ranks, files = load_rank_files(lines, output_path, config, paths)
     distribution = rank_stats.rank_distribution(ranks)
     return {"rank_files": files} | _write_all(
         ranks.sparkSession,

@@ -1,13 +1,17 @@
 """The sampling job: from an ordered dump to text shards that keep each subject together."""
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
-from linkloom.operators.sampling import SAMPLE_RATE, SHARDS, sample_lines, shard_sizes
+from linkloom.operators.sampling import SAMPLE_RATE, SHARDS, is_sampled, sample_lines, shard_sizes
+from linkloom.operators.subjects import thin_out_records
 from linkloom.plans.scratch import materialize
-from linkloom.sources.dumps import MAX_SHARD_FILE_BYTES, read_ordered_lines, write_shards
+from linkloom.sources.dumps import Dump, read_ordered_lines, write_shards
 
 log = logging.getLogger(__name__)
 
@@ -29,28 +33,34 @@ class Sample:
 
 def sample_job(
     spark: SparkSession,
-    input_path: str,
+    dump: Dump,
     output_path: str,
     rate: float = SAMPLE_RATE,
     shards: int = SHARDS,
     multiline: bool = True,
-    max_file_bytes: int = MAX_SHARD_FILE_BYTES,
+    part_bytes: int | None = None,
 ) -> Sample:
-    """Replace ``output_path`` by the shards of a sample of the dump at ``input_path``.
+    """Replace ``output_path`` by the shards of a sample of the ``dump``.
 
-    The dump is plain or bzip2 text, or a table of lines. See ``sampling.sample_lines`` for
-    ``multiline`` and ``dumps.write_shards`` for ``max_file_bytes``.
+    The dump is read once. What is stored and shuffled afterwards follows the size of the sample.
+    See ``sampling.sample_lines`` for ``multiline`` and ``dumps.write_shards`` for ``part_bytes``.
     """
-    lines = read_ordered_lines(spark, input_path)
+    scanned = Observation()
+
+    def thin(lines: DataFrame, group: Sequence[str], position: str) -> DataFrame:
+        counted = lines.observe(scanned, F.count("*").alias("lines"))
+        return thin_out_records(counted, group, position, partial(is_sampled, rate=rate))
+
+    lines = read_ordered_lines(spark, dump, thin=thin)
     records = materialize(sample_lines(lines, rate, shards, multiline))
     sizes = sorted(shard_sizes(records, shards).collect())
     sample = Sample(
         records.select("file", "pos", "shard", "value"),
-        lines.count(),
+        scanned.get["lines"],
         sum(size.subjects for size in sizes),
         {size.shard: size.lines for size in sizes},
     )
-    write_shards(records, output_path, {size.shard: size.bytes for size in sizes}, max_file_bytes)
+    write_shards(records, output_path, {size.shard: size.bytes for size in sizes}, part_bytes)
     log.info(
         "%d lines, %d sampled subjects (%s per 100 lines); lines per shard: %s",
         sample.total_lines,

@@ -3,22 +3,23 @@
 import logging
 from collections.abc import Mapping
 
-from pyspark.sql import Row, SparkSession
+from pyspark.sql import Column, Row, SparkSession
+from pyspark.sql import functions as F
 
 from linkloom.errors import EmptyInput
-from linkloom.functions.paths import folder_group
+from linkloom.functions.paths import folder_group, run_folder
 from linkloom.jobs.rank import RankOptions, rank_job
 from linkloom.jobs.report import Tables, report_job
 from linkloom.jobs.sample import sample_job
 from linkloom.operators.sampling import SAMPLE_RATE, SHARDS
-from linkloom.sources.dumps import shard_folders
+from linkloom.sources.dumps import Dump, shard_folders
 
 log = logging.getLogger(__name__)
 
 
 def trial_job(
     spark: SparkSession,
-    input_path: str,
+    dump: Dump,
     output_path: str,
     options: RankOptions = RankOptions(),
     rate: float = SAMPLE_RATE,
@@ -26,13 +27,13 @@ def trial_job(
     shard: int = 0,
 ) -> Row:
     """A cheap first run: write the sample to ``shards/``, rank one shard and return its record."""
-    folder = _sample_one_shard(spark, input_path, output_path, rate, shards, shard)
+    folder = _sample_one_shard(spark, dump, output_path, rate, shards, shard)
     return rank_job(spark, folder, output_path, options)
 
 
 def study_job(
     spark: SparkSession,
-    input_path: str,
+    dump: Dump,
     output_path: str,
     setups: Mapping[str, RankOptions],
     repeats: int = 3,
@@ -44,26 +45,31 @@ def study_job(
 
     Runs go to ``runs/SETUP/run_N`` and the comparison to ``report/``. Runs never overlap and the
     setups take turns, so that none is favoured by a warmer cluster. A setup that finds no edge is
-    left out of the report.
+    left out of the report, and so is whatever an earlier study has left under ``runs/``.
     """
-    folder = _sample_one_shard(spark, input_path, output_path, rate, shards, shard)
-    working = dict(setups)
+    folder = _sample_one_shard(spark, dump, output_path, rate, shards, shard)
+    working, made = dict(setups), []
     for run in range(1, repeats + 1):
         for name, options in list(working.items()):
             try:
                 rank_job(spark, folder, f"{output_path}/runs/{name}/run_{run}", options)
+                made.append(f"{name}/run_{run}")
             except EmptyInput as empty:
                 del working[name]
                 if not working:
                     raise
                 log.warning("%s is left out: %s", name, empty)
-    return report_job(spark, f"{output_path}/runs", f"{output_path}/report", folder_group)
+
+    def setup_of(path: Column) -> Column:
+        return F.when(run_folder(path).isin(made), folder_group(path))
+
+    return report_job(spark, f"{output_path}/runs", f"{output_path}/report", setup_of)
 
 
 def _sample_one_shard(
-    spark: SparkSession, input_path: str, output_path: str, rate: float, shards: int, shard: int
+    spark: SparkSession, dump: Dump, output_path: str, rate: float, shards: int, shard: int
 ) -> str:
-    sample = sample_job(spark, input_path, f"{output_path}/shards", rate, shards)
+    sample = sample_job(spark, dump, f"{output_path}/shards", rate, shards)
     if not sample.shard_lines.get(shard):
         raise EmptyInput("lines", f"shard {shard} of the sample is empty")
     return shard_folders(spark, f"{output_path}/shards")[shard]

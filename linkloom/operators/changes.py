@@ -6,11 +6,11 @@ exists. That rule depends neither on the order of arrival nor on repeats.
 
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.operators.edges import has_both_names
-from linkloom.plans.ordering import BLOCK, BORROWED, Blocks
+from linkloom.plans.ordering import BORROWED, Blocks
 from linkloom.plans.scratch import materialize
 
 LINK_KEY = ["src", "dst"]
@@ -58,10 +58,9 @@ def link_history(edges: DataFrame, changes: DataFrame) -> DataFrame:
     events = edits.distinct().unionByName(initial_states(initial.where("edited")))
 
     timeline = Blocks.by_sorting(events, LINK_KEY, CHANGE_ORDER)
-    in_block = Window.partitionBy(*LINK_KEY, BLOCK).orderBy(*CHANGE_ORDER)
     flips = (
         timeline.with_predecessor(F.lit(True))
-        .withColumn("was_present", F.lag(present, default=False).over(in_block))
+        .withColumn("was_present", F.lag(present, default=False).over(timeline.in_order))
         .where(~F.col(BORROWED) & (present != F.col("was_present")))
     )
     periods = (

@@ -12,6 +12,7 @@ from linkloom.plans.skew import lookup
 HEADER = "header"
 HEADERLESS = "headerless"
 REJECTED = "rejected"
+EMPTY = "empty"
 
 
 def parse_rank_lines(lines: DataFrame, config: ConfigRule = run_group) -> DataFrame:
@@ -41,20 +42,23 @@ def rank_rows(parsed: DataFrame) -> DataFrame:
     return parsed.where("is_good").select("path", "pos", "config", "node", "rank")
 
 
-def validate_rank_files(parsed: DataFrame) -> DataFrame:
-    """Per file: its ``layout``, its ``good_rows``, and its ``bad_rows`` apart from a header."""
-    return parsed.groupBy("path", "layout").agg(
+def validate_rank_files(parsed: DataFrame, paths: DataFrame | None = None) -> DataFrame:
+    """Per file: its ``layout``, its ``good_rows``, and its ``bad_rows`` apart from a header.
+
+    Those of ``paths`` that have no line at all are listed with the layout ``empty``.
+    """
+    files = parsed.groupBy("path", "layout").agg(
         F.count_if("is_good").alias("good_rows"),
         F.count_if(~F.col("is_good") & ~F.col("is_header")).alias("bad_rows"),
     )
+    return files if paths is None else files.join(paths, "path", "full").fillna(EMPTY).fillna(0)
 
 
 def _layouts(csv_lines: DataFrame) -> DataFrame:
     """What each file's first line says about the rest."""
-    first_lines = (
-        csv_lines.groupBy("path")
-        .agg(F.min(F.struct("pos", "value")).alias("first"))
-        .withColumn("names", F.transform(csv_fields(F.col("first.value")), unquote))
+    starts = csv_lines.groupBy("path").agg(F.min("pos").alias("pos"))
+    first_lines = lookup(csv_lines, starts, ["path", "pos"]).withColumn(
+        "names", F.transform(csv_fields(F.col("value")), unquote)
     )
     names = F.col("names")
     has_header = F.array_contains(names, "node") & F.array_contains(names, "rank")
@@ -67,7 +71,7 @@ def _layouts(csv_lines: DataFrame) -> DataFrame:
     )
     return first_lines.select(
         "path",
-        F.col("first.pos").alias("first_pos"),
+        F.col("pos").alias("first_pos"),
         F.when(has_header, HEADER).when(is_data, HEADERLESS).otherwise(REJECTED).alias("layout"),
         F.size(names).alias("width"),
         *places,

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from linkloom.functions.evaluation import once
 from linkloom.functions.json_text import json_members, typed_value
@@ -18,6 +19,9 @@ REQUIRED_FIELDS = (
     "iteration_times",
 )
 
+# The counts that statistics are taken of.
+GRAPH_SIZES = ("num_nodes", "num_links")
+
 # The times and their mean are each rounded to 0.01, so they may disagree by about that much.
 MEAN_TIME_TOLERANCE = 0.0105
 
@@ -39,16 +43,18 @@ def parse_run_files(files: DataFrame, config: ConfigRule = run_group) -> DataFra
     """Every ``.json`` file with its ``config``, ``is_run`` and the fields of ``RUN_RECORD``.
 
     A run is one valid, non-empty JSON object. A field that is missing or of another type is null
-    and leaves the others intact. Files to which ``config`` gives no name are left out.
+    and leaves the others intact. ``sizes`` has the ``GRAPH_SIZES`` as any number. Files to which
+    ``config`` gives no name are left out.
     """
     members = F.col("members")
     fields = (typed_value(members[f.name], f.dataType).alias(f.name) for f in RUN_RECORD)
-    parsed = json_members(F.col("content"), RUN_RECORD.names)
+    sizes = F.struct(*(typed_value(members[name], DoubleType()).alias(name) for name in GRAPH_SIZES))
+    is_run, parsed = members.isNotNull(), json_members(F.col("content"), RUN_RECORD.names)
     return (
         files.withColumn("config", config(F.col("path")))
         .where(F.col("path").endswith(".json") & F.col("config").isNotNull())
         .withColumn("members", once(parsed))
-        .select("path", "config", "content", members.isNotNull().alias("is_run"), *fields)
+        .select("path", "config", "content", is_run.alias("is_run"), *fields, sizes.alias("sizes"))
     )
 
 
@@ -57,6 +63,11 @@ def valid_runs(parsed: DataFrame) -> DataFrame:
     return parsed.where("is_run").select("path", "config", *RUN_RECORD.names)
 
 
+def measured_runs(parsed: DataFrame) -> DataFrame:
+    """The ``valid_runs`` for statistics: a graph size counts also as ``3000.0`` or ``2e3``."""
+    return valid_runs(parsed.withColumns({name: F.col("sizes")[name] for name in GRAPH_SIZES}))
+
+
 def skipped_run_files(parsed: DataFrame) -> DataFrame:
     """The ``path`` of each parsed file that is broken or empty."""
     return parsed.where("NOT is_run").select("path")

@@ -1,7 +1,10 @@
 """Records of an ordered dump: a line that starts with ``<`` and the lines that continue it."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +19,9 @@ from linkloom.functions.triples import (
 )
 from linkloom.plans.ordering import BORROWED, Blocks
 
+# A line with the empty subject, whose record belongs to no sample.
+_NO_RECORD = "<>"
+
 
 def drop_comment_lines(lines: DataFrame) -> DataFrame:
     """Drop comments and blank lines, which belong to no record."""
@@ -43,6 +49,32 @@ def attach_subject(lines: DataFrame, wanted: Callable[[Column], Column] | None =
     return own_lines.select(*lines.columns, *record)
 
 
+def thin_out_records(
+    lines: DataFrame, group: Sequence[str], position: str, wanted: Callable[[Column], Column]
+) -> DataFrame:
+    """Drop nearly all lines of the records that are not ``wanted``, in one pass without a shuffle.
+
+    Where such lines come one after the other, by ``position`` within a ``group``, a single line
+    with the empty subject stays in their place, and the last line before a break. The result has
+    the same wanted records as ``lines``, in whatever order these come.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            follows = np.append(False, np.diff(batch[position]) == 1)
+            for name in group:
+                follows[1:] &= np.asarray(pc.equal(batch[name][1:], batch[name][:-1]))
+            decides = np.asarray(pc.starts_with(batch["value"], "<")) | ~follows
+            deciding_line = np.maximum.accumulate(np.arange(len(batch)) * decides)
+            unwanted = np.asarray(pc.equal(batch["value"], _NO_RECORD))[deciding_line]
+            yield batch.filter(~(unwanted & np.roll(unwanted, 1) & follows & np.roll(follows, -1)))
+
+    value = F.coalesce("value", F.lit(""))
+    marked = F.when(~wanted(F.col("_subject")), _NO_RECORD).otherwise(value)
+    slim = lines.withColumn("_subject", subject_of(value)).withColumn("value", marked)
+    return slim.drop("_subject").mapInArrow(thin_out, lines.schema)
+
+
 def attach_own_subject(lines: DataFrame) -> DataFrame:
     """Keep the lines that state their own ``subject``. This needs neither order nor a shuffle."""
     marked = lines.withColumn("subject", once(subject_of(F.col("value"))))

@@ -172,9 +172,10 @@ def extract_uri_pairs(lines: DataFrame) -> DataFrame:
     )
 
 
-def distinct_predicates(triples: DataFrame, limit: int = 20) -> DataFrame:
-    """The first ``limit`` predicates by name, as a hint at why a graph came out empty."""
-    return valid_triples(triples).select("pred_full").distinct().sort("pred_full").limit(limit)
+def distinct_predicates(triples: DataFrame) -> DataFrame:
+    """All predicates with their ``lines``, the commonest first, to explain an empty graph."""
+    counts = valid_triples(triples).groupBy("pred_full").agg(F.count("*").alias("lines"))
+    return counts.sort(F.desc("lines"), "pred_full")
 
 
 def predicate_census(triples: DataFrame) -> DataFrame:

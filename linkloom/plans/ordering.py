@@ -4,14 +4,14 @@ A plain window puts each group into one task. Here a group is cut into consecuti
 block is worked on by itself, and only one summary row per block is ordered across the group.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from linkloom.plans.scratch import materialize
+from linkloom.plans.scratch import materialize, pinned
 from linkloom.plans.skew import lookup
 
 BLOCK = "_block"
@@ -19,11 +19,15 @@ BORROWED = "_borrowed"
 SEQUENCE = "_sequence"
 ROWS_PER_BLOCK = 16_384
 
-# One row per file split; broadcasting that many is still far cheaper than shuffling the files.
-_MAX_SPLIT_TABLE_BYTES = 256 << 20
+# One row per file split or block; broadcasting that many is far cheaper than shuffling the rest.
+_MAX_SUMMARY_BYTES = 256 << 20
 
 SortKeys = Sequence[Column | str]
 
+# Takes rows as they are scanned, the columns that name their group, and that of their position in
+# it. Drops some of them, but neither the first nor the last of a run of consecutive positions.
+Thinning = Callable[[DataFrame, Sequence[str], str], DataFrame]
+
 
 def leaders(rows: DataFrame, order: SortKeys, k: int, name: str = "position") -> DataFrame:
     """The first ``k`` rows, numbered from 1. Each task passes on its own first ``k`` only."""
@@ -56,56 +60,70 @@ def number_rows(rows: DataFrame, order: SortKeys, name: str, keys: Sequence[str]
 
 
 def number_scanned_rows(
-    scan: DataFrame, split: Column, name: str, keys: Sequence[str] = ()
+    scan: DataFrame,
+    split: Column,
+    name: str,
+    keys: Sequence[str] = (),
+    thin: Thinning | None = None,
 ) -> DataFrame:
     """Number the rows of a file scan as they stand in the files; ``split`` orders the splits.
 
-    How a scan is cut into tasks can change, so the rows are stored before they are read twice.
+    The files are read one more time to count each split's rows. With ``thin`` they are read only
+    once, and what that leaves of them is stored.
     """
-    stamps = {BLOCK: split, SEQUENCE: F.monotonically_increasing_id()}
-    stored = materialize(scan.withColumns(stamps))
-    shifts = _block_shifts(stored, keys)
-    joined = lookup(stored, shifts, [*keys, BLOCK], broadcast_bytes=_MAX_SPLIT_TABLE_BYTES)
+    stamped = scan.withColumns({BLOCK: split, SEQUENCE: F.monotonically_increasing_id()})
+    rows = materialize(thin(stamped, [*keys, BLOCK], SEQUENCE)) if thin else pinned(stamped)
+    shifts = _block_shifts(rows, keys)
+    joined = lookup(rows, shifts, [*keys, BLOCK], broadcast_bytes=_MAX_SUMMARY_BYTES)
     return _shifted(joined, name)
 
 
 @dataclass(frozen=True)
 class Blocks:
-    """Rows whose groups are cut into bounded runs: along ``order``, ``BLOCK`` never falls."""
+    """Rows whose groups are cut into bounded runs by ``position``, a number unique in its group."""
 
     rows: DataFrame
     keys: Sequence[str]
-    order: Sequence[str]
+    position: str
 
     @classmethod
     def by_sorting(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Self:
         """Cut after a parallel sort, which suits any spread of values."""
-        return cls(_sort_into_blocks(rows, keys, order).drop(SEQUENCE), keys, order)
+        return cls(_sort_into_blocks(rows, keys, order), keys, SEQUENCE)
 
     @classmethod
     def by_position(cls, rows: DataFrame, keys: Sequence[str], position: str) -> Self:
-        """Cut by a whole-numbered ``position`` such as a line number, without any shuffle."""
-        return cls(rows.withColumn(BLOCK, _block_of(position)), keys, [position])
+        """Cut by a ``position`` that the rows have, such as a line number, without any shuffle."""
+        return cls(rows.withColumn(BLOCK, _block_of(position)), keys, position)
+
+    @property
+    def in_order(self) -> WindowSpec:
+        """The window over a row's block."""
+        return Window.partitionBy(*self.keys, BLOCK).orderBy(self.position)
 
     @property
     def so_far(self) -> WindowSpec:
         """The window from the start of a row's block up to the row."""
-        return _rows_until([*self.keys, BLOCK], self.order, 0)
+        return self.in_order.rowsBetween(Window.unboundedPreceding, 0)
 
     def with_predecessor(self, condition: Column) -> DataFrame:
         """The rows, plus in each block a ``BORROWED`` copy of the last earlier one that qualifies.
 
-        A window over one block then sees all that it needs of the blocks before.
+        A window over one block then sees all that it needs of the blocks before. Only positions
+        are carried from block to block, and the few rows that they name are fetched afterwards.
         """
-        rest = [c for c in self.rows.columns if c not in (*self.keys, BLOCK, *self.order)]
-        borrowed = (
+        position = self.position
+        needed = (
             self.rows.groupBy(*self.keys, BLOCK)
-            .agg(F.max(F.when(condition, F.struct(*self.order, *rest))).alias("row"))
-            .withColumn("row", F.max("row").over(_rows_until(self.keys, [BLOCK], -1)))
-            .where(F.col("row").isNotNull())
-            .select(*self.keys, BLOCK, "row.*", F.lit(True).alias(BORROWED))
+            .agg(F.max(F.when(condition, F.col(position))).alias(position))
+            .withColumn(position, F.max(position).over(_rows_until(self.keys, [BLOCK], -1)))
+            .dropna(subset=position)
+        )
+        borrowed = lookup(
+            self.rows.drop(BLOCK), needed, [*self.keys, position], broadcast_bytes=_MAX_SUMMARY_BYTES
         )
-        return self.rows.withColumn(BORROWED, F.lit(False)).unionByName(borrowed)
+        own = self.rows.withColumn(BORROWED, F.lit(False))
+        return own.unionByName(borrowed.withColumn(BORROWED, F.lit(True)))
 
     def numbered(self, name: str) -> DataFrame:
         """The rows with their number in the group, from 1."""
@@ -125,9 +143,9 @@ def _block_of(position: str) -> Column:
 
 
 def _block_shifts(stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """What to add to ``SEQUENCE``, which has no gaps inside a block, to get a row's number."""
+    """What to add to ``SEQUENCE``, which counts the rows inside a block, to get a row's number."""
     sizes = stored.groupBy(*keys, BLOCK).agg(
-        F.count("*").alias("size"), F.max(SEQUENCE).alias("last")
+        (F.max(SEQUENCE) - F.min(SEQUENCE) + 1).alias("size"), F.max(SEQUENCE).alias("last")
     )
     shift = F.sum("size").over(_rows_until(keys, [BLOCK], 0)) - F.col("last")
     return sizes.select(*keys, BLOCK, shift.alias("_shift"))

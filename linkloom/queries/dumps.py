@@ -95,12 +95,12 @@ FROM triples WHERE pred_full <> '' GROUP BY pred_full"""
 
 
 def distinct_predicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first 20 predicates by name, as the ranking job shows them when it finds no link."""
+    """All predicates from the commonest down, as the ranking job shows them if it finds no link."""
     return triples.distinct_predicates(triples.parse_triples(dump_lines(spark, data_dir)))
 
 
 DISTINCT_PREDICATES_SQL = f"""WITH {sql.dump_graph()}
-SELECT DISTINCT pred_full FROM triples WHERE pred_full <> '' ORDER BY pred_full LIMIT 20"""
+SELECT pred_full, count(*) AS lines FROM triples WHERE pred_full <> '' GROUP BY pred_full"""
 
 
 def preview_dump_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from linkloom.operators import rank_files, run_records, triples
 from linkloom.operators.edges import distinct_edges
-from linkloom.sources.tables import WIKI_LINK, read_table
+from linkloom.sources.dumps import LineTable
+from linkloom.sources.tables import WIKI_LINK, read_table, table_path
+
+
+def dump_table(data_dir: str) -> LineTable:
+    """The triple dump as the input of a job."""
+    return LineTable(table_path(data_dir, "dump_lines"))
 
 
 def dump_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,6 +43,11 @@ def runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_records.valid_runs(parsed_run_files(spark, data_dir))
 
 
+def measured_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same for statistics, in which a count may be written as any number."""
+    return run_records.measured_runs(parsed_run_files(spark, data_dir))
+
+
 def rank_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usable rows of all rankings in the results folder."""
     lines = read_table(spark, data_dir, "rank_lines")

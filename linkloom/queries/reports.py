@@ -7,7 +7,7 @@ from linkloom.jobs.report import load_rank_files, load_run_records, top_pages_jo
 from linkloom.operators import clusters, rank_files, rank_stats, run_records, run_stats
 from linkloom.plans.scratch import scratch_path
 from linkloom.queries import sql_parts as sql
-from linkloom.queries.inputs import parsed_run_files, rank_rows, runs
+from linkloom.queries.inputs import measured_runs, parsed_run_files, rank_rows, runs
 from linkloom.sources.tables import read_table
 
 
@@ -62,7 +62,7 @@ FROM runs JOIN run_texts USING (path) WINDOW same AS (PARTITION BY content) QUAL
 
 def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each configuration's runs, with the mean and deviation of graph size and timings."""
-    return run_stats.run_summary(runs(spark, data_dir))
+    return run_stats.run_summary(measured_runs(spark, data_dir))
 
 
 RUN_SUMMARY_SQL = f"WITH {sql.RUNS}, {sql.RUN_SUMMARY} SELECT * FROM summary"
@@ -98,14 +98,14 @@ FROM summary"""
 
 def compare_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Graph size and timings across configurations, in long form with error bars."""
-    return run_stats.compare_metrics(runs(spark, data_dir))
+    return run_stats.compare_metrics(measured_runs(spark, data_dir))
 
 
 COMPARE_METRICS_SQL = f"WITH {sql.RUNS}" + " UNION ALL ".join(
     f"""
 SELECT config, '{metric}' AS metric, avg(coalesce({metric}, 0)) AS mean,
        stddev_pop(coalesce({metric}, 0)) AS std
-FROM runs GROUP BY config"""
+FROM measured_runs GROUP BY config"""
     for metric in run_stats.METRICS.values()
 )
 

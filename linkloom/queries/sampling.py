@@ -9,17 +9,16 @@ from linkloom.operators.pagerank import pagerank_by_group
 from linkloom.operators.triples import extract_links
 from linkloom.plans.scratch import scratch_path
 from linkloom.queries import sql_parts as sql
-from linkloom.queries.inputs import dump_lines, link_edges
+from linkloom.queries.inputs import dump_lines, dump_table, link_edges
 from linkloom.sources.dumps import read_shards
-from linkloom.sources.tables import WIKI_LINK, table_path
+from linkloom.sources.tables import WIKI_LINK
 
 _SHARDS = "(SELECT range::INTEGER AS shard FROM range(10))"
 
 
 def sample_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines that a 10% sample of subjects writes to each of its ten shards."""
-    dump = table_path(data_dir, "dump_lines")
-    return sample.sample_job(spark, dump, scratch_path(spark, "shards")).lines
+    return sample.sample_job(spark, dump_table(data_dir), scratch_path(spark, "shards")).lines
 
 
 SAMPLE_JOB_SQL = f"WITH {sql.RECORDS} SELECT file, pos, shard, value FROM records WHERE bucket < 10"
@@ -28,7 +27,7 @@ SAMPLE_JOB_SQL = f"WITH {sql.RECORDS} SELECT file, pos, shard, value FROM record
 def write_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole dump cut into ten text shards, as read back with each line's number."""
     shards = scratch_path(spark, "shards")
-    sample.sample_job(spark, table_path(data_dir, "dump_lines"), shards, rate=1.0)
+    sample.sample_job(spark, dump_table(data_dir), shards, rate=1.0)
     return read_shards(spark, shards)
 
 

@@ -120,6 +120,7 @@ _RUN_FIELDS = ", ".join(
         _json_field("top_10", "STRUCT(node VARCHAR, rank DOUBLE)[]", "ARRAY"),
     ]
 )
+_GRAPH_SIZES = ", ".join(_json_field(name, "DOUBLE", "DOUBLE", *_WHOLE) for name in _COUNTS[:2])
 
 CONFIG = r"regexp_replace(regexp_extract(path, '[^/]*$'), '[0-9]?\.[^.]*$', '')"
 STORED_START = (
@@ -165,7 +166,10 @@ run_texts AS MATERIALIZED (
     SELECT * FROM (SELECT *, CASE WHEN json_valid(content) THEN content END::JSON AS body
                    FROM run_files WHERE ends_with(path, '.json'))
     WHERE json_type(body) = 'OBJECT' AND len(json_keys(body)) > 0),
-runs AS MATERIALIZED (SELECT path, {CONFIG} AS config, {_RUN_FIELDS} FROM run_texts)"""
+runs AS MATERIALIZED (SELECT path, {CONFIG} AS config, {_RUN_FIELDS} FROM run_texts),
+measured_runs AS (
+    SELECT runs.* EXCLUDE (num_nodes, num_links), {_GRAPH_SIZES}
+    FROM runs JOIN run_texts USING (path))"""
 
 RUN_SUMMARY = """
 summary AS (
@@ -176,7 +180,7 @@ summary AS (
            avg(avg_iteration_time_seconds) AS iteration_mean,
            stddev_pop(avg_iteration_time_seconds) AS iteration_std,
            min(total_time_seconds) AS total_min, max(total_time_seconds) AS total_max
-    FROM runs GROUP BY config)"""
+    FROM measured_runs GROUP BY config)"""
 
 RANK_ROWS = rf"""
 csv_lines AS MATERIALIZED (

@@ -8,12 +8,13 @@ from linkloom.jobs import study
 from linkloom.jobs.rank import RANKS, RankOptions
 from linkloom.plans.scratch import scratch_path
 from linkloom.queries import sql_parts as sql
+from linkloom.queries.inputs import dump_table
 from linkloom.sources.rankings import RANKS_SCHEMA, read_written_ranks
-from linkloom.sources.tables import WIKI_LINK, empty_table, table_path
+from linkloom.sources.tables import WIKI_LINK, empty_table
 
 SETUPS = {
-    "searching": RankOptions(predicate=WIKI_LINK),
-    "anchored": RankOptions(predicate=WIKI_LINK, anchored=True),
+    "searching": RankOptions(predicate=WIKI_LINK, copartitioned=False),
+    "anchored": RankOptions(predicate=WIKI_LINK, anchored=True, single_file=True),
 }
 
 _FINDINGS_SCHEMA = (
@@ -27,7 +28,7 @@ def sample_shard_rank_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usual trial run: sample and shard the dump, then rank shard 0 alone."""
     output = scratch_path(spark, "trial")
     try:
-        study.trial_job(spark, table_path(data_dir, "dump_lines"), output, SETUPS["searching"])
+        study.trial_job(spark, dump_table(data_dir), output, RankOptions(predicate=WIKI_LINK))
     except EmptyInput:
         return empty_table(spark, RANKS_SCHEMA)
     return read_written_ranks(spark, f"{output}/{RANKS}")
@@ -38,9 +39,9 @@ SELECT node, rank FROM ranks"""
 
 
 def study_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the report finds after shard 0 was ranked three times with each way of parsing."""
+    """What the report finds after shard 0 was ranked three times with each ranking job."""
     nothing = empty_table(spark, _FINDINGS_SCHEMA)
-    dump, output = table_path(data_dir, "dump_lines"), scratch_path(spark, "study")
+    dump, output = dump_table(data_dir), scratch_path(spark, "study")
     try:
         report = study.study_job(spark, dump, output, SETUPS)
     except EmptyInput:

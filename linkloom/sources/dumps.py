@@ -1,66 +1,78 @@
-"""Triple dumps and their shards as text files, plain or compressed.
-
-A path that ends in ``.parquet`` names a dump that was already loaded as ``file, pos, value``.
-"""
+"""Triple dumps and their shards as text files, plain or compressed."""
 
 import math
 from collections.abc import Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkloom.plans.ordering import number_scanned_rows
+from linkloom.errors import LinkloomError
+from linkloom.plans.ordering import Thinning, number_scanned_rows
+from linkloom.plans.scratch import materialize
 from linkloom.sources.filesystem import FILE_URL, child_names, unescaped, written_order
 from linkloom.sources.tables import SCHEMAS, empty_table
 
-MAX_SHARD_FILE_BYTES = 1 << 30
+
+@dataclass(frozen=True)
+class LineTable:
+    """A dump that was already loaded into a Parquet table of ``file, pos, value``."""
+
+    path: str
+
+    def __str__(self) -> str:
+        return self.path
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """One ``value`` per line of a file, folder or glob. bzip2 files are read in parallel splits."""
-    if _is_table(path):
-        return spark.read.schema("value string").parquet(path)
-    return spark.read.text(path, recursiveFileLookup=True)
+# A plain string is the file, folder or glob of a dump's text.
+Dump = str | LineTable
 
 
-def read_named_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_lines(spark: SparkSession, dump: Dump) -> DataFrame:
+    """One ``value`` per line. bzip2 files are read in parallel splits."""
+    if isinstance(dump, LineTable):
+        return spark.read.schema("value string").parquet(dump.path)
+    return _read_text(spark, dump)
+
+
+def read_named_lines(spark: SparkSession, dump: Dump) -> DataFrame:
     """``file, value``: every line with the file it stands in, but not its place there."""
-    if _is_table(path):
-        return spark.read.schema("file string, value string").parquet(path)
-    return read_lines(spark, path).select(unescaped(FILE_URL).alias("file"), "value")
+    if isinstance(dump, LineTable):
+        return spark.read.schema("file string, value string").parquet(dump.path)
+    return _read_text(spark, dump).select(unescaped(FILE_URL).alias("file"), "value")
 
 
-def read_ordered_lines(spark: SparkSession, path: str, names: str | None = None) -> DataFrame:
+def read_ordered_lines(
+    spark: SparkSession, dump: Dump, names: str | None = None, thin: Thinning | None = None
+) -> DataFrame:
     """``file, pos, value``: every line with its number in its file, from 1.
 
-    ``names`` is a glob on file names. Each split is decompressed once, and splits are numbered
-    from their line counts, so a file of any length is read in parallel.
+    ``names`` is a glob on file names. Splits are numbered from their line counts, so a file of any
+    length is read in parallel, and no copy of it is made. If only some lines are needed, ``thin``
+    picks them during the scan; they are stored, and the dump is read just once.
     """
-    if _is_table(path):
-        return spark.read.schema(SCHEMAS["dump_lines"]).parquet(path)
-    lines = spark.read.text(path, recursiveFileLookup=True, pathGlobFilter=names)
-    scan, split = lines.withColumn("file", F.col(FILE_URL)), F.col("_metadata.file_block_start")
-    numbered = number_scanned_rows(scan, split, "pos", ["file"])
+    if isinstance(dump, LineTable):
+        lines = spark.read.schema(SCHEMAS["dump_lines"]).parquet(dump.path)
+        return materialize(thin(lines, ["file"], "pos")) if thin else lines
+    scan = _read_text(spark, dump, names).withColumn("file", F.col(FILE_URL))
+    numbered = number_scanned_rows(scan, F.col("_metadata.file_block_start"), "pos", ["file"], thin)
     return numbered.select(unescaped("file").alias("file"), "pos", "value")
 
 
 def write_shards(
-    records: DataFrame,
-    path: str,
-    shard_bytes: Mapping[int, int],
-    max_file_bytes: int = MAX_SHARD_FILE_BYTES,
+    records: DataFrame, path: str, shard_bytes: Mapping[int, int], part_bytes: int | None = None
 ) -> None:
     """Replace ``path`` by a folder ``shard=N`` per non-empty shard: lines verbatim and in order.
 
-    Each shard is one file as long as none of ``shard_bytes`` exceeds ``max_file_bytes``. Larger
-    shards are written by many tasks, as parts whose name order continues the line order.
+    A shard is one file, written by one task, whatever its size. With ``part_bytes`` many tasks
+    write parts of about that size instead, whose name order continues the line order.
     """
     order = ("shard", "file", "pos")
     lines = records.select(*order, "value")
-    if max(shard_bytes.values()) <= max_file_bytes:
+    if part_bytes is None:
         spread = lines.repartitionById(len(shard_bytes), "shard")
     else:
-        parts = math.ceil(sum(shard_bytes.values()) / max_file_bytes)
+        parts = max(1, math.ceil(sum(shard_bytes.values()) / part_bytes))
         spread = lines.repartitionByRange(parts, *order)
     writer = spread.sortWithinPartitions(*order).select("shard", "value").write.mode("overwrite")
     writer.option("partitionOverwriteMode", "static").partitionBy("shard").text(path)
@@ -81,5 +93,8 @@ def shard_folders(spark: SparkSession, path: str) -> dict[int, str]:
     return {int(name.removeprefix("shard=")): f"{path}/{name}" for name in names}
 
 
-def _is_table(path: str) -> bool:
-    return path.rstrip("/").endswith(".parquet")
+def _read_text(spark: SparkSession, path: str, names: str | None = None) -> DataFrame:
+    lines = spark.read.text(path, recursiveFileLookup=True, pathGlobFilter=names)
+    if table := next((file for file in lines.inputFiles() if file.endswith(".parquet")), None):
+        raise LinkloomError(f"{table} is not text; read a table of lines with --format parquet")
+    return lines

@@ -1,5 +1,6 @@
 """Results folders: JSON records of ranking runs and CSV rankings, at any depth."""
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -38,19 +39,19 @@ def read_run_record(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(RUN_RECORD).json(path)
 
 
-def read_paths(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``path`` of every non-empty file under ``folder``. No content is read."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
-    return files.select("path")
+def read_paths(spark: SparkSession, folder: str, names: str | None = None) -> DataFrame:
+    """The ``path`` of every file under ``folder``, even an empty one. No content is read."""
+    return _listed_paths(spark.read.text(folder, recursiveFileLookup=True, pathGlobFilter=names))
 
 
 def read_run_files(spark: SparkSession, folder: str) -> DataFrame:
-    """``path, content`` of every non-empty ``.json`` file under ``folder``."""
-    return whole_json_files(spark.read, folder)
+    """``path, content`` of every ``.json`` file under ``folder``; an empty file has null."""
+    files = whole_json_files(spark.read, folder)
+    return _listed_paths(files).join(files, "path", "full")
 
 
 def whole_json_files(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    """The same from a batch or stream reader. Texts stay unparsed, so broken ones can be named."""
+    """The non-empty ones from a batch or stream reader, unparsed so that broken ones can be named."""
     files = reader.text(folder, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.json")
     return files.select(unescaped(FILE_URL).alias("path"), F.col("value").alias("content"))
 
@@ -58,3 +59,11 @@ def whole_json_files(reader: DataFrameReader | DataStreamReader, folder: str) ->
 def read_rank_lines(spark: SparkSession, folder: str) -> DataFrame:
     """``path, pos, value`` for every line of the ``.csv`` files under ``folder``."""
     return read_ordered_lines(spark, folder, "*.csv").withColumnRenamed("file", "path")
+
+
+def _listed_paths(scan: DataFrame) -> DataFrame:
+    """The files in Spark's listing for a scan, which has the empty ones that the scan skips."""
+    urls = pa.table({"url": pa.array(scan.inputFiles(), pa.string())})
+    as_scanned = F.regexp_replace("url", r"\A([^:/]+):///", "$1:/").alias("url")
+    listed = scan.sparkSession.createDataFrame(urls).select(as_scanned)
+    return listed.select(unescaped("url").alias("path"))

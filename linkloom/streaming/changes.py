@@ -29,7 +29,7 @@ class LinkUpserts(StreamJob):
         self.table = LinkTable(spark, output_path)
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
-        self.table.merge(rows, batch)
+        self.table.merge(rows)
 
     def result(self) -> DataFrame:
         return self.table.states()
@@ -136,7 +136,7 @@ class RankRefresh(StreamJob):
         self.table.start_from(edges)
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
-        self.table.merge(rows, batch)
+        self.table.merge(rows)
         self._publications.write(batch, most_central(self.table.edges(), self._k))
 
     def result(self) -> DataFrame:

@@ -2,14 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from linkloom.functions.triples import LINK_PREDICATE
 from linkloom.operators.sampling import SAMPLE_RATE, SHARDS, sample_lines
 from linkloom.operators.triples import classify_lines, line_counts
 from linkloom.sources.batches import BatchFolders
-from linkloom.sources.dumps import shard_folders
-from linkloom.sources.tables import SCHEMAS, empty_table
-from linkloom.streaming.base import StreamJob, is_new, with_arrival
+from linkloom.sources.filesystem import FILE_URL, unescaped
+from linkloom.sources.tables import SCHEMAS
+from linkloom.streaming.base import Feed, StreamJob, is_new, with_arrival
 
 
 class EdgeExtraction(StreamJob):
@@ -51,8 +52,9 @@ class EdgeExtraction(StreamJob):
 class ShardSampling(StreamJob):
     """Adds the sampled lines of a feed of one-statement lines to ``shards/shard=N``.
 
-    Lines arrive in any order, so those that do not start with ``<`` have no known subject. They
-    are left out and counted.
+    A shard is plain text that the ranking job can read; the table ``lines/`` also tells where each
+    line came from. Lines arrive in any order, so those that do not start with ``<`` have no known
+    subject. They are left out and counted. The lines of a ``text`` feed have no ``pos``.
     """
 
     input_schema = SCHEMAS["dump_lines"]
@@ -62,26 +64,29 @@ class ShardSampling(StreamJob):
     ):
         super().__init__(spark, output_path)
         self._rate, self._shards = rate, shards
-        self._folder = f"{output_path}/shards"
+        self._lines = BatchFolders(spark, f"{output_path}/lines", f"{self.input_schema}, shard int")
         self._counts = BatchFolders(spark, f"{output_path}/counts", "lines bigint, left_out bigint")
 
+    def read(self, reader: DataStreamReader, feed: Feed) -> DataFrame:
+        if feed.format != "text":
+            return super().read(reader, feed)
+        file, pos = unescaped(FILE_URL), F.lit(None).cast("bigint")
+        return reader.text(feed.folder).select(file.alias("file"), pos.alias("pos"), "value")
+
     def write_batch(self, rows: DataFrame, batch: int) -> None:
         """Replace this batch's part of every shard; its counts then mark it as complete."""
         if batch <= self._counts.last_number():
             return
         kept = sample_lines(rows, self._rate, self._shards, multiline=False).drop("subject")
-        writer = kept.withColumn("batch", F.lit(batch)).write.partitionBy("shard", "batch")
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self._folder)
+        self._lines.write(batch, kept)
+        writer = self._lines.read([batch]).select("shard", "batch", "value").write.mode("overwrite")
+        writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy("shard", "batch")
+        writer.text(f"{self.output_path}/shards")
         left_out = F.count_if(~F.col("value").startswith("<")).alias("left_out")
         self._counts.write(batch, rows.agg(F.count("*").alias("lines"), left_out))
 
     def result(self) -> DataFrame:
-        schema = f"{self.input_schema}, shard int, batch bigint"
-        if shard_folders(self.spark, self._folder):
-            lines = self.spark.read.schema(schema).parquet(self._folder)
-        else:
-            lines = empty_table(self.spark, schema)
-        complete = lines.where(F.col("batch") <= self._counts.last_number())
+        complete = self._lines.read().where(F.col("batch") <= self._counts.last_number())
         return complete.select("file", "pos", "shard", "value")
 
     def batch_counts(self) -> DataFrame:

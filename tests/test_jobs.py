@@ -3,6 +3,8 @@
 import bz2
 import csv
 import json
+import random
+from pathlib import Path
 
 import pytest
 
@@ -10,15 +12,16 @@ from linkloom.cli import main
 from linkloom.errors import EmptyInput, ProgressMismatch
 from linkloom.functions.triples import LINK_PREDICATE
 from linkloom.jobs.changes import LinkTable
+from linkloom.jobs.compare import differing_nodes
 from linkloom.jobs.load import edge_load_job
 from linkloom.jobs.rank import RankOptions, rank_job, run_record
-from linkloom.jobs.report import report_job
+from linkloom.jobs.report import report_job, report_overview
 from linkloom.jobs.resume import resumable_rank_job
 from linkloom.jobs.sample import sample_job
 from linkloom.sources.tables import SCHEMAS
 from linkloom.streaming.runs import RunSummary
 from tests import brute_force, edits
-from tests.support import by_key, data_dir, edge_table, rows_of, table
+from tests.support import by_key, data_dir, edge_table, line_table, rows_of, settings, table
 
 EDGES = sorted(brute_force.odd_graph())
 LINES = [f"<x/{src}> <{LINK_PREDICATE}> <x/{dst}> ." for src, dst in EDGES]
@@ -80,6 +83,56 @@ def test_an_empty_stage_is_named_and_nothing_is_written(spark, tmp_path, text, s
     assert failure.value.stage == stage and not (tmp_path / "out").exists()
 
 
+def test_a_dump_without_links_shows_its_commonest_predicates(spark, tmp_path):
+    (tmp_path / "dump").write_text("\n".join([*(f"<a> <a{n}> <b>" for n in range(45)), *LINES]))
+    with pytest.raises(EmptyInput, match=LINK_PREDICATE):
+        rank_job(spark, str(tmp_path / "dump"), str(tmp_path / "out"), RankOptions(predicate="L"))
+
+
+def test_a_table_of_lines_is_never_read_as_text(spark, tmp_path):
+    line_table(spark, {"dump": LINES}).write.parquet(str(tmp_path / "lines"))
+    assert command("load", tmp_path / "lines", tmp_path / "graph") == 1
+    assert command("load", tmp_path / "lines", tmp_path / "graph", "--format=parquet") == 0
+    assert spark.read.parquet(str(tmp_path / "graph/edges")).count() == len(EDGES)
+
+
+def test_an_anchored_trial_in_a_single_file(spark, as_if_huge, tmp_path):
+    (tmp_path / "dump").write_text("\n".join([*LINES, f"  <indented> <{LINK_PREDICATE}> <x> ."]))
+    flags = "--rate=1", "--shards=1", "--iterations=2", "--anchored", "--single-file"
+    assert command("trial", tmp_path / "dump", tmp_path / "out", *flags) == 0
+    assert len(list((tmp_path / "out/ranks").glob("part-*"))) == 1
+    assert csv_ranks(tmp_path / "out/ranks") == pytest.approx(brute_force.pagerank(EDGES, 2))
+
+
+def test_a_study_reports_on_its_own_runs_only(spark, dump, tmp_path):
+    for stale in ("planned/run_2", "abandoned/run_1"):
+        (tmp_path / "runs" / stale / "metadata.json").mkdir(parents=True)
+        (tmp_path / "runs" / stale / "metadata.json/part-0.json").write_text('{"num_links": 1}')
+    flags = "--rate=1", "--shards=1", "--iterations=1", "--repeats=1"
+    assert command("study", dump, tmp_path, *flags) == 0
+    summary = spark.read.parquet(str(tmp_path / "report/summary"))
+    expected = dict.fromkeys(["copartitioned", "planned"], (1, len(EDGES)))
+    assert by_key(summary.select("config", "runs", "links_mean")) == expected
+
+
+def test_both_strategies_are_measured_and_agree(spark, dump, tmp_path):
+    assert command("compare", dump, tmp_path, "--iterations=2") == 0
+    ranks = brute_force.pagerank(EDGES, 2)
+    best = brute_force.best_first(ranks)[0]
+    runs = spark.read.parquet(str(tmp_path / "comparison")).sort("strategy").collect()
+    assert [run.strategy for run in runs] == ["copartitioned", "planned"]
+    for run in runs:
+        expected = len(ranks), len(EDGES), 2, sum(ranks.values()), best, ranks[best]
+        assert run[1:7] == pytest.approx(expected) and run.nodes_differing == 0
+        assert run.stages > 4 and run.shuffled_bytes > 0
+
+
+def test_rankings_differ_by_missing_nodes_and_by_more_than_noise(spark):
+    one = table(spark, {"a": 1.0, "b": 1.0, "c": 1.0}.items(), SCHEMAS["stored_ranks"])
+    other = table(spark, {"a": 1 + 1e-10, "b": 1 + 1e-8, "d": 1.0}.items(), SCHEMAS["stored_ranks"])
+    assert rows_of(differing_nodes(one, other).select("node")) == [("b",), ("c",), ("d",)]
+
+
 def test_the_mean_time_is_taken_before_rounding(spark):
     ranks = table(spark, [("a", 0.12345678)], "node string, rank double")
     record = run_record({}, [0.014, 0.014, 0.024], 1.234, ranks).first()
@@ -118,11 +171,35 @@ def test_a_rerun_of_the_sampler_leaves_no_old_shard(spark, dump, tmp_path):
     assert nothing.shard_lines == {0: 0, 1: 0} and not list(output.glob("shard=*"))
 
 
+def test_sampling_a_split_dump_stores_little_more_than_the_sample(spark, tmp_path):
+    draw = random.Random(0)
+    records = [
+        [f"<s{n}> <p> <{draw.randbytes(20).hex()}> ;", "# note", *[f"  <p> <{n}> ;"] * (n % 9)]
+        for n in range(6000)
+    ]
+    sampled = [n for n in range(len(records)) if brute_force.md5_mod(f"s{n}", 100) < 10]
+    records[sampled[9]] += [f"  <p> <{draw.randbytes(200).hex()}> ;" for _ in range(1000)]
+    lines = [line for record in records for line in record]
+    halves = ("".join(f"{line}\n" for line in half) for half in (lines[:9999], lines[9999:]))
+    (tmp_path / "dump.bz2").write_bytes(b"".join(bz2.compress(half.encode(), 1) for half in halves))
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"))
+    earlier = set(scratch.glob("*/table"))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "50000"}):
+        sample = sample_job(spark, str(tmp_path / "dump.bz2"), str(tmp_path / "out"), shards=1)
+
+    expected = [line for n in sampled for line in records[n] if line != "# note"]
+    (file,) = (tmp_path / "out").glob("shard=0/part-*")
+    assert file.read_text().splitlines() == expected and sample.total_lines == len(lines)
+    assert all(lines[pos - 1] == line for _, pos, _, line in rows_of(sample.lines))
+    stored = [spark.read.parquet(str(path)).count() for path in set(scratch.glob("*/table")) - earlier]
+    assert len(expected) <= max(stored) < 1.5 * len(expected) < len(lines) / 5
+
+
 def test_sample_rank_and_report_work_on_each_others_files(spark, dump, tmp_path):
     assert command("sample", dump, tmp_path / "shards", "--rate=1", "--shards=1") == 0
     for run in ("runs/quick/first", "runs/quick/second"):
         assert command("rank", tmp_path / "shards/shard=0", tmp_path / run, "--iterations=2") == 0
-    assert command("report", tmp_path / "runs", tmp_path / "report", "--group-by=folder") == 0
+    assert command("report", tmp_path / "runs", tmp_path / "report") == 0
 
     def written(name: str, *columns: str):
         return rows_of(spark.read.parquet(str(tmp_path / "report" / name)).select(*columns))
@@ -144,6 +221,25 @@ def test_a_report_needs_a_run_but_no_ranking(spark, tmp_path):
     assert tables["skipped_records"].first().path.endswith("broken.json")
 
 
+def test_a_report_counts_every_number_and_every_empty_file(spark, tmp_path):
+    results = tmp_path / "results 100%"
+    results.mkdir()
+    texts = {f"m{n}.json": f'{{"num_nodes": {size}}}' for n, size in enumerate([1000, 3000.0, "2e3"])}
+    texts |= {"m4.json": "", "r1.csv": "node,rank\na,1\nb,4\n", "r2.csv": "", "r3.csv": "x,y,z"}
+    for name, text in texts.items():
+        (results / name).write_text(text)
+    tables = report_job(spark, str(results), str(tmp_path / "report"))
+    assert rows_of(report_overview(tables)) == [
+        ("csv", "r", 3, 2, None, None, None, None, None, 2, 2.5, "b", 4.0),
+        ("json", "m", 4, 1, 2000.0, *[None] * 8),
+    ]
+    assert tables["summary_text"].first().nodes == "2000 ± 816"
+    assert tables["metric_comparison"].where("metric = 'num_nodes'").first().mean == 2000
+    assert tables["skipped_records"].first().path.endswith("results 100%/m4.json")
+    assert command("files", results, tmp_path / "files") == 0
+    assert spark.read.parquet(str(tmp_path / "files")).count() == len(texts)
+
+
 def test_table_commands_work_on_each_others_tables(spark, dump, tmp_path):
     def stored(name: str):
         return spark.read.parquet(str(tmp_path / name))
@@ -219,6 +315,29 @@ def test_the_stream_command_reads_plain_text(spark, tmp_path):
     assert rows_of(spark.read.parquet(str(tmp_path / "out/edges")).drop("batch")) == EDGES
 
 
+def test_streamed_shards_rank_like_sampled_ones(spark, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    for part in range(2):
+        (tmp_path / "inbox" / f"{part}.ttl").write_text("\n".join(LINES[part::2]))
+    cut, feed = ("--rate=0.8", "--shards=2"), ("shards", "--format=text", "--files-per-batch=1")
+    assert command("stream", tmp_path / "inbox", tmp_path / "feed", *feed, *cut) == 0
+    assert command("rank", tmp_path / "feed/shards/shard=0", tmp_path / "a", "--iterations=2") == 0
+    assert command("trial", tmp_path / "inbox", tmp_path / "b", "--iterations=2", *cut) == 0
+    ranks = csv_ranks(tmp_path / "a/ranks")
+    assert len(ranks) > 20 and ranks == pytest.approx(csv_ranks(tmp_path / "b/ranks"))
+
+
+def test_a_stream_and_single_merges_can_share_a_table(spark, tmp_path):
+    for number, name in enumerate(("day", "inbox")):
+        changes = table(spark, edits.feed()[number::2], SCHEMAS["link_changes"])
+        changes.write.parquet(str(tmp_path / name))
+    assert command("merge", tmp_path / "day", tmp_path / "links") == 0
+    assert command("stream", tmp_path / "inbox", tmp_path / "links", "link-upserts") == 0
+    states = LinkTable(spark, str(tmp_path / "links")).states().select("src", "dst", "change_id")
+    last = edits.last_edits(edits.feed())
+    assert rows_of(states) == sorted((*link, edit[0]) for link, edit in last.items())
+
+
 def test_the_query_command(spark, tmp_path, capsys):
     assert command("query", data_dir("sf0.001"), tmp_path, "graph_counts") == 0
     assert "mutual_pairs" in capsys.readouterr().out

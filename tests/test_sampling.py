@@ -2,12 +2,15 @@
 
 import random
 from collections import Counter, defaultdict
+from functools import partial
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
+from linkloom.errors import NotConverged
 from linkloom.operators import placement, sampling
-from linkloom.operators.subjects import attach_subject, continuation_triples
+from linkloom.operators.subjects import attach_subject, continuation_triples, thin_out_records
 from tests import brute_force
 from tests.support import edge_table, line_table, link_graph, physical_plan, rows_of
 
@@ -74,6 +77,20 @@ def test_single_line_sampling_shuffles_nothing(spark):
     assert "Exchange" not in physical_plan(sample)
 
 
+def test_subjects_are_carried_without_sorting_for_an_aggregate(spark, as_if_huge):
+    assert "SortAggregate" not in physical_plan(attach_subject(line_table(spark, {"d": RECORDS})))
+
+
+@pytest.mark.parametrize("order", ["file, pos", "pos, file", "file, -pos", "hash(pos div 9), pos"])
+def test_thinning_keeps_the_sample_in_any_order_of_rows(spark, files, order):
+    lines = line_table(spark, files)
+    scan = lines.repartition(2, "file").sortWithinPartitions(F.expr(f"struct({order})"))
+    thinned = thin_out_records(scan, ["file"], "pos", partial(sampling.is_sampled, rate=0.3))
+    assert rows_of(sampling.sample_lines(thinned, 0.3).select("file", "pos", "value")) == [
+        record[:3] for record in records_of(files) if brute_force.md5_mod(record[3], 100) < 30
+    ]
+
+
 def test_continuation_triples_need_a_whole_match(spark, as_if_huge):
     lines = [
         " <early> <o> .",
@@ -118,6 +135,12 @@ def test_vertex_cut_of_a_clique_is_even_and_repeatable(spark):
     assert placed == rows_of(placement.balanced_vertex_cut(edge_table(spark, edges).repartition(5)))
 
 
+def test_a_vertex_cut_that_breaks_its_bound_is_an_error(spark, monkeypatch):
+    monkeypatch.setattr(placement, "IMBALANCE_SLACK", 0)
+    with pytest.raises(NotConverged):
+        placement.balanced_vertex_cut(edge_table(spark, zip("abcdefgh", "ABCDEFGH")), draws=2)
+
+
 @pytest.mark.query("balanced_vertex_cut", "sf0.01")
 def test_vertex_cut_of_the_link_table(answer):
     assert_balanced(rows_of(answer), link_graph("sf0.01"))

@@ -20,7 +20,7 @@ def test_a_split_bzip2_file_keeps_its_line_order(spark, tmp_path):
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "60000"}):
         assert dumps.read_lines(spark, str(tmp_path)).rdd.getNumPartitions() > 4
         read = dumps.read_ordered_lines(spark, str(tmp_path))
-        assert rows_of(read.select("pos", "value")) == list(enumerate(lines, 1))
+    assert rows_of(read.select("pos", "value")) == list(enumerate(lines, 1))
     assert read.first().file.endswith("/a+b c%.ttl.bz2")
 
 
@@ -34,11 +34,11 @@ def test_lines_come_from_a_file_a_folder_or_a_glob(spark, tmp_path):
     assert by_key(numbered) == {"one": 1, "": 2, "three": 3, "four": 1}
 
 
-def test_shards_are_single_files_until_they_grow_large(spark, tmp_path):
+def test_shards_are_single_files_unless_parts_are_asked_for(spark, tmp_path):
     rows = [(n % 2 * 2, f"f{n % 3}", -n, f' <{n}> "é\\" ') for n in range(300)]
     records = table(spark, rows, "shard int, file string, pos bigint, value string")
-    for limit, is_single in ((500, False), (10_000, True)):
-        dumps.write_shards(records, str(tmp_path), {0: 2000, 1: 0, 2: 2000}, limit)
+    for part_bytes, is_single in ((1 << 38, False), (None, True)):
+        dumps.write_shards(records, str(tmp_path), {0: 1 << 40, 1: 0, 2: 1 << 40}, part_bytes)
         assert set(dumps.shard_folders(spark, str(tmp_path))) == {0, 2}
         for shard in (0, 2):
             files = parts(tmp_path / f"shard={shard}")
