@@ -1,3 +1,4 @@
+import os
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -64,4 +65,7 @@ def answers(request, spark):
 @pytest.fixture
 def answer(request, answers):
     """The result of the query named by the test's ``query`` mark."""
-    return answers[request.node.get_closest_marker("query").args].result()
+    name, scale = request.node.get_closest_marker("query").args
+    if scale == "odd" and not os.path.isdir(data_dir(scale)):
+        pytest.skip("the data folder has no tables with odd rows")
+    return answers[name, scale].result()
