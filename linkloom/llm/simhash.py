@@ -17,7 +17,7 @@ from pyspark.sql.types import StructField, StructType
 
 from linkloom.llm.arrays import is_new, ranges
 from linkloom.llm.bit_slices import connected_within
-from linkloom.llm.columns import text_function, unused_name
+from linkloom.llm.columns import text_function
 from linkloom.llm.hashing import xxh64
 from linkloom.llm.text import Texts
 from linkloom.operators.components import weak_components
@@ -56,8 +56,9 @@ def group_near_duplicates(
     id has a null ``component_id``. A column of that name is replaced, and an empty table stays
     empty. The rows are stored once, so drop the texts first if they are no longer needed.
     """
-    rows, own, leader = _with_leaders(docs, F.col(fingerprint), max_distance, doc_id)
-    return rows.withColumn("component_id", F.col(leader)["id"]).drop(own, leader)
+    rows = _with_leaders(docs, F.col(fingerprint), max_distance, doc_id)
+    grouped = rows.select(F.col("doc").withField("component_id", F.col("leader.id")).alias("doc"))
+    return grouped.select("doc.*")
 
 
 def drop_near_duplicates(
@@ -71,8 +72,8 @@ def drop_near_duplicates(
 
     It is the one with the smallest id, null ids last; among equal ids, the first that is read.
     """
-    rows, own, leader = _with_leaders(docs, simhash(text, shingle_words), max_distance, doc_id)
-    return rows.where(F.col(own)["row"] == F.col(leader)["row"]).drop(own, leader)
+    rows = _with_leaders(docs, simhash(text, shingle_words), max_distance, doc_id)
+    return rows.where("own.row = leader.row").select("doc.*")
 
 
 def spanning_links(nodes: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
@@ -107,30 +108,28 @@ def spanning_links(nodes: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFr
 
 def _with_leaders(
     docs: DataFrame, fingerprint: Column, max_distance: int, doc_id: str
-) -> tuple[DataFrame, str, str]:
-    """``docs`` with two more columns, by name: each row's identity and the least of its group."""
-    key, own, leader = (unused_name(docs, name) for name in ("simhash", "own", "leader"))
+) -> DataFrame:
+    """Each row as a struct ``doc``, with its ``own`` identity and its group's least, the ``leader``."""
     identity = F.struct(
         F.isnull(doc_id).alias("unnamed"),
         F.col(doc_id).alias("id"),
         F.monotonically_increasing_id().alias("row"),
     )
-    rows = materialize(docs.withColumns({key: F.coalesce(fingerprint, F.lit(0)), own: identity}))
+    key = F.coalesce(fingerprint, F.lit(0)).alias("fingerprint")
+    rows = materialize(docs.select(F.struct("*").alias("doc"), key, identity.alias("own")))
     distinct = materialize(
-        rows.groupBy(F.col(key).alias("fingerprint")).agg(
-            F.min(own).alias("first"), F.count("*").alias("copies")
-        )
+        rows.groupBy("fingerprint").agg(F.min("own").alias("first"), F.count("*").alias("copies"))
     )
     nodes = distinct.select("fingerprint", F.struct("first", "fingerprint").alias("node"))
     leaders = (
         weak_components(spanning_links(nodes, max_distance))
         .select("node.fingerprint", "component.first")
         .union(distinct.where("copies > 1").select("fingerprint", "first"))
-        .groupBy(F.col("fingerprint").alias(key))
-        .agg(F.min("first").alias(leader))
+        .groupBy("fingerprint")
+        .agg(F.min("first").alias("leader"))
     )
-    joined = lookup(rows, leaders, [key], "left").drop(key)
-    return joined.withColumn(leader, F.coalesce(leader, own)), own, leader
+    joined = lookup(rows, leaders, ["fingerprint"], "left", by=["own"])
+    return joined.withColumn("leader", F.coalesce("leader", "own"))
 
 
 def _fingerprints(shingle_words: int, texts: Texts) -> pa.Array:
