@@ -36,6 +36,6 @@ def folder_group(path: Column | str) -> Column:
 
 
 def result_group(path: Column | str) -> Column:
-    """``folder_group`` for a ranking job's own files, whose names say nothing; else ``run_group``."""
+    """``folder_group`` for a ranking job's files, whose names say nothing; else ``run_group``."""
     is_job_output = F.regexp_like(path, F.lit(r"/(metadata\.json|ranks|top100)/part-[^/]*\z"))
     return F.when(is_job_output, folder_group(path)).otherwise(run_group(path))

@@ -48,13 +48,14 @@ def parse_run_files(files: DataFrame, config: ConfigRule = run_group) -> DataFra
     """
     members = F.col("members")
     fields = (typed_value(members[f.name], f.dataType).alias(f.name) for f in RUN_RECORD)
-    sizes = F.struct(*(typed_value(members[name], DoubleType()).alias(name) for name in GRAPH_SIZES))
-    is_run, parsed = members.isNotNull(), json_members(F.col("content"), RUN_RECORD.names)
+    sizes = (typed_value(members[name], DoubleType()).alias(name) for name in GRAPH_SIZES)
+    is_run = members.isNotNull().alias("is_run")
+    parsed = json_members(F.col("content"), RUN_RECORD.names)
     return (
         files.withColumn("config", config(F.col("path")))
         .where(F.col("path").endswith(".json") & F.col("config").isNotNull())
         .withColumn("members", once(parsed))
-        .select("path", "config", "content", is_run.alias("is_run"), *fields, sizes.alias("sizes"))
+        .select("path", "config", "content", is_run, *fields, F.struct(*sizes).alias("sizes"))
     )
 
 

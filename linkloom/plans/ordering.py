@@ -119,9 +119,8 @@ class Blocks:
             .withColumn(position, F.max(position).over(_rows_until(self.keys, [BLOCK], -1)))
             .dropna(subset=position)
         )
-        borrowed = lookup(
-            self.rows.drop(BLOCK), needed, [*self.keys, position], broadcast_bytes=_MAX_SUMMARY_BYTES
-        )
+        row = [*self.keys, position]
+        borrowed = lookup(self.rows.drop(BLOCK), needed, row, broadcast_bytes=_MAX_SUMMARY_BYTES)
         own = self.rows.withColumn(BORROWED, F.lit(False))
         return own.unionByName(borrowed.withColumn(BORROWED, F.lit(True)))
 

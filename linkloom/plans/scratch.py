@@ -63,6 +63,23 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
     return reader.read.schema(rows.schema).parquet(path)
 
 
+class Succession:
+    """Scratch tables that are each computed from the one before, of which only the last is kept."""
+
+    def __init__(self):
+        self._folder: ScratchFolder | None = None
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Like ``materialize``; the table that the previous call returned is then removed."""
+        spark, previous = rows.sparkSession, self._folder
+        self._folder = ScratchFolder(spark, "stage")
+        path = f"{self._folder.path}/table"
+        rows.write.parquet(path)
+        if previous:
+            previous.discard()
+        return spark.read.schema(rows.schema).parquet(path)
+
+
 def checkpoint(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, Figures]:
     """Cut the lineage of ``rows`` with a reliable checkpoint, measuring them on the way."""
     checkpoint_root(rows.sparkSession)

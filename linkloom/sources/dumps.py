@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 from linkloom.errors import LinkloomError
 from linkloom.plans.ordering import Thinning, number_scanned_rows
 from linkloom.plans.scratch import materialize
-from linkloom.sources.filesystem import FILE_URL, child_names, unescaped, written_order
+from linkloom.sources.filesystem import (
+    FILE_URL,
+    child_names,
+    listed_files,
+    unescaped,
+    written_order,
+)
 from linkloom.sources.tables import SCHEMAS, empty_table
 
 
@@ -95,6 +101,6 @@ def shard_folders(spark: SparkSession, path: str) -> dict[int, str]:
 
 def _read_text(spark: SparkSession, path: str, names: str | None = None) -> DataFrame:
     lines = spark.read.text(path, recursiveFileLookup=True, pathGlobFilter=names)
-    if table := next((file for file in lines.inputFiles() if file.endswith(".parquet")), None):
+    if table := next((file for file in listed_files(lines) if file.endswith(".parquet")), None):
         raise LinkloomError(f"{table} is not text; read a table of lines with --format parquet")
     return lines

@@ -2,7 +2,7 @@
 
 from typing import Any
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 FILE_URL = "_metadata.file_path"
@@ -22,6 +22,11 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in filesystem.listStatus(location)]
 
 
+def listed_files(scan: DataFrame) -> list[str]:
+    """The URLs of the files of a scan, empty ones too, fetched at once instead of one by one."""
+    return scan.sparkSession._jvm.java.lang.String.join(" ", scan._jdf.inputFiles()).split()
+
+
 def is_committed(spark: SparkSession, folder: str) -> bool:
     """Whether a Spark write to ``folder`` ran to its end."""
     filesystem, marker = resolve(spark, f"{folder}/_SUCCESS")

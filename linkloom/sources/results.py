@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, LongType, StringType, StructType
 
 from linkloom.sources.dumps import read_ordered_lines
-from linkloom.sources.filesystem import FILE_URL, unescaped
+from linkloom.sources.filesystem import FILE_URL, listed_files, unescaped
 
 # The fields of a run record, in the order in which they are written.
 RUN_RECORD = (
@@ -51,7 +51,7 @@ def read_run_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def whole_json_files(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    """The non-empty ones from a batch or stream reader, unparsed so that broken ones can be named."""
+    """The non-empty ones from a batch or stream reader; unparsed, so broken ones can be named."""
     files = reader.text(folder, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.json")
     return files.select(unescaped(FILE_URL).alias("path"), F.col("value").alias("content"))
 
@@ -63,7 +63,7 @@ def read_rank_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def _listed_paths(scan: DataFrame) -> DataFrame:
     """The files in Spark's listing for a scan, which has the empty ones that the scan skips."""
-    urls = pa.table({"url": pa.array(scan.inputFiles(), pa.string())})
+    urls = pa.table({"url": pa.array(listed_files(scan), pa.string())})
     as_scanned = F.regexp_replace("url", r"\A([^:/]+):///", "$1:/").alias("url")
     listed = scan.sparkSession.createDataFrame(urls).select(as_scanned)
     return listed.select(unescaped("url").alias("path"))

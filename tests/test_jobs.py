@@ -191,7 +191,8 @@ def test_sampling_a_split_dump_stores_little_more_than_the_sample(spark, tmp_pat
     (file,) = (tmp_path / "out").glob("shard=0/part-*")
     assert file.read_text().splitlines() == expected and sample.total_lines == len(lines)
     assert all(lines[pos - 1] == line for _, pos, _, line in rows_of(sample.lines))
-    stored = [spark.read.parquet(str(path)).count() for path in set(scratch.glob("*/table")) - earlier]
+    new_tables = set(scratch.glob("*/table")) - earlier
+    stored = [spark.read.parquet(str(path)).count() for path in new_tables]
     assert len(expected) <= max(stored) < 1.5 * len(expected) < len(lines) / 5
 
 
@@ -224,7 +225,8 @@ def test_a_report_needs_a_run_but_no_ranking(spark, tmp_path):
 def test_a_report_counts_every_number_and_every_empty_file(spark, tmp_path):
     results = tmp_path / "results 100%"
     results.mkdir()
-    texts = {f"m{n}.json": f'{{"num_nodes": {size}}}' for n, size in enumerate([1000, 3000.0, "2e3"])}
+    sizes = enumerate(["1000", "3000.0", "2e3"])
+    texts = {f"m{number}.json": f'{{"num_nodes": {size}}}' for number, size in sizes}
     texts |= {"m4.json": "", "r1.csv": "node,rank\na,1\nb,4\n", "r2.csv": "", "r3.csv": "x,y,z"}
     for name, text in texts.items():
         (results / name).write_text(text)

@@ -16,6 +16,7 @@ from tests.brute_force import best_first, md5_mod, nodes_of, pagerank
 from tests.support import assert_same_rows, by_key, data_dir, link_graph, rows_of, sql_rows
 
 TRIPLE = re.compile(r"<([^>]+)>\s+<([^>]+)>\s+<([^>]+)>", re.ASCII)
+NUMBER = re.compile(r"[\d.]+")
 
 
 def on_odd_rows(name: str):
@@ -88,7 +89,8 @@ def test_degree_distribution(answer):
     for direction, ends in (("in", sources_of(links())), ("out", brute_force.targets_of(links()))):
         degrees = list(map(len, ends.values()))
         for degree, nodes in Counter(degrees).items():
-            expected.append((direction, degree, nodes, statistics.fmean(d >= degree for d in degrees)))
+            share = statistics.fmean(other >= degree for other in degrees)
+            expected.append((direction, degree, nodes, share))
     assert_rows(answer, expected)
 
 
@@ -160,7 +162,8 @@ def test_rank_movers(answer):
     old, new = pagerank(links()), pagerank(edited)
     moves = {node: new.get(node, 0) - old.get(node, 0) for node in old | new}
     largest = enumerate(best_first({node: abs(move) for node, move in moves.items()})[:100], 1)
-    assert_rows(answer, ((n, node, old.get(node), new.get(node), moves[node]) for n, node in largest))
+    expected = ((n, node, old.get(node), new.get(node), moves[node]) for n, node in largest)
+    assert_rows(answer, expected)
 
 
 @on_odd_rows("shard_node_replication")
@@ -227,7 +230,7 @@ def test_sample_rate_sweep(answer):
     for percent in (10, 25, 50, 100):
         subjects = [subject for bucket, subject, _ in records() if bucket < percent]
         edges = edges_of(sampled_lines(range(percent)))
-        expected.append((percent, len(set(subjects)), len(subjects), len(edges), len(nodes_of(edges))))
+        expected.append((percent, *map(len, (set(subjects), subjects, edges, nodes_of(edges)))))
     assert_rows(answer, expected)
 
 
@@ -265,7 +268,8 @@ def test_study_job(answer):
     for setup, find in (("searching", TRIPLE.search), ("anchored", TRIPLE.match)):
         ranks = pagerank(edges := edges_of(sampled_lines([0]), find))
         best = best_first(ranks)[0]
-        expected.append((setup, 3, 1.0 * len(ranks), 0.0, 1.0 * len(edges), 0.0, 30, best, ranks[best]))
+        sizes = float(len(ranks)), 0.0, float(len(edges)), 0.0
+        expected.append((setup, 3, *sizes, 30, best, ranks[best]))
     assert_rows(answer, expected)
 
 
@@ -279,7 +283,7 @@ def test_pool_ranks_keeps_every_row_of_every_plain_ranking(answer):
     checked = 0
     for path, rows in groupby(sorted(stored("rank_lines")), lambda row: row[0]):
         header, *fields = (next(csv.reader([line])) for _, _, line in rows)
-        is_plain = all(len(row) == 2 and row[0] and re.fullmatch(r"[\d.]+", row[1]) for row in fields)
+        is_plain = all(len(row) == 2 and row[0] and NUMBER.fullmatch(row[1]) for row in fields)
         if path.endswith(".csv") and header == ["node", "rank"] and is_plain:
             assert_same_rows(pooled[path], [(node, float(rank)) for node, rank in fields])
             checked += len(fields)
