@@ -26,6 +26,7 @@ from linkloom.session import private_session
 BLOCK_BYTES = 4 << 20
 
 _ROWS_TOPIC, _COUNTS_TOPIC, _TOTALS_TOPIC = -1, 0, 1
+_BLOCK = "number long, records binary"
 _COUNT = np.dtype([("key", np.uint64), ("count", np.int64)])
 _TOTAL = np.dtype([("total", np.int64), ("leads", bool)])
 
@@ -81,17 +82,11 @@ class Corpus:
         self._table_numbers = count()
         self._replies: list[Sequence[str]] = []
         rows = docs.select("*", tag).toDF(*(f"c{n}" for n in range(len(docs.columns) + 1)))
-        blocks = rows.mapInArrow(
-            partial(_cut_into_blocks, self._text_column, BLOCK_BYTES), "records binary"
-        ).selectExpr(
-            # The hash of a single long is one-to-one, so addresses are unique and evenly spread.
-            "xxhash64(monotonically_increasing_id()) AS receiver",
-            "0L AS sender",
-            f"{_ROWS_TOPIC}L AS topic",
-            "records",
-            "binary(null) AS text",
-        )
-        self._blocks, figures = measured(blocks, self.store, {"blocks": F.count("*")})
+        cut = partial(_cut_into_blocks, self._text_column, BLOCK_BYTES)
+        blocks = rows.mapInArrow(cut, _BLOCK).withColumn("split", F.spark_partition_id())
+        sizes = {"blocks": F.count("*"), "last": F.max("number")}
+        self._blocks, figures = measured(blocks, self.store, sizes)
+        self._blocks_per_split = (figures["last"] or 0) + 1
         cores = self._owner.sparkContext.defaultParallelism
         self.hops = plan_hops(max(figures["blocks"], cores))
 
@@ -157,16 +152,21 @@ class Corpus:
         emit: Callable[[Block], Iterable[pa.RecordBatch]],
         returns: str | StructType,
     ) -> DataFrame:
-        text_column, reader = self._text_column, spark.read.schema(PARCEL)
+        text_column = self._text_column
 
         def in_place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for row in range(len(batch)):
                     yield from emit(Block(Inbox(pa.table(batch.slice(row, 1))), text_column))
 
-        blocks = reader.parquet(self._blocks)
+        stored = spark.read.schema(f"{_BLOCK}, split int").parquet(self._blocks)
+        address = f"split * {self._blocks_per_split}L + number AS receiver"
+        blocks = stored.selectExpr(
+            address, "0L AS sender", f"{_ROWS_TOPIC}L AS topic", "records", "binary(null) AS text"
+        )
         if not self._replies:
             return blocks.mapInArrow(in_place, returns)
+        reader = spark.read.schema(PARCEL)
         replies = (
             reader.parquet(*paths).where("text IS NULL").withColumn("topic", F.lit(topic))
             for topic, paths in enumerate(self._replies)
@@ -183,12 +183,14 @@ def _cut_into_blocks(
     text_column: int, block_bytes: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 3), use_threads=False)
+    numbers = count()
     for batch in batches:
         for first, last in even_cuts(Texts.of(batch[text_column]).offsets, block_bytes):
             stream = pa.BufferOutputStream()
             with pa.ipc.new_stream(stream, batch.schema, options=options) as writer:
                 writer.write_batch(batch[first:last])
-            yield pa.record_batch({"records": [stream.getvalue().to_pybytes()]})
+            packed = stream.getvalue().to_pybytes()
+            yield pa.record_batch({"number": [next(numbers)], "records": [packed]})
 
 
 def _pack_counts(hop: Hop, sender: int, keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:

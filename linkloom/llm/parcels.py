@@ -29,8 +29,8 @@ PARCEL = "receiver long, sender long, topic long, records binary, text binary"
 class Hop:
     """A shuffle with a receiver for each of ``ranges`` key ranges and ``groups`` sets of senders.
 
-    An address holds the range in its upper half and the group in its lower half. The last hop has
-    one group, so all records of a key meet there.
+    Receivers are numbered by range, then by group. The last hop has one group, so all records of
+    a key meet there.
     """
 
     ranges: int
@@ -39,7 +39,7 @@ class Hop:
     def receivers(self, sender: int, keys: np.ndarray) -> np.ndarray:
         """Where ``sender`` sends each of these evenly spread keys; it rises with the key."""
         key_range = ((keys >> 32) * self.ranges >> 32).astype(np.int64)
-        return key_range << 32 | (sender & 0xFFFFFFFF) % self.groups
+        return key_range * self.groups + sender % self.groups
 
 
 def plan_hops(senders: int) -> list[Hop]:
@@ -64,7 +64,7 @@ def pack(
     texts: Texts | None = None,
     topic: int = 0,
 ) -> pa.RecordBatch:
-    """A parcel for each run of equal ``receivers``, with its records and a text for each, if any."""
+    """A parcel for each run of equal ``receivers``, with its records and their texts, if any."""
     compress = zstandard.ZstdCompressor(level=1).compress
     runs = run_offsets(receivers)
     # Like bytes of all records stand together, since most of them hardly vary.
@@ -113,12 +113,22 @@ def receive(
     handle: Callable[[Inbox], Iterable[pa.RecordBatch]],
     returns: str | StructType = PARCEL,
 ) -> DataFrame:
-    """Shuffle parcels to their receivers, and return the rows that ``handle`` makes at each."""
+    """Shuffle parcels to their receivers, and return the rows that ``handle`` makes at each.
+
+    Receivers are few and equally busy, so they are dealt to the tasks in turn. A hash would give
+    some tasks several times their share.
+    """
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from handle(Inbox(pa.Table.from_batches(list(batches))))
 
-    return parcels.groupBy("receiver").applyInArrow(apply, returns)
+    tasks = int(parcels.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        parcels.selectExpr("*", f"int(receiver % {tasks}) AS task")
+        .repartitionById(tasks, "task")
+        .groupBy("task", "receiver")
+        .applyInArrow(apply, returns)
+    )
 
 
 def _unpacked(column: pa.ChunkedArray) -> Iterator[np.ndarray]:
