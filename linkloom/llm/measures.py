@@ -93,6 +93,8 @@ MEASURES: dict[str, Callable[[Measures], np.ndarray]] = {
     "n_distinct_words": lambda m: sums(is_new(np.sort(m.word_keys)), m.words.offsets),
     # How often the commonest word occurs.
     "top_word_count": _top_word_count,
+    # Words that equal the word before them.
+    "n_echoes": lambda m: sums(~is_new(m.word_keys), m.words.offsets),
     # Words in windows of ``REPEAT_WINDOW`` words that the text has twice or more, the first too.
     "n_repeat_words": _repeated_words,
     # Code points in words.

@@ -18,6 +18,7 @@ RATIOS = (
     ("n_short_words", "n_words"),
     ("n_distinct_words", "n_words"),
     ("top_word_count", "n_words"),
+    ("n_echoes", "n_words"),
     ("n_repeat_words", "n_words"),
     ("n_symbols", "n_words"),
     ("n_stops", "n_words"),

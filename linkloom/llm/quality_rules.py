@@ -22,6 +22,7 @@ from linkloom.llm.text import Texts
 SAMPLE_ROWS = 4000
 MAX_RULES = 63
 
+_TRIAL = "failed long, seconds array<double>"
 _VERDICT = "kept boolean, rejected_by string"
 
 
@@ -37,6 +38,7 @@ DEFAULT_RULES = (
     Rule("too_few_words", lambda m: m["n_words"] < 20),
     Rule("repeated_phrases", lambda m: 100 * m["n_repeat_words"] > 30 * m["n_words"]),
     Rule("repeated_lines", lambda m: m.ratio("n_dup_lines", "n_lines") > 0.5),
+    Rule("stuttering", lambda m: m.ratio("n_echoes", "n_words") > 0.4),
     Rule("symbols", lambda m: m.ratio("n_symbols", "n_words") > 0.25),
     Rule("shouting", lambda m: m.ratio("n_capitals", "n_letters") > 0.5),
     Rule("few_letters", lambda m: m.ratio("n_letters", "word_chars") < 0.5),
@@ -56,7 +58,8 @@ def apply_quality_rules(
 
     A document is kept if no rule rejects it. ``rejected_by`` names the rule that stopped it, else
     null; where several would, it depends on the measured order. Reported measures are computed
-    for all documents, and others only for those that reach a rule which needs them.
+    for all documents, and others only for those that reach a rule which needs them. ``docs`` is
+    also read for the sample, so it should be a stored table.
 
     Null and empty texts have all measures 0, so the default rules reject them. Each row is judged
     on its whole text alone, whatever else it holds or repeats. Columns named like the results are
@@ -64,7 +67,7 @@ def apply_quality_rules(
     """
     if unknown := set(report) - MEASURES.keys():
         raise ValueError(f"unknown measures: {sorted(unknown)}")
-    cascade = plan_cascade(docs, rules, sample_rows, text)
+    cascade = plan_cascade(docs, rules, sample_rows, text, known=report)
     fields = [*(f"{name} long" for name in report), _VERDICT]
     judge = text_function(partial(run_cascade, cascade, report), ", ".join(fields))
     return with_fields(docs, judge(text))
@@ -82,13 +85,20 @@ def drop_rejected(
 
 
 def plan_cascade(
-    docs: DataFrame, rules: Sequence[Rule], sample_rows: int = SAMPLE_ROWS, text: str = "text"
+    docs: DataFrame,
+    rules: Sequence[Rule],
+    sample_rows: int = SAMPLE_ROWS,
+    text: str = "text",
+    known: Sequence[str] = (),
 ) -> list[Rule]:
-    """``rules`` in their cheapest order, as measured on about ``sample_rows`` random documents."""
+    """``rules`` in their cheapest order, as measured on about ``sample_rows`` random documents.
+
+    The ``known`` measures will be computed anyway, and so cost a rule nothing.
+    """
     if not 0 < len(rules) <= MAX_RULES:
         raise ValueError(f"a cascade takes 1 to {MAX_RULES} rules, got {len(rules)}")
     sample = docs.select(text).sample(min(1.0, sample_rows / max(docs.count(), 1)), seed=0)
-    trials = sample.mapInArrow(partial(_try_rules, rules), "failed long, seconds array<double>")
+    trials = sample.mapInArrow(partial(_try_rules, rules, known), _TRIAL)
     seconds = [F.sum(F.col("seconds")[number]) for number in range(len(rules))]
     outcomes = trials.groupBy("failed").agg(F.count("*"), *seconds).collect()
     costs = [sum(outcome[2 + number] for outcome in outcomes) for number in range(len(rules))]
@@ -130,15 +140,16 @@ def run_cascade(rules: Sequence[Rule], report: Sequence[str], texts: Texts) -> p
 
 
 def _try_rules(
-    rules: Sequence[Rule], batches: Iterator[pa.RecordBatch]
+    rules: Sequence[Rule], known: Sequence[str], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Per text, the rules that it fails and its share of the processor time that each took."""
     for batch in batches:
         for first, last in even_cuts(Texts.of(batch[0]).offsets, BATCH_BYTES):
             texts = Texts.of(batch[0][first:last])
-            failed, seconds = np.zeros(len(texts), np.int64), []
+            measures, failed, seconds = Measures(texts), np.zeros(len(texts), np.int64), []
+            given = {name: measures[name] for name in known}
             for number, rule in enumerate(rules):
                 started = time.process_time()
-                failed |= rule.rejects(Measures(texts)).astype(np.int64) << number
+                failed |= rule.rejects(Measures(texts, dict(given))).astype(np.int64) << number
                 seconds.append((time.process_time() - started) / len(texts))
             yield pa.record_batch({"failed": failed, "seconds": [seconds] * len(texts)})

@@ -21,11 +21,13 @@ from tests.llm.samples import (
 from tests.support import assert_same_rows, by_key, physical_plan, rows_of, table
 
 BASE = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+SNIPPETS = st.sampled_from(["a ", "a ", "é#\n", "\n", "\r"])
 FAULTY = {
     None: prose(0, 20),
     "too_few_words": prose(0, 19),
     "repeated_phrases": f"{prose(0, 16)} {prose(1, 70)} {prose(0, 16)}",
     "repeated_lines": "".join(f"{prose(n, 12)}\nmenu\nhome\n" for n in range(9)),
+    "stuttering": "".join(f"word{n} " * 5 for n in range(9)),
     "symbols": prose(0, 60).replace(" ", "# "),
     "shouting": prose(0, 60).upper(),
     "few_letters": " ".join(map(str, range(1000, 1060))),
@@ -35,7 +37,7 @@ FAULTY = {
 
 
 @settings(deadline=None, database=None, derandomize=True)
-@given(st.lists(st.none() | st.lists(st.sampled_from(["a ", "a ", "é#\n", "\n", "\r"])).map("".join)))
+@given(st.lists(st.none() | st.lists(SNIPPETS).map("".join)))
 def test_measures_follow_their_definitions(texts):
     texts = [*texts, *texts, "a " * 9, "a " * 8, "a " * 8]
     measures = Measures(texts_of(*texts))
