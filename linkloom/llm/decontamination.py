@@ -26,7 +26,7 @@ from linkloom.llm.arrays import (
 from linkloom.llm.columns import text_function, unused_name, with_fields
 from linkloom.llm.fm_index import FMIndex
 from linkloom.llm.text import ALPHANUMERIC, Texts, Words
-from linkloom.plans.scratch import ScratchFolder
+from linkloom.plans.scratch import Succession
 
 WINDOW_WORDS = 13
 CONTAMINATED_PERCENT = 5
@@ -123,7 +123,8 @@ class Phrases:
         item_phrase, item = _distinct_pairs(phrase_of_window, self._item[windows[count > 0]])
         holder, held = _distinct_pairs(doc, phrase)
         first, last = np.searchsorted(item_phrase, [held, held + 1])
-        holder, item = _distinct_pairs(holder.repeat(last - first), item[ranges(first, last - first)])
+        sharing = last - first
+        holder, item = _distinct_pairs(holder.repeat(sharing), item[ranges(first, sharing)])
         pairs = pa.table({"doc": holder, "item_id": self._item_ids.take(item)})
         return positions - doc, positions - doc + phrases[phrase, 2], pairs
 
@@ -135,14 +136,9 @@ def _with_findings(
     if window_words < 1:
         raise ValueError(f"a window needs at least one word, got {window_words}")
     spark, found = docs.sparkSession, unused_name(docs, "findings")
-    rows, folders = docs.withColumn(found, F.lit(None).cast(_FINDINGS)), []
+    rows, passes = docs.withColumn(found, F.lit(None).cast(_FINDINGS)), Succession()
     for number, items in enumerate(_benchmark_parts(benchmark)):
-        if number:
-            folders.append(ScratchFolder(spark, "findings"))
-            rows.write.parquet(path := f"{folders[-1].path}/rows")
-            rows = spark.read.schema(rows.schema).parquet(path)
-            if len(folders) > 1:
-                folders.pop(0).discard()
+        rows = passes.store(rows) if number else rows
         phrases = spark.sparkContext.broadcast(Phrases(items, window_words))
         search = text_function(partial(_search_shard, phrases), _FINDINGS, SHARD_BYTES)
         rows = with_fields(rows, F.struct(search(text, found).alias(found)))

@@ -230,7 +230,7 @@ class _Layout:
 
 
 def _style_rules(styles: str) -> dict[str, dict[str, str]]:
-    """The visibility declarations by selector, without those under a condition such as ``@media``."""
+    """Visibility declarations by selector, except those under a condition like ``@media``."""
     rules: dict[str, dict[str, str]] = {}
     heads: list[str] = []
     for before, brace in _CSS_PART.findall(_CSS_COMMENT.sub("", styles)):

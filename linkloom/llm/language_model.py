@@ -125,7 +125,7 @@ class Automaton:
         return weights[self.memory :].T.ravel()[: len(labels)]
 
     def step(self, state: np.ndarray, label: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Follow failure arcs until there is an arc for the label; return its target and the cost."""
+        """Follow failure arcs up to an arc for the label; return its target and the cost."""
         arc, cost = label - 1, np.zeros(len(state))
         waiting = np.arange(len(state))
         while (above_root := state != _ROOT).any():

@@ -24,6 +24,7 @@ _FIELDS = (
     " array<struct<label: string, template: string, start: long, end: long, score: double>>"
 )
 _ROUNDING = 1e-6
+_STARTS_AT_ONCE = 2048
 
 
 def scan_licenses(
@@ -33,7 +34,7 @@ def scan_licenses(
     slack: int = SLACK,
     text: str = "text",
 ) -> DataFrame:
-    """Add ``licenses``, every match of a template in reading order, their best ``score`` and ``n_words``.
+    """Add ``licenses``, all template matches in order, with their best ``score``, and ``n_words``.
 
     Words are runs of letters and digits, with A-Z in lower case. A match has the template's
     ``label`` and name, its half-open range of words and a score. A notice matches if its key
@@ -151,7 +152,8 @@ def _matches(
     file, start, spot = file[hopeful], start[hopeful], spot[hopeful]
 
     low, high = words.offsets[file], words.offsets[file + 1]
-    score = pattern.verify(numbers, start, low, high)
+    batches = np.array_split(np.arange(len(start)), len(start) // _STARTS_AT_ONCE + 1)
+    score = np.concatenate([pattern.verify(numbers, start[n], low[n], high[n]) for n in batches])
     # An edited notice matches at a few neighbouring starts, of which the best is reported.
     passed = np.flatnonzero(score)
     cluster = np.cumsum(np.diff(spot[passed], prepend=0) > 2 * pattern.slack)

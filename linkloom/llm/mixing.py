@@ -67,17 +67,15 @@ class FittedMarginal:
 
 @dataclass(frozen=True)
 class Mixture:
-    """A document is drawn with the product of its categories' factors, or surely if that is above 1."""
+    """A document's probability is the product of its categories' factors, and 1 at most."""
 
     marginals: Sequence[FittedMarginal]
 
     @property
     def error(self) -> float:
         """The largest miss of a target, as a share of the token budget."""
-        return max(
-            np.abs(each.expected_tokens - each.target_tokens).max() / (each.target_tokens.sum() or 1)
-            for each in self.marginals
-        )
+        misses = (abs(each.expected_tokens - each.target_tokens).max() for each in self.marginals)
+        return max(misses) / (self.marginals[0].target_tokens.sum() or 1)
 
     def probability(self) -> Column:
         """Each document's probability, from literals alone, so that drawing needs no join."""

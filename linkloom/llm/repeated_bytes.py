@@ -73,7 +73,7 @@ def _cut_repeats(
 
 @dataclass(frozen=True)
 class RunIndexSearch:
-    """Finds repeats of ``window`` bytes by streaming later pieces through an index of earlier ones."""
+    """Finds repeats of ``window`` bytes by streaming pieces through an index of earlier ones."""
 
     window: int
     anchor: int

@@ -5,7 +5,7 @@ from linkloom.llm import anchors, blocks, parcels
 
 @pytest.fixture
 def as_if_vast(monkeypatch):
-    """Make a few documents take the paths of a vast corpus: many blocks, hops and crowded anchors."""
+    """Make a few documents take the paths of a vast corpus: blocks, hops, crowded anchors."""
     monkeypatch.setattr(blocks, "BLOCK_BYTES", 2000)
     monkeypatch.setattr(parcels, "MAX_FAN", 3)
     monkeypatch.setattr(anchors, "CROWDED", 12)

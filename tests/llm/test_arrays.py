@@ -49,7 +49,8 @@ def test_words_never_cross_texts(strings):
 
 
 def test_spans_merge_within_a_sequence_only():
-    spans = Spans.merge(np.array([5, 0, 1, 3, 8]), np.array([7, 3, 2, 5, 9]), np.array([0, 5, 5, 9]))
+    starts, ends = np.array([(5, 7), (0, 3), (1, 2), (3, 5), (8, 9)]).T
+    spans = Spans.merge(starts, ends, np.array([0, 5, 5, 9]))
     listed = [[tuple(span.values()) for span in own] for own in spans.to_arrow().to_pylist()]
     assert listed == [[(0, 5)], [], [(0, 2), (3, 4)]] and spans.covered().tolist() == [5, 0, 3]
 
@@ -96,7 +97,8 @@ def test_the_fm_index_locates_every_occurrence(symbols, pattern):
     ends = np.minimum(starts + 1 + starts % 4, len(pattern))
     for start, end, *rows in zip(starts, ends, *index.search(np.array(pattern), starts, ends)):
         phrase = tuple(pattern[start:end])
-        expected = [at for at, there in enumerate(plain.windows(symbols, len(phrase))) if there == phrase]
+        windows = plain.windows(symbols, len(phrase))
+        expected = [at for at, window in enumerate(windows) if window == phrase]
         assert sorted(index.locate(np.arange(rows[0], sum(rows)))) == expected
 
 

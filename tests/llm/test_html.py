@@ -51,7 +51,10 @@ PAGES = {
         "<table><td>a<br>bbb<td><table><td>c<td>d<tr><td>e</table></table>",
         "a    c  d\nbbb  e",
     ),
-    "outside cells": ("<table><tfoot><td>z<tbody>a<tr><b>b</b><td>c</table><td>d", "ab\n\nc\nz\n\nd"),
+    "outside cells": (
+        "<table><tfoot><td>z<tbody>a<tr><b>b</b><td>c</table><td>d",
+        "ab\n\nc\nz\n\nd",
+    ),
 }
 
 SHOWN_TAGS = "p div ul ol li dd table tr td th caption tbody b a h1 pre br select option".split()

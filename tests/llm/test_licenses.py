@@ -37,7 +37,8 @@ def test_key_phrases_are_mandatory():
 
 def test_the_right_words_must_stand_in_the_right_places():
     scattered = f"permission is hereby granted {prose(0, 22)} without restriction"
-    assert matches(" ".join(reversed(MIT.split())), scattered, "license mit", "mit x license") == [[]] * 4
+    backwards = " ".join(reversed(MIT.split()))
+    assert matches(backwards, scattered, "license mit", "mit x license") == [[]] * 4
 
 
 def test_no_match_spans_two_files():

@@ -92,7 +92,8 @@ def test_awkward_rows(spark):
     docs = with_bystanders(docs, "topic", "sampled", "tokens", "dimension_0")
     mixed = mix_to_targets(with_tokens_and_topic(docs))
     assert_carried(mixed, docs, "topic", "sampled")
-    assert mixed.where("probability BETWEEN 0 AND 1 AND sampled IS NOT NULL").count() == docs.count()
+    decided = mixed.where("probability BETWEEN 0 AND 1 AND sampled IS NOT NULL")
+    assert decided.count() == docs.count()
     assert mixed.agg(F.max("n_tokens")).first()[0] == 200_000
     wordless = mix_to_targets(with_tokens_and_topic(docs.where("text IS NULL")))
     assert rows_of(wordless.select("n_tokens", "topic", "sampled")) == [(0, 0, True)] * 2

@@ -52,8 +52,8 @@ def test_blocks_hops_and_crowds_change_nothing(spark, as_if_vast, check, size):
 @pytest.mark.parametrize(("check", "size"), [(assert_passages_cut, 20), (assert_bytes_cut, 50)])
 def test_very_long_texts_are_searched_to_their_end(spark, check, size):
     ending = prose(1, 25)
-    docs = [(1, f"{prose(0, 40_000)} {ending}"), (2, ending), (3, "x" * 300_000), (4, "x " * 150_000)]
-    check(spark, [*docs, (5, "x" * 60)], size)
+    docs = [(1, f"{prose(0, 40_000)} {ending}"), (2, ending), (3, "x" * 300_000)]
+    check(spark, [*docs, (4, "x " * 150_000), (5, "x" * 60)], size)
 
 
 def test_a_crowded_anchor_is_spread_over_many_comparisons(spark, monkeypatch):
