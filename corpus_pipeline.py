@@ -2,8 +2,15 @@
 
 Each stage takes all that the one before it kept. Its result is stored as Parquet before the next
 one starts, so a lost executor never costs more than the stage at hand.
+
+Every stage also works on its own, on rows of any kind. A null text counts as empty, long texts are
+processed whole, null ids come after all others, and an empty table stays empty. Further columns
+are carried along unchanged, whatever their names, unless a stage says that it replaces them.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,33 +20,48 @@ from linkloom.llm.quality_rules import drop_rejected
 from linkloom.llm.queries import read_text_table
 from linkloom.llm.repeated_bytes import without_repeated_bytes
 from linkloom.llm.simhash import drop_near_duplicates
-from linkloom.plans.scratch import materialize
+from linkloom.plans.scratch import Succession
+from linkloom.session import build_session
+from linkloom.sources.tables import replace_table
 
 
 def filter_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a quality rule rejects, which includes null and empty texts."""
+    """Drop the documents that a quality rule rejects, null and empty texts among them.
+
+    Repeated rows stay or go together.
+    """
     return drop_rejected(docs)
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near copies or repeated rows, keep the one with the smallest id."""
+    """Of each group of near copies or repeated rows, keep the one with the smallest id.
+
+    Of rows that tie on it, the first that is read stays. All texts without words are one group.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut what repeats 50 bytes of an earlier document, and drop documents left without a word."""
+    """Cut what repeats 50 bytes of an earlier document, and drop documents left without a word.
+
+    Rows with equal ids take nothing from each other. ``n_chars`` is measured anew.
+    """
     return _remeasured(without_repeated_bytes(docs).where(F.col("text").rlike(r"\S")))
 
 
 def remove_test_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the benchmark contaminates, and cut its passages from the others."""
+    """Drop the documents that the benchmark contaminates, and cut its passages from the others.
+
+    Texts without words stay, and repeated rows fare alike. ``n_chars`` is measured anew.
+    """
     return _remeasured(decontaminate(docs, read_text_table(spark, sf_dir, "benchmark")))
 
 
 def draw_mixture(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Draw half of the tokens, with more even shares of sources, languages and topics.
 
-    Adds or replaces ``n_tokens``, ``topic`` and the ``probability`` that each document had.
+    Adds or replaces ``n_tokens``, ``topic`` and the ``probability`` that each document had. Null
+    sources and languages are pooled with the rare ones, and repeated rows are drawn together.
     """
     return mix_to_targets(with_tokens_and_topic(docs)).where("sampled").drop("sampled")
 
@@ -54,12 +76,26 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Put the ``documents`` of a data folder through all stages. An empty table stays empty."""
-    docs = read_text_table(spark, sf_dir, "documents")
+    """Put the ``documents`` of a data folder through all stages."""
+    docs, results = read_text_table(spark, sf_dir, "documents"), Succession()
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = results.store(stage(spark, docs, sf_dir))
     return docs
 
 
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("--input", required=True, help="folder with documents and benchmark")
+    parser.add_argument("--output", required=True, help="table to replace by the drawn documents")
+    args = parser.parse_args(argv)
+    spark = SparkSession.getActiveSession() or build_session("corpus pipeline")
+    replace_table(run(spark, args.input), args.output)
+
+
 def _remeasured(docs: DataFrame) -> DataFrame:
     return docs.withColumn("n_chars", F.length("text").cast("long"))
+
+
+if __name__ == "__main__":
+    main()
