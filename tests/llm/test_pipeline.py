@@ -60,5 +60,6 @@ def test_each_stage_takes_its_own_cases_and_nothing_else(spark, folder):
 @pytest.mark.parametrize("size", [0, 60])
 def test_a_run_draws_about_half_of_a_clean_corpus(spark, folder, size):
     documents(spark, list(CLEAN.items())[:size]).write.parquet(f"{folder}/documents.parquet")
-    drawn = rows_of(corpus_pipeline.run(spark, folder).select("doc_id", "text"))
+    corpus_pipeline.main(["--input", folder, "--output", f"{folder}/drawn"])
+    drawn = rows_of(spark.read.parquet(f"{folder}/drawn").select("doc_id", "text"))
     assert set(drawn) <= CLEAN.items() and 0.3 * size <= len(drawn) <= 0.7 * size
