@@ -13,14 +13,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
 
 from linkloom.llm.arrays import is_new, ranges
 from linkloom.llm.bit_slices import connected_within
 from linkloom.llm.columns import text_function
 from linkloom.llm.hashing import xxh64
 from linkloom.llm.text import Texts
-from linkloom.operators.components import weak_components
+from linkloom.operators.components import weak_labels
+from linkloom.operators.graph import open_graph
 from linkloom.plans.scratch import materialize
 from linkloom.plans.skew import lookup
 
@@ -28,6 +28,7 @@ SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
 BUCKET_ROWS = 4096
 
+_BUCKET = ("mask", "bits")
 _BITS_OF_NIBBLE = np.arange(16)[:, None] >> np.arange(4) & 1
 
 
@@ -76,40 +77,43 @@ def drop_near_duplicates(
     return rows.where("own.row = leader.row").select("doc.*")
 
 
-def spanning_links(nodes: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
-    """``src, dst`` pairs of ``node`` that connect the same rows as all close pairs would.
+def spanning_links(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
+    """``src, dst`` pairs that connect the same distinct fingerprints as all close pairs would.
 
-    ``nodes`` has a row for each distinct ``fingerprint``. The pairs are a few for each row.
+    They are a few for each row of ``fingerprints``, however many others it is close to.
     """
-    if not 0 <= max_distance or 2 ** (max_distance + 1) > BUCKET_ROWS:
+    parts = max_distance + 1
+    if not 1 < 2**parts <= BUCKET_ROWS:
         raise ValueError(f"buckets of {BUCKET_ROWS} rows cannot serve the distance {max_distance}")
-    bucket, columns = ["mask", "bits"], ["mask", "bits", "fingerprint", "node"]
-    masks = F.array(*(F.lit(mask).cast("long") for mask in _first_masks(max_distance + 1)))
-    crowd, settled = nodes.withColumn("masks", masks), []
+    masks = F.array(*(F.lit(mask).cast("long") for mask in _first_masks(parts)))
+    crowd, settled = fingerprints.withColumn("masks", masks), []
     while True:
-        members = crowd.select("fingerprint", "node", F.explode("masks").alias("mask"))
-        members = members.withColumn("bits", F.expr("fingerprint & mask")).select(*columns)
-        sizes = members.groupBy(*bucket).agg(
+        members = crowd.select("fingerprint", F.explode("masks").alias("mask"))
+        members = members.withColumn("bits", F.expr("fingerprint & mask"))
+        sizes = members.groupBy(*_BUCKET).agg(
             F.count("*").alias("size"),
             F.expr("bit_or(fingerprint) ^ bit_and(fingerprint)").alias("varying"),
         )
-        finer = _finer_masks(max_distance + 1).alias("masks")
-        crowded = materialize(sizes.where(F.col("size") > BUCKET_ROWS).select(*bucket, finer))
+        too_large = sizes.where(F.col("size") > BUCKET_ROWS)
+        crowded = materialize(too_large.select(*_BUCKET, _finer_masks(parts).alias("masks")))
         if crowded.isEmpty():
             break
-        members = materialize(lookup(members, crowded, bucket, "left"))
-        settled.append(members.where("masks IS NULL").select(*columns))
+        members = materialize(lookup(members, crowded, _BUCKET, "left"))
+        settled.append(members.where("masks IS NULL").drop("masks"))
         crowd = members.where("masks IS NOT NULL")
-    members = reduce(DataFrame.union, settled, members).repartition(*bucket)
-    pair = StructType([StructField(end, nodes.schema["node"].dataType) for end in ("src", "dst")])
-    compare = partial(_link_buckets, max_distance)
-    return members.sortWithinPartitions(*bucket, "fingerprint").mapInArrow(compare, pair).distinct()
+    return (
+        reduce(DataFrame.unionByName, settled, members)
+        .repartition(*_BUCKET)
+        .sortWithinPartitions(*_BUCKET, "fingerprint")
+        .mapInArrow(partial(_link_buckets, max_distance), "src long, dst long")
+        .distinct()
+    )
 
 
 def _with_leaders(
     docs: DataFrame, fingerprint: Column, max_distance: int, doc_id: str
 ) -> DataFrame:
-    """Each row as a struct ``doc``, with its ``own`` identity and its group's least, the ``leader``."""
+    """Each row as ``doc``, with its ``own`` identity and its group's least, the ``leader``."""
     identity = F.struct(
         F.isnull(doc_id).alias("unnamed"),
         F.col(doc_id).alias("id"),
@@ -120,14 +124,13 @@ def _with_leaders(
     distinct = materialize(
         rows.groupBy("fingerprint").agg(F.min("own").alias("first"), F.count("*").alias("copies"))
     )
-    nodes = distinct.select("fingerprint", F.struct("first", "fingerprint").alias("node"))
-    leaders = (
-        weak_components(spanning_links(nodes, max_distance))
-        .select("node.fingerprint", "component.first")
-        .union(distinct.where("copies > 1").select("fingerprint", "first"))
-        .groupBy("fingerprint")
-        .agg(F.min("first").alias("leader"))
-    )
+    with open_graph(spanning_links(distinct, max_distance)) as graph:
+        labels = graph.publish(weak_labels(graph), "label").toDF("fingerprint", "label")
+    labelled = distinct.join(labels, "fingerprint", "left")
+    shared = materialize(labelled.where("copies > 1 OR label IS NOT NULL"))
+    firsts = shared.groupBy("label").agg(F.min("first").alias("leader"))
+    leaders = lookup(shared, firsts, ["label"], "left")
+    leaders = leaders.select("fingerprint", F.coalesce("leader", "first").alias("leader"))
     joined = lookup(rows, leaders, ["fingerprint"], "left", by=["own"])
     return joined.withColumn("leader", F.coalesce("leader", "own"))
 
@@ -163,9 +166,9 @@ def _finer_masks(parts: int) -> Column:
 def _link_buckets(radius: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Link each member of a sorted partition to the first one that it reaches in its bucket."""
     for members, buckets in _whole_buckets(batches):
-        root = connected_within(members["fingerprint"].to_numpy().view(np.uint64), buckets, radius)
-        linked, node = np.flatnonzero(root != np.arange(len(root))), members["node"]
-        yield pa.record_batch({"src": node.take(linked), "dst": node.take(root[linked])})
+        own = members["fingerprint"].to_numpy()
+        root = own[connected_within(own.view(np.uint64), buckets, radius)]
+        yield pa.record_batch({"src": own[own != root], "dst": root[own != root]})
 
 
 def _whole_buckets(

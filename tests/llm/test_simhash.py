@@ -54,8 +54,8 @@ def test_a_chain_is_one_group_until_a_step_is_too_long(spark, radius):
 
 def test_links_grow_with_a_group_and_not_with_its_pairs(spark):
     prints = [1 << one | 1 << other for one, other in combinations(range(40), 2)]
-    nodes = print_table(spark, prints).withColumnRenamed("doc_id", "node")
-    assert len(prints) - 1 <= simhash.spanning_links(nodes).count() < 4 * len(prints)
+    links = simhash.spanning_links(print_table(spark, prints))
+    assert len(prints) - 1 <= links.count() < 4 * len(prints)
 
 
 def test_rows_without_id_or_fingerprint_are_grouped_too(spark):
