@@ -24,7 +24,8 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
 
 def listed_files(scan: DataFrame) -> list[str]:
     """The URLs of the files of a scan, empty ones too, fetched at once instead of one by one."""
-    return scan.sparkSession._jvm.java.lang.String.join(" ", scan._jdf.inputFiles()).split()
+    strings = scan.sparkSession._jvm.org.apache.hadoop.util.StringUtils
+    return [url for url in strings.join("\n", scan._jdf.inputFiles()).split("\n") if url]
 
 
 def is_committed(spark: SparkSession, folder: str) -> bool:
