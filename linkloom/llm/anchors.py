@@ -12,11 +12,12 @@ becomes a piece that is its own anchor, so that different windows go to differen
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from typing import Protocol, Self
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
 from linkloom.llm.arrays import (
     Spans,
@@ -127,9 +128,11 @@ def find_repeats(corpus: Corpus, search: Search) -> Callable[[Block], Spans]:
     )
     replies = []
     for hop in further_hops:
-        replies.append(corpus.store(receive(parcels, partial(_relay, hop))))
-        parcels = corpus.read(replies[-1]).where("text IS NOT NULL")
-    topic = corpus.deliver(*replies, corpus.store(receive(parcels, partial(_compare, search))))
+        relayed = corpus.hold(receive(parcels, partial(_relay, hop)))
+        replies.append(relayed.where("text IS NULL"))
+        parcels = relayed.where("text IS NOT NULL")
+    verdicts = receive(parcels, partial(_compare, search))
+    topic = corpus.deliver(reduce(DataFrame.union, replies, verdicts))
     return lambda block: selection(block).spans(block.inbox.records(_REPEAT, topic)[0])
 
 

@@ -77,15 +77,14 @@ class Corpus:
     def __init__(self, docs: DataFrame, text: str, tag: Column):
         self._owner, self._schema = docs.sparkSession, docs.schema
         self._text_column = [name.lower() for name in docs.columns].index(text.lower())
-        self._folder = ScratchFolder(self._owner, "corpus")
         self._spark = private_session(self._owner, _PASS_SETTINGS)
-        self._table_numbers = count()
-        self._replies: list[Sequence[str]] = []
+        self._replies: list[str] = []
+        self._in_transit: list[ScratchFolder] = []
         rows = docs.select("*", tag).toDF(*(f"c{n}" for n in range(len(docs.columns) + 1)))
         cut = partial(_cut_into_blocks, self._text_column, BLOCK_BYTES)
         blocks = rows.mapInArrow(cut, _BLOCK).withColumn("split", F.spark_partition_id())
         sizes = {"blocks": F.count("*"), "last": F.max("number")}
-        self._blocks, figures = measured(blocks, self.store, sizes)
+        self._blocks, figures = measured(blocks, self._store, sizes)
         self._blocks_per_split = (figures["last"] or 0) + 1
         cores = self._owner.sparkContext.defaultParallelism
         self.hops = plan_hops(max(figures["blocks"], cores))
@@ -94,19 +93,16 @@ class Corpus:
         """The parcels that ``emit`` makes of every block."""
         return self._each_block(self._spark, emit, PARCEL)
 
-    def store(self, parcels: DataFrame) -> str:
-        """Compute ``parcels`` into a table and return its path."""
-        path = f"{self._folder.path}/{next(self._table_numbers)}"
-        parcels.write.options(**_PARCEL_FILES).parquet(path)
-        return path
-
-    def read(self, path: str) -> DataFrame:
-        """Stored parcels."""
-        return self._spark.read.schema(PARCEL).parquet(path)
+    def hold(self, parcels: DataFrame) -> DataFrame:
+        """Store parcels that are read twice on their way, until the next delivery."""
+        self._in_transit.append(ScratchFolder(self._owner, "parcels"))
+        return self._spark.read.schema(PARCEL).parquet(self._store(parcels, self._in_transit[-1]))
 
-    def deliver(self, *paths: str) -> int:
-        """Show later passes the stored parcels without text; return the topic to find them on."""
-        self._replies.append(paths)
+    def deliver(self, replies: DataFrame) -> int:
+        """Store parcels for the blocks; return the topic on which later passes find them."""
+        self._replies.append(self._store(replies))
+        while self._in_transit:
+            self._in_transit.pop().discard()
         return len(self._replies) - 1
 
     def tally(self, counts: Callable[[Block], tuple[np.ndarray, np.ndarray]]) -> int:
@@ -138,13 +134,19 @@ class Corpus:
         rows = self._each_block(self._owner, rows_of, StructType(plain))
         return rows.toDF(*(field.name for _, field in outputs))
 
-    def _totals(self, asked: DataFrame, hops: Sequence[Hop]) -> str:
+    def _totals(self, asked: DataFrame, hops: Sequence[Hop]) -> DataFrame:
         """Sum counts on the way through ``hops``, and hand the totals back along the same way."""
         if hops:
-            asked = self.read(self.store(asked))
+            asked = self.hold(asked)
             totals = self._totals(receive(asked, partial(_pass_counts_on, hops[0])), hops[1:])
-            asked = asked.union(self.read(totals))
-        return self.store(receive(asked, _answer_counts))
+            asked = asked.union(self.hold(totals))
+        return receive(asked, _answer_counts)
+
+    def _store(self, rows: DataFrame, folder: ScratchFolder | None = None) -> str:
+        folder = folder or ScratchFolder(self._owner, "corpus")
+        path = f"{folder.path}/table"
+        rows.write.options(**_PARCEL_FILES).parquet(path)
+        return path
 
     def _each_block(
         self,
@@ -166,10 +168,9 @@ class Corpus:
         )
         if not self._replies:
             return blocks.mapInArrow(in_place, returns)
-        reader = spark.read.schema(PARCEL)
         replies = (
-            reader.parquet(*paths).where("text IS NULL").withColumn("topic", F.lit(topic))
-            for topic, paths in enumerate(self._replies)
+            spark.read.schema(PARCEL).parquet(path).withColumn("topic", F.lit(topic))
+            for topic, path in enumerate(self._replies)
         )
         parcels = reduce(DataFrame.union, replies, blocks)
         return receive(parcels, lambda inbox: emit(Block(inbox, text_column)), returns)
