@@ -4,7 +4,9 @@ A shard is a few megabytes of documents as they are read, so the corpus is never
 """
 
 from collections.abc import Iterator
+from dataclasses import dataclass, replace
 from functools import partial
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -90,27 +92,35 @@ def decontaminate(
     return kept.withColumn(text, F.coalesce(F.col(found)["remainder"], text)).drop(found)
 
 
+@dataclass(frozen=True)
 class Phrases:
-    """The windows of some benchmark items, as ranges of their numbered words."""
-
-    def __init__(self, items: pa.Table, window_words: int):
-        self._item_ids = items["item_id"].combine_chunks().cast(pa.string())
+    """The windows of some benchmark items, as ranges of ``words``, which index ``vocabulary``."""
+
+    vocabulary: pa.Array
+    words: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+    item: np.ndarray
+    item_ids: pa.Array
+
+    @classmethod
+    def of(cls, items: pa.Table, window_words: int) -> Self:
+        """Cut a table of ``item_id, text`` into windows."""
         words = Texts.of(items["text"].combine_chunks()).lower().words(ALPHANUMERIC)
-        self._words, self._vocabulary = words.spelled().numbered()
-        windows = np.maximum(words.counts - window_words + 1, words.counts > 0)
-        self._item = np.repeat(np.arange(len(items)), windows)
-        self._starts = ranges(words.offsets[:-1], windows)
-        self._ends = np.minimum(self._starts + window_words, words.offsets[self._item + 1])
+        numbers, vocabulary = words.spelled().numbered()
+        item, starts, ends = words.shingles(window_words)
+        item_ids = items["item_id"].combine_chunks().cast(pa.string())
+        return cls(vocabulary.to_arrow(), numbers, starts, ends, item, item_ids)
 
     def find(self, words: Words) -> tuple[np.ndarray, np.ndarray, pa.Table]:
         """The starts and ends of all occurrences in a shard, and its pairs of ``doc, item_id``."""
         numbers, vocabulary = words.spelled().numbered()
         index = FMIndex(np.insert(numbers + _FIRST_WORD, words.offsets[1:], _SEPARATOR))
-        known = pc.index_in(self._vocabulary.to_arrow(), vocabulary.to_arrow())
-        symbols = known.fill_null(-1).to_numpy()[self._words]
+        known = pc.index_in(self.vocabulary, vocabulary.to_arrow())
+        symbols = known.fill_null(-1).to_numpy()[self.words]
         unknown = offsets_of(symbols < 0)
-        windows = np.flatnonzero(unknown[self._starts] == unknown[self._ends])
-        starts, ends = self._starts[windows], self._ends[windows]
+        windows = np.flatnonzero(unknown[self.starts] == unknown[self.ends])
+        starts, ends = self.starts[windows], self.ends[windows]
         first_row, count = index.search(symbols + _FIRST_WORD, starts, ends)
 
         # Windows that are equal share their rows, which are located once for all of them.
@@ -120,12 +130,12 @@ class Phrases:
         positions = index.locate(ranges(phrases[:, 0], phrases[:, 1]))
         doc = owner_at(offsets_of(words.counts + 1), positions)
 
-        item_phrase, item = _distinct_pairs(phrase_of_window, self._item[windows[count > 0]])
+        item_phrase, item = _distinct_pairs(phrase_of_window, self.item[windows[count > 0]])
         holder, held = _distinct_pairs(doc, phrase)
         first, last = np.searchsorted(item_phrase, [held, held + 1])
         sharing = last - first
         holder, item = _distinct_pairs(holder.repeat(sharing), item[ranges(first, sharing)])
-        pairs = pa.table({"doc": holder, "item_id": self._item_ids.take(item)})
+        pairs = pa.table({"doc": holder, "item_id": self.item_ids.take(item)})
         return positions - doc, positions - doc + phrases[phrase, 2], pairs
 
 
@@ -139,7 +149,8 @@ def _with_findings(
     rows, passes = docs.withColumn(found, F.lit(None).cast(_FINDINGS)), Succession()
     for number, items in enumerate(_benchmark_parts(benchmark)):
         rows = passes.store(rows) if number else rows
-        phrases = spark.sparkContext.broadcast(Phrases(items, window_words))
+        # Only its arrays are broadcast, since executors need not be able to import the class.
+        phrases = spark.sparkContext.broadcast(vars(Phrases.of(items, window_words)))
         search = text_function(partial(_search_shard, phrases), _FINDINGS, SHARD_BYTES)
         rows = with_fields(rows, F.struct(search(text, found).alias(found)))
     return rows, found
@@ -160,7 +171,7 @@ def _benchmark_parts(benchmark: DataFrame) -> Iterator[pa.Table]:
 def _search_shard(phrases: Broadcast, texts: Texts, earlier: pa.Array) -> pa.Array:
     """The findings of one part of the benchmark, merged with those of the parts before it."""
     words = texts.lower().words(ALPHANUMERIC)
-    starts, ends, pairs = phrases.value.find(words)
+    starts, ends, pairs = Phrases(**phrases.value).find(words)
 
     old_spans, old_items = (pc.struct_field(earlier, name) for name in ("hit_spans", "item_ids"))
     base = words.offsets[pc.list_parent_indices(old_spans).to_numpy()]
@@ -171,7 +182,7 @@ def _search_shard(phrases: Broadcast, texts: Texts, earlier: pa.Array) -> pa.Arr
     pairs = pairs.group_by(pairs.column_names, use_threads=False).aggregate([])
     pairs = pairs.sort_by([("doc", "ascending"), ("item_id", "ascending")])
 
-    left = Words(texts, words.starts, words.ends, words.offsets).without(spans)
+    left = replace(words, texts=texts).without(spans)
     return structs(
         n_words=words.counts,
         n_hit=spans.covered(),

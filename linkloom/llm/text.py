@@ -8,7 +8,7 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 
-from linkloom.llm.arrays import Spans, marked_runs, offsets_of, owners, sums
+from linkloom.llm.arrays import Spans, marked_runs, offsets_of, owners, ranges, sums
 from linkloom.llm.hashing import xxh64
 
 
@@ -129,6 +129,12 @@ class Words:
         """The XXH64 of each word."""
         return xxh64(self.texts.data, self.starts, self.ends)
 
+    def shingles(self, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Text, first word and end of all runs of ``size`` words; a shorter text is one run."""
+        runs = np.maximum(self.counts - size + 1, self.counts > 0)
+        text, first = np.repeat(np.arange(len(runs)), runs), ranges(self.offsets[:-1], runs)
+        return text, first, np.minimum(first + size, self.offsets[text + 1])
+
     def spaced(self) -> Self:
         """The same words, in texts where each is followed by one space and nothing else."""
         padded = Texts(np.append(self.texts.data, np.uint8(0)), self.texts.offsets)
