@@ -106,8 +106,9 @@ def fit_mixture(
     """Rake all of ``docs`` to the ``marginals``, for a budget of ``token_share`` of their tokens.
 
     No document is drawn twice, so targets can be out of reach: a category that is too small is
-    then taken whole, and ``Mixture.error`` tells the miss. With ``strict`` that is an error.
-    Null and negative token counts are 0. If there are no tokens at all, everything is kept.
+    then taken whole, the others make up for it, and ``Mixture.error`` tells the miss. With
+    ``strict`` that is an error. Null and negative token counts are 0. If there are no tokens at
+    all, everything is kept.
     """
     if not 0 < token_share <= 1:
         raise ValueError(f"token_share must be above 0 and at most 1, got {token_share}")
@@ -122,10 +123,8 @@ def fit_mixture(
     if len(cells) > MAX_CELLS:
         raise LinkloomError(f"over {MAX_CELLS} combinations of categories: pool more of them")
     *codes, cell_tokens = (column.to_numpy() for column in cells.columns)
-    targets = [
-        token_share * total * _shares(each, named, np.bincount(code, cell_tokens, len(named) + 1))
-        for each, named, code in zip(marginals, categories, codes)
-    ]
+    stocks = (np.bincount(code, cell_tokens, len(own) + 1) for code, own in zip(codes, categories))
+    targets = list(map(partial(_targets, token_share * total), marginals, categories, stocks))
     factors, expected = rake(cell_tokens, codes, targets)
     columns = (each.column for each in marginals)
     mixture = Mixture(list(map(FittedMarginal, columns, categories, targets, expected, factors)))
@@ -159,7 +158,9 @@ def rake(
     tokens: np.ndarray, codes: Sequence[np.ndarray], targets: Sequence[np.ndarray]
 ) -> tuple[list[np.ndarray], list[np.ndarray]]:
     """Each dimension's factors, and the tokens that they yield, for cells with these categories."""
-    factors = [np.ones(len(target)) for target in targets]
+    stocks = [np.bincount(code, tokens, len(target)) for code, target in zip(codes, targets)]
+    targets = list(map(_within_stock, targets, stocks))
+    factors = [np.where((0 < s) & (s <= t), _MAX_FACTOR, 1.0) for s, t in zip(stocks, targets)]
 
     def totals() -> list[np.ndarray]:
         scale = np.prod([factor[code] for factor, code in zip(factors, codes)], axis=0)
@@ -192,12 +193,24 @@ def _category(column: str, categories: list[str]) -> Column:
     return F.when(place > 0, place - 1).otherwise(len(categories)).cast("int")
 
 
-def _shares(marginal: Marginal, categories: list[str], tokens: np.ndarray) -> np.ndarray:
+def _targets(
+    budget: float, marginal: Marginal, categories: list[str], stock: np.ndarray
+) -> np.ndarray:
     if marginal.weights:
-        weights = np.array([marginal.weights.get(name, 0) for name in (*categories, None)], float)
-    else:
-        weights = np.where(tokens > 0, tokens**marginal.exponent, 0)
-    return weights / (weights.sum() or 1)
+        weights = np.array([marginal.weights.get(name, 0) for name in (*categories, None)])
+        return budget * weights / weights.sum()
+    weights = np.where(stock > 0, stock**marginal.exponent, 0)
+    return _within_stock(budget * weights / (weights.sum() or 1), stock)
+
+
+def _within_stock(target: np.ndarray, stock: np.ndarray) -> np.ndarray:
+    """Cut targets to the tokens that there are, and raise the others evenly to make up for it."""
+    budget = target.sum()
+    while (target > stock).any():
+        is_open = target < stock
+        scale = (budget - stock[~is_open].sum()) / (target[is_open].sum() or 1)
+        target = np.where(is_open, target * scale, stock)
+    return target
 
 
 def _tokens_and_topic(topics: int, texts: Texts) -> pa.Array:
