@@ -28,7 +28,7 @@ def read_text_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words repeat an earlier passage of 20, and a hash of the other words."""
     cleaned = remove_repeated_passages(_texts(spark, data_dir))
-    words = F.trim(F.regexp_replace("text", r"[\t-\r]\s*| \s+", " "))
+    words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\t-\r]\s*| \s+", " "))
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
 
 
@@ -113,6 +113,34 @@ def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+CONTAMINATION_REPORT_SQL = r"""
+WITH texts AS (
+    SELECT doc_id, item_id, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words, is_item
+    FROM (SELECT *, false AS is_item FROM documents
+          UNION ALL BY NAME SELECT *, true AS is_item FROM benchmark)
+), phrases AS (
+    SELECT item_id, size, words[start : start + size - 1] AS phrase
+    FROM (SELECT *, least(len(words), 13) AS size, unnest(range(1, len(words) - size + 2)) AS start
+          FROM texts WHERE is_item AND len(words) > 0)
+), windows AS (
+    SELECT doc_id, unnest(range(1, len(words) - size + 2)) AS start,
+           unnest([words[n : n + size - 1] FOR n IN range(1, len(words) - size + 2)]) AS phrase
+    FROM (SELECT *, unnest((SELECT list(DISTINCT size) FROM phrases)) AS size
+          FROM texts WHERE NOT is_item)
+), hits AS (
+    SELECT doc_id, item_id::VARCHAR AS item, unnest(range(start, start + size)) AS place
+    FROM windows JOIN phrases USING (phrase)
+)
+SELECT doc_id, n_words, count(DISTINCT place) AS n_hit, count(DISTINCT item) AS n_items,
+       sha256(coalesce(string_agg(DISTINCT item, ',' ORDER BY item), '')) AS items_sha256,
+       n_hit > 0 AND 20 * n_hit >= n_words AS contaminated
+FROM (SELECT doc_id, len(words) AS n_words FROM texts WHERE NOT is_item)
+LEFT JOIN hits USING (doc_id) GROUP BY doc_id, n_words
+"""
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's statistics, whether it is too short or repetitive, and whether it is kept."""
     measures = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")

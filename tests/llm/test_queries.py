@@ -1,9 +1,9 @@
 """The ready-made text queries on the shared tables, against plain Python and held-out labels."""
 
+import os
 import re
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
-from functools import cache
 from hashlib import sha256
 from html import unescape
 from zlib import crc32
@@ -15,8 +15,9 @@ import pytest
 from linkloom.llm import queries
 from linkloom.sources.tables import table_path
 from tests.llm import plain
-from tests.support import assert_same_rows, data_dir, rows_of
+from tests.support import assert_same_rows, data_dir, queries_with_sql, rows_of
 
+SQL = queries_with_sql(queries)
 SCHEMAS = {
     queries.repeated_passages: "n_words:bigint,n_removed:bigint,kept_sha256:string",
     queries.license_report: (
@@ -42,12 +43,10 @@ SCHEMAS = {
         "score:double,perplexity:double"
     ),
 }
-SCALE = "sf0.01"
 
 
-@cache
-def stored(name: str, *columns: str) -> list[tuple]:
-    rows = pq.read_table(table_path(data_dir(SCALE), name), columns=list(columns)).to_pylist()
+def stored(folder: str, name: str, *columns: str) -> list[tuple]:
+    rows = pq.read_table(table_path(folder, name), columns=list(columns)).to_pylist()
     return [tuple(row.values()) for row in rows]
 
 
@@ -55,17 +54,24 @@ def digest(text: str | bytes) -> str:
     return sha256(text.encode() if isinstance(text, str) else text).hexdigest()
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def folder(request):
+    if request.param == "odd" and not os.path.isdir(data_dir("odd")):
+        pytest.skip("the data folder has no tables with odd rows")
+    return data_dir(request.param)
+
+
 @pytest.fixture(scope="module")
-def docs():
-    return stored("documents", "doc_id", "text")
+def docs(folder):
+    return stored(folder, "documents", "doc_id", "text")
 
 
 @pytest.fixture(scope="module")
-def result_of(spark):
+def result_of(spark, folder):
     """Runs all queries side by side, and checks the columns that follow the id."""
 
     def compute(query):
-        result = query(spark, data_dir(SCALE))
+        result = query(spark, folder)
         assert result.schema.simpleString().partition(":bigint,")[2] == SCHEMAS[query] + ">"
         return rows_of(result)
 
@@ -84,11 +90,12 @@ def test_repeated_passages(result_of, docs):
     assert_same_rows(result_of(queries.repeated_passages), expected)
 
 
-def test_repeated_passages_match_their_sql(result_of):
+@pytest.mark.parametrize("query", SQL)
+def test_query_matches_its_sql(result_of, folder, query):
     connection = duckdb.connect()
-    connection.read_parquet(table_path(data_dir(SCALE), "documents")).create_view("documents")
-    expected = connection.sql(queries.REPEATED_PASSAGES_SQL).fetchall()
-    assert_same_rows(result_of(queries.repeated_passages), expected)
+    for name in ("documents", "benchmark"):
+        connection.read_parquet(table_path(folder, name)).create_view(name)
+    assert_same_rows(result_of(query), connection.sql(SQL[query]).fetchall())
 
 
 def test_repeated_bytes(result_of, docs):
@@ -122,8 +129,9 @@ def test_license_report(result_of, docs):
     assert any("cc-by-nc" in row[6] for row in rows)
 
 
-def test_quality_scores_predict_held_out_labels(result_of, docs):
-    labels, rows = dict(stored("labels", "doc_id", "quality")), result_of(queries.quality_scores)
+def test_quality_scores_predict_held_out_labels(result_of, folder, docs):
+    labels = dict(stored(folder, "labels", "doc_id", "quality"))
+    rows = result_of(queries.quality_scores)
     assert len(rows) == len(docs)
     for doc_id, held_out, score, predicted in rows:
         assert held_out == (crc32(str(doc_id).encode()) % 5 == 0)
@@ -142,8 +150,8 @@ def test_near_duplicate_groups(result_of, docs):
     assert_same_rows(result_of(queries.near_duplicate_groups), expected)
 
 
-def test_contamination_report(result_of, docs):
-    items, expected = stored("benchmark", "item_id", "text"), []
+def test_contamination_report(result_of, folder, docs):
+    items, expected = stored(folder, "benchmark", "item_id", "text"), []
     found = plain.benchmark_hits([text for _, text in docs], items, 13)
     for (doc_id, text), (hit, ids) in zip(docs, found):
         size = len(plain.alphanumeric_split(text))
@@ -153,8 +161,9 @@ def test_contamination_report(result_of, docs):
     assert_same_rows(result_of(queries.contamination_report), expected)
 
 
-def test_quality_verdicts(result_of, docs):
-    rows, labels = result_of(queries.quality_verdicts), dict(stored("labels", "doc_id", "quality"))
+def test_quality_verdicts(result_of, folder, docs):
+    labels = dict(stored(folder, "labels", "doc_id", "quality"))
+    rows = result_of(queries.quality_verdicts)
     expected = [(doc_id, *plain.base_measures(text)) for doc_id, text in docs]
     assert_same_rows([row[:6] for row in rows], expected)
     for _, n_words, _, _, _, n_repeat_words, base_failed, kept in rows:
@@ -164,11 +173,12 @@ def test_quality_verdicts(result_of, docs):
     assert judged[1, True] > 50 * judged[1, False] and judged[0, False] > 5 * judged[0, True]
 
 
-def test_page_texts_hold_all_visible_characters(result_of):
+def test_page_texts_hold_all_visible_characters(result_of, folder):
     invisible = r"<head>.*?</head>|<script>.*?</script>|<!--.*?-->|<[^>]*>"
     texts = {page_id: text for page_id, _, text, _ in result_of(queries.page_texts)}
-    for page_id, html in stored("pages", "page_id", "html"):
-        visible = unescape(re.sub(invisible, "", html.replace("<li>", "-"), flags=re.DOTALL))
+    for page_id, html in stored(folder, "pages", "page_id", "html"):
+        marked = (html or "").replace("<li>", "-")
+        visible = unescape(re.sub(invisible, "", marked, flags=re.DOTALL))
         assert "".join(texts[page_id].split()) == "".join(visible.split())
 
 
@@ -181,8 +191,12 @@ def test_source_mixture_meets_all_three_marginals(result_of, docs):
         for row in rows:
             present[row[dimension]] += row[4]
             expected[row[dimension]] += row[4] * row[5]
-        scale = present.total() / 2 / sum(size**0.5 for size in present.values())
-        targets = {name: scale * size**0.5 for name, size in present.items()}
+        rare = [name for name, size in present.items() if size < 0.005 * present.total()]
+        for tokens in (present, expected):
+            tokens.update({None: sum(map(tokens.pop, rare))} if rare else {})
+        scale = max(expected[name] / size**0.5 for name, size in present.items())
+        targets = {name: min(size, scale * size**0.5) for name, size in present.items()}
+        assert expected.total() == pytest.approx(present.total() / 2, rel=1e-4)
         assert expected == pytest.approx(targets, rel=1e-3)
     assert sum(row[6] for row in rows) == pytest.approx(sum(row[5] for row in rows), rel=0.1)
 
