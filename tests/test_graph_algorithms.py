@@ -204,6 +204,16 @@ def test_modularity_is_reported_truly_and_beats_voting(answer):
     assert achieved > max(brute_force.modularity(edges, voted), 0.3)
 
 
+def test_modularity_moves_nodes_until_planted_communities_are_whole(spark):
+    cliques = [[f"{letter}{number}" for number in range(7)] for letter in "abcd"]
+    edges = {pair for clique in cliques for pair in combinations(clique, 2)}
+    edges = edge_table(spark, edges | {("a0", "b1"), ("b0", "c1"), ("c0", "d1"), ("d0", "a1")})
+    found = modularity.modularity_communities(edges, tolerance=1e-9).select("node", "community")
+    assert by_key(found) == {node: clique[0] for clique in cliques for node in clique}
+    with pytest.raises(ValueError):
+        modularity.modularity_communities(edges, tolerance=0)
+
+
 def test_graph_counts_take_raw_mentions(spark):
     pairs = [("a", "b"), ("a", "b"), ("b", "a"), ("c", "c"), ("d", "a"), ("e", ""), (None, "f")]
     counts = edge_tables.graph_counts(table(spark, [*pairs, ("a", "z")], "src string, dst string"))

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 
 from linkloom.learning import embeddings, run_time, suggestions, topics
+from linkloom.operators.graph import open_graph
 from linkloom.queries import inputs
 from linkloom.sources.tables import read_table
 from tests import brute_force
@@ -96,6 +97,16 @@ def test_a_page_that_links_to_nearly_all_still_gets_suggestions(spark, as_if_hug
     assert result.hits == len({(row[0], row[2]) for row in rows} & held_out)
 
 
+def test_a_page_with_the_favourites_of_its_community_is_offered_the_next_ones(spark):
+    edges = {(f"fan{n}", f"star{m}") for n in range(30) for m in range(40)}
+    edges |= {(f"fan{n}", "newcomer") for n in range(15)}
+    edges |= {(f"stranger{n}", f"famous{m}") for n in range(60) for m in range(70)}
+    with open_graph(edge_table(spark, edges)) as graph:
+        offers = suggestions._describe(graph, suggestions._offers(graph, 10))
+        new = offers.where("src = 'fan29' AND NOT hidden AND votes > 0").select("dst", "votes")
+        assert rows_of(new) == [("newcomer", 15)]
+
+
 def test_embeddings_bring_unseen_links_close(spark, tmp_path):
     training, held_out = split(link_graph("sf0.01"))
     edges = inputs.link_edges(spark, data_dir("sf0.01"))

@@ -6,6 +6,7 @@ from datetime import UTC, datetime, timedelta
 import pytest
 
 from linkloom.operators import clusters, rank_files, rank_stats, run_records, run_stats
+from linkloom.queries import reports
 from linkloom.sources.tables import SCHEMAS
 from tests.support import by_key, line_table, rows_of, table
 
@@ -19,6 +20,17 @@ def runs_of(spark, files: dict):
     return run_records.valid_runs(parse(spark, files))
 
 
+def test_statistics_take_a_count_however_it_is_written(spark, tmp_path):
+    sizes = enumerate(["1000", "3000.0", "2e3"])
+    files = [(f"m{number}.json", f'{{"num_nodes": {size}}}') for number, size in sizes]
+    table(spark, files, SCHEMAS["run_files"]).write.parquet(f"{tmp_path}/run_files.parquet")
+    assert reports.run_summary(spark, tmp_path).first().nodes_mean == 2000
+    assert reports.format_run_summary(spark, tmp_path).first().nodes == "2000 ± 816"
+    assert by_key(reports.compare_metrics(spark, tmp_path).drop("config"))["num_nodes"][0] == 2000
+    typed = reports.read_run_records(spark, tmp_path).select("path", "num_nodes")
+    assert by_key(typed) == {"m0.json": 1000, "m1.json": None, "m2.json": None}
+
+
 def test_only_one_whole_non_empty_object_is_a_run(spark):
     repeated_keys = ['{"a": 1, "a": 2}', '{"a": {"b": 1, "b": 2}}']
     good = ['{"note": 1}', ' \n{"num_nodes": null}\n', *repeated_keys]
