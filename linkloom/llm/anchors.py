@@ -247,7 +247,7 @@ def _compare(search: Search, inbox: Inbox) -> Iterator[pa.RecordBatch]:
 
 def _pack_pieces(hop: Hop, sender: int, pieces: Pieces) -> pa.RecordBatch:
     receivers = hop.receivers(sender, pieces["key"])
-    order = sort_order(receivers >> 32)
+    order = sort_order(receivers)
     pieces = pieces.take(order)
     return pack(sender, receivers[order], pieces.records, pieces.texts)
 

@@ -64,7 +64,9 @@ def pack(
     texts: Texts | None = None,
     topic: int = 0,
 ) -> pa.RecordBatch:
-    """A parcel for each run of equal ``receivers``, with its records and their texts, if any."""
+    """A parcel for each of the sorted ``receivers``, with its records and their texts, if any."""
+    if (receivers[1:] < receivers[:-1]).any():
+        raise ValueError("records must be sorted by their receiver")
     compress = zstandard.ZstdCompressor(level=1).compress
     runs = run_offsets(receivers)
     # Like bytes of all records stand together, since most of them hardly vary.
