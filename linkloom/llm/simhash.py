@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.llm.arrays import is_new, ranges
+from linkloom.llm.arrays import is_new, owner_at, ranges, run_offsets, sort_order
 from linkloom.llm.bit_slices import connected_within
 from linkloom.llm.columns import text_function
 from linkloom.llm.hashing import xxh64
@@ -28,6 +28,7 @@ SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
 BUCKET_ROWS = 4096
 
+_CHILDREN = 16
 _BUCKET = ("mask", "bits")
 _BITS_OF_NIBBLE = np.arange(16)[:, None] >> np.arange(4) & 1
 
@@ -164,11 +165,19 @@ def _finer_masks(parts: int) -> Column:
 
 
 def _link_buckets(radius: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Link each member of a sorted partition to the first one that it reaches in its bucket."""
+    """Span the connected members of each bucket of a sorted partition by a shallow tree.
+
+    Linking all to one member would do too, but would make a hub of it.
+    """
     for members, buckets in _whole_buckets(batches):
         own = members["fingerprint"].to_numpy()
-        root = own[connected_within(own.view(np.uint64), buckets, radius)]
-        yield pa.record_batch({"src": own[own != root], "dst": root[own != root]})
+        root = connected_within(own.view(np.uint64), buckets, radius)
+        order = sort_order(root)
+        own, trees = own[order], run_offsets(root[order])
+        child = np.flatnonzero(~is_new(root[order]))
+        top = trees[owner_at(trees, child)]
+        parent = top + (child - top - 1) // _CHILDREN
+        yield pa.record_batch({"src": own[child], "dst": own[parent]})
 
 
 def _whole_buckets(

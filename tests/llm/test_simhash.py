@@ -56,6 +56,7 @@ def test_links_grow_with_a_group_and_not_with_its_pairs(spark):
     prints = [1 << one | 1 << other for one, other in combinations(range(40), 2)]
     links = simhash.spanning_links(print_table(spark, prints))
     assert len(prints) - 1 <= links.count() < 4 * len(prints)
+    assert max(by_key(links.groupBy("dst").count()).values()) <= 64
 
 
 def test_rows_without_id_or_fingerprint_are_grouped_too(spark):
