@@ -32,7 +32,7 @@ from linkloom.llm.arrays import (
 )
 from linkloom.llm.blocks import Block, Corpus
 from linkloom.llm.hashing import scramble, window_hashes
-from linkloom.llm.parcels import Hop, Inbox, pack, receive, records_of
+from linkloom.llm.parcels import Hop, Inbox, pack, records_of
 from linkloom.llm.text import Texts
 
 CROWDED = 1 << 14
@@ -128,10 +128,10 @@ def find_repeats(corpus: Corpus, search: Search) -> Callable[[Block], Spans]:
     )
     replies = []
     for hop in further_hops:
-        relayed = corpus.hold(receive(parcels, partial(_relay, hop)))
+        relayed = corpus.hold(corpus.exchange(parcels, partial(_relay, hop)))
         replies.append(relayed.where("text IS NULL"))
         parcels = relayed.where("text IS NOT NULL")
-    verdicts = receive(parcels, partial(_compare, search))
+    verdicts = corpus.exchange(parcels, partial(_compare, search))
     topic = corpus.deliver(reduce(DataFrame.union, replies, verdicts))
     return lambda block: selection(block).spans(block.inbox.records(_REPEAT, topic)[0])
 

@@ -18,12 +18,13 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructField, StructType
 
 from linkloom.llm.arrays import even_cuts, run_offsets, sums
-from linkloom.llm.parcels import PARCEL, Hop, Inbox, pack, plan_hops, receive, records_of
+from linkloom.llm.parcels import PARCEL, Handler, Hop, Inbox, pack, plan_hops, receive, records_of
 from linkloom.llm.text import Texts
 from linkloom.plans.scratch import ScratchFolder, measured
 from linkloom.session import private_session
 
 BLOCK_BYTES = 4 << 20
+MAX_BLOCKS_PER_TASK = 256
 
 _ROWS_TOPIC, _COUNTS_TOPIC, _TOTALS_TOPIC = -1, 0, 1
 _BLOCK = "number long, records binary"
@@ -86,13 +87,19 @@ class Corpus:
         sizes = {"blocks": F.count("*"), "last": F.max("number")}
         self._blocks, figures = measured(blocks, self._store, sizes)
         self._blocks_per_split = (figures["last"] or 0) + 1
-        cores = self._owner.sparkContext.defaultParallelism
-        self.hops = plan_hops(max(figures["blocks"], cores))
+        receivers = max(figures["blocks"], self._owner.sparkContext.defaultParallelism)
+        partitions = int(self._owner.conf.get("spark.sql.shuffle.partitions"))
+        self._tasks = max(min(partitions, receivers), receivers // MAX_BLOCKS_PER_TASK)
+        self.hops = plan_hops(receivers)
 
     def send(self, emit: Callable[[Block], Iterable[pa.RecordBatch]]) -> DataFrame:
         """The parcels that ``emit`` makes of every block."""
         return self._each_block(self._spark, emit, PARCEL)
 
+    def exchange(self, parcels: DataFrame, handle: Handler) -> DataFrame:
+        """The parcels that ``handle`` makes at each receiver of ``parcels``."""
+        return receive(parcels, handle, self._tasks)
+
     def hold(self, parcels: DataFrame) -> DataFrame:
         """Store parcels that are read twice on their way, until the next delivery."""
         self._in_transit.append(ScratchFolder(self._owner, "parcels"))
@@ -138,9 +145,9 @@ class Corpus:
         """Sum counts on the way through ``hops``, and hand the totals back along the same way."""
         if hops:
             asked = self.hold(asked)
-            totals = self._totals(receive(asked, partial(_pass_counts_on, hops[0])), hops[1:])
-            asked = asked.union(self.hold(totals))
-        return receive(asked, _answer_counts)
+            onward = self.exchange(asked, partial(_pass_counts_on, hops[0]))
+            asked = asked.union(self.hold(self._totals(onward, hops[1:])))
+        return self.exchange(asked, _answer_counts)
 
     def _store(self, rows: DataFrame, folder: ScratchFolder | None = None) -> str:
         folder = folder or ScratchFolder(self._owner, "corpus")
@@ -173,7 +180,7 @@ class Corpus:
             for topic, path in enumerate(self._replies)
         )
         parcels = reduce(DataFrame.union, replies, blocks)
-        return receive(parcels, lambda inbox: emit(Block(inbox, text_column)), returns)
+        return receive(parcels, lambda inbox: emit(Block(inbox, text_column)), self._tasks, returns)
 
 
 def _same_name(one: StructField, other: StructField) -> bool:

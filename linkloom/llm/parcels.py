@@ -110,21 +110,21 @@ class Inbox:
         return np.concatenate([np.empty(0, np.uint8), *_unpacked(self.on(topic)["text"])])
 
 
+Handler = Callable[[Inbox], Iterable[pa.RecordBatch]]
+
+
 def receive(
-    parcels: DataFrame,
-    handle: Callable[[Inbox], Iterable[pa.RecordBatch]],
-    returns: str | StructType = PARCEL,
+    parcels: DataFrame, handle: Handler, tasks: int, returns: str | StructType = PARCEL
 ) -> DataFrame:
     """Shuffle parcels to their receivers, and return the rows that ``handle`` makes at each.
 
-    Receivers are few and equally busy, so they are dealt to the tasks in turn. A hash would give
-    some tasks several times their share.
+    Receivers are few and equally busy, so they are dealt to the ``tasks`` in turn. A hash would
+    give some tasks several times their share.
     """
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from handle(Inbox(pa.Table.from_batches(list(batches))))
 
-    tasks = int(parcels.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
         parcels.selectExpr("*", f"int(receiver % {tasks}) AS task")
         .repartitionById(tasks, "task")
