@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.llm.arrays import is_new, owner_at, ranges, run_offsets, sort_order
+from linkloom.llm.arrays import is_new, owner_at, run_offsets, sort_order
 from linkloom.llm.bit_slices import connected_within
 from linkloom.llm.columns import text_function
 from linkloom.llm.hashing import xxh64
@@ -138,10 +138,9 @@ def _with_leaders(
 
 def _fingerprints(shingle_words: int, texts: Texts) -> pa.Array:
     words = texts.lower().words().spaced()
-    shingles = np.maximum(words.counts - shingle_words + 1, words.counts > 0)
-    owner, first = np.repeat(np.arange(len(texts)), shingles), ranges(words.offsets[:-1], shingles)
-    last = np.minimum(first + shingle_words, words.offsets[owner + 1]) - 1
-    hashes = xxh64(words.texts.data, words.starts[first], words.ends[last]).view(np.int64)
+    owner, first, end = words.shingles(shingle_words)
+    shingles = np.bincount(owner, minlength=len(texts))
+    hashes = xxh64(words.texts.data, words.starts[first], words.ends[end - 1]).view(np.int64)
     fingerprints, cells = np.zeros(len(texts), np.int64), 16 * owner
     for shift in range(0, 64, 4):
         nibbles = np.bincount(cells + (hashes >> shift & 15), minlength=16 * len(texts))
