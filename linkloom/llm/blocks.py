@@ -6,6 +6,7 @@ and an offset, so nothing is ever joined on document ids, which may be null, rep
 Blocks and replies are tables in the shared checkpoint folder and survive the loss of executors.
 """
 
+import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import cached_property, partial, reduce
 from itertools import count
@@ -86,11 +87,14 @@ class Corpus:
         blocks = rows.mapInArrow(cut, _BLOCK).withColumn("split", F.spark_partition_id())
         sizes = {"blocks": F.count("*"), "last": F.max("number")}
         self._blocks, figures = measured(blocks, self._store, sizes)
-        self._blocks_per_split = (figures["last"] or 0) + 1
         receivers = max(figures["blocks"], self._owner.sparkContext.defaultParallelism)
         partitions = int(self._owner.conf.get("spark.sql.shuffle.partitions"))
         self._tasks = max(min(partitions, receivers), receivers // MAX_BLOCKS_PER_TASK)
         self.hops = plan_hops(receivers)
+        # Addresses are dealt out by their remainders. A common factor would pile up the first
+        # blocks of all splits, which matters when a few splits are far longer than the rest.
+        strides, moduli = count((figures["last"] or 0) + 1), self._tasks * self.hops[0].groups
+        self._stride = next(stride for stride in strides if math.gcd(stride, moduli) == 1)
 
     def send(self, emit: Callable[[Block], Iterable[pa.RecordBatch]]) -> DataFrame:
         """The parcels that ``emit`` makes of every block."""
@@ -169,7 +173,7 @@ class Corpus:
                     yield from emit(Block(Inbox(pa.table(batch.slice(row, 1))), text_column))
 
         stored = spark.read.schema(f"{_BLOCK}, split int").parquet(self._blocks)
-        address = f"split * {self._blocks_per_split}L + number AS receiver"
+        address = f"split * {self._stride}L + number AS receiver"
         blocks = stored.selectExpr(
             address, "0L AS sender", f"{_ROWS_TOPIC}L AS topic", "records", "binary(null) AS text"
         )

@@ -7,8 +7,6 @@ from itertools import groupby
 
 import xxhash
 
-Doc = tuple[int | None, str | None]
-
 
 def lower(text: str | None) -> str:
     return (text or "").encode().lower().decode()

@@ -1,13 +1,17 @@
 """Removal of repeated words and bytes. The texts are made up for the tests."""
 
+import numpy as np
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from linkloom.llm import anchors
 from linkloom.llm.blocks import Corpus
 from linkloom.llm.columns import precedence
+from linkloom.llm.parcels import PARCEL, pack
 from linkloom.llm.repeated_bytes import remove_repeated_bytes, without_repeated_bytes
 from linkloom.llm.repeated_passages import SeedAndExtend, remove_repeated_passages
+from linkloom.sources.tables import empty_table
 from tests.llm import plain
 from tests.llm.samples import assert_carried, awkward_docs, doc_table, prose, with_bystanders
 from tests.support import assert_same_rows, by_key, rows_of
@@ -68,6 +72,17 @@ def test_a_crowded_anchor_is_spread_over_many_comparisons(spark, monkeypatch):
     anchors.find_repeats(Corpus(docs, "text", precedence("doc_id")), Watchful(20, 6))
 
 
+def test_blocks_are_dealt_evenly_when_one_split_is_far_longer(spark, as_if_vast):
+    def report_task(block):
+        yield pack(block.address, np.array([TaskContext.get().partitionId()]), np.zeros(1))
+
+    rows = spark.range(17, numPartitions=17).selectExpr("explode(sequence(1, IF(id = 0, 8, 1)))")
+    corpus = Corpus(rows.selectExpr("repeat('x', 2000) AS text"), "text", F.lit(0))
+    corpus.deliver(empty_table(spark, PARCEL))
+    loads = by_key(corpus.send(report_task).groupBy("receiver").count())
+    assert list(loads.values()) == [6] * 4
+
+
 def test_what_is_left_keeps_its_spacing(spark):
     docs = [(1, "a b c"), (2, " x\n\na  b\tc y\n"), (3, "z a b c\n"), (4, None)]
     left = remove_repeated_passages(doc_table(spark, docs), 3).select("doc_id", "text")
