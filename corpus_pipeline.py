@@ -22,7 +22,6 @@ from linkloom.llm.repeated_bytes import without_repeated_bytes
 from linkloom.llm.simhash import drop_near_duplicates
 from linkloom.plans.scratch import Succession
 from linkloom.session import build_session
-from linkloom.sources.tables import replace_table
 
 
 def filter_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -87,10 +86,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run the pipeline from the command line."""
     parser = argparse.ArgumentParser(description=__doc__)
     parser.add_argument("--input", required=True, help="folder with documents and benchmark")
-    parser.add_argument("--output", required=True, help="table to replace by the drawn documents")
+    parser.add_argument("--output", required=True, help="new folder for the drawn documents")
     args = parser.parse_args(argv)
     spark = SparkSession.getActiveSession() or build_session("corpus pipeline")
-    replace_table(run(spark, args.input), args.output)
+    run(spark, args.input).write.parquet(args.output)
 
 
 def _remeasured(docs: DataFrame) -> DataFrame:
