@@ -8,9 +8,11 @@ from functools import partial
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from linkloom.functions.numbers import total
 from linkloom.operators.sampling import SAMPLE_RATE, SHARDS, is_sampled, sample_lines, shard_sizes
 from linkloom.operators.subjects import thin_out_records
-from linkloom.plans.scratch import materialize
+from linkloom.plans.parallel import run_together
+from linkloom.plans.scratch import materialize, measured
 from linkloom.sources.dumps import Dump, read_ordered_lines, write_shards
 
 log = logging.getLogger(__name__)
@@ -43,7 +45,8 @@ def sample_job(
     """Replace ``output_path`` by the shards of a sample of the ``dump``.
 
     The dump is read once. What is stored and shuffled afterwards follows the size of the sample.
-    See ``sampling.sample_lines`` for ``multiline`` and ``dumps.write_shards`` for ``part_bytes``.
+    Each shard is one file, or with ``part_bytes`` ordered parts of about that size. See
+    ``sampling.sample_lines`` for ``multiline``.
     """
     scanned = Observation()
 
@@ -52,15 +55,20 @@ def sample_job(
         return thin_out_records(counted, group, position, partial(is_sampled, rate=rate))
 
     lines = read_ordered_lines(spark, dump, thin=thin)
-    records = materialize(sample_lines(lines, rate, shards, multiline))
-    sizes = sorted(shard_sizes(records, shards).collect())
+    weight = {"bytes": total(F.octet_length("value") + 1)}
+    records, figures = measured(sample_lines(lines, rate, shards, multiline), materialize, weight)
+    parts = figures["bytes"] // part_bytes + 1 if part_bytes else None
+    sizes, _ = run_together(
+        spark,
+        lambda: sorted(shard_sizes(records, shards).collect()),
+        lambda: write_shards(records, output_path, shards, parts),
+    )
     sample = Sample(
         records.select("file", "pos", "shard", "value"),
         scanned.get["lines"],
         sum(size.subjects for size in sizes),
         {size.shard: size.lines for size in sizes},
     )
-    write_shards(records, output_path, {size.shard: size.bytes for size in sizes}, part_bytes)
     log.info(
         "%d lines, %d sampled subjects (%s per 100 lines); lines per shard: %s",
         sample.total_lines,

@@ -1,7 +1,5 @@
 """Triple dumps and their shards as text files, plain or compressed."""
 
-import math
-from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -65,20 +63,17 @@ def read_ordered_lines(
     return numbered.select(unescaped("file").alias("file"), "pos", "value")
 
 
-def write_shards(
-    records: DataFrame, path: str, shard_bytes: Mapping[int, int], part_bytes: int | None = None
-) -> None:
+def write_shards(records: DataFrame, path: str, shards: int, parts: int | None = None) -> None:
     """Replace ``path`` by a folder ``shard=N`` per non-empty shard: lines verbatim and in order.
 
-    A shard is one file, written by one task, whatever its size. With ``part_bytes`` many tasks
-    write parts of about that size instead, whose name order continues the line order.
+    A shard is one file, written by one task, whatever its size. With ``parts``, so many tasks
+    share all lines evenly instead, and the name order of a shard's files continues the line order.
     """
     order = ("shard", "file", "pos")
     lines = records.select(*order, "value")
-    if part_bytes is None:
-        spread = lines.repartitionById(len(shard_bytes), "shard")
+    if parts is None:
+        spread = lines.repartitionById(shards, "shard")
     else:
-        parts = max(1, math.ceil(sum(shard_bytes.values()) / part_bytes))
         spread = lines.repartitionByRange(parts, *order)
     writer = spread.sortWithinPartitions(*order).select("shard", "value").write.mode("overwrite")
     writer.option("partitionOverwriteMode", "static").partitionBy("shard").text(path)

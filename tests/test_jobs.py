@@ -167,6 +167,9 @@ def test_a_rerun_of_the_sampler_leaves_no_old_shard(spark, dump, tmp_path):
     (file,) = output.glob("shard=*/part-*")
     assert file.read_text().splitlines() == [*LINES, LINES[0], "<a> <p> <b>"]
     assert sample.total_lines == len(LINES) + 3 and sample.shard_lines == {0: len(LINES) + 2}
+    assert command("sample", dump, output, "--rate=1", "--shards=1", "--part-bytes=2000") == 0
+    parts = [file.read_text() for file in sorted(output.glob("shard=0/part-*"))]
+    assert len(parts) > 2 and "".join(parts).splitlines() == [*LINES, LINES[0], "<a> <p> <b>"]
     nothing = sample_job(spark, dump, str(output), rate=0.0, shards=2)
     assert nothing.shard_lines == {0: 0, 1: 0} and not list(output.glob("shard=*"))
 

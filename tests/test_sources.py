@@ -37,8 +37,8 @@ def test_lines_come_from_a_file_a_folder_or_a_glob(spark, tmp_path):
 def test_shards_are_single_files_unless_parts_are_asked_for(spark, tmp_path):
     rows = [(n % 2 * 2, f"f{n % 3}", -n, f' <{n}> "é\\" ') for n in range(300)]
     records = table(spark, rows, "shard int, file string, pos bigint, value string")
-    for part_bytes, is_single in ((1 << 38, False), (None, True)):
-        dumps.write_shards(records, str(tmp_path), {0: 1 << 40, 1: 0, 2: 1 << 40}, part_bytes)
+    for tasks, is_single in ((8, False), (None, True)):
+        dumps.write_shards(records, str(tmp_path), 3, tasks)
         assert set(dumps.shard_folders(spark, str(tmp_path))) == {0, 2}
         for shard in (0, 2):
             files = parts(tmp_path / f"shard={shard}")
