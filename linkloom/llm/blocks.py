@@ -134,8 +134,7 @@ class Corpus:
                 outputs[place] = source, field
             outputs += [] if clashes else [(source, field)]
         plain = [StructField(f"c{n}", field.dataType) for n, (_, field) in enumerate(outputs)]
-        large = self._owner.conf.get("spark.sql.execution.arrow.useLargeVarTypes") == "true"
-        kinds = [to_arrow_type(field.dataType, prefers_large_types=large) for field in plain]
+        kinds = [to_arrow_type(field.dataType) for field in plain]
 
         def rows_of(block: Block) -> Iterator[pa.RecordBatch]:
             columns = [*block.rows.columns[:-1], *map(pa.array, compute(block))]
