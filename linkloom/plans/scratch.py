@@ -3,6 +3,7 @@
 import os
 import uuid
 from collections.abc import Callable
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -15,6 +16,9 @@ LOCAL_SCRATCH_VARIABLE = "LINKLOOM_SCRATCH"
 
 Figures = dict[str, Any]
 
+# The folders made by the step that ``Succession.advance`` is running in this thread.
+_step_folders: ContextVar[list["ScratchFolder"]] = ContextVar("step_folders")
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which ``checkpoint()`` then uses as well.
@@ -43,6 +47,7 @@ class ScratchFolder:
         self._filesystem, self._location = resolve(spark, self.path)
         self._filesystem.mkdirs(self._location)
         self._filesystem.deleteOnExit(self._location)
+        _step_folders.get([]).append(self)
 
     def discard(self) -> None:
         """Remove the folder with everything that was put into it."""
@@ -63,6 +68,11 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
     return reader.read.schema(rows.schema).parquet(path)
 
 
+def positional_names(rows: DataFrame) -> list[str]:
+    """Names under which any columns can be stored, also those that share a name after a join."""
+    return [f"c{number}" for number in range(len(rows.columns))]
+
+
 class Succession:
     """Scratch tables that are each computed from the one before, of which only the last is kept."""
 
@@ -73,11 +83,23 @@ class Succession:
         """Like ``materialize``; the table that the previous call returned is then removed."""
         spark, previous = rows.sparkSession, self._folder
         self._folder = ScratchFolder(spark, "stage")
-        path = f"{self._folder.path}/table"
-        rows.write.parquet(path)
+        path, table = f"{self._folder.path}/table", rows.toDF(*positional_names(rows))
+        table.write.parquet(path)
         if previous:
             previous.discard()
-        return spark.read.schema(rows.schema).parquet(path)
+        return spark.read.schema(table.schema).parquet(path).toDF(*rows.columns)
+
+    def advance(self, step: Callable[..., DataFrame], *arguments: Any) -> DataFrame:
+        """``store`` what ``step`` returns, and remove the scratch tables that it made for that."""
+        token = _step_folders.set(folders := [])
+        try:
+            rows = step(*arguments)
+        finally:
+            _step_folders.reset(token)
+        stored = self.store(rows)
+        for folder in folders:
+            folder.discard()
+        return stored
 
 
 def checkpoint(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, Figures]:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from linkloom.errors import MissingCheckpointFolder
 from linkloom.plans.distribution import Distribution
 from linkloom.plans.ordering import BLOCK, BORROWED, Blocks, group_leaders, leaders, number_rows
-from linkloom.plans.scratch import LOCAL_SCRATCH_VARIABLE, checkpoint_root, materialize
+from linkloom.plans.scratch import LOCAL_SCRATCH_VARIABLE, Succession, checkpoint_root, materialize
 from linkloom.plans.skew import SALT, HotKeys, lookup
 from linkloom.plans.workspace import Workspace
 from linkloom.session import private_session
@@ -23,6 +23,24 @@ def test_scratch_tables_lie_in_the_configured_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+def test_a_succession_keeps_its_last_table_and_nothing_that_its_steps_made(spark):
+    def doubled(rows):
+        return materialize(rows.selectExpr("2 * id AS id"))
+
+    rows = source = materialize(spark.range(3))
+    root, results = Path(checkpoint_root(spark)), Succession()
+    before = set(root.glob("linkloom-*"))
+    for _ in range(3):
+        rows = results.advance(doubled, rows)
+        assert len(set(root.glob("linkloom-*")) - before) == 1
+    assert rows_of(rows) == [(0,), (8,), (16,)] and source.count() == 3
+
+
+def test_a_succession_stores_columns_that_share_a_name(spark):
+    stored = Succession().store(spark.sql("SELECT 1 AS twin, 2 AS twin, 3 AS TWIN"))
+    assert stored.columns == ["twin", "twin", "TWIN"] and stored.collect() == [(1, 2, 3)]
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder(monkeypatch):
     def root_on(master: str) -> str:
         context = SimpleNamespace(master=master, getCheckpointDir=lambda: None, setCheckpointDir=id)
