@@ -1,7 +1,8 @@
 """From raw documents to a training mixture, in five stages.
 
 Each stage takes all that the one before it kept. Its result is stored as Parquet before the next
-one starts, so a lost executor never costs more than the stage at hand.
+one starts, so a lost executor never costs more than the stage at hand. All earlier scratch tables
+are then removed, so a run needs only as much room as its largest stage.
 
 Every stage also works on its own, on rows of any kind. A null text counts as empty, long texts are
 processed whole, null ids come after all others, and an empty table stays empty. Further columns
@@ -78,7 +79,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Put the ``documents`` of a data folder through all stages."""
     docs, results = read_text_table(spark, sf_dir, "documents"), Succession()
     for _, stage in STAGES:
-        docs = results.store(stage(spark, docs, sf_dir))
+        docs = results.advance(stage, spark, docs, sf_dir)
     return docs
 
 
