@@ -16,12 +16,12 @@ from pyspark.sql import functions as F
 
 from linkloom.llm.arrays import is_new, owner_at, run_offsets, sort_order
 from linkloom.llm.bit_slices import connected_within
-from linkloom.llm.columns import text_function
+from linkloom.llm.columns import text_function, unused_name
 from linkloom.llm.hashing import xxh64
 from linkloom.llm.text import Texts
 from linkloom.operators.components import weak_labels
 from linkloom.operators.graph import open_graph
-from linkloom.plans.scratch import materialize
+from linkloom.plans.scratch import materialize, positional_names
 from linkloom.plans.skew import lookup
 
 SHINGLE_WORDS = 3
@@ -59,8 +59,9 @@ def group_near_duplicates(
     empty. The rows are stored once, so drop the texts first if they are no longer needed.
     """
     rows = _with_leaders(docs, F.col(fingerprint), max_distance, doc_id)
-    grouped = rows.select(F.col("doc").withField("component_id", F.col("leader.id")).alias("doc"))
-    return grouped.select("doc.*")
+    leader = unused_name(docs, "leader")
+    grouped = rows.select("doc.*", "leader.id").toDF(*docs.columns, leader)
+    return grouped.withColumn("component_id", F.col(leader)).drop(leader)
 
 
 def drop_near_duplicates(
@@ -75,7 +76,7 @@ def drop_near_duplicates(
     It is the one with the smallest id, null ids last; among equal ids, the first that is read.
     """
     rows = _with_leaders(docs, simhash(text, shingle_words), max_distance, doc_id)
-    return rows.where("own.row = leader.row").select("doc.*")
+    return rows.where("own.row = leader.row").select("doc.*").toDF(*docs.columns)
 
 
 def spanning_links(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
@@ -120,8 +121,9 @@ def _with_leaders(
         F.col(doc_id).alias("id"),
         F.monotonically_increasing_id().alias("row"),
     )
-    key = F.coalesce(fingerprint, F.lit(0)).alias("fingerprint")
-    rows = materialize(docs.select(F.struct("*").alias("doc"), key, identity.alias("own")))
+    key, fields = F.coalesce(fingerprint, F.lit(0)), positional_names(docs)
+    rows = docs.select("*", key, identity).toDF(*fields, "fingerprint", "own")
+    rows = materialize(rows.select(F.struct(*fields).alias("doc"), "fingerprint", "own"))
     distinct = materialize(
         rows.groupBy("fingerprint").agg(F.min("own").alias("first"), F.count("*").alias("copies"))
     )

@@ -57,6 +57,15 @@ def test_each_stage_takes_its_own_cases_and_nothing_else(spark, folder):
     assert drawn and drawn.items() <= expected.items()
 
 
+@pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
+def test_columns_that_share_a_name_pass_every_stage(spark, folder, name):
+    docs = documents(spark, list(CLEAN.items())[:20])
+    docs = docs.selectExpr("*", "1 AS twin", "2 AS twin", "3 AS TWIN")
+    result, width = dict(corpus_pipeline.STAGES)[name](spark, docs, folder), len(docs.columns)
+    assert result.columns[:width] == docs.columns
+    assert {row[width - 3 : width] for row in result.collect()} == {(1, 2, 3)}
+
+
 @pytest.mark.parametrize("size", [0, 60])
 def test_a_run_draws_about_half_of_a_clean_corpus(spark, folder, size):
     documents(spark, list(CLEAN.items())[:size]).write.parquet(f"{folder}/documents.parquet")

@@ -69,6 +69,13 @@ def test_rows_without_id_or_fingerprint_are_grouped_too(spark):
     assert rows_of(simhash.group_near_duplicates(docs.limit(0))) == []
 
 
+def test_columns_that_share_a_name_are_carried_along(spark):
+    docs = print_table(spark, [7, 6]).selectExpr("1 AS twin", "*", "2 AS twin")
+    groups = simhash.group_near_duplicates(docs)
+    assert groups.columns == [*docs.columns, "component_id"]
+    assert sorted(groups.collect()) == [(1, 0, 7, 2, 0), (1, 1, 6, 2, 0)]
+
+
 def test_one_row_of_each_group_stays(spark, as_if_huge):
     long = prose(7, 5000)
     docs = [*awkward_docs(), (401, long), (400, f"{long} more")]
