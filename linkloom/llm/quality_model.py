@@ -45,15 +45,16 @@ def fit_quality_model(
     At most ``max_rows`` labelled documents are used, chosen by a hash of their id. That bounds the
     broadcast of their labels and the matrix of features from which the trees are grown.
 
-    Labels other than 0 and 1, nulls, and labels without a document are ignored. A document with
-    several labels takes their mean, and repeated rows count once. Without any usable label the
-    model scores every text 0.5.
+    Labels other than 0 and 1, nulls, and labels without a document are ignored, and take no place
+    in that sample. A document with several labels takes their mean, and repeated rows count once.
+    Without any usable label the model scores every text 0.5.
     """
     chosen = (
         labels.select(F.col(doc_id).alias("id"), F.col(label).cast("double").alias("label"))
         .where("id IS NOT NULL AND label IN (0, 1)")
         .groupBy("id")
         .agg(F.avg("label").alias("label"))
+        .join(docs.select(F.col(doc_id).alias("id")).distinct(), "id", "left_semi")
         .orderBy(F.xxhash64("id"), "id")
         .limit(max_rows)
     )

@@ -134,6 +134,15 @@ def test_the_model_learns_from_awkward_labels_within_its_bound(spark):
     assert abs(fit_quality_model(docs, labels, max_rows=1).prior) == pytest.approx(np.log(2))
 
 
+def test_labels_of_absent_documents_take_no_place_in_the_sample(spark):
+    docs = doc_table(spark, [(n, prose(n, 30 + 30 * (n % 2))) for n in range(100)])
+    labels = spark.range(50_000).selectExpr("id AS doc_id", "id % 2 AS quality")
+    model = fit_quality_model(docs, labels, max_rows=100)
+    own_labels_only = fit_quality_model(docs, labels.where("doc_id < 100"), max_rows=100)
+    assert np.array_equal(model.leaf_value, own_labels_only.leaf_value)
+    assert score_quality(docs, model).where("round(score) != doc_id % 2").isEmpty()
+
+
 def test_without_labels_every_text_scores_a_half(spark):
     docs, labels = doc_table(spark, awkward_docs()), table(spark, [], "doc_id bigint, quality int")
     model = fit_quality_model(docs.limit(0), labels)
