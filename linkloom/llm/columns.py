@@ -5,9 +5,13 @@ from collections.abc import Callable
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, NullType
 
 from linkloom.llm.arrays import even_cuts
 from linkloom.llm.text import Texts
+from linkloom.plans.ordering import number_rows
+from linkloom.plans.scratch import positional_names
+from linkloom.plans.skew import lookup
 
 # The arrays made from so much text stay within a processor's cache.
 BATCH_BYTES = 1 << 19
@@ -48,6 +52,17 @@ def unused_name(rows: DataFrame, name: str) -> str:
     return name
 
 
-def precedence(doc_id: str) -> Column:
-    """The order in which documents claim what they share: by id, and null ids last."""
-    return F.coalesce(F.col(doc_id).cast("long"), F.lit(LAST_ID))
+def with_precedence(docs: DataFrame, doc_id: str, text: str) -> tuple[DataFrame, str]:
+    """``docs`` with a long that orders them as their ids do, null ids last, and its name.
+
+    An integer id is that number itself. Ids of other types, such as URLs, are ranked by a parallel
+    sort and joined back, which can cost one more shuffle of the texts.
+    """
+    fields, name = positional_names(docs), unused_name(docs, "precedence")
+    rows = docs.select("*", doc_id, F.xxhash64(text)).toDF(*fields, "id", "digest")
+    if isinstance(rows.schema["id"].dataType, IntegralType | NullType):
+        rows = rows.withColumn("rank", F.col("id").cast("long"))
+    else:
+        ranks = number_rows(rows.select("id").where("id IS NOT NULL").distinct(), ["id"], "rank")
+        rows = lookup(rows, ranks, ["id"], "left", by=["digest"])
+    return rows.select(*fields, F.coalesce("rank", F.lit(LAST_ID))).toDF(*docs.columns, name), name

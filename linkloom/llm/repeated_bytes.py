@@ -6,11 +6,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from linkloom.llm.anchors import Pieces, Symbols, find_repeats
 from linkloom.llm.arrays import SPANS, Spans, offsets_of, ranges, run_offsets
 from linkloom.llm.blocks import Block, Corpus
-from linkloom.llm.columns import LAST_ID, precedence
+from linkloom.llm.columns import LAST_ID, with_precedence
 from linkloom.llm.run_index import RunIndex
 from linkloom.llm.text import Texts, byte_class
 
@@ -37,9 +38,10 @@ def remove_repeated_bytes(
     the maximal removed runs as half-open ranges of the input's bytes. A binary column is cut
     exactly. In a string column a character goes whole if any of its bytes do, so text stays UTF-8.
 
-    A null text has no bytes and stays null; texts of any length are searched whole. Null ids come
-    after all others. Rows with equal ids, or with none, take nothing from each other. Columns
-    named like the results are replaced, and an empty table stays empty.
+    A null text has no bytes and stays null; texts of any length are searched whole. Ids may have
+    any type that sorts, and null ids come after all others. Rows with equal ids, or with none, take
+    nothing from each other. Columns named like the results are replaced, and an empty table stays
+    empty.
     """
     findings = ["n_bytes long", "n_removed long", f"removed_spans {SPANS}"]
     return _cut_repeats(docs, min_bytes, anchor_bytes, doc_id, text, findings)
@@ -57,7 +59,8 @@ def _cut_repeats(
 ) -> DataFrame:
     search = RunIndexSearch(window, anchor or max(1, window // 2))
     is_binary = docs.select(text).dtypes[0][1] == "binary"
-    corpus = Corpus(docs, text, precedence(doc_id))
+    ranked, precedence = with_precedence(docs, doc_id, text)
+    corpus = Corpus(ranked, text, F.col(precedence))
     repeats_in = find_repeats(corpus, search)
 
     def cut(block: Block) -> list:
@@ -68,7 +71,7 @@ def _cut_repeats(
         return [left, texts.sizes, spans.covered(), spans.to_arrow()] if findings else [left]
 
     kind = "binary" if is_binary else "string"
-    return corpus.rewrite(cut, ", ".join([f"`{text}` {kind}", *findings]))
+    return corpus.rewrite(cut, ", ".join([f"`{text}` {kind}", *findings])).drop(precedence)
 
 
 @dataclass(frozen=True)

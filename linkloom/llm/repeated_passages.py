@@ -6,11 +6,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from linkloom.llm.anchors import Pieces, Symbols, find_repeats
 from linkloom.llm.arrays import SPANS, is_new, offsets_of, run_offsets, sort_order
 from linkloom.llm.blocks import Block, Corpus
-from linkloom.llm.columns import precedence
+from linkloom.llm.columns import with_precedence
 from linkloom.llm.text import Texts
 
 MIN_WORDS = 20
@@ -33,13 +34,14 @@ def remove_repeated_passages(
     Replaces the text by what is left, with its spacing, and adds ``n_words``, ``n_removed`` and
     ``removed_spans``, the maximal repeats as half-open ranges of the input's words.
 
-    A null text has no words and stays null; texts of any length are searched whole. Null ids come
-    after all others and tie with each other. Rows that repeat both id and text tie at every word,
-    so they get equal results and take nothing from each other. Columns named like the results are
-    replaced, and an empty table stays empty.
+    A null text has no words and stays null; texts of any length are searched whole. Ids may have
+    any type that sorts; null ids come after all others and tie with each other. Rows that repeat
+    both id and text tie at every word, so they get equal results and take nothing from each other.
+    Columns named like the results are replaced, and an empty table stays empty.
     """
     search = SeedAndExtend(min_words, anchor_words or max(1, min_words // 3))
-    corpus = Corpus(docs, text, precedence(doc_id))
+    ranked, precedence = with_precedence(docs, doc_id, text)
+    corpus = Corpus(ranked, text, F.col(precedence))
     repeats_in = find_repeats(corpus, search)
 
     def cut(block: Block) -> list:
@@ -49,7 +51,7 @@ def remove_repeated_passages(
         return [left, words.counts, spans.covered(), spans.to_arrow()]
 
     fields = f"`{text}` string, n_words long, n_removed long, removed_spans {SPANS}"
-    return corpus.rewrite(cut, fields)
+    return corpus.rewrite(cut, fields).drop(precedence)
 
 
 @dataclass(frozen=True)

@@ -7,14 +7,13 @@ from pyspark.sql import functions as F
 
 from linkloom.llm import anchors
 from linkloom.llm.blocks import Corpus
-from linkloom.llm.columns import precedence
 from linkloom.llm.parcels import PARCEL, pack
 from linkloom.llm.repeated_bytes import remove_repeated_bytes, without_repeated_bytes
 from linkloom.llm.repeated_passages import SeedAndExtend, remove_repeated_passages
 from linkloom.sources.tables import empty_table
 from tests.llm import plain
 from tests.llm.samples import assert_carried, awkward_docs, doc_table, prose, with_bystanders
-from tests.support import assert_same_rows, by_key, rows_of
+from tests.support import assert_same_rows, by_key, rows_of, table
 
 
 def assert_passages_cut(spark, docs, size, anchor=None):
@@ -69,7 +68,7 @@ def test_a_crowded_anchor_is_spread_over_many_comparisons(spark, monkeypatch):
 
     monkeypatch.setattr(anchors, "CROWDED", 50)
     docs = doc_table(spark, [(n, f"before{n} {prose(0, 19)} after{n}") for n in range(600)])
-    anchors.find_repeats(Corpus(docs, "text", precedence("doc_id")), Watchful(20, 6))
+    anchors.find_repeats(Corpus(docs, "text", F.col("doc_id")), Watchful(20, 6))
 
 
 def test_blocks_are_dealt_evenly_when_one_split_is_far_longer(spark, as_if_vast):
@@ -106,6 +105,26 @@ def test_other_columns_and_empty_tables(spark, remove):
     assert nothing.dtypes == result.dtypes and rows_of(nothing) == []
 
 
+@pytest.mark.parametrize(
+    ("remove", "kind", "rising"),
+    [
+        (remove_repeated_passages, "string", ["10", "9", "https://b.example"]),
+        (remove_repeated_bytes, "double", [1.25, 1.5, 1e300]),
+    ],
+)
+def test_ids_of_other_types_keep_their_own_order(spark, as_if_huge, remove, kind, rising):
+    first, second, third = rising
+    one, other = prose(1, 30), prose(2, 30)
+    kept = [(first, one), (second, other), *[(None, prose(3, 30))] * 5]
+    emptied = [(second, one), (third, other), (None, one)]
+    docs = table(spark, [*emptied, *kept], f"doc_id {kind}, text string")
+    docs = with_bystanders(docs, "id", "rank", "precedence")
+    result = remove(docs)
+    assert_carried(result, docs, "text")
+    expected = [*kept, *((doc_id, "") for doc_id, _ in emptied)]
+    assert_same_rows(rows_of(result.select("doc_id", "text")), expected)
+
+
 def test_an_anchor_cannot_exceed_its_window(spark):
     with pytest.raises(ValueError):
         remove_repeated_passages(doc_table(spark, []), 5, 6)
