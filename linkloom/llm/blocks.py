@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructField, StructType
 
-from linkloom.llm.arrays import even_cuts, run_offsets, sums
+from linkloom.llm.arrays import even_cuts, owners, run_offsets, sums
 from linkloom.llm.parcels import PARCEL, Handler, Hop, Inbox, pack, plan_hops, receive, records_of
 from linkloom.llm.text import Texts
 from linkloom.plans.scratch import ScratchFolder, measured
@@ -27,10 +27,12 @@ from linkloom.session import private_session
 BLOCK_BYTES = 4 << 20
 MAX_BLOCKS_PER_TASK = 256
 
-_ROWS_TOPIC, _COUNTS_TOPIC, _TOTALS_TOPIC = -1, 0, 1
+_ROWS_TOPIC, _COUNTS_TOPIC, _TOTALS_TOPIC, _REQUESTS_TOPIC = -1, 0, 1, 2
 _BLOCK = "number long, records binary"
 _COUNT = np.dtype([("key", np.uint64), ("count", np.int64)])
 _TOTAL = np.dtype([("total", np.int64), ("leads", bool)])
+# Who asked a relay for a key, and how far that key's number is from that of the request before.
+_REQUEST = np.dtype([("sender", np.int64), ("step", np.int32)])
 
 _PASS_SETTINGS = {
     # Every pass ends in a stored table, after which its shuffle files only take up room.
@@ -146,11 +148,12 @@ class Corpus:
 
     def _totals(self, asked: DataFrame, hops: Sequence[Hop]) -> DataFrame:
         """Sum counts on the way through ``hops``, and hand the totals back along the same way."""
-        if hops:
-            asked = self.hold(asked)
-            onward = self.exchange(asked, partial(_pass_counts_on, hops[0]))
-            asked = asked.union(self.hold(self._totals(onward, hops[1:])))
-        return self.exchange(asked, _answer_counts)
+        if not hops:
+            return self.exchange(asked, _answer_counts)
+        relayed = self.hold(self.exchange(asked, partial(_pass_counts_on, hops[0])))
+        is_request = F.col("topic") == _REQUESTS_TOPIC
+        totals = self.hold(self._totals(relayed.where(~is_request), hops[1:]))
+        return self.exchange(relayed.where(is_request).union(totals), _pass_totals_back)
 
     def _store(self, rows: DataFrame, folder: ScratchFolder | None = None) -> str:
         folder = folder or ScratchFolder(self._owner, "corpus")
@@ -209,27 +212,47 @@ def _pack_counts(hop: Hop, sender: int, keys: np.ndarray, counts: np.ndarray) ->
     return pack(sender, hop.receivers(sender, keys), records, topic=_COUNTS_TOPIC)
 
 
+def _pack_totals(
+    sender: int, totals: np.ndarray, askers: np.ndarray, numbers: np.ndarray
+) -> pa.RecordBatch:
+    """Give each asker the total with its number. Of a key's askers, only the last can lead."""
+    last = np.zeros(len(totals), np.int64)
+    np.maximum.at(last, numbers, np.arange(len(numbers)))
+    answers = records_of(_TOTAL, total=totals["total"][numbers], leads=False)
+    answers["leads"][last] = totals["leads"]
+    return pack(sender, askers, answers, topic=_TOTALS_TOPIC)
+
+
 def _sum_by_key(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The order of the records by key, the runs of equal keys in that order, and their sums."""
+    """The distinct keys in rising order, their sums, and the number of each record's key."""
     order = np.argsort(counts["key"])
-    runs = run_offsets(counts["key"][order])
-    return order, runs, sums(counts["count"][order], runs)
+    keys, numbers = counts["key"][order], np.empty(len(counts), np.int64)
+    runs = run_offsets(keys)
+    numbers[order] = owners(runs)
+    return keys[runs[:-1]], sums(counts["count"][order], runs), numbers
 
 
 def _pass_counts_on(hop: Hop, inbox: Inbox) -> Iterator[pa.RecordBatch]:
-    counts, _ = inbox.records(_COUNT, _COUNTS_TOPIC)
-    order, runs, subtotals = _sum_by_key(counts)
-    yield _pack_counts(hop, inbox.address, counts["key"][order[runs[:-1]]], subtotals)
+    """Send the sums on, and note for the way back who asked for which.
+
+    A sender's keys rise, so a request takes a byte or two where its key would take eight.
+    """
+    counts, askers = inbox.records(_COUNT, _COUNTS_TOPIC)
+    keys, subtotals, numbers = _sum_by_key(counts)
+    yield _pack_counts(hop, inbox.address, keys, subtotals)
+    requests = records_of(_REQUEST, sender=askers, step=np.diff(numbers, prepend=0))
+    yield pack(inbox.address, np.full_like(askers, inbox.address), requests, topic=_REQUESTS_TOPIC)
 
 
 def _answer_counts(inbox: Inbox) -> Iterator[pa.RecordBatch]:
-    """Tell each sender the totals of its keys: those from the next hop, or else the own sums."""
-    counts, senders = inbox.records(_COUNT, _COUNTS_TOPIC)
-    order, runs, subtotals = _sum_by_key(counts)
+    """At the last hop, where all counts of a key meet, tell each sender the totals of its keys."""
+    counts, askers = inbox.records(_COUNT, _COUNTS_TOPIC)
+    _, totals, numbers = _sum_by_key(counts)
+    yield _pack_totals(inbox.address, records_of(_TOTAL, total=totals, leads=True), askers, numbers)
+
+
+def _pass_totals_back(inbox: Inbox) -> Iterator[pa.RecordBatch]:
+    """Answer a relay's noted requests with the totals that it got from the next hop."""
+    requests, _ = inbox.records(_REQUEST, _REQUESTS_TOPIC)
     totals, _ = inbox.records(_TOTAL, _TOTALS_TOPIC)
-    if not len(totals):
-        totals = records_of(_TOTAL, total=subtotals, leads=True)
-    answers = np.zeros(len(counts), _TOTAL)
-    answers["total"][order] = np.repeat(totals["total"], np.diff(runs))
-    answers["leads"][order[runs[:-1]]] = totals["leads"]
-    yield pack(inbox.address, senders, answers, topic=_TOTALS_TOPIC)
+    yield _pack_totals(inbox.address, totals, requests["sender"], np.cumsum(requests["step"]))
