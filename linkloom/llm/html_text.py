@@ -25,11 +25,20 @@ _NEVER_SHOWN = tag_set(
 )
 _SPACED = HEADINGS | LISTS | tag_set("blockquote dl figure hr p pre table xmp")
 _PREFORMATTED = tag_set("pre textarea xmp")
+# The blocks that a style can put in line; lists and tables keep their layout.
+_PLAIN_BLOCKS = BLOCKS - LISTS - {"table"}
+
+# CSS values: the displays that start a line, and whether text shows or keeps its spacing.
+_BLOCK_DISPLAYS = {"block", "flex", "flow-root", "grid", "list-item", "table", "table-row"}
+_IS_VISIBLE = {"visible": True, "hidden": False, "collapse": False}
+_IS_VERBATIM = {"normal": False, "nowrap": False, "pre": True, "pre-line": True, "pre-wrap": True}
 
 _COLUMN_GAP = 2
 _MAX_COLUMNS = MAX_INDENT // _COLUMN_GAP
 _BLANKS = re.compile(r"[ \t\n\f]+")
-_DECLARATION = re.compile(r"(?<![\w-])(display|visibility)\s*:\s*([a-z-]+)")
+_DECLARATION = re.compile(
+    r"(?<![\w-])(display|visibility|white-space)\s*:\s*([a-z-]+)\s*(!\s*important)?"
+)
 _CSS_COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)", re.DOTALL)
 _CSS_PART = re.compile(r"([^{}]*)([{}]|\Z)")
 _INTEGER = re.compile(r"\s*(-?[0-9]{1,9})")
@@ -42,6 +51,7 @@ def extract_text(pages: DataFrame, html: str = "html", text: str = "text") -> Da
     markers and are indented by depth, table cells are padded into columns, and ``pre`` keeps its
     spacing. Left out are the head, scripts, comments, closed dialogs and details, and whatever
     the ``hidden`` attribute, an inline style or a simple rule of the page's style sheets hides.
+    Such styles can also make an element a block, put it in line, or keep its spacing.
 
     Null and empty pages give an empty text. Broken markup is repaired and never an error, and
     pages of any length or depth are rendered whole, each row on its own. A column named like the
@@ -113,10 +123,15 @@ class _Canvas:
 
 @dataclass(frozen=True, slots=True)
 class _Style:
-    """What an element inherits."""
+    """How an element is shown. Its children inherit all but a declared ``display``."""
 
     visible: bool = True
     verbatim: bool = False
+    display: str = ""
+
+
+# By property and whether it is ``!important``: the last declaration's place and its value.
+_Declarations = dict[tuple[str, bool], tuple[int, str]]
 
 
 @dataclass(frozen=True, slots=True)
@@ -152,7 +167,14 @@ class _Layout:
 
     def _element(self, element: Element, canvas: _Canvas, style: _Style) -> Iterator[Iterator]:
         tag, indent = element.tag, canvas.indent
-        breaks = 2 if tag in _SPACED else int(tag in BLOCKS or tag in ("option", "td", "th"))
+        if style.display.startswith("inline") and tag in _PLAIN_BLOCKS:
+            # Spaces stand in for the margins that keep such boxes apart.
+            canvas.write(" ")
+            yield from self.flow(element, canvas, style)
+            canvas.write(" ")
+            return
+        is_block = tag in BLOCKS or tag in ("option", "td", "th")
+        breaks = 2 if tag in _SPACED else int(is_block or style.display in _BLOCK_DISPLAYS)
         if tag == "br":
             canvas.new_line()
         elif tag in LISTS:
@@ -212,37 +234,56 @@ class _Layout:
         tag, style = element.tag, inherited
         if tag in _NEVER_SHOWN or tag == "dialog" and "open" not in element.attributes():
             return None
-        if tag in _PREFORMATTED:
-            style = _Style(style.visible, verbatim=True)
+        if style.display or tag in _PREFORMATTED:
+            style = _Style(style.visible, style.verbatim or tag in _PREFORMATTED)
         written = element.attribute_text.lower()
         if not (self._rules or "hidden" in written or "style" in written):
             return style
-        attributes = element.attributes()
-        classes = [f".{name}" for name in attributes.get("class", "").split()]
-        own_id = f"#{attributes.get('id', '')}"
-        declared = {"display": "none"} if "hidden" in attributes else {}
-        for selector in (tag, *classes, *(tag + name for name in classes), own_id, tag + own_id):
-            declared |= self._rules.get(selector, {})
-        declared.update(_DECLARATION.findall(attributes.get("style", "").lower()))
-        if declared.get("visibility") in ("visible", "hidden", "collapse"):
-            style = _Style(declared["visibility"] == "visible", style.verbatim)
-        return None if declared.get("display") == "none" else style
-
-
-def _style_rules(styles: str) -> dict[str, dict[str, str]]:
-    """Visibility declarations by selector, except those under a condition like ``@media``."""
-    rules: dict[str, dict[str, str]] = {}
+        declared = self._cascade(element)
+        if declared.get("display") == "none":
+            return None
+        return _Style(
+            _IS_VISIBLE.get(declared.get("visibility"), style.visible),
+            _IS_VERBATIM.get(declared.get("white-space"), style.verbatim),
+            declared.get("display", ""),
+        )
+
+    def _cascade(self, element: Element) -> dict[str, str]:
+        """Each property's winning value: by importance, then specificity, then the later rule."""
+        tag, attributes = element.tag, element.attributes()
+        names = [(2, f".{name}") for name in attributes.get("class", "").split()]
+        names += [(4, f"#{attributes['id']}")] if "id" in attributes else []
+        selectors = [(1, tag), *names, *((weight + 1, tag + name) for weight, name in names)]
+        sources = [(weight, self._rules[name]) for weight, name in selectors if name in self._rules]
+        sources += [(6, _declarations(attributes["style"], 0))] if "style" in attributes else []
+        claims = sorted(
+            (important, weight, place, name, value)
+            for weight, declarations in sources
+            for (name, important), (place, value) in declarations.items()
+        )
+        default = {"display": "none"} if "hidden" in attributes else {}
+        return default | {name: value for *_, name, value in claims}
+
+
+def _style_rules(styles: str) -> dict[str, _Declarations]:
+    """Layout declarations by selector, except those under a condition like ``@media``."""
+    rules: dict[str, _Declarations] = {}
     heads: list[str] = []
-    for before, brace in _CSS_PART.findall(_CSS_COMMENT.sub("", styles)):
+    for place, (before, brace) in enumerate(_CSS_PART.findall(_CSS_COMMENT.sub("", styles))):
         if brace == "{":
             heads.append(before.rpartition(";")[2])
         elif heads:
-            selectors, declared = heads.pop(), _DECLARATION.findall(before.lower())
+            selectors, declared = heads.pop(), _declarations(before, place)
             for selector in selectors.split(",") if declared and not heads else ():
                 rules.setdefault(selector.strip(), {}).update(declared)
     return rules
 
 
+def _declarations(css: str, place: int) -> _Declarations:
+    found = _DECLARATION.findall(css.lower())
+    return {(name, bool(important)): (place, value) for name, value, important in found}
+
+
 def _aligned(rows: list[list[_Cell]]) -> Iterator[str]:
     """The lines of a table. A cell that is too wide pushes the rest of its own line aside."""
     widths = [0] * (_MAX_COLUMNS + 1)

@@ -89,3 +89,22 @@ def test_awkward_rows(spark):
     expected = ["", "", "a", "a", "a\n\n" * 200_000 + "end"]
     assert rows_of(extracted.select("text")) == [(text,) for text in expected]
     assert rows_of(extract_text(pages.limit(0))) == []
+
+
+@pytest.mark.parametrize(
+    ("styles", "body", "expected"),
+    [
+        (".off{display:none} .on{display:block}", '<p class="on off">a', "a"),
+        (".on{display:block} .off{display:none}", '<p class="off on">a', ""),
+        ("#top{display:block} p.off{display:none}", "<p id=top class=off>a<p class=off>b", "a"),
+        (".off{display:none !important}", '<p class=off style="display:block">a', ""),
+        ("p{display:block!important} p{display:none}", '<p style="display:none">a', "a"),
+        ("span{display:block}", "<span>a <b>b</b></span><span>c</span>", "a b\nc"),
+        ("", '<span style="display:flex">a <b>b</b></span>c', "a b\nc"),
+        ("li{display:inline-block}", "<ul><li>Home<li>News</ul>text", "Home News\n\ntext"),
+        (".code{white-space:pre-wrap}", "<div class=code>if a:\n  <b>b</b></div>", "if a:\n  b"),
+        ("", '<pre style="white-space:normal">a\n  b</pre>', "a b"),
+    ],
+)
+def test_styles_cascade_and_change_the_layout(styles, body, expected):
+    assert render_html(f"<style>{styles}</style>{body}") == expected
