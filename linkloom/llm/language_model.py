@@ -37,11 +37,12 @@ class NgramModel:
     A context of up to ``order - 1`` tokens is a state if it was seen ``min_state_count`` times.
     It has an arc for each token that followed it ``min_arc_count`` times. What rarer tokens would
     have got goes to the failure arc, so the probabilities at every state still sum to 1.
+    By default nothing is pruned: every training n-gram is in the model.
     """
 
     order: int = 3
-    min_arc_count: int = 2
-    min_state_count: int = 10
+    min_arc_count: int = 1
+    min_state_count: int = 1
 
     def __post_init__(self):
         if self.order < 1 or not 1 <= self.min_arc_count <= self.min_state_count:

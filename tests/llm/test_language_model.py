@@ -25,6 +25,14 @@ def test_blocks_and_hops_change_no_score(spark, as_if_vast):
     assert_scored(spark, awkward_docs(), 3, 2, 4)
 
 
+def test_by_default_a_passage_seen_once_is_learned(spark, as_if_vast):
+    passage = "seven herons waded past the old mill"
+    scored = score_language(doc_table(spark, [(0, passage), (1, passage)]), F.col("doc_id") == 1)
+    *_, base_score, score = plain.BackoffModel([passage], 3, 1, 1).describe(passage)
+    assert score > base_score
+    assert by_key(scored.select("doc_id", "score")) == pytest.approx({0: score, 1: score})
+
+
 def test_a_very_long_text_counts_whole(spark):
     assert_scored(spark, [(1, prose(1, 100_000)), (4, prose(2, 1000))], 3, 2, 10)
 

@@ -203,7 +203,7 @@ def test_source_mixture_meets_all_three_marginals(result_of, docs):
 
 def test_language_scores(result_of, docs):
     held_out = {doc_id: crc32(str(doc_id).encode()) % 7 == 2 for doc_id, _ in docs}
-    model = plain.BackoffModel([text for doc_id, text in docs if not held_out[doc_id]], 3, 2, 10)
+    model = plain.BackoffModel([text for doc_id, text in docs if not held_out[doc_id]], 3, 1, 1)
     expected = [(doc_id, held_out[doc_id], *model.describe(text)) for doc_id, text in docs]
     rows = result_of(queries.language_scores)
     assert_same_rows([row[:7] for row in rows], expected)
