@@ -60,8 +60,8 @@ def remove_test_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def draw_mixture(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Draw half of the tokens, with more even shares of sources, languages and topics.
 
-    Adds or replaces ``n_tokens``, ``topic`` and the ``probability`` that each document had. Null
-    sources and languages are pooled with the rare ones, and repeated rows are drawn together.
+    Adds or replaces ``n_tokens``, ``topic`` and the ``probability`` that each document had. Every
+    source and language has its own target, and so has null. Repeated rows are drawn together.
     """
     return mix_to_targets(with_tokens_and_topic(docs)).where("sampled").drop("sampled")
 

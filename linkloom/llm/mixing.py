@@ -3,31 +3,38 @@
 Tokens are summed by cell, a combination of one category of each dimension. Iterative proportional
 fitting then scales the cells, one dimension after the other, until all marginal totals are on
 target. What a cell is scaled by is the probability with which its documents are drawn.
+
+A few cells are raked as arrays and many as tables, by the same steps and with the same result.
 """
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
+from math import prod
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.errors import LinkloomError, NotConverged
+from linkloom.errors import NotConverged
 from linkloom.llm.arrays import structs
-from linkloom.llm.columns import text_function, with_fields
+from linkloom.llm.columns import text_function, unused_name, with_fields
+from linkloom.llm.raking import MAX_FACTOR, MAX_ROUNDS, TOLERANCE, rake_tables, within_stock
 from linkloom.llm.text import ALPHANUMERIC, Texts
-from linkloom.plans.scratch import materialize
+from linkloom.plans.scratch import materialize, positional_names
+from linkloom.plans.skew import lookup
 
 TOPICS = 8
 TOKEN_SHARE = 0.5
-TOLERANCE = 1e-6
-MAX_ROUNDS = 2000
-MAX_CELLS = 1_000_000
+# Up to so many cells are raked in memory, and so many factors of a dimension go into the plan.
+ARRAY_CELLS = 200_000
+LITERAL_CATEGORIES = 200
 
 _CONTENT_WORD_BYTES = 5
-_MAX_FACTOR = 1e12
+# In tables a category's name follows a mark, so that the pool has a key that joins can match.
+_MARK, _POOL = "=", ""
 
 
 @dataclass(frozen=True)
@@ -36,19 +43,20 @@ class Marginal:
 
     ``weights`` names categories, as strings, with their relative weights; the key ``None`` stands
     for all others, which are left out without it. If no weights are given, a category's weight is
-    its present share to the power ``exponent``: 1 changes nothing and 0 makes all equal. Null and
-    the categories below ``min_share`` then form one pool, so that rare labels are not inflated.
+    its present share to the power ``exponent``: 1 changes nothing and 0 makes all equal. Every
+    category then has its own target, and so has null. With a ``min_share``, the categories below
+    it form one pool with null instead, so that rare labels are not inflated.
     """
 
     column: str
     weights: Mapping[str | None, float] | None = None
     exponent: float = 0.5
-    min_share: float = 0.005
+    min_share: float = 0.0
 
     def __post_init__(self):
         weights = list((self.weights or {None: 1}).values())
-        if min(weights) < 0 or sum(weights) <= 0 or self.min_share <= 0:
-            raise ValueError(f"need weights from 0 up, not all 0, and min_share above 0: {self}")
+        if min(weights) < 0 or sum(weights) <= 0 or self.min_share < 0:
+            raise ValueError(f"need weights from 0 up, not all 0, and min_share from 0 up: {self}")
 
 
 DEFAULT_MARGINALS = (Marginal("source"), Marginal("lang"), Marginal("topic"))
@@ -64,25 +72,76 @@ class FittedMarginal:
     expected_tokens: np.ndarray
     factors: np.ndarray
 
+    def miss_and_budget(self) -> tuple[float, float]:
+        """The largest miss of a target, and the sum of the targets."""
+        return abs(self.expected_tokens - self.target_tokens).max(), self.target_tokens.sum()
+
+    def factor(self, label: str) -> Column:
+        """The factor of the category in the column ``label``, from literals alone."""
+        return F.lit(self.factors.tolist())[_category(label, self.categories)]
+
+    def with_factor(self, rows: DataFrame, label: str, by: Sequence[str]) -> DataFrame:
+        """Replace the categories in the column ``label`` by their factors."""
+        if len(self.categories) <= LITERAL_CATEGORIES:
+            return rows.withColumn(label, self.factor(label))
+        table = pa.table({"category": _keys(self.categories), "factor": self.factors})
+        tabled = TabledMarginal(self.column, rows.sparkSession.createDataFrame(table))
+        return tabled.with_factor(rows, label, by)
+
+
+@dataclass(frozen=True)
+class TabledMarginal:
+    """One dimension of a mixture with any number of categories, as ``rake_tables`` returns it."""
+
+    column: str
+    table: DataFrame
+
+    def miss_and_budget(self) -> tuple[float, float]:
+        """The largest miss of a target, and the sum of the targets."""
+        return tuple(self.table.selectExpr("max(abs(expected - target))", "sum(target)").first())
+
+    def with_factor(self, rows: DataFrame, label: str, by: Sequence[str]) -> DataFrame:
+        """Replace the categories in the column ``label`` by their factors, salting ``by``."""
+        pool = self.table.where(F.col("category") == _POOL).first()
+        factors = self.table.select(F.col("category").alias(label), "factor")
+        rows = lookup(rows.withColumn(label, _key(label)), factors, [label], "left", by=by)
+        factor = F.coalesce("factor", F.lit(pool["factor"] if pool else 1.0))
+        return rows.withColumn(label, factor).drop("factor")
+
 
 @dataclass(frozen=True)
 class Mixture:
     """A document's probability is the product of its categories' factors, and 1 at most."""
 
-    marginals: Sequence[FittedMarginal]
+    marginals: Sequence[FittedMarginal | TabledMarginal]
 
     @property
     def error(self) -> float:
         """The largest miss of a target, as a share of the token budget."""
-        misses = (abs(each.expected_tokens - each.target_tokens).max() for each in self.marginals)
-        return max(misses) / (self.marginals[0].target_tokens.sum() or 1)
+        misses, budgets = zip(*(each.miss_and_budget() for each in self.marginals))
+        return max(misses) / (budgets[0] or 1)
 
     def probability(self) -> Column:
-        """Each document's probability, from literals alone, so that drawing needs no join."""
-        product = F.lit(1.0)
-        for each in self.marginals:
-            product *= F.lit(each.factors.tolist())[_category(each.column, each.categories)]
-        return F.least(product, F.lit(1.0))
+        """Each document's probability from literals alone, for a mixture of few categories."""
+        if any(isinstance(each, TabledMarginal) for each in self.marginals):
+            raise ValueError("these factors are tables: attach them by with_probability")
+        return F.least(prod(each.factor(each.column) for each in self.marginals), F.lit(1.0))
+
+    def with_probability(self, docs: DataFrame, identity: Sequence[str]) -> DataFrame:
+        """Add or replace ``probability``, for a mixture of any size.
+
+        Few categories need no join. Many are looked up, and the rows of a large category are then
+        spread over tasks by their ``identity`` columns.
+        """
+        fields, names = positional_names(docs), _dimensions(self.marginals)
+        labels = (F.col(each.column).cast("string") for each in self.marginals)
+        rows = docs.select("*", *labels, F.xxhash64(*identity)).toDF(*fields, *names, "digest")
+        for each, name in zip(self.marginals, names):
+            rows = each.with_factor(rows, name, ["digest"])
+        holder = unused_name(docs, "product")
+        product = F.least(prod(map(F.col, names)), F.lit(1.0))
+        rows = rows.select(*fields, product).toDF(*docs.columns, holder)
+        return rows.withColumn("probability", F.col(holder)).drop(holder)
 
 
 def with_tokens_and_topic(docs: DataFrame, topics: int = TOPICS, text: str = "text") -> DataFrame:
@@ -112,22 +171,16 @@ def fit_mixture(
     """
     if not 0 < token_share <= 1:
         raise ValueError(f"token_share must be above 0 and at most 1, got {token_share}")
-    names = [f"dimension_{number}" for number in range(len(marginals))]
+    names = _dimensions(marginals)
     labels = (F.col(each.column).cast("string").alias(name) for each, name in zip(marginals, names))
     size = F.greatest(F.col(tokens).cast("double"), F.lit(0.0))
     sizes = materialize(docs.groupBy(*labels).agg(F.sum(size).alias("tokens")))
     total = sizes.agg(F.sum("tokens")).first()[0] or 0.0
     categories = [_categories(each, sizes, name, total) for each, name in zip(marginals, names)]
-    cells = sizes.groupBy(*map(_category, names, categories)).agg(F.sum("tokens"))
-    cells = cells.toDF(*names, "tokens").orderBy(*names).limit(MAX_CELLS + 1).toArrow()
-    if len(cells) > MAX_CELLS:
-        raise LinkloomError(f"over {MAX_CELLS} combinations of categories: pool more of them")
-    *codes, cell_tokens = (column.to_numpy() for column in cells.columns)
-    stocks = (np.bincount(code, cell_tokens, len(own) + 1) for code, own in zip(codes, categories))
-    targets = list(map(partial(_targets, token_share * total), marginals, categories, stocks))
-    factors, expected = rake(cell_tokens, codes, targets)
-    columns = (each.column for each in marginals)
-    mixture = Mixture(list(map(FittedMarginal, columns, categories, targets, expected, factors)))
+    cells = sizes.groupBy(*map(_key, names, categories)).agg(F.sum("tokens"))
+    cells = materialize(cells.toDF(*names, "tokens"))
+    fit = _fit_arrays if cells.count() <= ARRAY_CELLS else _fit_tables
+    mixture = Mixture(fit(cells, marginals, token_share * total))
     if strict and mixture.error > TOLERANCE:
         raise NotConverged(f"a target is missed by {mixture.error:.2%} of the token budget")
     return mixture
@@ -149,9 +202,10 @@ def mix_to_targets(
     drawn like the others of its cell. Columns named like the results are replaced, and an empty
     table stays empty.
     """
-    probability = fit_mixture(docs, marginals, token_share, strict, tokens).probability()
+    mixture = fit_mixture(docs, marginals, token_share, strict, tokens)
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *identity), 11) / float(1 << 53)
-    return docs.withColumns({"probability": probability, "sampled": draw < probability})
+    weighted = mixture.with_probability(docs, identity)
+    return weighted.withColumn("sampled", draw < F.col("probability"))
 
 
 def rake(
@@ -160,7 +214,7 @@ def rake(
     """Each dimension's factors, and the tokens that they yield, for cells with these categories."""
     stocks = [np.bincount(code, tokens, len(target)) for code, target in zip(codes, targets)]
     targets = list(map(_within_stock, targets, stocks))
-    factors = [np.where((0 < s) & (s <= t), _MAX_FACTOR, 1.0) for s, t in zip(stocks, targets)]
+    factors = [np.where((0 < s) & (s <= t), MAX_FACTOR, 1.0) for s, t in zip(stocks, targets)]
 
     def totals() -> list[np.ndarray]:
         scale = np.prod([factor[code] for factor, code in zip(factors, codes)], axis=0)
@@ -174,14 +228,77 @@ def rake(
         for number, (factor, target) in enumerate(zip(factors, targets)):
             total = totals()[number]
             factor *= np.divide(target, total, out=np.ones(len(target)), where=total > 0)
-            np.minimum(factor, _MAX_FACTOR, out=factor)
+            np.minimum(factor, MAX_FACTOR, out=factor)
     return factors, totals()
 
 
-def _categories(marginal: Marginal, sizes: DataFrame, name: str, total: float) -> list[str]:
-    """The categories with targets of their own; at most ``1 / min_share`` come from the data."""
+def _fit_arrays(
+    cells: DataFrame, marginals: Sequence[Marginal], budget: float
+) -> list[FittedMarginal]:
+    order = [(name, "ascending") for name in _dimensions(marginals)]
+    *labels, sizes = cells.toArrow().sort_by(order).columns
+    tokens, categories, codes, targets = sizes.to_numpy(), [], [], []
+    for each, label in zip(marginals, labels):
+        found = sorted(set(label.unique().to_pylist()) - {_POOL})
+        own = _named(each) if each.weights else [key.removeprefix(_MARK) for key in found]
+        code = pc.index_in(label, pa.array(_keys(own), label.type)).to_numpy()
+        categories.append(own)
+        codes.append(code)
+        targets.append(_targets(budget, each, own, np.bincount(code, tokens, len(own) + 1)))
+    factors, expected = rake(tokens, codes, targets)
+    columns = (each.column for each in marginals)
+    return list(map(FittedMarginal, columns, categories, targets, expected, factors))
+
+
+def _fit_tables(
+    cells: DataFrame, marginals: Sequence[Marginal], budget: float
+) -> list[TabledMarginal]:
+    targets = list(map(partial(_target_table, cells, budget), marginals, _dimensions(marginals)))
+    columns = (each.column for each in marginals)
+    return list(map(TabledMarginal, columns, rake_tables(cells, targets)))
+
+
+def _target_table(cells: DataFrame, budget: float, marginal: Marginal, name: str) -> DataFrame:
+    """``category, stock, target``: what ``_targets`` gives, without collecting the categories."""
+    table = cells.groupBy(F.col(name).alias("category")).agg(F.sum("tokens").alias("stock"))
+    if marginal.weights:
+        named = _named(marginal)
+        weights = [float(marginal.weights.get(category, 0)) for category in (*named, None)]
+        wanted = pa.table({"category": _keys(named), "weight": weights})
+        table = table.join(cells.sparkSession.createDataFrame(wanted), "category", "right")
+    else:
+        stock = F.col("stock")
+        table = table.withColumn("weight", F.when(stock > 0, stock**marginal.exponent))
+    table = materialize(table.fillna(0.0))
+    target = budget * F.col("weight") / (table.agg(F.sum("weight")).first()[0] or 1)
+    table = table.select("category", "stock", target.alias("target"))
+    return table if marginal.weights else within_stock(table)
+
+
+def _dimensions(marginals: Sequence) -> list[str]:
+    return [f"dimension_{number}" for number in range(len(marginals))]
+
+
+def _named(marginal: Marginal) -> list[str]:
+    return [category for category in marginal.weights if category is not None]
+
+
+def _key(label: str, categories: list[str] | None = None) -> Column:
+    """The key of a row's category. The pool has null, and all but the ``categories`` if given."""
+    is_own = F.col(label).isNotNull() if categories is None else F.col(label).isin(categories)
+    return F.when(is_own, F.concat(F.lit(_MARK), label)).otherwise(_POOL)
+
+
+def _keys(categories: list[str]) -> list[str]:
+    return [*(_MARK + category for category in categories), _POOL]
+
+
+def _categories(marginal: Marginal, sizes: DataFrame, name: str, total: float) -> list[str] | None:
+    """The categories with targets of their own, or None if all have one."""
     if marginal.weights:
-        return [category for category in marginal.weights if category is not None]
+        return _named(marginal)
+    if not marginal.min_share:
+        return None
     totals = sizes.dropna(subset=name).groupBy(name).agg(F.sum("tokens").alias("tokens"))
     large = totals.where((F.col("tokens") >= marginal.min_share * total) & (F.col("tokens") > 0))
     return sorted(row[name] for row in large.collect())

@@ -5,9 +5,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from linkloom.errors import NotConverged
+from linkloom.llm import mixing
 from linkloom.llm.mixing import Marginal, fit_mixture, mix_to_targets, rake, with_tokens_and_topic
 from tests.llm.samples import assert_carried, awkward_docs, doc_table, prose, with_bystanders
-from tests.support import by_key, physical_plan, rows_of
+from tests.support import assert_same_rows, by_key, physical_plan, rows_of
 
 TARGETS = [
     Marginal("source", {"web": 2, "books": 1, None: 1}),
@@ -73,13 +74,60 @@ def test_a_category_that_is_too_small_is_taken_whole(corpus):
         fit_mixture(corpus, greedy, token_share=0.8, strict=True)
 
 
-def test_rare_categories_share_one_target(corpus):
+def test_rare_categories_share_one_target_on_request(corpus):
     hosts = corpus.withColumn("source", F.coalesce("source", F.col("doc_id").cast("string")))
-    (fitted,) = fit_mixture(hosts, [Marginal("source", exponent=0)], 0.3).marginals
+    pooled = Marginal("source", exponent=0, min_share=0.005)
+    (fitted,) = fit_mixture(hosts, [pooled], 0.3).marginals
     assert fitted.categories == ["books", "web"]
     assert fitted.expected_tokens / fitted.expected_tokens.sum() == pytest.approx([1 / 3] * 3)
 
 
+@pytest.mark.parametrize("small", [133, 134, 1000])
+def test_every_source_of_a_long_tail_has_its_own_target(spark, small):
+    docs = spark.range(3 * small).selectExpr(
+        "id AS doc_id",
+        "'' AS text",
+        "if(id % 3 = 0, 'hot', string(id div 3)) AS source",
+        "'en' AS lang",
+        "0 AS topic",
+        "10 AS n_tokens",
+    )
+    weights = {"hot": small**0.5} | {str(number): 2**0.5 for number in range(small)}
+    wanted = {name: weight / sum(weights.values()) for name, weight in weights.items()}
+    mixed = mix_to_targets(docs, strict=True)
+    assert shares(mixed, "source", F.expr("n_tokens * probability")) == pytest.approx(wanted)
+
+
+@pytest.mark.parametrize(
+    "marginals, token_share",
+    [
+        ([Marginal("source"), Marginal("lang", {"0": 3, None: 2})], 0.05),
+        ([Marginal("source")], 0.8),
+        ([Marginal("source", min_share=0.005)], 0.5),
+        ([Marginal("source", {"hot": 5, "": 1, "absent": 1})], 0.2),
+    ],
+)
+def test_tables_are_raked_like_arrays(spark, as_if_huge, monkeypatch, marginals, token_share):
+    docs = spark.range(900).selectExpr(
+        "id AS doc_id",
+        "'' AS text",
+        "CASE WHEN id % 3 = 0 THEN 'hot' WHEN id < 30 THEN ''"
+        " WHEN id > 60 THEN string(id div 6) END AS source",
+        "id % 2 AS lang",
+        "if(id < 890, 10 + id % 7, 0) AS n_tokens",
+    )
+    docs = with_bystanders(docs, "probability", "factor", "digest", "product", "dimension_0")
+    in_arrays = fit_mixture(docs, marginals, token_share)
+    monkeypatch.setattr(mixing, "ARRAY_CELLS", 0)
+    in_tables = fit_mixture(docs, marginals, token_share)
+    assert all(isinstance(each, mixing.TabledMarginal) for each in in_tables.marginals)
+    assert in_tables.error == pytest.approx(in_arrays.error, abs=1e-9)
+    weighted = in_tables.with_probability(docs, ["doc_id"])
+    assert_carried(weighted, docs, "probability")
+    expected = rows_of(docs.select("doc_id", in_arrays.probability()))
+    assert_same_rows(rows_of(weighted.select("doc_id", "probability")), expected)
+
+
 def test_texts_on_one_subject_share_a_topic(spark):
     docs = [(n, f"{prose(n, 20)} {'Volcano, volcano! ' * 9}") for n in range(20)]
     found = with_tokens_and_topic(doc_table(spark, docs)).select("n_tokens", "topic")

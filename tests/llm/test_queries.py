@@ -191,9 +191,6 @@ def test_source_mixture_meets_all_three_marginals(result_of, docs):
         for row in rows:
             present[row[dimension]] += row[4]
             expected[row[dimension]] += row[4] * row[5]
-        rare = [name for name, size in present.items() if size < 0.005 * present.total()]
-        for tokens in (present, expected):
-            tokens.update({None: sum(map(tokens.pop, rare))} if rare else {})
         scale = max(expected[name] / size**0.5 for name, size in present.items())
         targets = {name: min(size, scale * size**0.5) for name, size in present.items()}
         assert expected.total() == pytest.approx(present.total() / 2, rel=1e-4)
