@@ -13,6 +13,8 @@ from linkloom.queries.inputs import dump_lines, dump_table, link_edges
 from linkloom.sources.dumps import read_shards
 from linkloom.sources.tables import WIKI_LINK
 
+SHARD_PART_BYTES = 32 << 20
+
 _SHARDS = "(SELECT range::INTEGER AS shard FROM range(10))"
 
 
@@ -25,9 +27,12 @@ SAMPLE_JOB_SQL = f"WITH {sql.RECORDS} SELECT file, pos, shard, value FROM record
 
 
 def write_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole dump cut into ten text shards, as read back with each line's number."""
+    """The whole dump cut into ten text shards, as read back with each line's number.
+
+    Shards are written as ordered parts, so that neither a shard nor a subject is left to one task.
+    """
     shards = scratch_path(spark, "shards")
-    sample.sample_job(spark, dump_table(data_dir), shards, rate=1.0)
+    sample.sample_job(spark, dump_table(data_dir), shards, rate=1.0, part_bytes=SHARD_PART_BYTES)
     return read_shards(spark, shards)
 
 

@@ -5,14 +5,24 @@ from collections import Counter, defaultdict
 from functools import partial
 from itertools import combinations
 
+import duckdb
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from linkloom.errors import NotConverged
 from linkloom.operators import placement, sampling
 from linkloom.operators.subjects import attach_subject, continuation_triples, thin_out_records
+from linkloom.queries import sampling as queries
 from tests import brute_force
-from tests.support import edge_table, line_table, link_graph, physical_plan, rows_of
+from tests.support import (
+    assert_same_rows,
+    edge_table,
+    line_table,
+    link_graph,
+    physical_plan,
+    rows_of,
+)
 
 RECORDS = [
     "@prefix ex: <http://example.org/> .",
@@ -144,3 +154,17 @@ def test_a_vertex_cut_that_breaks_its_bound_is_an_error(spark, monkeypatch):
 @pytest.mark.query("balanced_vertex_cut", "sf0.01")
 def test_vertex_cut_of_the_link_table(answer):
     assert_balanced(rows_of(answer), link_graph("sf0.01"))
+
+
+def test_the_whole_dump_is_written_as_ordered_parts(spark, tmp_path, monkeypatch):
+    lines = [f"<s{n if n % 3 else 0}> <p> <o{n}> ." for n in range(3000)]
+    rows = [("dump", pos, line) for pos, line in enumerate(lines, 1)]
+    dump = spark.createDataFrame(rows, "file string, pos bigint, value string")
+    pq.write_table(dump.toArrow(), tmp_path / "dump_lines.parquet")
+    monkeypatch.setattr(queries, "SHARD_PART_BYTES", 4000, raising=False)
+    monkeypatch.setattr(queries, "scratch_path", lambda *_: str(tmp_path / "shards"))
+    result = queries.write_shards(spark, str(tmp_path))
+    connection = duckdb.connect()
+    connection.read_parquet(str(tmp_path / "dump_lines.parquet")).create_view("dump_lines")
+    assert_same_rows(rows_of(result), connection.sql(queries.WRITE_SHARDS_SQL).fetchall())
+    assert max(file.stat().st_size for file in tmp_path.glob("shards/*/part-*")) < 8000
