@@ -3,11 +3,14 @@
 import time
 from pathlib import Path
 
+import pytest
+
 from linkloom.learning import embeddings
+from linkloom.operators import betweenness
 from linkloom.plans import workspace
 from linkloom.plans.metering import metered
 from tests import brute_force
-from tests.support import assert_same_rows, edge_table, rows_of
+from tests.support import assert_same_rows, by_key, edge_table, rows_of
 
 
 def shuffled_bytes(spark, action) -> int:
@@ -40,3 +43,19 @@ def test_vectors_are_the_same_when_summed_in_passes(spark, as_if_huge, monkeypat
     monkeypatch.setattr(embeddings, "VECTORS_PER_TASK", 80)
     assert at_once < shuffled_bytes(spark, embed) < 1.15 * at_once
     assert_same_rows(*found)
+
+
+def test_all_searches_share_one_row_per_page_and_distance(spark, monkeypatch):
+    def counted(*arguments):
+        levels = count_paths(*arguments)
+        sizes.extend(level.count() for level in levels)
+        return levels
+
+    count_paths, sizes = betweenness._count_paths, []
+    monkeypatch.setattr(betweenness, "_count_paths", counted)
+    monkeypatch.setattr(betweenness, "_ROWS_PER_BATCH", 3)
+    edges = {(f"from{n}", gate) for n in range(70) for gate in ("north", "south")[: n % 2 + 1]}
+    edges |= {(gate, f"to{n}") for n in range(9) for gate in ("south", "north")[: n % 3 + 1]}
+    found = betweenness.approx_betweenness(edge_table(spark, edges), error=0)
+    assert by_key(found) == pytest.approx(brute_force.betweenness(edges))
+    assert sizes == [2 + 9, 9]
