@@ -79,7 +79,7 @@ def rank_job(
         if options.copartitioned:
             loop = RankLoop.copartitioned(graph, options.damping)
         else:
-            loop = RankLoop.planned(workspace.publish(edges), options.damping)
+            loop = RankLoop.planned(graph, options.damping)
         ranks, iteration_times = loop.run_timed(options.iterations)
 
     run_together(

@@ -6,7 +6,8 @@ from pathlib import Path
 import pytest
 
 from linkloom.learning import embeddings
-from linkloom.operators import betweenness
+from linkloom.operators import betweenness, pagerank
+from linkloom.operators.graph import open_graph
 from linkloom.plans import workspace
 from linkloom.plans.metering import metered
 from tests import brute_force
@@ -59,3 +60,13 @@ def test_all_searches_share_one_row_per_page_and_distance(spark, monkeypatch):
     found = betweenness.approx_betweenness(edge_table(spark, edges), error=0)
     assert by_key(found) == pytest.approx(brute_force.betweenness(edges))
     assert sizes == [2 + 9, 9]
+
+
+def test_targets_travel_in_bounded_lists(spark, as_if_huge, monkeypatch):
+    monkeypatch.setattr(pagerank, "TARGETS_PER_LIST", 10)
+    edges = brute_force.hub_graph()
+    with open_graph(edge_table(spark, edges)) as graph:
+        sizes = [len(targets) for _, targets in rows_of(pagerank.target_lists(graph))]
+        ranks = pagerank.RankLoop.planned(graph).run(2)
+    assert sum(sizes) == len(edges) > 2 * len(sizes) and max(sizes) < 25
+    assert by_key(ranks) == pytest.approx(brute_force.pagerank(edges, 2))
