@@ -1,12 +1,13 @@
 """How much data the operators move, store and hold at a time. Graphs and lines are made up."""
 
 import time
+from itertools import combinations
 from pathlib import Path
 
 import pytest
 
 from linkloom.learning import embeddings
-from linkloom.operators import betweenness, pagerank
+from linkloom.operators import betweenness, modularity, pagerank
 from linkloom.operators.graph import open_graph
 from linkloom.plans import workspace
 from linkloom.plans.metering import metered
@@ -70,3 +71,14 @@ def test_targets_travel_in_bounded_lists(spark, as_if_huge, monkeypatch):
         ranks = pagerank.RankLoop.planned(graph).run(2)
     assert sum(sizes) == len(edges) > 2 * len(sizes) and max(sizes) < 25
     assert by_key(ranks) == pytest.approx(brute_force.pagerank(edges, 2))
+
+
+def test_choosing_communities_shuffles_no_row_per_edge(spark):
+    with open_graph(edge_table(spark, combinations(map(str, range(150)), 2))) as graph:
+        level = modularity._Level(graph.undirected())
+
+        def choose():
+            rows_of(level._best_communities(level.singletons()))
+
+        choose()
+        assert shuffled_bytes(spark, choose) < 3 * level.graph.num_edges
