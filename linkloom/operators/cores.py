@@ -1,9 +1,10 @@
 """Core decomposition: how deep each page sits in the densely linked part of the graph.
 
-The loop's state has per ``id`` an estimate ``core`` that is never too low, whether it just
-``fell``, and how many more neighbours reach it than it needs, as ``spare``.
+The loop's state has per ``id`` an estimate ``core`` that is never too low, the ``old`` one, whether
+it just ``fell``, and how many more neighbours reach it than it needs, as ``spare``.
 """
 
+from collections.abc import Iterator
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from linkloom.operators.components import weak_labels
 from linkloom.operators.graph import Graph, open_graph, receiver
+from linkloom.plans.neighbourhoods import PART
 from linkloom.plans.scratch import checkpoint
 from linkloom.plans.skew import lookup
 
@@ -33,38 +35,82 @@ def core_numbers(edges: DataFrame) -> DataFrame:
         neighbours = graph.undirected()
         degrees = neighbours.nodes.selectExpr("id", "out_degree - 1 AS degree")
         state, fallen = degrees.withColumnRenamed("degree", "core"), graph.num_nodes
-        is_large = neighbours.num_edges >= SPARSE_FROM_EDGES
+        is_large, sparse = neighbours.num_edges >= SPARSE_FROM_EDGES, None
         for iteration in count(1):
             if iteration % ITERATIONS_PER_COLLAPSE == 0:
                 state, fallen = _revisit_all(neighbours, _collapse_chains(neighbours, state))
+                sparse = None
             elif is_large and fallen < SPARSE_BELOW_SHARE * graph.num_nodes:
-                state, fallen = _revisit_affected(neighbours, state)
+                sparse = sparse or _revisit_affected(neighbours, state)
+                state, fallen = next(sparse)
             else:
                 state, fallen = _revisit_all(neighbours, state)
+                sparse = None
             if not fallen:
                 return graph.publish(degrees.join(state, "id"), "degree", F.col("core").cast("int"))
 
 
 def _revisit_all(neighbours: Graph, state: DataFrame) -> tuple[DataFrame, int]:
     """Recompute every estimate; return the new state and how many fell."""
-    sent = neighbours.forward.send(state)
-    offers = sent.selectExpr("dst AS id", "IF(src = dst, -core, core) AS offer")
-    state, figures = checkpoint(_h_index(offers), fallen=F.count_if("fell"))
+    around, offer = neighbours.around, "IF(src = dst, -core, core) AS offer"
+    state = around.gather(
+        around.addressed(state.select("id", "core")),
+        lambda heard: _h_index(heard.selectExpr(PART, "id", offer)),
+    )
+    state = neighbours.workspace.lay_out(state, "id")
+    state, figures = checkpoint(state, fallen=F.count_if("fell"))
     return state, figures["fallen"]
 
 
-def _revisit_affected(neighbours: Graph, state: DataFrame) -> tuple[DataFrame, int]:
-    """Recompute only the nodes that saw more neighbours fall than they had to spare."""
-    losses = neighbours.forward.send(state.where("fell")).groupBy(receiver()).count()
-    weakened = state.join(losses, "id", "left").selectExpr(
-        "id", "core", "spare - coalesce(count, 0) AS spare", "false AS fell"
+def _revisit_affected(neighbours: Graph, state: DataFrame) -> Iterator[tuple[DataFrame, int]]:
+    """Iterations that recompute only the nodes that lost more support than they had to spare.
+
+    The stored ``state`` stays in place. What has changed since is kept as a patch over it, until
+    the patches have cost as much as storing it again.
+    """
+    workspace, base = neighbours.workspace, state
+    patch, patched_rows = state.where("fell"), 0
+    unmoved = ["id", "core", "spare", "core AS old", "false AS fell"]
+    while True:
+        weakened, _ = workspace.store(_weakened(neighbours, state, patch.where("fell")))
+        offers = _offers_to(neighbours, weakened.where("spare < 0"), state)
+        standing = patch.join(weakened, "id", "anti").select(weakened.columns).union(weakened)
+        patch, figures = workspace.store(
+            standing.where("spare >= 0").selectExpr(*unmoved).unionByName(_h_index(offers)),
+            rows=F.count("*"),
+            fallen=F.count_if("fell"),
+        )
+        newer = patch.select("id", F.struct(*base.columns).alias("newer"))
+        latest = (F.coalesce(f"newer.{name}", name).alias(name) for name in base.columns[1:])
+        state = base.join(newer, "id", "left").select("id", *latest)
+        patched_rows += figures["rows"]
+        if patched_rows > neighbours.num_nodes:
+            base = state = state.checkpoint()
+            patch, patched_rows = patch.where("fell"), 0
+        yield state, figures["fallen"]
+
+
+def _weakened(neighbours: Graph, state: DataFrame, fallen: DataFrame) -> DataFrame:
+    """``id, core, spare`` of the nodes whose estimate a ``fallen`` neighbour no longer reaches."""
+    falls = neighbours.forward.send(fallen.selectExpr("id", "old AS high", "core AS low"))
+    return (
+        falls.groupBy(receiver(), "high", "low")
+        .count()
+        .join(state, "id")
+        .where("low < core AND core <= high")
+        .groupBy("id", "core")
+        .agg(F.expr("max(spare) - sum(count) AS spare"))
     )
-    doubtful = neighbours.forward.send(weakened.where("spare < 0").select("id"))
-    asked = neighbours.attach(doubtful, "dst", state.select("id", "core"))
-    offers = asked.selectExpr("src AS id", "IF(src = dst, -dst_core, dst_core) AS offer")
-    updated = weakened.where("spare >= 0").unionByName(_h_index(offers))
-    state, figures = neighbours.workspace.store(updated, fallen=F.count_if("fell"))
-    return state, figures["fallen"]
+
+
+def _offers_to(neighbours: Graph, nodes: DataFrame, state: DataFrame) -> DataFrame:
+    """``id, offer`` for these ``nodes``. Of the ``state``, only the rows of hubs are moved."""
+    arcs, estimates = neighbours.forward, state.selectExpr("id AS dst", "core")
+    asked, is_hub = arcs.send(nodes.select("id")), arcs.hubs.holds(["dst"])
+    answered = asked.where(~is_hub).join(estimates, "dst")
+    if arcs.hubs:
+        answered = answered.union(asked.join(F.broadcast(estimates.where(is_hub)), "dst"))
+    return answered.selectExpr("src AS id", "IF(src = dst, -core, core) AS offer")
 
 
 def _collapse_chains(neighbours: Graph, state: DataFrame) -> DataFrame:
@@ -94,15 +140,18 @@ def _h_index(offers: DataFrame) -> DataFrame:
     A node's own old estimate comes negated, so that it supports nothing. The window sees a count
     per distinct offer, of which there are at most 2 * sqrt(edges), never a row per neighbour.
     """
-    reaching = "sum(count) OVER (PARTITION BY id ORDER BY offer DESC ROWS UNBOUNDED PRECEDING)"
+    node = offers.drop("offer").columns
+    downwards = f"PARTITION BY {', '.join(node)} ORDER BY offer DESC ROWS UNBOUNDED PRECEDING"
     return (
-        offers.groupBy("id", "offer")
+        offers.groupBy(*node, "offer")
         .count()
-        .selectExpr("id", "offer", f"{reaching} AS reaching")
-        .groupBy("id")
+        .selectExpr(*node, "offer", f"sum(count) OVER ({downwards}) AS reaching")
+        .groupBy(*node)
         .agg(
             F.expr("max(struct(least(offer, reaching) AS core, reaching)) AS new"),
             F.expr("-min(offer) AS old"),
         )
-        .selectExpr("id", "new.core", "new.reaching - new.core AS spare", "new.core < old AS fell")
+        .selectExpr(
+            "id", "new.core", "new.reaching - new.core AS spare", "old", "new.core < old AS fell"
+        )
     )

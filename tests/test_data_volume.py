@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 
 from linkloom.learning import embeddings
-from linkloom.operators import betweenness, modularity, pagerank
+from linkloom.operators import betweenness, cores, modularity, pagerank
 from linkloom.operators.graph import open_graph
 from linkloom.plans import workspace
 from linkloom.plans.metering import metered
@@ -82,3 +82,21 @@ def test_choosing_communities_shuffles_no_row_per_edge(spark):
 
         choose()
         assert shuffled_bytes(spark, choose) < 3 * level.graph.num_edges
+
+
+def test_revisiting_cores_shuffles_no_row_per_edge(spark):
+    edges = {(str(a), str(b)) for a, b in combinations(range(200), 2) if a + b >= 200}
+    with open_graph(edge_table(spark, edges)) as graph:
+        neighbours = graph.undirected()
+        state = neighbours.nodes.selectExpr("id", "out_degree - 1 AS core")
+        cores._revisit_all(neighbours, state)
+        moved = shuffled_bytes(spark, lambda: cores._revisit_all(neighbours, state))
+        assert moved < 3 * neighbours.num_edges
+
+
+def test_cores_beside_hubs_settle_through_patches(spark, as_if_huge, monkeypatch):
+    monkeypatch.setattr(cores, "SPARSE_FROM_EDGES", 0)
+    monkeypatch.setattr(cores, "SPARSE_BELOW_SHARE", 1)
+    edges = brute_force.hub_graph() | {("index", f"leaf{number}") for number in range(150)}
+    found = cores.core_numbers(edge_table(spark, edges)).select("node", "core")
+    assert by_key(found) == brute_force.core_numbers(edges)
