@@ -19,7 +19,7 @@ from linkloom.operators.communities import vote_on_labels
 from linkloom.operators.graph import Graph, open_graph, reverse
 from linkloom.plans.ordering import SortKeys, group_leaders, number_rows
 from linkloom.plans.scratch import checkpoint
-from linkloom.plans.skew import explode_range, lookup
+from linkloom.plans.skew import SALT, explode_range, lookup
 
 SUGGESTIONS = 10
 
@@ -33,6 +33,10 @@ FEATURES = {
 }
 
 _VOTING_ITERATIONS = 5
+# Ranked pages are handed out in runs of this length, so that most sources ask for a single one.
+_RUN = 32
+# An offer with its page's name takes as much memory as so many edges.
+_OFFER_WIDTH = 3
 
 log = logging.getLogger(__name__)
 
@@ -54,37 +58,69 @@ def learn_link_suggestions(edges: DataFrame, k: int = SUGGESTIONS) -> LinkSugges
     unlinked = offers.where("NOT hidden").withColumn("score", _fit_score(offers))
     by_model = _best(unlinked, [F.desc("score"), "dst"], k)
     by_popularity = _best(unlinked.dropna(subset="place"), ["place"], k)
-    hits = [found.join(held_out, ["src", "dst"]).count() for found in (by_model, by_popularity)]
+    hits = [_hits(found, held_out) for found in (by_model, by_popularity)]
     log.info("suggestions hit %d held-out links; the most linked pages hit %d", *hits)
     return LinkSuggestions(by_model, *hits)
 
 
+def _hits(found: DataFrame, links: DataFrame) -> int:
+    """How many ``links`` were ``found``. Joined by source alone, the suggestions need not move."""
+    beside = found.join(links.selectExpr("src", "dst AS linked"), "src")
+    return beside.agg(F.count_if(F.col("dst") == F.col("linked"))).first()[0]
+
+
 def _offers(graph: Graph, k: int) -> DataFrame:
-    """Each offered pair with its evidence. Of the graph's own edges only the ``hidden`` stay."""
+    """Each offered pair with its evidence. Of the graph's own edges only the ``hidden`` stay.
+
+    Offers bring their ``target`` name and ``in_degree`` along, so they are shuffled just once: by
+    source, and by a salt if the graph has hubs.
+    """
     evidence = edges = graph.edges.withColumn("hidden", hash_below(10, "src", "dst") == 0)
     for offered in (
         _popular_pages(graph, k),
         _community_favourites(graph, edges.where("NOT hidden"), 2 * k),
-        reverse(graph.edges).withColumn("links_back", F.lit(True)),
+        _with_target(graph, reverse(graph.edges)).withColumn("links_back", F.lit(True)),
     ):
         evidence = evidence.unionByName(offered, allowMissingColumns=True)
-    facts = (F.max(name).alias(name) for name in evidence.drop("src", "dst").columns)
-    offers = (
-        evidence.groupBy("src", "dst")
+    facts = [F.max(name).alias(name) for name in evidence.drop("src", "dst").columns]
+    graph.workspace.size_for(_OFFER_WIDTH * (4 * graph.num_edges + 3 * k * graph.num_sources))
+    source = ["src"]
+    if graph.all_hubs:
+        evidence, source = graph.all_hubs.split(evidence, source, by=["dst"]), ["src", SALT]
+    return (
+        evidence.repartition(*source)
+        .groupBy(*source, "dst")
         .agg(*facts)
         .where("place IS NOT NULL OR votes IS NOT NULL OR links_back")
         .where("src != dst AND hidden IS NOT FALSE")
         .fillna({"hidden": False, "votes": 0, "members": 1, "links_back": False})
     )
-    return graph.workspace.store(offers)[0]
+
+
+def _targets(graph: Graph) -> DataFrame:
+    return graph.nodes.selectExpr("id AS dst", "node AS target", "in_degree")
+
+
+def _with_target(graph: Graph, rows: DataFrame) -> DataFrame:
+    return graph.all_hubs.join(rows, _targets(graph), ["dst"])
+
+
+def _leading(sources: DataFrame, ranked: DataFrame, k: int, *keys: str) -> DataFrame:
+    """Each source with the ``ranked`` rows of its ``keys``, from place 0 to ``out_degree + k``."""
+    ranked = ranked.withColumn("place", F.col("place") - 1)
+    pages = F.collect_list(F.struct(*ranked.drop(*keys).columns)).alias("pages")
+    runs = ranked.groupBy(*keys, F.expr(f"place div {_RUN} AS run")).agg(pages)
+    wanted = explode_range(sources, "run", f"(out_degree + {k}) div {_RUN} + 1", ["src"])
+    offered = lookup(wanted.checkpoint(), runs, [*keys, "run"])
+    offered = offered.select(*sources.columns, F.inline("pages"))
+    return offered.where(f"place <= out_degree + {k}").drop("out_degree", *keys)
 
 
 def _popular_pages(graph: Graph, k: int) -> DataFrame:
     """For each source, so many of the most linked pages that at least ``k`` are new to it."""
-    places = number_rows(graph.nodes, [F.desc("in_degree"), "node"], "place")
+    places = number_rows(_targets(graph), [F.desc("in_degree"), "target"], "place")
     sources = graph.nodes.where("out_degree > 0").selectExpr("id AS src", "out_degree")
-    wanted = explode_range(sources, "place", f"out_degree + {k + 1}", ["src"]).drop("out_degree")
-    return lookup(wanted, places.selectExpr("place - 1 AS place", "id AS dst"), ["place"])
+    return _leading(sources, places, k)
 
 
 def _community_favourites(graph: Graph, visible: DataFrame, k: int) -> DataFrame:
@@ -95,21 +131,21 @@ def _community_favourites(graph: Graph, visible: DataFrame, k: int) -> DataFrame
     labels = graph.nodes.selectExpr("id", "id AS label")
     labels = vote_on_labels(graph.undirected(visible), labels, _VOTING_ITERATIONS).checkpoint()
     votes = graph.attach(visible, "src", labels).groupBy("src_label", "dst").count()
-    votes = votes.toDF("label", "dst", "votes")
+    votes = _with_target(graph, votes.toDF("label", "dst", "votes"))
     favourites = number_rows(votes, [F.desc("votes"), "dst"], "place", ["label"])
     sizes = labels.groupBy("label").agg(F.count("*").alias("members"))
     sources = graph.nodes.where("out_degree > 0").select("id", "out_degree").join(labels, "id")
     sources = lookup(sources, sizes, ["label"], max_rows=graph.num_nodes)
-    wanted = explode_range(sources, "place", f"out_degree + {k + 1}", ["id"])
-    offered = lookup(wanted, favourites.withColumn("place", F.col("place") - 1), ["label", "place"])
-    return offered.selectExpr("id AS src", "dst", "votes", "members")
+    return _leading(sources.withColumnRenamed("id", "src"), favourites, k, "label").drop("place")
 
 
 def _describe(graph: Graph, offers: DataFrame) -> DataFrame:
     """The offers to pages that have out-links, by name, with ``out_degree`` and ``in_degree``."""
-    targets = graph.nodes.selectExpr("id AS dst", "node AS target", "in_degree")
     sources = graph.nodes.where("out_degree > 0").selectExpr("id AS src", "node", "out_degree")
-    joined = graph.all_hubs.join(lookup(offers, targets, ["dst"]), sources, ["src"], by=["dst"])
+    if graph.all_hubs:
+        joined = offers.join(graph.all_hubs.replicate(sources, ["src"]), ["src", SALT]).drop(SALT)
+    else:
+        joined = offers.join(sources, "src")
     return joined.withColumns({"src": F.col("node"), "dst": F.col("target")}).drop("node", "target")
 
 

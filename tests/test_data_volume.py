@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pytest
 
-from linkloom.learning import embeddings
+from linkloom.learning import embeddings, suggestions
 from linkloom.operators import betweenness, cores, modularity, pagerank
 from linkloom.operators.graph import open_graph
 from linkloom.plans import workspace
@@ -100,3 +100,17 @@ def test_cores_beside_hubs_settle_through_patches(spark, as_if_huge, monkeypatch
     edges = brute_force.hub_graph() | {("index", f"leaf{number}") for number in range(150)}
     found = cores.core_numbers(edge_table(spark, edges)).select("node", "core")
     assert by_key(found) == brute_force.core_numbers(edges)
+
+
+def test_popular_pages_come_in_runs_and_with_their_names(spark, as_if_huge, monkeypatch):
+    monkeypatch.setattr(suggestions, "_RUN", 4)
+    edges = {(f"fan{n}", f"star{m}") for n in range(9) for m in range(n + 1)}
+    in_order = [f"{kind}{n}" for kind in ("star", "fan") for n in range(9)]
+    with open_graph(edge_table(spark, edges)) as graph:
+        offers = suggestions._popular_pages(graph, 2)
+        offers = offers.join(graph.nodes.selectExpr("id AS src", "node"), "src")
+        assert rows_of(offers.select("node", "place", "target", "in_degree")) == [
+            (f"fan{n}", place, in_order[place], max(9 - place, 0))
+            for n in range(9)
+            for place in range(n + 4)
+        ]
