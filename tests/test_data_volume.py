@@ -1,5 +1,6 @@
 """How much data the operators move, store and hold at a time. Graphs and lines are made up."""
 
+import bz2
 import time
 from itertools import combinations
 from pathlib import Path
@@ -11,6 +12,7 @@ from linkloom.operators import betweenness, cores, modularity, pagerank
 from linkloom.operators.graph import open_graph
 from linkloom.plans import workspace
 from linkloom.plans.metering import metered
+from linkloom.sources import dumps
 from tests import brute_force
 from tests.support import assert_same_rows, by_key, edge_table, rows_of
 
@@ -114,3 +116,11 @@ def test_popular_pages_come_in_runs_and_with_their_names(spark, as_if_huge, monk
             for n in range(9)
             for place in range(n + 4)
         ]
+
+
+def test_a_bzip2_file_is_unpacked_only_once(spark, tmp_path):
+    file = tmp_path / "dump.ttl.bz2"
+    file.write_bytes(bz2.compress(b"one\n\nthree\n"))
+    read = dumps.read_ordered_lines(spark, str(tmp_path))
+    file.write_bytes(b"")
+    assert rows_of(read.select("pos", "value")) == [(1, "one"), (2, ""), (3, "three")]
