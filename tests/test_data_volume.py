@@ -14,7 +14,7 @@ from linkloom.plans import workspace
 from linkloom.plans.metering import metered
 from linkloom.sources import dumps
 from tests import brute_force
-from tests.support import assert_same_rows, by_key, edge_table, rows_of
+from tests.support import assert_same_rows, by_key, edge_table, physical_plan, rows_of
 
 
 def shuffled_bytes(spark, action) -> int:
@@ -124,3 +124,10 @@ def test_a_bzip2_file_is_unpacked_only_once(spark, tmp_path):
     read = dumps.read_ordered_lines(spark, str(tmp_path))
     file.write_bytes(b"")
     assert rows_of(read.select("pos", "value")) == [(1, "one"), (2, ""), (3, "three")]
+
+
+def test_a_planned_iteration_sends_no_table_through_the_driver(spark):
+    with open_graph(edge_table(spark, brute_force.odd_graph())) as graph:
+        ranks = pagerank.RankLoop.planned(graph).state_after(1)
+        assert len(ranks.collect()) == graph.num_nodes
+        assert "Broadcast" not in physical_plan(ranks)
