@@ -3,7 +3,7 @@
 import logging
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -41,15 +41,17 @@ def rank_until_converged(
     of at most c times the base rank thus leave a relative error of c. Changes of at most c times
     the page's own rank leave c times ``_horizon``. Each page may use both allowances, so that a
     hub need not settle to the absolute precision of the smallest page.
+
+    No rank depends on a dead end, so those are ranked only in the iterations that are compared.
     """
     with open_graph(edges) as graph:
-        loop = RankLoop.copartitioned(graph, damping)
+        loop = RankLoop.copartitioned(graph, damping, defer_dead_ends=True)
         change = F.abs(F.col("rank") - F.col("previous"))
         allowance = base_rank(damping) + F.col("rank") / _horizon(graph.num_nodes, damping)
         state, done, bound = loop.start, 0, math.inf
         while done < max_iterations:
             steps = min(2 * STEPS_PER_CHECKPOINT, max_iterations - done)
-            previous = repeat(loop.step, state, steps - 1).checkpoint()
+            previous = replace(loop, start=state).state_after(steps - 1).checkpoint()
             state, done = loop.step(previous).checkpoint(), done + steps
             both = state.join(previous.select("id", F.col("rank").alias("previous")), "id")
             max_change, used = both.agg(F.max(change), F.max(change / allowance)).fillna(0).first()

@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 
 from linkloom.learning import embeddings, suggestions
-from linkloom.operators import betweenness, cores, modularity, pagerank
+from linkloom.operators import betweenness, cores, modularity, pagerank, rank_variants
 from linkloom.operators.graph import open_graph
 from linkloom.plans import workspace
 from linkloom.plans.metering import metered
@@ -131,3 +131,11 @@ def test_a_planned_iteration_sends_no_table_through_the_driver(spark):
         ranks = pagerank.RankLoop.planned(graph).state_after(1)
         assert len(ranks.collect()) == graph.num_nodes
         assert "Broadcast" not in physical_plan(ranks)
+
+
+def test_dead_ends_are_ranked_only_when_convergence_is_judged(spark):
+    edges = {("a", "b"), ("b", "a"), ("index", "a")} | {("index", str(n)) for n in range(5000)}
+    with metered(spark) as usage:
+        result = rank_variants.rank_until_converged(edge_table(spark, edges), tolerance=1e-7)
+    assert by_key(result.ranks) == pytest.approx(brute_force.pagerank(edges, result.iterations))
+    assert usage.shuffled_bytes < 8 * len(edges) * result.iterations
