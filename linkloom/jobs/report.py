@@ -12,7 +12,7 @@ from linkloom.functions.paths import ConfigRule, result_group, run_group
 from linkloom.operators import rank_files, rank_stats, run_records, run_stats
 from linkloom.plans.parallel import run_together
 from linkloom.plans.scratch import materialize, measured
-from linkloom.sources.results import read_paths, read_rank_lines, read_run_files
+from linkloom.sources.results import read_results
 from linkloom.sources.tables import replace_table
 
 Tables = dict[str, DataFrame]
@@ -24,8 +24,8 @@ def report_job(
     spark: SparkSession, results_path: str, output_path: str, config: ConfigRule = result_group
 ) -> Tables:
     """Report on the records and rankings in ``results_path`` and all its subfolders."""
-    files, lines = read_run_files(spark, results_path), read_rank_lines(spark, results_path)
-    return write_report(files, lines, output_path, config, read_paths(spark, results_path, "*.csv"))
+    files, lines, rank_paths = read_results(spark, results_path)
+    return write_report(files, lines, output_path, config, rank_paths)
 
 
 def write_report(

@@ -1,5 +1,8 @@
 """Results folders: JSON records of ranking runs and CSV rankings, at any depth."""
 
+import re
+from urllib.parse import unquote
+
 import pyarrow as pa
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -41,29 +44,52 @@ def read_run_record(spark: SparkSession, path: str) -> DataFrame:
 
 def read_paths(spark: SparkSession, folder: str, names: str | None = None) -> DataFrame:
     """The ``path`` of every file under ``folder``, even an empty one. No content is read."""
-    return _listed_paths(spark.read.text(folder, recursiveFileLookup=True, pathGlobFilter=names))
+    scan = spark.read.text(folder, recursiveFileLookup=True, pathGlobFilter=names)
+    return _listed_paths(spark, listed_files(scan))
+
+
+def read_results(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """What ``read_run_files``, ``read_rank_lines`` and ``read_paths`` for ``*.csv`` give.
+
+    Every listing brings each file of the tree to the driver, whatever names are asked for. So the
+    three share one.
+    """
+    tree = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
+    urls = listed_files(tree)
+    records, rankings = ([url for url in urls if url.endswith(end)] for end in (".json", ".csv"))
+    contents = _contents(tree.where(F.col("_metadata.file_name").endswith(".json")))
+    literal = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(url)) for url in rankings]
+    return (
+        _listed_paths(spark, records).join(contents, "path", "full"),
+        read_rank_lines(spark, literal),
+        _listed_paths(spark, rankings),
+    )
 
 
 def read_run_files(spark: SparkSession, folder: str) -> DataFrame:
     """``path, content`` of every ``.json`` file under ``folder``; an empty file has null."""
     files = whole_json_files(spark.read, folder)
-    return _listed_paths(files).join(files, "path", "full")
+    return _listed_paths(spark, listed_files(files)).join(files, "path", "full")
 
 
 def whole_json_files(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
     """The non-empty ones from a batch or stream reader; unparsed, so broken ones can be named."""
     files = reader.text(folder, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.json")
-    return files.select(unescaped(FILE_URL).alias("path"), F.col("value").alias("content"))
+    return _contents(files)
 
 
-def read_rank_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """``path, pos, value`` for every line of the ``.csv`` files under ``folder``."""
+def read_rank_lines(spark: SparkSession, folder: str | list[str]) -> DataFrame:
+    """``path, pos, value`` for every line of the ``.csv`` files under ``folder``, or of a list."""
     return read_ordered_lines(spark, folder, "*.csv").withColumnRenamed("file", "path")
 
 
-def _listed_paths(scan: DataFrame) -> DataFrame:
-    """The files in Spark's listing for a scan, which has the empty ones that the scan skips."""
-    urls = pa.table({"url": pa.array(listed_files(scan), pa.string())})
+def _contents(files: DataFrame) -> DataFrame:
+    return files.select(unescaped(FILE_URL).alias("path"), F.col("value").alias("content"))
+
+
+def _listed_paths(spark: SparkSession, files: list[str]) -> DataFrame:
+    """The ``files`` of Spark's listing for a scan, which has the empty ones that the scan skips."""
+    urls = pa.table({"url": pa.array(files, pa.string())})
     as_scanned = F.regexp_replace("url", r"\A([^:/]+):///", "$1:/").alias("url")
-    listed = scan.sparkSession.createDataFrame(urls).select(as_scanned)
+    listed = spark.createDataFrame(urls).select(as_scanned)
     return listed.select(unescaped("url").alias("path"))

@@ -4,15 +4,18 @@ import bz2
 import time
 from itertools import combinations
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import DataFrameReader
 
+from linkloom.jobs import report
 from linkloom.learning import embeddings, suggestions
 from linkloom.operators import betweenness, cores, modularity, pagerank, rank_variants
 from linkloom.operators.graph import open_graph
 from linkloom.plans import workspace
 from linkloom.plans.metering import metered
-from linkloom.sources import dumps
+from linkloom.sources import dumps, results
 from tests import brute_force
 from tests.support import assert_same_rows, by_key, edge_table, physical_plan, rows_of
 
@@ -139,3 +142,28 @@ def test_dead_ends_are_ranked_only_when_convergence_is_judged(spark):
         result = rank_variants.rank_until_converged(edge_table(spark, edges), tolerance=1e-7)
     assert by_key(result.ranks) == pytest.approx(brute_force.pagerank(edges, result.iterations))
     assert usage.shuffled_bytes < 8 * len(edges) * result.iterations
+
+
+@pytest.mark.parametrize("rankings", [[], ["a[1]{2}*?.csv", "b+ %41,\\é.csv", "deep/c=1/d.csv"]])
+def test_a_report_lists_its_folder_once(spark, tmp_path, monkeypatch, rankings):
+    def recorded(reader, paths, **options):
+        asked.append(paths)
+        return text(reader, paths, **options)
+
+    contents = {"run.json": "{\r\n}", "deep/empty.json": "", "notes.txt": "other"}
+    contents |= {name: "node,rank\nA,1\n" * ((n + 1) % 3) for n, name in enumerate(rankings)}
+    for name, content in contents.items():
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_text(content)
+    folder, text, asked, write = str(tmp_path), DataFrameReader.text, [], Mock()
+    expected = [
+        rows_of(results.read_run_files(spark, folder)),
+        rows_of(results.read_rank_lines(spark, folder)),
+        rows_of(results.read_paths(spark, folder, "*.csv")),
+    ]
+    monkeypatch.setattr(DataFrameReader, "text", recorded)
+    monkeypatch.setattr(report, "write_report", write)
+    report.report_job(spark, folder, "unused")
+    files, lines, _, _, paths = write.call_args.args
+    assert list(map(rows_of, (files, lines, paths))) == expected
+    assert asked.count(folder) == 1
