@@ -11,13 +11,13 @@ from pyspark.sql import DataFrameReader
 
 from linkloom.jobs import report
 from linkloom.learning import embeddings, suggestions
-from linkloom.operators import betweenness, cores, modularity, pagerank, rank_variants
-from linkloom.operators.graph import open_graph
+from linkloom.operators import betweenness, cores, modularity, pagerank, rank_variants, sampling
+from linkloom.operators.graph import Graph, open_graph
 from linkloom.plans import workspace
 from linkloom.plans.metering import metered
 from linkloom.sources import dumps, results
 from tests import brute_force
-from tests.support import assert_same_rows, by_key, edge_table, physical_plan, rows_of
+from tests.support import assert_same_rows, by_key, edge_table, line_table, physical_plan, rows_of
 
 
 def shuffled_bytes(spark, action) -> int:
@@ -167,3 +167,19 @@ def test_a_report_lists_its_folder_once(spark, tmp_path, monkeypatch, rankings):
     files, lines, _, _, paths = write.call_args.args
     assert list(map(rows_of, (files, lines, paths))) == expected
     assert asked.count(folder) == 1
+
+
+def test_nested_samples_are_ranked_on_one_graph(spark, monkeypatch):
+    def counted(loop, edges):
+        sizes.append(edges.count())
+        return from_names(loop, edges)
+
+    from_names, sizes = Graph.from_names, []
+    monkeypatch.setattr(Graph, "from_names", counted)
+    lines = [" <before> <L> <any>", "<> <L> <x>", " <no> <L> <subject>"]
+    for n in range(20):
+        lines += [f"<s{n}> <L> <t{n}> .", f" <u{n}> <L> <v{n}> .", f"# <w{n}> <L> <t{n}> ."]
+    found = sampling.sample_rank_fidelity(line_table(spark, {"f": lines}), (0, 50, 100), "L")
+    half = sum(brute_force.md5_mod(f"s{n}", 100) < 50 for n in range(20))
+    assert by_key(found.select("percent", "nodes")) == {0: 0, 50: 4 * half, 100: 80}
+    assert sizes == [62]
