@@ -183,3 +183,10 @@ def test_nested_samples_are_ranked_on_one_graph(spark, monkeypatch):
     half = sum(brute_force.md5_mod(f"s{n}", 100) < 50 for n in range(20))
     assert by_key(found.select("percent", "nodes")) == {0: 0, 50: 4 * half, 100: 80}
     assert sizes == [62]
+
+
+def test_scratch_tables_are_tightly_compressed(spark):
+    with workspace.Workspace(spark) as loop:
+        stored, _ = loop.store(spark.range(5))
+        files = stored.inputFiles() + loop.publish(stored).inputFiles()
+    assert files and all(file.endswith(".zstd.parquet") for file in files)
