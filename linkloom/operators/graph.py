@@ -180,15 +180,17 @@ class Graph:
 
 
 @contextmanager
-def open_graph(edges: DataFrame, *attributes: str, messages: int = 1) -> Iterator[Graph]:
+def open_graph(
+    edges: DataFrame, *attributes: str, messages: int = 1, width: int = 1
+) -> Iterator[Graph]:
     """Lay out distinct ``edges``, with these further columns, for the ``with`` block.
 
     Names may be of any type that can be grouped by, such as structs. Partitions are sized for so
-    many ``messages`` along each edge at a time.
+    many ``messages`` along each edge at a time, each with the memory of ``width`` edges.
     """
     with Workspace(edges.sparkSession) as workspace:
         stored, figures = workspace.store(edges.select("src", "dst", *attributes), n=F.count("*"))
-        workspace.size_for(figures["n"] * messages)
+        workspace.size_for(figures["n"] * messages, width)
         yield Graph.from_names(workspace, stored)
 
 

@@ -15,6 +15,9 @@ from linkloom.plans.scratch import checkpoint
 FILE_SKETCH_BITS = 14
 REACH_SKETCH_BITS = 9
 
+# A task sorts a sketch per edge before it merges them, and each takes the memory of so many edges.
+_SKETCH_WIDTH = 16
+
 # A Count-Min sketch has so many rows, each with so many counters per target that may be frequent.
 _COUNTER_ROWS = 4
 _COUNTERS_PER_TARGET = 16
@@ -90,7 +93,7 @@ def approx_reach(edges: DataFrame, clicks: int = 3) -> DataFrame:
     ``reach_1`` is exact. Beyond it every page merges the sketches of its targets, as in HyperANF
     (Boldi, Rosa and Vigna, 2011), so the cost does not grow with the size of the neighbourhoods.
     """
-    with open_graph(edges) as graph:
+    with open_graph(edges, width=_SKETCH_WIDTH) as graph:
         rows = reverse(graph.edges.where("src != dst")).union(graph.self_arcs())
         arcs = Arcs(graph.workspace, rows, graph.hubs("in_degree"))
         state = rows.groupBy(receiver()).agg(

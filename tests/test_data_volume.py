@@ -11,7 +11,15 @@ from pyspark.sql import DataFrameReader
 
 from linkloom.jobs import report
 from linkloom.learning import embeddings, suggestions
-from linkloom.operators import betweenness, cores, modularity, pagerank, rank_variants, sampling
+from linkloom.operators import (
+    betweenness,
+    cores,
+    modularity,
+    pagerank,
+    rank_variants,
+    sampling,
+    sketches,
+)
 from linkloom.operators.graph import Graph, open_graph
 from linkloom.plans import workspace
 from linkloom.plans.metering import metered
@@ -185,6 +193,13 @@ def test_nested_samples_are_ranked_on_one_graph(spark, monkeypatch):
     assert sizes == [62]
 
 
+def test_reach_sizes_its_partitions_for_sketches(spark, monkeypatch):
+    monkeypatch.setattr(workspace, "MAX_PARTITION_ROWS", 100)
+    monkeypatch.setattr(Graph, "publish", lambda _, state, *columns: state.rdd.getNumPartitions())
+    edges = edge_table(spark, [(str(n), str(n + 1)) for n in range(50)])
+    assert sketches.approx_reach(edges, clicks=2) == 8
+
+
 def test_scratch_tables_are_tightly_compressed(spark):
     with workspace.Workspace(spark) as loop:
         stored, _ = loop.store(spark.range(5))
