@@ -24,8 +24,18 @@ from linkloom.operators.graph import Graph, open_graph
 from linkloom.plans import workspace
 from linkloom.plans.metering import metered
 from linkloom.sources import dumps, results
+from linkloom.streaming.base import Feed
+from linkloom.streaming.dumps import EdgeExtraction
 from tests import brute_force
-from tests.support import assert_same_rows, by_key, edge_table, line_table, physical_plan, rows_of
+from tests.support import (
+    assert_same_rows,
+    by_key,
+    edge_table,
+    line_table,
+    physical_plan,
+    rows_of,
+    table,
+)
 
 
 def shuffled_bytes(spark, action) -> int:
@@ -205,3 +215,14 @@ def test_scratch_tables_are_tightly_compressed(spark):
         stored, _ = loop.store(spark.range(5))
         files = stored.inputFiles() + loop.publish(stored).inputFiles()
     assert files and all(file.endswith(".zstd.parquet") for file in files)
+
+
+def test_a_backlog_of_lines_is_taken_in_bounded_batches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(EdgeExtraction, "batch_bytes_per_partition", 1)
+    feed = Feed(str(tmp_path / "inbox"), state_partitions=2)
+    for target in "bcb":
+        arrival = table(spark, [(f"<a> <L> <{target}> .",)], "value string")
+        arrival.coalesce(1).write.mode("append").parquet(feed.folder)
+    job = EdgeExtraction(spark, str(tmp_path / "output"), "L")
+    assert rows_of(job.run(feed)) == [("a", "b"), ("a", "c")]
+    assert rows_of(job.batch_counts()) == [(1, 1, 1, batch) for batch in range(3)]
