@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.operators.graph import Graph, open_graph, receiver
+from linkloom.operators.graph import Graph, open_graph
+from linkloom.plans.neighbourhoods import PART
+from linkloom.plans.scratch import settled
 from linkloom.plans.skew import lookup
 from linkloom.plans.workspace import repeat
 
@@ -30,15 +32,18 @@ def vote_on_labels(neighbours: Graph, labels: DataFrame, iterations: int) -> Dat
     """Let the nodes of an undirected graph repeatedly take the ``label`` that weighs most nearby.
 
     A vote weighs less the more neighbours the voter has, so hubs do not swallow the graph. Ties go
-    to the smallest label. Both the tally and the choice are pre-aggregated before their shuffles.
+    to the smallest label. Only labels travel; the votes are tallied where their receivers lie.
     """
     vote = F.floor(FULL_VOTE / F.sqrt(F.greatest(F.col("out_degree") - 1, F.lit(1))))
     voters = neighbours.nodes.select("id", vote.alias("vote"))
-    target, tally = receiver(), F.sum("vote").alias("votes")
+    around, tally = neighbours.around, F.sum("vote").alias("votes")
     winner = F.min(F.struct(-F.col("votes"), "label"))["label"].alias("label")
 
+    def choose(votes: DataFrame) -> DataFrame:
+        tallies = votes.groupBy(PART, "id", "label").agg(tally)
+        return tallies.groupBy(PART, "id").agg(winner).drop(PART)
+
     def step(state: DataFrame) -> DataFrame:
-        votes = neighbours.forward.send(voters.join(state, "id"))
-        return votes.groupBy(target, "label").agg(tally).groupBy("id").agg(winner)
+        return around.gather(around.addressed(settled(state).join(voters, "id")), choose)
 
     return repeat(step, labels, iterations)

@@ -13,6 +13,7 @@ from linkloom.jobs import report
 from linkloom.learning import embeddings, suggestions
 from linkloom.operators import (
     betweenness,
+    communities,
     cores,
     modularity,
     pagerank,
@@ -226,3 +227,14 @@ def test_a_backlog_of_lines_is_taken_in_bounded_batches(spark, tmp_path, monkeyp
     job = EdgeExtraction(spark, str(tmp_path / "output"), "L")
     assert rows_of(job.run(feed)) == [("a", "b"), ("a", "c")]
     assert rows_of(job.batch_counts()) == [(1, 1, 1, batch) for batch in range(3)]
+
+
+def test_voting_shuffles_no_row_per_edge(spark):
+    with open_graph(edge_table(spark, combinations(map(str, range(150)), 2))) as graph:
+        neighbours, labels = graph.undirected(), graph.nodes.selectExpr("id", "id AS label")
+
+        def vote():
+            rows_of(communities.vote_on_labels(neighbours, labels, 1))
+
+        vote()
+        assert shuffled_bytes(spark, vote) < 3 * neighbours.num_edges
