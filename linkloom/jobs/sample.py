@@ -13,7 +13,7 @@ from linkloom.operators.sampling import SAMPLE_RATE, SHARDS, is_sampled, sample_
 from linkloom.operators.subjects import thin_out_records
 from linkloom.plans.parallel import run_together
 from linkloom.plans.scratch import materialize, measured
-from linkloom.sources.dumps import Dump, read_ordered_lines, write_shards
+from linkloom.sources.dumps import Dump, LineTable, read_ordered_lines, write_shards
 
 log = logging.getLogger(__name__)
 
@@ -54,7 +54,9 @@ def sample_job(
         counted = lines.observe(scanned, F.count("*").alias("lines"))
         return thin_out_records(counted, group, position, partial(is_sampled, rate=rate))
 
-    lines = read_ordered_lines(spark, dump, thin=thin)
+    # Thinning a table of which every record is wanted would only copy it.
+    in_place = rate == 1 and isinstance(dump, LineTable)
+    lines = read_ordered_lines(spark, dump, thin=None if in_place else thin)
     weight = {"bytes": total(F.octet_length("value") + 1)}
     records, figures = measured(sample_lines(lines, rate, shards, multiline), materialize, weight)
     parts = figures["bytes"] // part_bytes + 1 if part_bytes else None
@@ -65,7 +67,7 @@ def sample_job(
     )
     sample = Sample(
         records.select("file", "pos", "shard", "value"),
-        scanned.get["lines"],
+        lines.count() if in_place else scanned.get["lines"],
         sum(size.subjects for size in sizes),
         {size.shard: size.lines for size in sizes},
     )

@@ -9,7 +9,7 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import DataFrameReader
 
-from linkloom.jobs import report
+from linkloom.jobs import report, sample
 from linkloom.learning import embeddings, suggestions
 from linkloom.operators import (
     betweenness,
@@ -238,3 +238,13 @@ def test_voting_shuffles_no_row_per_edge(spark):
 
         vote()
         assert shuffled_bytes(spark, vote) < 3 * neighbours.num_edges
+
+
+def test_a_whole_table_is_sharded_without_a_copy_of_its_lines(spark, tmp_path, monkeypatch):
+    copy, dump = Mock(wraps=dumps.materialize), dumps.LineTable(str(tmp_path / "lines"))
+    monkeypatch.setattr(dumps, "materialize", copy)
+    lines = ["# note", "<a> <p> <o> ;", " <p> <q> .", "<> <p>", " <lost>"]
+    line_table(spark, {"f": lines}).write.parquet(dump.path)
+    whole = sample.sample_job(spark, dump, str(tmp_path / "shards"), rate=1.0)
+    assert by_key(whole.lines.select("pos", "value")) == {2: lines[1], 3: lines[2]}
+    assert whole.total_lines == 5 and not copy.called
