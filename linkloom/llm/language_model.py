@@ -192,7 +192,7 @@ class _Ngrams:
     def automaton(self, masses: np.ndarray) -> tuple[Automaton, int]:
         """The automaton, and the number of training tokens, from the sums of ``arc_masses``."""
         tokens, vocabulary, states = masses[0], masses[1], self._states_by_key()
-        leftover = np.ones(len(self.key))
+        leftover = np.where(self.is_state, float(DISCOUNT), 1.0)
         leftover[states] = 1 - masses[2:] / DISCOUNT.denominator / self.count[states]
         probability = (self.count + 1) / (tokens + vocabulary + 1)
         target = np.where(self.is_state, np.arange(len(self.key), dtype=np.int32), _ROOT)
@@ -250,7 +250,11 @@ class _Ngrams:
         self._lengths.append(len(self.key))
 
     def _states_by_key(self) -> np.ndarray:
-        states = np.flatnonzero(self.is_state)
+        """The states whose arcs must be summed over the corpus.
+
+        A state that was seen once has a single arc, seen once, and so leaves just the discount.
+        """
+        states = np.flatnonzero(self.is_state & (self.count > 1))
         return states[np.argsort(self.key[states])]
 
 

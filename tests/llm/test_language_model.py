@@ -1,9 +1,14 @@
 """The backoff automaton against the recursive definition of its model. Texts are made up."""
 
+from types import SimpleNamespace
+
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from linkloom.llm.language_model import NgramModel, score_language
+from linkloom.llm.language_model import NgramModel, _Ngrams, score_language
+from linkloom.llm.text import Texts
 from tests.llm import plain
 from tests.llm.samples import assert_carried, awkward_docs, doc_table, prose, with_bystanders
 from tests.support import assert_same_rows, by_key, rows_of
@@ -33,6 +38,17 @@ def test_by_default_a_passage_seen_once_is_learned(spark, as_if_vast):
     assert by_key(scored.select("doc_id", "score")) == pytest.approx({0: score, 1: score})
 
 
+def test_contexts_seen_once_are_not_summed_over_the_corpus():
+    texts, totals = Texts.of(pa.array(["a b c a b d e"])), []
+    block = SimpleNamespace(texts=texts, tags=np.array([True]), totals=totals.__getitem__)
+    for length in range(3):
+        _, counts = _Ngrams(block, NgramModel(), tuple(range(length))).next_counts()
+        totals.append({"total": counts, "leads": np.ones(len(counts), bool)})
+    _, masses = _Ngrams(block, NgramModel(), (0, 1, 2)).arc_masses()
+    tokens, vocabulary, *of_repeated_contexts = masses
+    assert (tokens, vocabulary, sorted(of_repeated_contexts)) == (8, 6, [2, 2, 5])
+
+
 def test_a_very_long_text_counts_whole(spark):
     assert_scored(spark, [(1, prose(1, 100_000)), (4, prose(2, 1000))], 3, 2, 10)
 
