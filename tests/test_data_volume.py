@@ -1,6 +1,7 @@
 """How much data the operators move, store and hold at a time. Graphs and lines are made up."""
 
 import bz2
+import random
 import time
 from itertools import combinations
 from pathlib import Path
@@ -35,6 +36,7 @@ from tests.support import (
     line_table,
     physical_plan,
     rows_of,
+    settings,
     table,
 )
 
@@ -148,6 +150,22 @@ def test_a_bzip2_file_is_unpacked_only_once(spark, tmp_path):
     assert rows_of(read.select("pos", "value")) == [(1, "one"), (2, ""), (3, "three")]
 
 
+def test_a_longer_bzip2_file_is_unpacked_by_more_tasks(spark, tmp_path):
+    def counted(rows, *_):
+        tasks.append(rows.rdd.getNumPartitions())
+        return rows
+
+    draw, file, tasks = random.Random(0), tmp_path / "dump.bz2", []
+    for length in (10_000, 30_000):
+        lines = [draw.randbytes(20).hex() for _ in range(length)]
+        file.write_bytes(bz2.compress("\n".join(lines).encode(), 1))
+        with settings(spark, {"spark.sql.files.openCostInBytes": "50000"}):
+            read = dumps.read_ordered_lines(spark, str(file), thin=counted)
+        assert rows_of(read.select("pos", "value")) == list(enumerate(lines, 1))
+        assert read.sparkSession is spark
+    assert tasks[1] > 2 * tasks[0]
+
+
 def test_a_planned_iteration_sends_no_table_through_the_driver(spark):
     with open_graph(edge_table(spark, brute_force.odd_graph())) as graph:
         ranks = pagerank.RankLoop.planned(graph).state_after(1)
