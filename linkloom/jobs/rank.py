@@ -15,10 +15,10 @@ from linkloom.functions.ranks import DAMPING, ITERATIONS, base_rank
 from linkloom.functions.triples import LINK_PREDICATE
 from linkloom.operators import triples
 from linkloom.operators.graph import Graph
-from linkloom.operators.pagerank import RankLoop, top_k
+from linkloom.operators.pagerank import RANKING_WIDTH, RankLoop, top_k
 from linkloom.plans.parallel import run_together
 from linkloom.plans.workspace import Workspace
-from linkloom.sources.dumps import Dump, read_lines
+from linkloom.sources.dumps import Dump, estimate_lines, read_lines
 from linkloom.sources.rankings import read_written_ranks, write_ranks, write_top_ranks
 from linkloom.sources.results import RUN_RECORD, read_run_record, write_run_record
 
@@ -32,6 +32,9 @@ PREDICATES_SHOWN = 20
 TIME_DECIMALS = 2
 RANK_DECIMALS = 6
 
+# A tallied line has two page names, and takes as much memory as so many edges between ids.
+_TALLY_WIDTH = 6
+
 log = logging.getLogger(__name__)
 
 
@@ -66,14 +69,15 @@ def rank_job(
     nothing is written. Recorded times cover the work itself, not just the building of plans.
     """
     started = time.perf_counter()
-    lines = read_lines(spark, dump)
     with Workspace(spark) as workspace:
+        lines = read_lines(workspace.spark, dump)
+        workspace.size_for(estimate_lines(lines), _TALLY_WIDTH)
         tally = triples.tally_lines(lines, options.predicate, options.anchored)
         tally, counts = workspace.store(tally, **triples.stage_counts())
         log.info("read %s: %s", dump, counts)
         _require_edges(counts, lines, options)
 
-        workspace.size_for(counts["num_links"])
+        workspace.size_for(counts["num_links"], RANKING_WIDTH)
         edges = triples.tallied_edges(tally).drop("mentions")
         graph = Graph.from_names(workspace, edges)
         if options.copartitioned:

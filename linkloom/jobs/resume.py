@@ -10,7 +10,7 @@ from linkloom.errors import ProgressMismatch
 from linkloom.functions.ranks import DAMPING, ITERATIONS
 from linkloom.jobs.rank import RANKS
 from linkloom.operators.graph import Graph, open_graph
-from linkloom.operators.pagerank import RankLoop
+from linkloom.operators.pagerank import RANKING_WIDTH, RankLoop
 from linkloom.sources.batches import BatchFolders
 from linkloom.sources.tables import replace_table
 
@@ -42,7 +42,7 @@ def resumable_rank_job(
     ``ProgressMismatch`` if the progress was made on other edges or parameters. ``stop_after`` ends
     this start once that iteration is stored, to fit the work into a machine's lifetime.
     """
-    with open_graph(edges) as graph:
+    with open_graph(edges, width=RANKING_WIDTH) as graph:
         spark = graph.workspace.spark
         _claim_folder(graph, output_path, iterations, damping)
         progress = BatchFolders(spark, f"{output_path}/progress", _STATE_SCHEMA)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from linkloom.functions.ranks import best_first
 from linkloom.operators.graph import Arcs, Graph, open_graph, receiver
-from linkloom.operators.pagerank import RankLoop
+from linkloom.operators.pagerank import RANKING_WIDTH, RankLoop
 from linkloom.operators.propagation import PLAIN_SWEEPS, MinimumSpread
 from linkloom.plans.skew import HotKeys, lookup
 
@@ -17,7 +17,7 @@ def hops_from_centre(edges: DataFrame) -> DataFrame:
 
     ``parent`` is the smallest name among the pages one click nearer that link to the page.
     """
-    with open_graph(edges) as graph:
+    with open_graph(edges, width=RANKING_WIDTH) as graph:
         ranks = graph.named(RankLoop.copartitioned(graph).state_after())
         distances = hop_counts(graph, ranks.sort(*best_first()).limit(1).checkpoint())
         reached = graph.nodes.select("id", "node").join(distances, "id")

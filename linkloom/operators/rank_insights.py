@@ -9,7 +9,7 @@ from linkloom.functions.numbers import total
 from linkloom.functions.ranks import DAMPING, ITERATIONS, best_first
 from linkloom.operators.components import strong_labels
 from linkloom.operators.graph import open_graph
-from linkloom.operators.pagerank import RankLoop, pagerank_by_group
+from linkloom.operators.pagerank import RANKING_WIDTH, RankLoop, pagerank_by_group
 from linkloom.plans.ordering import group_leaders, leaders
 
 CATEGORY_PREFIX = "Category:"
@@ -22,7 +22,7 @@ def convergence_trace(
     if iterations < 1:
         raise ValueError(f"at least one iteration is needed, got {iterations}")
     change = F.abs(F.col("rank") - F.col("previous"))
-    with open_graph(edges) as graph:
+    with open_graph(edges, width=RANKING_WIDTH) as graph:
         loop = RankLoop.copartitioned(graph, damping)
         state, moves = loop.start, []
         for iteration in range(1, iterations + 1):
@@ -49,7 +49,7 @@ def rank_contributors(
     damping: float = DAMPING,
 ) -> DataFrame:
     """For the best ``pages``, the in-``links`` that brought most rank in the last iteration."""
-    with open_graph(edges) as graph:
+    with open_graph(edges, width=RANKING_WIDTH) as graph:
         loop = RankLoop.copartitioned(graph, damping)
         before = loop.state_after(iterations - 1).checkpoint()
         best = graph.named(loop.step(before)).sort(*best_first()).limit(pages).checkpoint()
@@ -75,7 +75,7 @@ def category_top_pages(edges: DataFrame, k: int = 3, prefix: str = CATEGORY_PREF
     A category's name starts with ``prefix``; its members are the other pages that link to it.
     """
     is_category = F.col("node").startswith(prefix)
-    with open_graph(edges) as graph:
+    with open_graph(edges, width=RANKING_WIDTH) as graph:
         ranks = graph.named(RankLoop.copartitioned(graph).state_after())
         linked = graph.forward.send(ranks.where(~is_category).select("id", "node", "rank"))
         categories = graph.nodes.where(is_category).select("id", "node")
@@ -93,7 +93,7 @@ def rank_traps(edges: DataFrame) -> DataFrame:
 
     A trap is a strong component with an edge inside and none leaving; its smallest name names it.
     """
-    with open_graph(edges) as graph:
+    with open_graph(edges, width=RANKING_WIDTH) as graph:
         ranks = RankLoop.copartitioned(graph).state_after().checkpoint()
         labels = strong_labels(graph)
         crosses, at_source = F.col("src_label") != F.col("dst_label"), F.col("end") == 0

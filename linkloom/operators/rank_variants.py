@@ -13,7 +13,7 @@ from linkloom.errors import NotConverged
 from linkloom.functions.numbers import total
 from linkloom.functions.ranks import DAMPING, INITIAL_RANK, ITERATIONS, base_rank, damp
 from linkloom.operators.graph import Graph, open_graph, receiver
-from linkloom.operators.pagerank import RankLoop, init_ranks, power_step, usable_rank
+from linkloom.operators.pagerank import RANKING_WIDTH, RankLoop, init_ranks, power_step, usable_rank
 from linkloom.plans.scratch import checkpoint
 from linkloom.plans.workspace import STEPS_PER_CHECKPOINT, repeat
 
@@ -44,7 +44,7 @@ def rank_until_converged(
 
     No rank depends on a dead end, so those are ranked only in the iterations that are compared.
     """
-    with open_graph(edges) as graph:
+    with open_graph(edges, width=RANKING_WIDTH) as graph:
         loop = RankLoop.copartitioned(graph, damping, defer_dead_ends=True)
         change = F.abs(F.col("rank") - F.col("previous"))
         allowance = base_rank(damping) + F.col("rank") / _horizon(graph.num_nodes, damping)
@@ -77,7 +77,7 @@ def rank_normalized(
     edges: DataFrame, iterations: int = ITERATIONS, damping: float = DAMPING
 ) -> DataFrame:
     """``node, rank`` as probabilities: the rank of dead ends is handed back to all pages."""
-    with open_graph(edges) as graph:
+    with open_graph(edges, width=RANKING_WIDTH) as graph:
         size = max(graph.num_nodes, 1)
         state = init_ranks(graph.nodes.select("id", "out_degree"))
         lost = {"rank": graph.num_nodes - graph.num_sources}
@@ -93,7 +93,7 @@ def rank_weighted(
     edges: DataFrame, iterations: int = ITERATIONS, damping: float = DAMPING
 ) -> DataFrame:
     """``node, rank`` where a page divides its rank by the positive ``weight`` of its edges."""
-    with open_graph(edges, "weight") as graph:
+    with open_graph(edges, "weight", width=RANKING_WIDTH) as graph:
         outflow = graph.edges.groupBy(F.col("src").alias("id")).agg(
             F.sum("weight").alias("out_degree")
         )
@@ -106,7 +106,7 @@ def rank_from_stored(
     edges: DataFrame, stored: DataFrame, iterations: int, damping: float = DAMPING
 ) -> DataFrame:
     """``node, rank`` after a few iterations that start from an earlier ``node, rank`` ranking."""
-    with open_graph(edges) as graph:
+    with open_graph(edges, width=RANKING_WIDTH) as graph:
         loop = RankLoop.copartitioned(graph, damping)
         known = graph.annotate(stored.select("node", "rank"))
         start = known.select("id", "out_degree", usable_rank().alias("rank"))
@@ -118,7 +118,7 @@ def rank_damping_sweep(
 ) -> DataFrame:
     """``damping_percent, node, rank``. All factors travel as columns through the same shuffles."""
     updates = {str(percent): damp(F.col(str(percent)), percent / 100) for percent in percents}
-    with open_graph(edges) as graph:
+    with open_graph(edges, width=RANKING_WIDTH) as graph:
         ones = {name: F.lit(INITIAL_RANK) for name in updates}
         start = graph.nodes.select("id", "out_degree").withColumns(ones)
         wide = graph.publish(repeat(power_step(graph, updates), start, iterations), *updates)
@@ -130,7 +130,7 @@ def rank_by_topic(
     edges: DataFrame, labels: DataFrame, iterations: int = ITERATIONS, damping: float = DAMPING
 ) -> DataFrame:
     """``topic, node, rank`` above 0, with rank entering only at the ``node, topic`` labels."""
-    with open_graph(edges) as graph:
+    with open_graph(edges, width=RANKING_WIDTH) as graph:
         known = labels.where("topic != ''").select("node", "topic").distinct()
         known, _ = graph.workspace.store(known.withColumn("weight", F.lit(1.0)))
         ranks = personalized_ranks(graph, graph.nodes.join(known, "node"), iterations, damping)

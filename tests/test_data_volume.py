@@ -1,6 +1,7 @@
 """How much data the operators move, store and hold at a time. Graphs and lines are made up."""
 
 import bz2
+import gzip
 import random
 import time
 from itertools import combinations
@@ -9,8 +10,9 @@ from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import DataFrameReader
+from pyspark.sql import functions as F
 
-from linkloom.jobs import report, sample
+from linkloom.jobs import rank, report, sample
 from linkloom.learning import embeddings, suggestions
 from linkloom.operators import (
     betweenness,
@@ -21,11 +23,12 @@ from linkloom.operators import (
     rank_variants,
     sampling,
     sketches,
+    triples,
 )
 from linkloom.operators.graph import Graph, open_graph
 from linkloom.plans import workspace
 from linkloom.plans.metering import metered
-from linkloom.sources import dumps, results
+from linkloom.sources import dumps, rankings, results
 from linkloom.streaming.base import Feed
 from linkloom.streaming.dumps import EdgeExtraction
 from tests import brute_force
@@ -47,6 +50,10 @@ def shuffled_bytes(spark, action) -> int:
     return usage.shuffled_bytes
 
 
+def largest_task(rows) -> int:
+    return max(by_key(rows.groupBy(F.spark_partition_id()).count()).values())
+
+
 def test_a_loop_frees_its_shuffle_files_once_a_step_is_stored(spark):
     disks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
 
@@ -229,6 +236,42 @@ def test_reach_sizes_its_partitions_for_sketches(spark, monkeypatch):
     assert sketches.approx_reach(edges, clicks=2) == 8
 
 
+@pytest.mark.parametrize(("suffix", "pack"), [("ttl", bytes), ("ttl.gz", gzip.compress)])
+def test_the_ranking_job_bounds_what_a_task_sums_up(spark, tmp_path, monkeypatch, suffix, pack):
+    def tallied(lines, *options):
+        tally = tally_lines(lines, *options)
+        sizes.extend(map(largest_task, (lines, tally)))
+        return tally
+
+    def indexed(loop, named):
+        graph = from_names(loop, named)
+        sizes.extend(map(largest_task, (named, graph.forward.send_in_place(graph.nodes))))
+        return graph
+
+    tally_lines, from_names, sizes = triples.tally_lines, Graph.from_names, []
+    monkeypatch.setattr(triples, "tally_lines", tallied)
+    monkeypatch.setattr(Graph, "from_names", indexed)
+    monkeypatch.setattr(workspace, "MAX_PARTITION_ROWS", 1000)
+    draw, wiki = random.Random(0), "http://wiki.example/pages/by/their/full/name"
+    names = [draw.randbytes(6).hex() for _ in range(2000)]
+    edges = [(source, target) for source in names for target in draw.sample(names, 2)]
+    for part in range(40):
+        text = "".join(f"<{wiki}/{a}> <L> <{wiki}/{b}> .\n" for a, b in edges[part::40])
+        (tmp_path / f"{part}.{suffix}").write_bytes(pack(text.encode()))
+    options = rank.RankOptions(iterations=2, predicate="L")
+    rank.rank_job(spark, f"{tmp_path}/*.{suffix}", f"{tmp_path}/out", options)
+    ranks = rankings.read_written_ranks(spark, f"{tmp_path}/out/{rank.RANKS}")
+    assert by_key(ranks) == pytest.approx(brute_force.pagerank(edges, 2))
+    assert len(sizes) == 4 and max(sizes) <= 500
+
+
+def test_a_ranking_sizes_its_partitions_for_partial_sums(spark, monkeypatch):
+    monkeypatch.setattr(workspace, "MAX_PARTITION_ROWS", 25)
+    monkeypatch.setattr(Graph, "publish", lambda _, state, *columns: state.rdd.getNumPartitions())
+    edges = edge_table(spark, [(str(n), str(n + 1)) for n in range(50)])
+    assert pagerank.pagerank_copartitioned(edges, 1) == 8
+
+
 def test_scratch_tables_are_tightly_compressed(spark):
     with workspace.Workspace(spark) as loop:
         stored, _ = loop.store(spark.range(5))
