@@ -265,6 +265,26 @@ def test_the_ranking_job_bounds_what_a_task_sums_up(spark, tmp_path, monkeypatch
     assert len(sizes) == 4 and max(sizes) <= 500
 
 
+def test_a_run_record_adds_up_the_counts_of_many_small_tasks(spark, tmp_path, monkeypatch):
+    def stored(tally):
+        sizes.append(largest_task(tally))
+        return tallied_edges(tally)
+
+    tallied_edges, sizes = triples.tallied_edges, []
+    monkeypatch.setattr(triples, "tallied_edges", stored)
+    monkeypatch.setattr(workspace, "MAX_PARTITION_ROWS", 400)
+    links = [f"<fan{n}> <L> <star{n % 7}> ." for n in range(1000)]
+    lines = ["# note", *links, "<a> <other> <b> .", "<a/> <L> <b> .", *links[:100]]
+    dump = dumps.LineTable(str(tmp_path / "lines"))
+    line_table(spark, {"f": lines}).write.parquet(dump.path)
+    options = rank.RankOptions(iterations=1, predicate="L")
+    record = rank.rank_job(spark, dump, str(tmp_path / "out"), options)
+    assert (record.total_lines, record.parsed_lines, record.wikilink_lines) == (1103, 1102, 1101)
+    assert (record.num_links, record.num_nodes, record.nodes_with_outlinks) == (1000, 1007, 1000)
+    assert [page.node for page in record.top_10[:7]] == [f"star{n}" for n in range(7)]
+    assert sizes[0] < 200
+
+
 def test_a_ranking_sizes_its_partitions_for_partial_sums(spark, monkeypatch):
     monkeypatch.setattr(workspace, "MAX_PARTITION_ROWS", 25)
     monkeypatch.setattr(Graph, "publish", lambda _, state, *columns: state.rdd.getNumPartitions())
