@@ -67,6 +67,23 @@ def sort_order(keys: np.ndarray) -> np.ndarray:
     return tagged
 
 
+def distinct_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct hashes in rising order, where each first stands, and the number of every hash.
+
+    This is ``np.unique``, but faster for evenly spread 64-bit values. Their leading bits put nearly
+    all in order, and a merge sort has little to do on the rest.
+    """
+    order = sort_order(hashes >> (len(hashes).bit_length() + 1))
+    rising = hashes.take(order)
+    if (rising[1:] < rising[:-1]).any():
+        exact = np.argsort(rising, kind="stable")
+        order, rising = order.take(exact), rising.take(exact)
+    opens, number = is_new(rising), np.empty(len(hashes), np.int32)
+    number[order] = np.cumsum(opens, dtype=np.int32) - 1
+    firsts = np.flatnonzero(opens)
+    return rising.take(firsts), order.take(firsts), number
+
+
 def even_cuts(offsets: np.ndarray, size: int) -> list[tuple[int, int]]:
     """Ranges of whole sequences that hold about equally many positions, ``size`` or fewer.
 

@@ -11,14 +11,15 @@ that its own texts can reach. N-grams are told apart by 64-bit hashes.
 
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import partial
+from functools import cached_property, partial
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.llm.arrays import offsets_of, sums
+from linkloom.llm.arrays import distinct_hashes, offsets_of, sums
 from linkloom.llm.blocks import Block, Corpus
 from linkloom.llm.hashing import combine
 
@@ -85,7 +86,7 @@ def score_language(
         n_tokens, total = np.diff(offsets), sums(automaton.read(labels, ngrams.end), offsets)
         return [
             n_tokens,
-            sums(ngrams.count[labels] > 0, offsets),
+            sums(ngrams.is_known, offsets),
             np.full(len(n_tokens), train_tokens),
             sums(automaton.root_weights(labels), offsets),
             total,
@@ -143,11 +144,45 @@ class Automaton:
         return self.arc_weight[labels - 1]
 
 
+@dataclass(frozen=True)
+class _Level:
+    """The n-grams of one length in the order of their keys. Their numbers begin at ``first``.
+
+    ``example`` is a token at which each ends. ``ending_at`` gives for every token the place of the
+    n-gram that ends there, or -1 where the model has none.
+    """
+
+    first: int
+    key: np.ndarray
+    count: np.ndarray
+    leads: np.ndarray
+    is_state: np.ndarray
+    example: np.ndarray
+    ending_at: np.ndarray
+
+    @property
+    def numbers(self) -> slice:
+        """The numbers of these n-grams among those of all lengths."""
+        return slice(self.first, self.first + len(self.key))
+
+    @cached_property
+    def summed_states(self) -> np.ndarray:
+        """The places of the states whose arcs must be summed over the corpus.
+
+        A state that was seen once has a single arc, seen once, and so leaves just the discount.
+        """
+        return np.flatnonzero(self.is_state & (self.count > 1))
+
+    def by_token(self, marked: np.ndarray) -> np.ndarray:
+        """Whether one of the ``marked`` n-grams ends at each token."""
+        return np.append(marked, False).take(self.ending_at)
+
+
 class _Ngrams:
     """The n-grams of a block that the model has, as far as ``topics`` have counted them.
 
     They are numbered by length, from the root, the empty n-gram. The number of a single token is
-    its label. ``prefix`` and ``suffix`` are the n-gram without its last and its first token.
+    its label. Every pass finds them anew, so they are linked up only for the automaton.
     """
 
     def __init__(self, block: Block, model: NgramModel, topics: tuple[int, ...]):
@@ -156,23 +191,28 @@ class _Ngrams:
         self._tokens = np.insert(words.hashes(), words.offsets[1:], _END)
         self._trains = np.repeat(block.tags, words.counts + 1)
         self.offsets = offsets_of(words.counts + 1)
-        # The longest n-grams so far by the token that they end at; the root where there is none.
-        self._longest = self.labels = np.zeros(len(self._tokens), np.int32)
-        self._lengths = [1]
-        self.key, self.count = np.zeros(1, np.uint64), np.zeros(1, np.int64)
-        self.prefix, self.suffix, self.label = np.zeros((3, 1), np.int32)
-        self.is_state, self.leads = np.zeros((2, 1), bool)
+        self._levels: list[_Level] = []
         for topic in topics:
             self._grow(block.totals(topic))
 
+    @cached_property
+    def labels(self) -> np.ndarray:
+        """The label of every token."""
+        return self._levels[0].ending_at + self._levels[0].first
+
     @property
     def end(self) -> int:
         """The label of the end token. As a state it stands for the beginning of a text."""
         return self.labels[-1]
 
+    @property
+    def is_known(self) -> np.ndarray:
+        """Whether each token occurs in training."""
+        return self._levels[0].by_token(self._levels[0].count > 0)
+
     def next_counts(self) -> tuple[np.ndarray, np.ndarray]:
         """The keys of the candidates that are one token longer, with their training counts."""
-        ends, keys, number = self._candidates()
+        ends, keys, _, number = self._candidates()
         return keys, np.bincount(number[self._trains[ends]], minlength=len(keys))
 
     def arc_masses(self) -> tuple[np.ndarray, np.ndarray]:
@@ -180,82 +220,91 @@ class _Ngrams:
 
         Counts are scaled by the discount's denominator, so that their sums are exact.
         """
-        words, arcs = slice(1, self._lengths[1]), slice(self._lengths[1], None)
-        kept = (self.count[arcs] * DISCOUNT.denominator - DISCOUNT.numerator) * self.leads[arcs]
-        mass = np.zeros(len(self.key), np.int64)
-        np.add.at(mass, self.prefix[arcs], kept)
-        states = self._states_by_key()
-        sizes = self._trains.sum(), (self.leads[words] & (self.count[words] > 0)).sum()
-        keys = np.array([_ALL_TOKENS, _VOCABULARY], np.uint64)
-        return np.append(keys, self.key[states]), np.append(sizes, mass[states])
+        words = self._levels[0]
+        masses = [[self._trains.sum(), (words.leads & (words.count > 0)).sum()]]
+        for states, arcs in pairwise(self._levels):
+            led, mass = np.flatnonzero(arcs.leads), np.zeros(len(states.key), np.int64)
+            kept = arcs.count[led] * DISCOUNT.denominator - DISCOUNT.numerator
+            np.add.at(mass, states.ending_at.take(arcs.example[led] - 1), kept)
+            masses.append(mass[states.summed_states])
+        keys, order = self._mass_keys()
+        return keys[order], np.concatenate(masses)[order]
 
     def automaton(self, masses: np.ndarray) -> tuple[Automaton, int]:
         """The automaton, and the number of training tokens, from the sums of ``arc_masses``."""
-        tokens, vocabulary, states = masses[0], masses[1], self._states_by_key()
-        leftover = np.where(self.is_state, float(DISCOUNT), 1.0)
-        leftover[states] = 1 - masses[2:] / DISCOUNT.denominator / self.count[states]
-        probability = (self.count + 1) / (tokens + vocabulary + 1)
-        target = np.where(self.is_state, np.arange(len(self.key), dtype=np.int32), _ROOT)
-        for arcs in map(slice, self._lengths[1:], self._lengths[2:]):
-            state, shorter = self.prefix[arcs], self.suffix[arcs]
-            seen = (self.count[arcs] - float(DISCOUNT)) / self.count[state]
-            probability[arcs] = seen + leftover[state] * probability[shorter]
-            target[arcs] = np.where(self.is_state[arcs], target[arcs], target[shorter])
+        by_level = np.empty(len(masses), np.int64)
+        by_level[self._mass_keys()[1]] = masses
+        cuts = np.cumsum([2, *(len(level.summed_states) for level in self._levels)])
+        (tokens, vocabulary), *state_masses = np.split(by_level, cuts)
+
+        words, size = self._levels[0], self._levels[-1].numbers.stop
+        arc_keys, (weight, failure_weight) = np.arange(size), np.zeros((2, size))
+        target, failure_target = np.full((2, size), _ROOT, np.int32)
+        probability = (words.count + 1) / (tokens + vocabulary + 1)
+        weight[words.numbers] = np.log10(probability)
+        for (shorter, arcs), mass in zip(pairwise(self._levels), state_masses):
+            summed, leftover = shorter.summed_states, np.where(shorter.is_state, float(DISCOUNT), 1)
+            leftover[summed] = 1 - mass / DISCOUNT.denominator / shorter.count[summed]
+            failure_weight[shorter.numbers] = np.log10(leftover)
+            state = shorter.ending_at.take(arcs.example - 1).astype(np.int64)
+            suffix = shorter.ending_at.take(arcs.example)
+            seen = (arcs.count - float(DISCOUNT)) / shorter.count.take(state)
+            probability = seen + leftover.take(state) * probability.take(suffix)
+            weight[arcs.numbers] = np.log10(probability)
+            arc_keys[arcs.numbers] = (state + shorter.first) << 32 | self.labels.take(arcs.example)
+            failure_target[arcs.numbers] = suffix + shorter.first
+        for level in self._levels:
+            target[level.numbers] = target.take(failure_target[level.numbers])
+            states = np.flatnonzero(level.is_state) + level.first
+            target[states] = states
         automaton = Automaton(
-            arcs=pd.Index(self.prefix[1:].astype(np.int64) << 32 | self.label[1:]),
+            arcs=pd.Index(arc_keys[1:], copy=False),
             arc_target=target[1:],
-            arc_weight=np.log10(probability[1:]),
-            failure_target=self.suffix,
-            failure_weight=np.log10(leftover),
+            arc_weight=weight[1:],
+            failure_target=failure_target,
+            failure_weight=failure_weight,
             memory=self._model.order - 1,
         )
         return automaton, tokens
 
-    def _candidates(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Where the next n-grams end, their distinct keys, and the number of each one's key.
+    def _candidates(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Where the next n-grams end, and the ``distinct_hashes`` of their keys.
 
         An n-gram is no more frequent than its suffix, so it is counted only if that has an arc.
         """
-        if len(self._lengths) == 1:
-            return np.arange(len(self._tokens)), *np.unique(self._tokens, return_inverse=True)
+        if not self._levels:
+            return np.arange(len(self._tokens)), *distinct_hashes(self._tokens)
+        longest = self._levels[-1]
         # The block's last token ends a text, as the one before its first token would.
-        context = np.roll(self._longest, 1)
-        has_arc = self.count >= self._model.min_arc_count
-        ends = np.flatnonzero(self.is_state[context] & has_arc[self._longest])
-        keys = combine(self.key[context[ends]], self._tokens[ends])
-        return ends, *np.unique(keys, return_inverse=True)
+        follows_state = np.roll(longest.by_token(longest.is_state), 1)
+        has_arc = longest.by_token(longest.count >= self._model.min_arc_count)
+        ends = np.flatnonzero(follows_state & has_arc)
+        contexts = longest.key.take(longest.ending_at.take(ends - 1))
+        return ends, *distinct_hashes(combine(contexts, self._tokens.take(ends)))
 
     def _grow(self, totals: np.ndarray) -> None:
         """Add the candidates that proved frequent enough; of single tokens, all."""
-        length, model = len(self._lengths), self._model
-        ends, keys, number = self._candidates()
-        is_kept = totals["total"] >= (model.min_arc_count if length > 1 else 0)
-        kept = np.flatnonzero(is_kept)
-        longest = np.zeros_like(self._longest)
-        longest[ends] = ((np.cumsum(is_kept) + len(self.key) - 1) * is_kept)[number]
-        if length == 1:
-            self.labels = longest
-        example = np.empty(len(keys), np.int64)
-        example[number] = ends
-        example, count = example[kept], totals["total"][kept]
-        label = self.labels[example]
-        goes_on = (label != self.end) | (length == 1)
-        is_state = (count >= model.min_state_count) & goes_on & (length < model.order)
-        self.key, self.count = np.append(self.key, keys[kept]), np.append(self.count, count)
-        self.prefix = np.append(self.prefix, self._longest[example - 1])
-        self.suffix = np.append(self.suffix, self._longest[example])
-        self.label, self.is_state = np.append(self.label, label), np.append(self.is_state, is_state)
-        self.leads = np.append(self.leads, totals["leads"][kept])
-        self._longest = longest
-        self._lengths.append(len(self.key))
-
-    def _states_by_key(self) -> np.ndarray:
-        """The states whose arcs must be summed over the corpus.
-
-        A state that was seen once has a single arc, seen once, and so leaves just the discount.
-        """
-        states = np.flatnonzero(self.is_state & (self.count > 1))
-        return states[np.argsort(self.key[states])]
+        length, model = len(self._levels) + 1, self._model
+        ends, keys, firsts, number = self._candidates()
+        count = np.ascontiguousarray(totals["total"])
+        kept = np.flatnonzero(count >= (model.min_arc_count if length > 1 else 0))
+        place = np.full(len(keys), -1, np.int32)
+        place[kept] = np.arange(len(kept), dtype=np.int32)
+        ending_at = np.full(len(self._tokens), -1, np.int32)
+        ending_at[ends] = place.take(number)
+        example, count, leads = ends.take(firsts[kept]), count[kept], totals["leads"][kept]
+        is_state = (count >= model.min_state_count) & (length < model.order)
+        if length > 1:
+            closing = ending_at[self.offsets[1:] - 1]
+            is_state[closing[closing >= 0]] = False
+        first = self._levels[-1].numbers.stop if self._levels else _ROOT + 1
+        self._levels.append(_Level(first, keys[kept], count, leads, is_state, example, ending_at))
+
+    def _mass_keys(self) -> tuple[np.ndarray, np.ndarray]:
+        """The keys of the root's sizes and of each length's summed states, and their sort order."""
+        of_states = (level.key[level.summed_states] for level in self._levels)
+        keys = np.concatenate([np.array([_ALL_TOKENS, _VOCABULARY], np.uint64), *of_states])
+        return keys, np.argsort(keys, kind="stable")
 
 
 def _count_longest(

@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from linkloom.llm import anchors, parcels
-from linkloom.llm.arrays import Spans, offsets_of, ranges
+from linkloom.llm.arrays import Spans, distinct_hashes, offsets_of, ranges
 from linkloom.llm.bit_slices import connected_within
 from linkloom.llm.fm_index import FMIndex
 from linkloom.llm.hashing import xxh64
@@ -35,6 +35,14 @@ def test_hashes_are_xxh64(strings):
     assert found.tolist() == [xxhash.xxh64_intdigest(string, 42) for string in strings]
 
 
+@repeatable
+@given(st.lists(st.tuples(st.integers(0, 3), st.integers(0, 300))))
+def test_hashes_are_told_apart_by_all_their_bits(ends):
+    hashes = np.array([high << 62 | low for high, low in ends], np.uint64)
+    expected = np.unique(hashes, return_index=True, return_inverse=True)
+    assert list(map(list, distinct_hashes(hashes))) == list(map(list, expected))
+
+
 @repeatable
 @given(st.lists(st.none() | st.text("aZ9_ \t\n\x0b\x1c\x85\xa0É😀")))
 def test_words_never_cross_texts(strings):

@@ -1,6 +1,7 @@
 """The backoff automaton against the recursive definition of its model. Texts are made up."""
 
 from types import SimpleNamespace
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -49,6 +50,23 @@ def test_contexts_seen_once_are_not_summed_over_the_corpus():
     assert (tokens, vocabulary, sorted(of_repeated_contexts)) == (8, 6, [2, 2, 5])
 
 
+def test_ngrams_are_numbered_without_an_indirect_sort_of_all_tokens(monkeypatch):
+    sorts = {name: Mock(wraps=getattr(np, name)) for name in ("unique", "argsort", "lexsort")}
+    for name, sort in sorts.items():
+        monkeypatch.setattr(np, name, sort)
+    text, totals = prose(1, 2000), []
+    texts = Texts.of(pa.array([text]))
+    block = SimpleNamespace(texts=texts, tags=np.array([True]), totals=totals.__getitem__)
+    for length in range(3):
+        _, counts = _Ngrams(block, NgramModel(), tuple(range(length))).next_counts()
+        totals.append({"total": counts, "leads": np.ones(len(counts), bool)})
+    ngrams = _Ngrams(block, NgramModel(), (0, 1, 2))
+    automaton, tokens = ngrams.automaton(ngrams.arc_masses()[1])
+    *_, score = plain.BackoffModel([text], 3, 1, 1).describe(text)
+    assert automaton.read(ngrams.labels, ngrams.end).sum() == pytest.approx(score)
+    assert all(len(call.args[0]) < tokens for sort in sorts.values() for call in sort.mock_calls)
+
+
 def test_a_very_long_text_counts_whole(spark):
     assert_scored(spark, [(1, prose(1, 100_000)), (4, prose(2, 1000))], 3, 2, 10)
 
