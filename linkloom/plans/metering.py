@@ -35,10 +35,16 @@ def metered(spark: SparkSession) -> Iterator[Usage]:
         return
     with suppress(Py4JError, PySparkException):
         tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
-        numbers = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
-        stages = [store.lastStageAttempt(number) for number in numbers]
-        written = [stage.shuffleWriteBytes() for stage in stages if stage.numCompleteTasks()]
-        usage.stages, usage.shuffled_bytes = len(written), sum(written)
+        written = {}
+        for job in jobs:
+            numbers = set(tracker.getJobInfo(job).stageIds)
+            # Skipped stages are forgotten first, however new; only those that ran must be known.
+            for number in filter(tracker.getStageInfo, numbers):
+                if (stage := store.lastStageAttempt(number)).numCompleteTasks():
+                    written[number] = stage.shuffleWriteBytes()
+            if len(numbers & written.keys()) < store.job(job).numCompletedStages():
+                return
+        usage.stages, usage.shuffled_bytes = len(written), sum(written.values())
 
 
 def _jobs_tagged(spark: SparkSession, tag: str) -> set[int]:

@@ -4,12 +4,13 @@ import bz2
 import gzip
 import random
 import time
+from functools import reduce
 from itertools import combinations
 from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
-from pyspark.sql import DataFrameReader
+from pyspark.sql import DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 
 from linkloom.jobs import rank, report, sample
@@ -54,6 +55,17 @@ def largest_task(rows) -> int:
     return max(by_key(rows.groupBy(F.spark_partition_id()).count()).values())
 
 
+def test_usage_is_known_after_spark_forgets_skipped_stages(spark):
+    parts = (spark.range(n, n + 2, numPartitions=1).repartition(2) for n in range(40))
+    rows = reduce(DataFrame.union, parts).coalesce(1)
+    with metered(spark) as usage:
+        # Each reading skips the 40 shuffles, and Spark remembers 1,000 stages.
+        for _ in range(30):
+            rows.collect()
+    # The meter runs one stage of its own.
+    assert usage.stages == 1 + 40 + 30 and usage.shuffled_bytes > 0
+
+
 def test_a_loop_frees_its_shuffle_files_once_a_step_is_stored(spark):
     disks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
 
