op10 (language scores): shuffle blocks and their totals only once

Symptom: score_language shuffled 8.6 times its input, 4,382 MB written and read for 0.51 GB of documents.
Evidence: each of the four later passes shuffled the 335 MB of document blocks and all earlier totals again just to bring them together, 2,116 MB in all.
Fix: blocks and totals are dealt evenly to their tasks once and kept as checkpoints with one partitioning, which later passes read in place; the model and its scores stay the same.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 871 -> 813 s, shuffle 5.03 -> 3.36 GB, spill 0.00 -> 0.00 GB, read 3.52 -> 1.39 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 6816 -> 5894 s, shuffle 59.85 -> 39.48 GB, spill 0.00 -> 0.00 GB, read 42.95 -> 13.90 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 105 -> 105 MB; with hot keys, at 0.6 GB of input CPU 415 -> 363 s, shuffle 1.32 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 0.92 -> 0.39 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -19,10 +19,21 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructField, StructType
 
 from linkloom.llm.arrays import even_cuts, owners, run_offsets, sums
-from linkloom.llm.parcels import PARCEL, Handler, Hop, Inbox, pack, plan_hops, receive, records_of
+from linkloom.llm.parcels import (
+    PARCEL,
+    Handler,
+    Hop,
+    Inbox,
+    hand_over,
+    pack,
+    partition_keys,
+    plan_hops,
+    receive,
+    records_of,
+)
 from linkloom.llm.text import Texts
-from linkloom.plans.scratch import ScratchFolder, measured
-from linkloom.session import private_session
+from linkloom.plans.scratch import ScratchFolder, checkpoint, measured
+from linkloom.session import in_session, private_session
 
 BLOCK_BYTES = 4 << 20
 MAX_BLOCKS_PER_TASK = 256
@@ -82,13 +93,14 @@ class Corpus:
         self._owner, self._schema = docs.sparkSession, docs.schema
         self._text_column = [name.lower() for name in docs.columns].index(text.lower())
         self._spark = private_session(self._owner, _PASS_SETTINGS)
-        self._replies: list[str] = []
+        self._replies: list[DataFrame] = []
         self._in_transit: list[ScratchFolder] = []
+        self._folder = ScratchFolder(self._owner, "corpus")
         rows = docs.select("*", tag).toDF(*(f"c{n}" for n in range(len(docs.columns) + 1)))
         cut = partial(_cut_into_blocks, self._text_column, BLOCK_BYTES)
         blocks = rows.mapInArrow(cut, _BLOCK).withColumn("split", F.spark_partition_id())
         sizes = {"blocks": F.count("*"), "last": F.max("number")}
-        self._blocks, figures = measured(blocks, self._store, sizes)
+        self._blocks, figures = measured(blocks, partial(self._store, folder=self._folder), sizes)
         receivers = max(figures["blocks"], self._owner.sparkContext.defaultParallelism)
         partitions = int(self._owner.conf.get("spark.sql.shuffle.partitions"))
         self._tasks = max(min(partitions, receivers), receivers // MAX_BLOCKS_PER_TASK)
@@ -113,7 +125,7 @@ class Corpus:
 
     def deliver(self, replies: DataFrame) -> int:
         """Store parcels for the blocks; return the topic on which later passes find them."""
-        self._replies.append(self._store(replies))
+        self._replies.append(self._keep(replies, topic=len(self._replies)))
         while self._in_transit:
             self._in_transit.pop().discard()
         return len(self._replies) - 1
@@ -161,6 +173,23 @@ class Corpus:
         rows.write.options(**_PARCEL_FILES).parquet(path)
         return path
 
+    def _keep(self, replies: DataFrame, topic: int) -> DataFrame:
+        stored = self._spark.read.schema(PARCEL).parquet(self._store(replies))
+        return stored.withColumn("topic", F.lit(topic))
+
+    def _block_parcels(self, spark: SparkSession) -> DataFrame:
+        stored = spark.read.schema(f"{_BLOCK}, split int").parquet(self._blocks)
+        address = f"split * {self._stride}L + number AS receiver"
+        return stored.selectExpr(
+            address, "0L AS sender", f"{_ROWS_TOPIC}L AS topic", "records", "binary(null) AS text"
+        )
+
+    def _with_replies(
+        self, spark: SparkSession, handle: Handler, returns: str | StructType
+    ) -> DataFrame:
+        parcels = reduce(DataFrame.union, self._replies, self._block_parcels(spark))
+        return receive(parcels, handle, self._tasks, returns)
+
     def _each_block(
         self,
         spark: SparkSession,
@@ -174,19 +203,43 @@ class Corpus:
                 for row in range(len(batch)):
                     yield from emit(Block(Inbox(pa.table(batch.slice(row, 1))), text_column))
 
-        stored = spark.read.schema(f"{_BLOCK}, split int").parquet(self._blocks)
-        address = f"split * {self._stride}L + number AS receiver"
-        blocks = stored.selectExpr(
-            address, "0L AS sender", f"{_ROWS_TOPIC}L AS topic", "records", "binary(null) AS text"
-        )
         if not self._replies:
-            return blocks.mapInArrow(in_place, returns)
-        replies = (
-            spark.read.schema(PARCEL).parquet(path).withColumn("topic", F.lit(topic))
-            for topic, path in enumerate(self._replies)
-        )
-        parcels = reduce(DataFrame.union, replies, blocks)
-        return receive(parcels, lambda inbox: emit(Block(inbox, text_column)), self._tasks, returns)
+            return self._block_parcels(spark).mapInArrow(in_place, returns)
+        return self._with_replies(spark, lambda inbox: emit(Block(inbox, text_column)), returns)
+
+
+class PartitionedCorpus(Corpus):
+    """A corpus for many passes: each block and reply is shuffled once, and stays with its task.
+
+    They are kept as checkpoints with one hash partitioning, which their union keeps as well.
+    The first delivery moves the blocks, so it must use up whatever was sent before it.
+    """
+
+    def __init__(self, docs: DataFrame, text: str, tag: Column):
+        super().__init__(docs, text, tag)
+        # The checkpoint of an adaptive plan forgets how it is partitioned.
+        self._spark.conf.set("spark.sql.adaptive.enabled", "false")
+        keys = partition_keys(self._spark, self._tasks)
+        self._task = F.expr(f"array({', '.join(map(str, keys))})[receiver % {len(keys)}]")
+
+    def _keep(self, replies: DataFrame, topic: int) -> DataFrame:
+        replies = replies.withColumn("topic", F.lit(topic).cast("long"))
+        if self._replies:
+            return checkpoint(self._dealt(replies))[0]
+        # A checkpoint is streamed a hundred rows at a time; sorting keeps the large ones apart.
+        dealt = self._dealt(replies.union(self._block_parcels(self._spark)))
+        kept, _ = checkpoint(dealt.sortWithinPartitions("receiver"))
+        self._folder.discard()
+        return kept
+
+    def _dealt(self, parcels: DataFrame) -> DataFrame:
+        keyed = parcels.withColumn("task", self._task.cast("long"))
+        return keyed.repartition(self._tasks, "task")
+
+    def _with_replies(
+        self, spark: SparkSession, handle: Handler, returns: str | StructType
+    ) -> DataFrame:
+        return hand_over(in_session(reduce(DataFrame.union, self._replies), spark), handle, returns)
 
 
 def _same_name(one: StructField, other: StructField) -> bool:

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.llm.arrays import distinct_hashes, offsets_of, sums
-from linkloom.llm.blocks import Block, Corpus
+from linkloom.llm.blocks import Block, PartitionedCorpus
 from linkloom.llm.hashing import combine
 
 DISCOUNT = Fraction(3, 4)
@@ -73,7 +73,7 @@ def score_language(
     results are replaced, and an empty table stays empty.
     """
     trains = F.lit(True) if train_on is None else F.coalesce(train_on, F.lit(False))
-    corpus = Corpus(docs, text, trains)
+    corpus = PartitionedCorpus(docs, text, trains)
     topics: tuple[int, ...] = ()
     for _ in range(model.order):
         topics += (corpus.tally(partial(_count_longest, model, topics)),)

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from linkloom.llm.arrays import run_offsets
@@ -24,6 +24,9 @@ MAX_FAN = 4096
 
 PARCEL = "receiver long, sender long, topic long, records binary, text binary"
 
+# With so many tries a partition is all but sure to get a key; one without would just stay empty.
+_CANDIDATES_PER_KEY = 32
+
 
 @dataclass(frozen=True)
 class Hop:
@@ -121,16 +124,24 @@ def receive(
     Receivers are few and equally busy, so they are dealt to the ``tasks`` in turn. A hash would
     give some tasks several times their share.
     """
+    dealt = parcels.selectExpr("*", f"int(receiver % {tasks}) AS task")
+    return hand_over(dealt.repartitionById(tasks, "task"), handle, returns)
+
+
+def hand_over(dealt: DataFrame, handle: Handler, returns: str | StructType) -> DataFrame:
+    """The rows that ``handle`` makes at each receiver of parcels partitioned by their ``task``."""
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from handle(Inbox(pa.Table.from_batches(list(batches))))
 
-    return (
-        parcels.selectExpr("*", f"int(receiver % {tasks}) AS task")
-        .repartitionById(tasks, "task")
-        .groupBy("task", "receiver")
-        .applyInArrow(apply, returns)
-    )
+    return dealt.groupBy("task", "receiver").applyInArrow(apply, returns)
+
+
+def partition_keys(spark: SparkSession, tasks: int) -> list[int]:
+    """One key for each of ``tasks`` hash partitions, so that hashing can deal in turn as well."""
+    candidates = spark.range(_CANDIDATES_PER_KEY * tasks, numPartitions=1)
+    partitions = candidates.selectExpr("id", f"pmod(hash(id), {tasks}) AS task").groupBy("task")
+    return sorted(key for _, key in partitions.min("id").collect())
 
 
 def _unpacked(column: pa.ChunkedArray) -> Iterator[np.ndarray]:

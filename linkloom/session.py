@@ -4,7 +4,7 @@ from collections.abc import Mapping
 from contextlib import suppress
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -40,3 +40,9 @@ def private_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSe
     for key, value in settings.items():
         session.conf.set(key, value)
     return session
+
+
+def in_session(rows: DataFrame, spark: SparkSession) -> DataFrame:
+    """The plan of ``rows``, to be run with the settings of the sibling session ``spark``."""
+    datasets = spark._jvm.org.apache.spark.sql.classic.Dataset
+    return DataFrame(datasets.ofRows(spark._jsparkSession, rows._jdf.logicalPlan()), spark)

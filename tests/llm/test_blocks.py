@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from linkloom.llm import blocks, parcels
 from tests.llm.samples import doc_table, prose
+from tests.support import by_key
 
 
 @pytest.mark.parametrize(("fan", "hops"), [(100, 1), (5, 2), (3, 3)])
@@ -33,3 +34,13 @@ def test_every_block_learns_its_totals_and_one_leads_each_key(spark, monkeypatch
     assert len(corpus.hops) == hops
     assert {(word, total) for word, total, _ in found} == expected.items()
     assert sorted(word for word, _, leads in found if leads) == sorted(expected)
+
+
+def test_blocks_that_stay_in_place_are_spread_evenly_over_the_tasks(spark, monkeypatch):
+    monkeypatch.setattr(blocks, "BLOCK_BYTES", 1)
+    docs = doc_table(spark, [(number, "word") for number in range(24)]).coalesce(1)
+    corpus = blocks.PartitionedCorpus(docs, "text", F.lit(0))
+    corpus.tally(lambda block: np.unique(block.texts.words().hashes(), return_counts=True))
+    totals = corpus.rewrite(lambda block: [block.totals(0)["total"].tolist()], "total long")
+    loads = by_key(totals.where("total = 24").groupBy(F.spark_partition_id()).count())
+    assert loads == dict.fromkeys(range(4), 6)

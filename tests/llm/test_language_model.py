@@ -1,5 +1,6 @@
 """The backoff automaton against the recursive definition of its model. Texts are made up."""
 
+import random
 from types import SimpleNamespace
 from unittest.mock import Mock
 
@@ -8,11 +9,13 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from linkloom.llm import blocks
 from linkloom.llm.language_model import NgramModel, _Ngrams, score_language
 from linkloom.llm.text import Texts
+from linkloom.plans.metering import metered
 from tests.llm import plain
 from tests.llm.samples import assert_carried, awkward_docs, doc_table, prose, with_bystanders
-from tests.support import assert_same_rows, by_key, rows_of
+from tests.support import assert_same_rows, by_key, physical_plan, rows_of, table
 
 
 def assert_scored(spark, docs, *shape):
@@ -67,6 +70,22 @@ def test_ngrams_are_numbered_without_an_indirect_sort_of_all_tokens(monkeypatch)
     assert all(len(call.args[0]) < tokens for sort in sorts.values() for call in sort.mock_calls)
 
 
+def test_documents_are_shuffled_once_however_many_passes_read_them(spark):
+    # Bytes that do not compress stand in for long texts and outweigh the few n-grams.
+    size, rows = 100_000, 8
+    docs = [(prose(n, 20), random.Random(n).randbytes(size)) for n in range(rows)]
+    with metered(spark) as usage:
+        scored = score_language(table(spark, docs, "text string, payload binary"))
+        assert len(rows_of(scored)) == rows
+    assert size * rows < usage.shuffled_bytes < 1.5 * size * rows
+    assert scored.sparkSession is spark and "Exchange" not in physical_plan(scored)
+
+
+def test_the_whole_model_scores_null_and_repeated_rows_across_blocks(spark, monkeypatch):
+    monkeypatch.setattr(blocks, "BLOCK_BYTES", 2000)
+    assert_scored(spark, awkward_docs(), 3, 1, 1)
+
+
 def test_a_very_long_text_counts_whole(spark):
     assert_scored(spark, [(1, prose(1, 100_000)), (4, prose(2, 1000))], 3, 2, 10)
 
