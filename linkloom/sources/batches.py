stream_extract_edges: write edges and count lines in one pass

Symptom: every batch was cached and then gone through three times: to count its rows, to write the new edges and to sum the line counts.
Evidence: two batches of 3.6 million lines in all took 15 stages and 78 tasks, with 6 cached scans that read 295 MB back.
Fix: the line counts are observed while the new edges are written, without a cache; a replayed batch is still read once, so its state is committed.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1203 -> 851 s, shuffle 1.19 -> 1.19 GB, spill 0.00 -> 0.00 GB, read 6.84 -> 2.63 GB, longest task 23 -> 15 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 6628 -> 5088 s, shuffle 7.15 -> 7.16 GB, spill 0.00 -> 0.00 GB, read 41.46 -> 15.80 GB, longest task 57 -> 27 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 1085 -> 823 s, shuffle 1.19 -> 1.19 GB, spill 0.00 -> 0.00 GB, read 6.84 -> 2.63 GB, longest task 23 -> 14 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -4,11 +4,12 @@ A batch counts once Spark has marked its folder as complete, and is never touche
 half-written batch is invisible and a replayed one is skipped. A table has one writer at a time.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkloom.plans.scratch import Figures, measured
 from linkloom.sources.filesystem import child_names, is_committed
 from linkloom.sources.tables import empty_table
 
@@ -38,6 +39,27 @@ class BatchFolders:
         if not self._is_complete(number):
             rows.write.mode("overwrite").parquet(self.folder(number))
 
+    def write_measured(
+        self,
+        number: int,
+        rows: DataFrame,
+        keep: Callable[[DataFrame], DataFrame],
+        aggregates: dict[str, Column],
+    ) -> Figures:
+        """Write what ``keep`` makes of ``rows``; return ``aggregates`` of them from the same pass.
+
+        All ``rows`` are read once, even if the batch is complete already.
+        """
+        if self._is_complete(number):
+            named = (aggregate.alias(name) for name, aggregate in aggregates.items())
+            return rows.agg(*named).collect()[0].asDict()
+        return measured(rows, lambda seen: self.write(number, keep(seen)), aggregates)[1]
+
+    def write_counts(self, number: int, counts: Figures) -> None:
+        """Write batch ``number`` as one row with a ``bigint`` column for each of ``counts``."""
+        columns = (F.lit(count).cast("bigint").alias(name) for name, count in counts.items())
+        self.write(number, self._spark.range(1, numPartitions=1).select(*columns))
+
     def read(self, numbers: Iterable[int] | None = None) -> DataFrame:
         """The rows of some or all complete batches, with their ``batch`` number."""
         folders = [self.folder(n) for n in (self.numbers() if numbers is None else numbers)]

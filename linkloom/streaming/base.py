@@ -62,6 +62,8 @@ class StreamJob(ABC):
     input_schema: ClassVar[str]
     # If set, a backlog is taken in batches of so many bytes of files per state partition.
     batch_bytes_per_partition: ClassVar[int | None] = None
+    # If set, batches are not cached. With state, ``write_batch`` must then read even a replay.
+    single_pass: ClassVar[bool] = False
 
     def __init__(self, spark: SparkSession, output_path: str):
         self.spark = spark
@@ -112,6 +114,9 @@ class StreamJob(ABC):
         return self.result()
 
     def _on_batch(self, rows: DataFrame, batch: int) -> None:
+        if self.single_pass:
+            self.write_batch(rows, batch)
+            return
         # Counting commits the stream's state even if a replay finds nothing left to write.
         rows.persist().count()
         try:

@@ -22,6 +22,7 @@ class EdgeExtraction(StreamJob):
 
     input_schema = "value string"
     batch_bytes_per_partition = 16 << 20
+    single_pass = True
 
     def __init__(self, spark: SparkSession, output_path: str, predicate: str = LINK_PREDICATE):
         super().__init__(spark, output_path)
@@ -39,9 +40,15 @@ class EdgeExtraction(StreamJob):
         return grouped.agg(F.count("*").alias("mentions"), is_new())
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
-        counts = (count.alias(name) for name, count in line_counts().items())
-        self._edges.write(batch, rows.where("src IS NOT NULL AND is_new").select("src", "dst"))
-        self._counts.write(batch, rows.where("outcome IS NOT NULL").agg(*counts))
+        """Store the new edges, counting the lines on the way. The pass also commits the state."""
+
+        def new_edges(tally: DataFrame) -> DataFrame:
+            return tally.where("src IS NOT NULL AND is_new").select("src", "dst")
+
+        # The mentions of an edge are in the row of their outcome already.
+        tally = rows.withColumn("mentions", F.when(F.col("outcome").isNotNull(), F.col("mentions")))
+        counts = self._edges.write_measured(batch, tally, new_edges, line_counts())
+        self._counts.write_counts(batch, counts)
 
     def result(self) -> DataFrame:
         return self._edges.read().drop("batch")

@@ -3,6 +3,7 @@
 import json
 from collections import Counter, defaultdict
 from datetime import timedelta
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -45,6 +46,25 @@ def follow(spark, tmp_path):
     return run
 
 
+@pytest.fixture
+def read_once(spark, tmp_path, monkeypatch):
+    """Runs a job with a batch for each delivery; it must read each row once and cache none."""
+    feed = Feed(str(tmp_path / "inbox"), state_partitions=2)
+    monkeypatch.setattr(type(spark.range(0)), "persist", Mock(side_effect=AssertionError("cached")))
+
+    def run(job_class, deliveries, *arguments):
+        job = job_class(spark, str(tmp_path / "output"), *arguments)
+        for rows in deliveries:
+            delivery = table(spark, rows, job_class.input_schema)
+            delivery.coalesce(1).write.mode("append").parquet(feed.folder)
+            query = job.start(feed)
+            query.awaitTermination()
+            assert sum(progress.numInputRows for progress in query.recentProgress) == len(rows)
+        return job
+
+    return run
+
+
 def test_each_edge_is_stored_once(follow):
     lines = [f"<x/{n % 4}> <L> <y/{n % 10}> ." for n in range(30)]
     lines += ["#", "<a> <p> <b>", "<a/> <L> <b>"]
@@ -53,6 +73,38 @@ def test_each_edge_is_stored_once(follow):
     assert rows_of(job.batch_counts()) == [(11, 10, 10, 0), (11, 11, 10, 1), (11, 11, 11, 2)]
 
 
+def test_edges_and_counts_come_from_one_pass(read_once):
+    # The broken lines are made up for the test.
+    link, odd = ("<a> <L> <b> .",), [(None,), ("",), ("<a> <L",), ("<a/> <L> <b>",)]
+    deliveries = [[link, link, *odd, ("<a> <p> <c>",)], [], [link], [link, ("<b> <L> <b>",)]]
+    job = read_once(EdgeExtraction, deliveries, "L")
+    assert rows_of(job.result()) == [("a", "b"), ("b", "b")]
+    assert rows_of(job.batch_counts()) == [(0, 0, 0, 1), (1, 1, 1, 2), (2, 2, 2, 3), (7, 4, 3, 0)]
+
+
+def test_edges_are_remembered_when_a_fully_written_batch_is_replayed(spark, tmp_path, monkeypatch):
+    feed = Feed(str(tmp_path / "inbox"), state_partitions=2)
+    job = EdgeExtraction(spark, str(tmp_path / "output"), "L")
+    write_batch = EdgeExtraction.write_batch
+
+    def write_then_crash(self, rows, batch):
+        write_batch(self, rows, batch)
+        raise RuntimeError("machine lost")
+
+    def deliver(*targets: str):
+        lines = table(spark, [(f"<a> <L> <{target}>",) for target in targets], job.input_schema)
+        lines.write.mode("append").parquet(feed.folder)
+
+    deliver("b", "c")
+    with monkeypatch.context() as patch:
+        patch.setattr(EdgeExtraction, "write_batch", write_then_crash)
+        with pytest.raises(StreamingQueryException, match="machine lost"):
+            job.run(feed)
+    deliver("b", "c", "d")
+    assert rows_of(job.run(feed)) == [("a", "b"), ("a", "c"), ("a", "d")]
+    assert rows_of(job.batch_counts()) == [(2, 2, 2, 0), (3, 3, 3, 1)]
+
+
 def test_sampled_lines_are_stored_once(follow):
     heads = [("f", n, f"<s{n % 20}> <p> <o> .") for n in range(60)]
     job = follow(ShardSampling, [*heads, ("f", 60, " <p> <o> ."), ("f", 61, "<> <p>")], 0.5, 3)
