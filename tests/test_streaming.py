@@ -117,6 +117,21 @@ def test_sampled_lines_are_stored_once(follow):
     assert rows_of(job.batch_counts()) == [(20, 0, 2), (21, 0, 1), (21, 1, 0)]
 
 
+@pytest.mark.parametrize("rate", [0, 1])
+def test_the_sample_and_its_counts_come_from_one_pass(spark, read_once, rate):
+    # The broken lines are made up for the test.
+    line, odd = "<s> <p> <o> .", [None, "", " <p> <o> .", "<> <p>"]
+    first = [("f", 1, line), ("f", 1, line), (None, None, line), *(("g", 1, text) for text in odd)]
+    job = read_once(ShardSampling, [first, [], [("g", 2, "# note")]], rate, 3)
+    shard = brute_force.md5_mod("s", 3)
+    expected = [(file, pos, shard, line) for file, pos, _ in first[:3] if rate]
+    assert Counter(map(tuple, job.result().collect())) == Counter(expected)
+    assert rows_of(job.batch_counts()) == [(0, 0, 1), (1, 1, 2), (7, 2, 0)]
+    if rate:
+        shard_lines = spark.read.text(f"{job.output_path}/shards/shard={shard}").select("value")
+        assert rows_of(shard_lines) == [(line,)] * 3
+
+
 def test_the_run_summary_stays_current(follow):
     times = enumerate([1, 3, None, 3, 1])
     files = [(f"m{n}.json", json.dumps({"total_time_seconds": time})) for n, time in times]
