stream_extract_edges: look up each edge in the state only once

Symptom: updating the state of edges already seen took about three quarters of the stream's CPU.
Evidence: RocksDB made 6,348,036 lookups for 3,174,018 writes, since it read every key again before writing it, only to count its rows.
Fix: this stream turns that row count off; edges, line counts and the state's layout stay the same, but its progress reports now show 0 state rows.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1203 -> 851 s, shuffle 1.19 -> 1.19 GB, spill 0.00 -> 0.00 GB, read 6.84 -> 2.63 GB, longest task 23 -> 15 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 6628 -> 5088 s, shuffle 7.15 -> 7.16 GB, spill 0.00 -> 0.00 GB, read 41.46 -> 15.80 GB, longest task 57 -> 27 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 1085 -> 823 s, shuffle 1.19 -> 1.19 GB, spill 0.00 -> 0.00 GB, read 6.84 -> 2.63 GB, longest task 23 -> 14 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -64,6 +64,8 @@ class StreamJob(ABC):
     batch_bytes_per_partition: ClassVar[int | None] = None
     # If set, batches are not cached. With state, ``write_batch`` must then read even a replay.
     single_pass: ClassVar[bool] = False
+    # Settings for the stream's own session, beside those that all streams have.
+    session_settings: ClassVar[dict[str, str]] = {}
 
     def __init__(self, spark: SparkSession, output_path: str):
         self.spark = spark
@@ -87,7 +89,7 @@ class StreamJob(ABC):
 
     def start(self, feed: Feed) -> StreamingQuery:
         """Follow ``feed`` from where the last run ended."""
-        settings = dict(_STATE_SETTINGS)
+        settings = _STATE_SETTINGS | self.session_settings
         if feed.state_partitions:
             settings["spark.sql.shuffle.partitions"] = str(feed.state_partitions)
         session = private_session(self.spark, settings)

@@ -23,6 +23,8 @@ class EdgeExtraction(StreamJob):
     input_schema = "value string"
     batch_bytes_per_partition = 16 << 20
     single_pass = True
+    # Just to report the size of its state, RocksDB would look up every edge a second time.
+    session_settings = {"spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false"}
 
     def __init__(self, spark: SparkSession, output_path: str, predicate: str = LINK_PREDICATE):
         super().__init__(spark, output_path)

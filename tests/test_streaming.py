@@ -105,6 +105,16 @@ def test_edges_are_remembered_when_a_fully_written_batch_is_replayed(spark, tmp_
     assert rows_of(job.batch_counts()) == [(2, 2, 2, 0), (3, 3, 3, 1)]
 
 
+def test_each_edge_is_looked_up_in_the_state_once(spark, tmp_path):
+    feed, edges = Feed(str(tmp_path / "inbox"), state_partitions=2), 100
+    lines = [(f"<a> <L> <b{n % edges}>",) for n in range(3 * edges)]
+    table(spark, lines, EdgeExtraction.input_schema).write.parquet(feed.folder)
+    query = EdgeExtraction(spark, str(tmp_path / "output"), "L").start(feed)
+    query.awaitTermination()
+    lookups = query.recentProgress[0].stateOperators[0].customMetrics["rocksdbGetCount"]
+    assert edges <= lookups < 2 * edges
+
+
 def test_sampled_lines_are_stored_once(follow):
     heads = [("f", n, f"<s{n % 20}> <p> <o> .") for n in range(60)]
     job = follow(ShardSampling, [*heads, ("f", 60, " <p> <o> ."), ("f", 61, "<> <p>")], 0.5, 3)
